@@ -1,0 +1,78 @@
+"""Exact searches over the graph whose nodes are tokens and whose links are pools.
+
+Both searches run until nothing changes. Each pass ends in a minimum per token, which is combined before the
+shuffle, so a hub token's links never gather in one task; and in a table in the shared folder, so the lineage
+stays short.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tickyield.functions.sql import aggs
+from tickyield.operators.joins import skewed_join
+from tickyield.sources.workspace import materialize, materialize_observing
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each ``token`` of the links (``token0``, ``token1``) with the lowest token it reaches: ``component``.
+
+    Every token points at the lowest token known to be connected with it. In each pass, a link whose ends
+    disagree offers the lower label to both ends and to the higher label, and every token skips ahead to its
+    label's label. The passes needed grow with the logarithm of a chain's length.
+    """
+    links = materialize(links.select("token0", "token1"))
+    labels = materialize(
+        links.selectExpr("explode(array(token0, token1)) AS token", "least(token0, token1) AS component")
+        .groupBy("token")
+        .agg(*aggs(component="min(component)"))
+    )
+    while True:
+        ends = links
+        for side in (0, 1):
+            ends = skewed_join(ends, labels.toDF(f"token{side}", f"label{side}"), [f"token{side}"])
+        offers = ends.where("label0 <> label1").selectExpr(
+            "explode(array(token0, token1, greatest(label0, label1))) AS token", "least(label0, label1) AS offer"
+        )
+        skips = skewed_join(labels, labels.toDF("component", "offer"), ["component"])
+        lowered = (
+            skips.unionByName(offers, allowMissingColumns=True)
+            .groupBy("token")
+            .agg(*aggs(changed="min(offer) < min(component)", component="min(offer)"))
+        )
+        lowered, progress = materialize_observing(lowered, changed="count_if(changed)")
+        labels = lowered.select("token", "component")
+        if not progress["changed"]:
+            return labels
+
+
+def best_routes(links: DataFrame, targets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """For every token that can reach a target, its best route there; each value of ``keys`` is its own graph.
+
+    A link leads from ``token`` to ``neighbour`` through ``pool`` and has a ``cost`` of at least 0, a
+    ``preference`` and a ``rate``. Routes compare by summed ``cost``, then ``hops``, then the preference and
+    pool of their first link, lowest first. The result has these, and ``rate``: the product along the route.
+    """
+    node = [*keys, "token"]
+    links = materialize(links)
+    routes = (
+        skewed_join(links, targets, ["token"], "left_semi")
+        .select(*node)
+        .distinct()
+        .selectExpr("*", _route("0L", "0", "0L", "string(NULL)", "1D"))
+    )
+    hops = 0
+    while True:
+        frontier = routes.where(f"route.hops = {hops}").withColumnRenamed("token", "neighbour")
+        extended = skewed_join(links, frontier, [*keys, "neighbour"]).selectExpr(
+            *node, _route("route.cost + cost", "route.hops + 1", "preference", "pool", "rate * route.rate")
+        )
+        hops += 1
+        best = routes.union(extended).groupBy(*node).agg(*aggs(route="min(route)"))
+        routes, progress = materialize_observing(best, improved=f"count_if(route.hops = {hops})")
+        if not progress["improved"]:
+            return routes.select(*node, "route.*")
+
+
+def _route(cost: str, hops: str, preference: str, pool: str, rate: str) -> str:
+    return f"struct({cost} AS cost, {hops} AS hops, {preference} AS preference, {pool} AS pool, {rate} AS rate) AS route"

@@ -1,0 +1,47 @@
+"""Scratch space that every executor can reach, so that intermediate results survive the loss of any."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tickyield.functions.sql import aggs
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session falls back on a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickyield-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses. An application's paths lie under its id."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/tickyield/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts the lineage, gives every later reader the very same floating-point values, and tells the
+    optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the named aggregates of the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *aggs(**measures)))
+    return stored, observation.get
