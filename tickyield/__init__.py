@@ -1 +1,24 @@
-"""Yield."""
+"""Fee yield of concentrated liquidity, computed on Spark.
+
+The two core steps are exported here. ``JOBS`` holds every ready-made job by name.
+"""
+
+from tickyield import models, plans, streaming
+from tickyield.operators.buckets import bucket_metrics
+from tickyield.operators.valuation import value_swaps
+from tickyield.registry import JOBS
+from tickyield.session import build_session
+from tickyield.sources.tables import SourceError, read_table, read_tables
+
+__all__ = [
+    "JOBS",
+    "SourceError",
+    "bucket_metrics",
+    "build_session",
+    "models",
+    "plans",
+    "read_table",
+    "read_tables",
+    "streaming",
+    "value_swaps",
+]

@@ -1 +1,5 @@
-"""Models."""
+"""Jobs that learn from the yield and price series. The same data always gives the same model."""
+
+from tickyield.models import band_policy, clusters, forecast, range_exit, regimes
+
+__all__ = ["band_policy", "clusters", "forecast", "range_exit", "regimes"]

@@ -10,6 +10,7 @@ from tickyield.functions.sql import clamp, cols
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
 from tickyield.operators.buckets import finite_buckets
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import Source
 from tickyield.sources.workspace import materialize_observing
 
@@ -72,6 +73,7 @@ def forecast_yields(series: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     return later.selectExpr("pool", "evt_block_time", "log_yield", "previous_log_yield", prediction)
 
 
+@job
 def yield_forecast(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn to predict the yield of a pool's next traded half hour, and score the period after the cutoff."""
     return forecast_yields(finite_buckets(read_valued_swaps(spark, source), keep=["fee"]), cutoff)

@@ -10,6 +10,7 @@ from tickyield.functions.sql import aggs, cols, latest
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
 from tickyield.operators.valuation import swaps_with_ranges
 from tickyield.plans.price_paths import BAND_REACH, horizon
+from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 from tickyield.sources.workspace import materialize_observing
 
@@ -90,6 +91,7 @@ def predict_exits(ranged: DataFrame, until: Column, cutoff: datetime = DEFAULT_C
     return scored.selectExpr("pool", "window_start", "exited", f"{probability} AS exit_probability")
 
 
+@job
 def range_exit_classifier(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the chance that the price leaves a five-range band within two hours, and score the later period."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")

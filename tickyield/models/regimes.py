@@ -14,6 +14,7 @@ from tickyield.functions.sql import aggs, cols, latest
 from tickyield.models import hidden_markov
 from tickyield.operators.buckets import bucket_metrics
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import Source
 from tickyield.sources.workspace import materialize
 
@@ -96,6 +97,7 @@ def label_regimes(series: DataFrame) -> DataFrame:
     )
 
 
+@job
 def yield_regimes(spark: SparkSession, source: Source) -> DataFrame:
     """Learn calm, trending and turbulent phases, and label every half hour of every pool with its phase."""
     return label_regimes(bucket_metrics(read_valued_swaps(spark, source), close_tick=CLOSE_TICK))

@@ -1 +1,41 @@
-"""Batch jobs."""
+"""Batch jobs, one module per subject.
+
+Each module has DataFrame functions, for use on any data, and beside them the jobs that read the source
+tables and call them. A ``<subject>_sql`` module states the same results in plain SQL.
+"""
+
+from tickyield.plans import (
+    core,
+    daily,
+    dashboard,
+    exports,
+    maintenance,
+    order_flow,
+    positions,
+    price_paths,
+    quality,
+    ranges,
+    refresh,
+    summaries,
+    token_graph,
+    trends,
+    variants,
+)
+
+__all__ = [
+    "core",
+    "daily",
+    "dashboard",
+    "exports",
+    "maintenance",
+    "order_flow",
+    "positions",
+    "price_paths",
+    "quality",
+    "ranges",
+    "refresh",
+    "summaries",
+    "token_graph",
+    "trends",
+    "variants",
+]

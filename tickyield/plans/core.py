@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickyield.functions.pool_math import Boundary
 from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, bucket_metrics
 from tickyield.operators.valuation import PoolList, value_swaps
+from tickyield.registry import job
 from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import DailyTable, bucket_table, swap_table
 from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_tables
@@ -45,6 +46,7 @@ def store_buckets(
     return table
 
 
+@job
 def swap_metrics(
     spark: SparkSession,
     source: Source,
@@ -57,6 +59,7 @@ def swap_metrics(
     return store_swaps(metrics, output).read().drop("event_day")
 
 
+@job
 def bucket_yield(
     spark: SparkSession,
     source: Source,

@@ -14,6 +14,7 @@ from tickyield.operators.ranking import exact_median, with_mean_rank
 from tickyield.operators.valuation import SIDES, filter_pools, swap_ticks, value_swaps
 from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.ranges import MIN_RESERVES_USD
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize
 
@@ -50,6 +51,7 @@ def with_trailing_yields(daily: DataFrame) -> DataFrame:
     return daily.withColumns(cols(day_no="unix_date(event_day)")).withColumns(trailing).drop("day_no")
 
 
+@job
 def daily_pool_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Give each pool's daily, trailing-week, annualized and cumulative yield."""
     return with_trailing_yields(daily_yields(read_valued_swaps(spark, source)))
@@ -81,6 +83,7 @@ def top_pools(daily: DataFrame, places: int = TOP_PLACES, min_reserves_usd: floa
     )
 
 
+@job
 def daily_top_pools(spark: SparkSession, source: Source, places: int = TOP_PLACES) -> DataFrame:
     """List each day's best-yielding pools among those deep enough to enter."""
     metrics = read_valued_swaps(spark, source).withColumns(cols(pair=pair_label()))
@@ -112,6 +115,7 @@ def rank_persistence(daily: DataFrame, lag_days: Sequence[int] = PERSISTENCE_LAG
     )
 
 
+@job
 def yield_rank_persistence(spark: SparkSession, source: Source) -> DataFrame:
     """Test whether the pools that yield most today still do a day and a week later."""
     return rank_persistence(daily_yields(read_valued_swaps(spark, source)))
@@ -141,6 +145,7 @@ def compare_fee_tiers(daily: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fee_tier_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Show day by day which fee tier of a market takes the fees, and which pays providers best."""
     return compare_fee_tiers(daily_yields(read_valued_swaps(spark, source), keep=["token0", "token1", "fee"]))
@@ -167,6 +172,7 @@ def roll_up_fees(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fee_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total the whole exchange's swaps, active pools, volume and fees by fee tier and day."""
     return roll_up_fees(read_valued_swaps(spark, source))
@@ -188,6 +194,7 @@ def correlate_with_watchlist(daily: DataFrame, watchlist: DataFrame) -> DataFram
     )
 
 
+@job
 def watchlist_yield_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate each followed pool's yield with the other pools', to find substitutes and diversifiers."""
     watchlist, *market = read_tables(spark, source, "watchlist", *MARKET_TABLES)
@@ -209,6 +216,7 @@ def age_cohorts(daily: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
+@job
 def pool_age_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Follow pools by the week in which they were created, to see how activity and yield fade with age."""
     swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
@@ -232,6 +240,7 @@ def with_volatility(daily: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+@job
 def volatility_vs_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Set each pool's daily yield against the price volatility that its providers bore."""
     market = read_tables(spark, source, *MARKET_TABLES)
@@ -258,6 +267,7 @@ def fit_yield_to_volatility(days: DataFrame) -> DataFrame:
     )
 
 
+@job
 def yield_volatility_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Fit, for each pool, how strongly its daily yield rises with price volatility."""
     return fit_yield_to_volatility(volatility_vs_yield(spark, source))

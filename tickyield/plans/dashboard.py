@@ -11,6 +11,7 @@ from tickyield.functions.sql import EVENT_ORDER, cols
 from tickyield.operators.ordering import time_slice
 from tickyield.operators.ranking import with_running_sums
 from tickyield.plans.core import read_valued_swaps, store_buckets, store_swaps
+from tickyield.registry import job
 from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import bucket_table, swap_table
 from tickyield.sources.tables import Source
@@ -63,6 +64,7 @@ def swap_series(metrics: DataFrame, pair: str) -> DataFrame:
     )
 
 
+@job
 def latest_snapshot(
     spark: SparkSession, source: Source, stored: Iterable[str] = (), pairs: Iterable[str] | None = None
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def latest_snapshot(
     return latest_per_pool(*(table.read() for table in tables), pairs=pairs)
 
 
+@job
 def pair_bucket_series(
     spark: SparkSession, source: Source, pair: str = DEFAULT_PAIR, stored: str | None = None
 ) -> DataFrame:
@@ -85,6 +88,7 @@ def pair_bucket_series(
     return bucket_series(table.read(), pair)
 
 
+@job
 def pair_swap_series(
     spark: SparkSession, source: Source, pair: str = DEFAULT_PAIR, stored: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tickyield.operators.buckets import SERIES, TOTALS_OF_SWAPS, bucket_metrics,
 from tickyield.operators.valuation import RANGE_PRICES, value_swaps, with_range_prices
 from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.dashboard import union_series
+from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources import csv_files
 from tickyield.sources.export_lines import accepted_swaps, judge_lines, read_export_folder, rejected_lines
@@ -39,6 +40,7 @@ def _read_lines(spark: SparkSession, source: Source, folder: str | None) -> Data
     return read_export_folder(spark, folder) if folder else read_table(spark, source, "swap_exports")
 
 
+@job
 def watchlist_swap_export(
     spark: SparkSession, source: Source, output: str | None = None, addresses: Iterable[str] | None = None
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def watchlist_swap_export(
     return csv_files.read_csv(spark, output, dict(rows.dtypes))
 
 
+@job
 def export_file_import(
     spark: SparkSession, source: Source, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def export_file_import(
     return spark.read.schema(swaps.schema).parquet(f"{output}/swaps")
 
 
+@job
 def export_file_buckets(
     spark: SparkSession, source: Source, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -82,6 +86,7 @@ def export_file_buckets(
     return buckets
 
 
+@job
 def bucket_csv_publish(
     spark: SparkSession, source: Source, output: str | None = None, shard_digits: int = 1
 ) -> DataFrame:
@@ -91,6 +96,7 @@ def bucket_csv_publish(
     return csv_files.read_bucket_csv(spark, output)
 
 
+@job
 def bucket_history_union(spark: SparkSession, source: Source) -> DataFrame:
     """Put the series of the archived export files and the current series into one history."""
     lines, *market = read_tables(spark, source, "swap_exports", *MARKET_TABLES)

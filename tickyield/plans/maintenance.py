@@ -14,6 +14,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices
 from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import store_buckets, store_swaps, swap_rows
+from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import BUCKETS, SOURCES, Schema
@@ -72,6 +73,7 @@ def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
     return judged.selectExpr("evt_seq", "pool", "evt_block_time", "copies", "verdict")
 
 
+@job
 def swap_ingest_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check raw swap deliveries, store each sound event once and quarantine the rest with a reason."""
     return ingest_swaps(*read_tables(spark, source, "swaps", "pools"), output or new_folder(spark, "ingest"))
@@ -90,6 +92,7 @@ def bucket_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, folder, {**TOTALS, "batch": "string"}, schema, combine)
 
 
+@job
 def bucket_incremental_upsert(
     spark: SparkSession, source: Source, output: str | None = None, until: date | None = None
 ) -> DataFrame:
@@ -117,6 +120,7 @@ def backfill_swaps(table: DailyTable, market: list[DataFrame], first_day: date,
     table.replace_days(swap_rows(metrics), days)
 
 
+@job
 def swap_metrics_backfill(
     spark: SparkSession,
     source: Source,
@@ -151,6 +155,7 @@ def price_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, folder, schema, schema, standing_prices, day="price_day")
 
 
+@job
 def price_revision_merge(spark: SparkSession, source: Source, output: str | None = None, batches: int = 2) -> DataFrame:
     """Merge corrections, additions and withdrawals into a stored copy of the daily prices, in several batches."""
     prices, revisions = read_tables(spark, source, "prices", "price_revisions")
@@ -207,6 +212,7 @@ def compare_buckets(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.withColumns(cols(change_kind=kind)).selectExpr(*BUCKET_CHANGES)
 
 
+@job
 def bucket_restatement(
     spark: SparkSession, source: Source, output: str | None = None, stored: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.valuation import swap_ticks, value_swaps
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize
 
@@ -39,6 +40,7 @@ def markouts(metrics: DataFrame, marks: DataFrame, delay_minutes: int = MARKOUT_
     )
 
 
+@job
 def swap_markout(spark: SparkSession, source: Source, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
     """Value swaps at the price a little later, to see whether fees cover the losses to informed traders."""
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
@@ -65,6 +67,7 @@ def find_liquidity_spikes(metrics: DataFrame, factor: float = LIQUIDITY_SPIKE_FA
     )
 
 
+@job
 def liquidity_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Find just-in-time liquidity, and the fees that it took from standing providers."""
     return find_liquidity_spikes(read_valued_swaps(spark, source))
@@ -102,6 +105,7 @@ def fee_concentration(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sender_fee_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much of each pool's fees comes from a few traders, as a warning of fragile or staged yield."""
     return fee_concentration(read_valued_swaps(spark, source))
@@ -129,6 +133,7 @@ def find_sandwiches(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sandwich_fees(spark: SparkSession, source: Source) -> DataFrame:
     """Find sandwich attacks, and the fees that this bot traffic adds to a pool's yield."""
     return find_sandwiches(read_valued_swaps(spark, source))

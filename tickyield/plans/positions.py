@@ -14,6 +14,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import closing_ticks, distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.valuation import filter_known_tokens, join_market, swap_ticks, value_swaps
 from tickyield.plans.price_paths import horizon
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 
 # A position's lifetime and its tick range, as the bounds of a box.
@@ -44,6 +45,7 @@ def fee_income(positions: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def position_fee_income(spark: SparkSession, source: Source) -> DataFrame:
     """Work out the fees that each position earned from the swaps inside its tick range and lifetime."""
     positions, *market = read_tables(spark, source, "positions", *MARKET_TABLES)
@@ -93,6 +95,7 @@ def time_in_range(positions: DataFrame, swaps: DataFrame) -> DataFrame:
     )
 
 
+@job
 def position_time_in_range(spark: SparkSession, source: Source) -> DataFrame:
     """Measure for how much of its life each position was in range, and so could earn fees."""
     return time_in_range(*read_tables(spark, source, "positions", "swaps"))
@@ -137,6 +140,7 @@ def _holdings_usd(tick: str) -> str:
     return f"{token0} * token0_price + {token1} * token1_price"
 
 
+@job
 def position_value_vs_hold(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each position's final value, fees aside, with simply holding the tokens it began with."""
     return value_against_holding(*read_tables(spark, source, "positions", *MARKET_TABLES))

@@ -10,6 +10,7 @@ from tickyield.operators.ordering import distinct_events, find_runs, with_neighb
 from tickyield.operators.recentering import with_band_centres
 from tickyield.operators.valuation import swaps_with_ranges, swaps_with_tokens, value_swaps
 from tickyield.plans.ranges import range_yields
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 
 # A band of five ranges reaches two ranges to each side of its centre.
@@ -35,6 +36,7 @@ def find_visits(ranged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def range_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each pool's history into stays within one tick range."""
     return find_visits(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")))
@@ -59,6 +61,7 @@ def dwell_times(ranged: DataFrame, until: Column, ranges: DataFrame) -> DataFram
     )
 
 
+@job
 def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long the price stayed in each range, and what the range yielded per active hour."""
     swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
@@ -81,6 +84,7 @@ def follow_band(ranged: DataFrame, reach: int = BAND_REACH) -> DataFrame:
     )
 
 
+@job
 def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
     """List when a provider who keeps a band around the price has to move it."""
     return follow_band(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")), reach)
@@ -129,6 +133,7 @@ def forecast_occupancy(ranged: DataFrame, steps: int = FORECAST_STEPS) -> DataFr
     )
 
 
+@job
 def range_occupancy_forecast(spark: SparkSession, source: Source, steps: int = FORECAST_STEPS) -> DataFrame:
     """Give the odds of where each pool's price stands some traded half hours ahead."""
     return forecast_occupancy(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")), steps)
@@ -147,6 +152,7 @@ def candles(swaps: DataFrame) -> DataFrame:
     )
 
 
+@job
 def price_candles(spark: SparkSession, source: Source) -> DataFrame:
     """Give each pool's half-hour price candles, to read beside its yield."""
     return candles(swaps_with_tokens(*read_tables(spark, source, "swaps", "pools", "tokens")))

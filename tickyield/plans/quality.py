@@ -19,6 +19,7 @@ from tickyield.operators.valuation import (
     with_values,
 )
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
 from tickyield.sources.workspace import materialize
 
@@ -80,6 +81,7 @@ def audit_dimensions(pools: DataFrame, tokens: DataFrame, prices: DataFrame) ->
     return found.groupBy("table_name", "address", "problem").agg(*aggs(row_count="count(*)"))
 
 
+@job
 def dimension_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the pools, tokens and prices whose faults would drop swaps or distort yields."""
     return audit_dimensions(*read_tables(spark, source, "pools", "tokens", "prices"))
@@ -98,6 +100,7 @@ def count_swap_fates(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, pric
     )
 
 
+@job
 def swap_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each pool how many swaps get a yield, and why the others don't."""
     return count_swap_fates(*read_tables(spark, source, *MARKET_TABLES))
@@ -124,6 +127,7 @@ def reconcile_fees(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fee_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Reconcile swap fees with published bucket fees: what dropped buckets hide and redeliveries add."""
     return reconcile_fees(read_valued_swaps(spark, source))
@@ -154,6 +158,7 @@ def find_price_gaps(metrics: DataFrame) -> DataFrame:
     return skewed_join(lacking, gap_of_day, ["token", "event_day"]).groupBy("token", "gap").agg(*figures).drop("gap")
 
 
+@job
 def price_gap_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Find the runs of days on which a traded token has no price, and the swaps that each leaves unvalued."""
     return find_price_gaps(read_valued_swaps(spark, source))
@@ -179,6 +184,7 @@ def find_label_collisions(pools: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def pair_label_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Find pools that share a pair label, and tell one market's fee tiers from look-alike tokens."""
     return find_label_collisions(*read_tables(spark, source, "pools", "tokens"))
@@ -206,6 +212,7 @@ def compare_rates(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def pool_price_deviation(spark: SparkSession, source: Source) -> DataFrame:
     """Compare listed dollar prices with the rates that pools really traded at, to catch wrong prices."""
     return compare_rates(read_valued_swaps(spark, source))
@@ -231,6 +238,7 @@ def sum_flows_exactly(swaps: DataFrame) -> DataFrame:
     )
 
 
+@job
 def exact_pool_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Total each pool's daily token flows to the last base unit, for reconciling with on-chain balances."""
     return sum_flows_exactly(read_table(spark, source, "swaps"))

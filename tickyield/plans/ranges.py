@@ -14,6 +14,7 @@ from tickyield.operators.ordering import distinct_events, with_neighbours
 from tickyield.operators.ranking import value_slice, with_running_sums
 from tickyield.operators.valuation import swap_ticks, value_swaps
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize
 
@@ -36,6 +37,7 @@ def range_yields(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def range_yield_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each pool's tick ranges by the fee that one dollar earned there."""
     rank = "dense_rank() OVER (PARTITION BY pool ORDER BY yield_per_dollar DESC)"
@@ -54,6 +56,7 @@ def keep_above_average(ranges: DataFrame) -> DataFrame:
     return compared.where("pool_mean_yield > 0 AND yield_per_dollar > pool_mean_yield")
 
 
+@job
 def above_average_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Find the tick ranges whose yield beats their pool's average."""
     return keep_above_average(range_yields(read_valued_swaps(spark, source)))
@@ -81,6 +84,7 @@ def join_into_bands(ranges: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+@job
 def high_yield_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Join neighbouring above-average ranges into bands to quote, and mark those where the price is now."""
     market = read_tables(spark, source, *MARKET_TABLES)
@@ -108,6 +112,7 @@ def best_bands(ranges: DataFrame, widths: Sequence[int] = BAND_WIDTHS) -> DataFr
     )
 
 
+@job
 def best_band_per_pool(spark: SparkSession, source: Source) -> DataFrame:
     """For several band widths, find where a dollar would have earned most in each pool."""
     return best_bands(range_yields(read_valued_swaps(spark, source)))
@@ -144,6 +149,7 @@ def split_fees_over_ranges(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def crossed_range_fee_split(spark: SparkSession, source: Source) -> DataFrame:
     """Share each swap's fee among all the ranges it crossed, instead of crediting only the last."""
     return split_fees_over_ranges(read_valued_swaps(spark, source))
@@ -168,6 +174,7 @@ def depth_profile(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def liquidity_depth_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Map the last seen liquidity around the current price, to show where providers are thin or crowded."""
     return depth_profile(read_valued_swaps(spark, source))
@@ -205,6 +212,7 @@ def allocate_budget(
     return allocated.selectExpr("pool", "low_tick", "fee_usd", "reserves_usd", *shares)
 
 
+@job
 def capital_allocation(spark: SparkSession, source: Source, budget_usd: float = DEFAULT_BUDGET_USD) -> DataFrame:
     """Spread a budget over all pools' ranges for the highest past income, given that it dilutes their yield."""
     return allocate_budget(range_yields(read_valued_swaps(spark, source)), budget_usd)

@@ -11,6 +11,7 @@ from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, width_seconds
 from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import store_buckets, store_swaps
 from tickyield.plans.dashboard import latest_per_pool, union_series
+from tickyield.registry import job
 from tickyield.sources import files
 from tickyield.sources.schemas import BUCKETS
 from tickyield.sources.store import bucket_table, read_stored, swap_table
@@ -76,6 +77,7 @@ def summarize_stages(spark: SparkSession, output: str) -> DataFrame:
     return union_series(*stages).groupBy("stage", "event_day").agg(*figures)
 
 
+@job
 def yield_refresh_run(
     spark: SparkSession,
     source: Source,

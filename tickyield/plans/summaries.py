@@ -8,6 +8,7 @@ from tickyield.functions.sql import aggs, cols
 from tickyield.operators.ordering import distinct_events
 from tickyield.operators.valuation import swaps_with_ranges
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import Source, read_table, read_tables
 from tickyield.sources.workspace import new_folder
@@ -34,6 +35,7 @@ def yield_quantiles(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_yield_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the typical and the extreme per-swap yield of every pool."""
     return yield_quantiles(read_valued_swaps(spark, source))
@@ -59,6 +61,7 @@ def estimate_senders(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_distinct_senders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a sketch of each pool's daily traders, and estimate their number per day and trailing week."""
     table = DailyTable(spark, output or new_folder(spark, "sender-sketches"), SENDER_SKETCHES)
@@ -77,6 +80,7 @@ def busiest_ranges(ranged: DataFrame, one_in: int = BUSY_RANGE_ONE_IN) -> DataFr
     return counts.withColumn("total_swaps", total_swaps).where(f"estimated_swaps * {one_in} >= total_swaps")
 
 
+@job
 def approx_busiest_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Find the tick ranges that draw the most swaps across the whole exchange."""
     return busiest_ranges(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")))
@@ -99,6 +103,7 @@ def sample_swaps(metrics: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
     )
 
 
+@job
 def swap_scatter_sample(spark: SparkSession, source: Source, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw a fair, repeatable sample of each pool's swaps, small enough for a scatter plot of fees."""
     return sample_swaps(read_valued_swaps(spark, source), size, seed)

@@ -8,6 +8,7 @@ from tickyield.operators.graph import best_routes, connected_components
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events
 from tickyield.operators.valuation import filter_known_tokens, join_market, normalize_pools, normalize_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 
 
@@ -42,6 +43,7 @@ def group_tokens(pools: DataFrame, stablecoins: DataFrame) -> DataFrame:
     return skewed_join(labels, groups, ["component"]).selectExpr("token", "* EXCEPT (token)")
 
 
+@job
 def token_components(spark: SparkSession, source: Source) -> DataFrame:
     """Group the tokens that pools connect, to show which could be priced from a stablecoin."""
     return group_tokens(*read_tables(spark, source, "pools", "stablecoins"))
@@ -62,6 +64,7 @@ def derive_prices(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, stablec
     )
 
 
+@job
 def token_price_propagation(spark: SparkSession, source: Source) -> DataFrame:
     """Derive daily dollar prices from the pools' own rates, spreading outward from the stablecoins."""
     return derive_prices(*read_tables(spark, source, "swaps", "pools", "tokens", "stablecoins"))
@@ -76,6 +79,7 @@ def exit_routes(swaps: DataFrame, pools: DataFrame, stablecoins: DataFrame) -> D
     )
 
 
+@job
 def cheapest_exit_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Find the cheapest route for turning fees earned in any token into a stablecoin."""
     return exit_routes(*read_tables(spark, source, "swaps", "pools", "stablecoins"))

@@ -9,6 +9,7 @@ from tickyield.functions.clock import HOUR, hour_of_day, is_weekend
 from tickyield.functions.sql import aggs, bounded_mean, cols
 from tickyield.operators.buckets import finite_buckets
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.tables import Source
 
 HISTORY_HOURS = 24
@@ -53,6 +54,7 @@ def _read_signals(spark: SparkSession, source: Source) -> DataFrame:
     return momentum_signals(finite_buckets(read_valued_swaps(spark, source), keep=["tick_spacing"]))
 
 
+@job
 def yield_momentum_signal(spark: SparkSession, source: Source) -> DataFrame:
     """Signal a wide quote when yield and price are both trending, and a narrow one otherwise."""
     evidence = ("yield_per_dollar", "mid_tick", "history_count", "trailing_yield", "trailing_tick")
@@ -71,6 +73,7 @@ def signal_outcomes(signals: DataFrame, outcome_hours: int = OUTCOME_HOURS) -> D
     )
 
 
+@job
 def momentum_signal_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Check the momentum signal against the yield and the price movement that followed it."""
     return signal_outcomes(_read_signals(spark, source))
@@ -109,6 +112,7 @@ def fading_means(series: DataFrame, **half_life_hours: float) -> DataFrame:
     )
 
 
+@job
 def decayed_yield_average(spark: SparkSession, source: Source) -> DataFrame:
     """Smooth each pool's yield with a fast and a slow fading mean, as a trend indicator."""
     return fading_means(finite_buckets(read_valued_swaps(spark, source)), **HALF_LIFE_HOURS)
@@ -131,6 +135,7 @@ def seasonality(series: DataFrame) -> DataFrame:
     )
 
 
+@job
 def yield_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Show at which hours, on weekdays and weekends, each pool's liquidity earns most."""
     return seasonality(finite_buckets(read_valued_swaps(spark, source)))
@@ -150,6 +155,7 @@ def find_yield_spikes(series: DataFrame, min_score: float = SPIKE_SCORE) -> Data
     )
 
 
+@job
 def yield_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the half hours whose yield is far above what is usual for the pool."""
     return find_yield_spikes(finite_buckets(read_valued_swaps(spark, source)))

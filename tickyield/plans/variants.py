@@ -22,6 +22,7 @@ from tickyield.operators.valuation import (
     with_values,
 )
 from tickyield.plans.core import read_valued_swaps
+from tickyield.registry import job
 from tickyield.sources.schemas import BUCKETS
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 
@@ -40,6 +41,7 @@ def compare_boundary_rules(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def floor_boundary_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """Value swaps with negative boundary ticks in the range above them, and show which swaps that changes."""
     return compare_boundary_rules(read_valued_swaps(spark, source))
@@ -58,6 +60,7 @@ def buckets_at_widths(metrics: DataFrame, widths_minutes: Sequence[int] = ZOOM_L
     )
 
 
+@job
 def multi_width_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Give the yield series at several zoom levels, from five minutes to a day."""
     return buckets_at_widths(read_valued_swaps(spark, source))
@@ -83,6 +86,7 @@ def fill_idle_buckets(series: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dense_bucket_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Give every pool an unbroken half-hour series, for charts and models."""
     return fill_idle_buckets(buckets.bucket_metrics(read_valued_swaps(spark, source)))
@@ -108,6 +112,7 @@ def yield_on_prior_liquidity(metrics: DataFrame) -> DataFrame:
     )
 
 
+@job
 def ex_ante_swap_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each swap's fee against the liquidity that was active just before it."""
     return yield_on_prior_liquidity(read_valued_swaps(spark, source))
@@ -162,6 +167,7 @@ def _slice_end(seconds: int) -> str:
     return f"(unix_micros(evt_block_time) + {seconds * MICROS})"
 
 
+@job
 def time_weighted_bucket_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Give the half-hour yield over time-weighted reserves, which bursts of swaps cannot skew."""
     return time_weighted_buckets(read_valued_swaps(spark, source))
@@ -191,6 +197,7 @@ def value_with_filled_prices(
     return with_values(described.withColumns(cols(filled=filled, **best)))
 
 
+@job
 def filled_price_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Recover the half-hour yields lost to missing prices, by pegging stablecoins and carrying prices forward."""
     metrics = value_with_filled_prices(*read_tables(spark, source, *MARKET_TABLES, "stablecoins"))

@@ -25,6 +25,8 @@ class SourceError(ValueError):
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One source table, checked and converted by :func:`conform`. A location without '/' is a catalog name."""
+    if isinstance(source, Mapping) and name not in source:
+        raise SourceError(f"{name}: no location is given")
     location = str(source[name]) if isinstance(source, Mapping) else f"{source}/{name}.parquet"
     return conform(spark.read.parquet(location) if "/" in location else spark.read.table(location), name)
 

@@ -1 +1,5 @@
-"""Streams."""
+"""Stored tables that follow live feeds of swaps, price corrections and CSV files."""
+
+from tickyield.streaming import alerts, export_watch, repricing, yields
+
+__all__ = ["alerts", "export_watch", "repricing", "yields"]

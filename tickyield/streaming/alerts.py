@@ -9,6 +9,7 @@ from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.valuation import normalize_pools, swap_ticks
 from tickyield.plans.positions import LIFETIME, normalize_positions
+from tickyield.registry import job
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import Schema
 from tickyield.sources.store import read_stored, stage
@@ -92,6 +93,7 @@ def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> Live
     return LiveTable(feed.select("contract_address", "evt_block_time", "evt_seq", "tick"), output, merge, read)
 
 
+@job
 def stream_range_exit_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Alert providers the first time that a swap leaves the price outside their position."""
     swaps, positions = read_tables(spark, source, "swaps", "positions")
@@ -130,6 +132,7 @@ def live_price_gaps(feed: DataFrame, pools: DataFrame, output: str) -> LiveTable
     return LiveTable(swap_ticks(feed.where(ARRIVED_IN_TIME)), output, merge, ledger.read)
 
 
+@job
 def stream_tier_price_gaps(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Watch pools of the same two tokens for price gaps wider than their fees, which draw arbitrage."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.sql import aggs
 from tickyield.plans.exports import file_buckets
+from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.export_lines import accepted_swaps, judge_lines, locate_lines, number_lines, rejected_lines
 from tickyield.sources.schemas import Schema
@@ -69,6 +70,7 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
     return LiveTable(locate_lines(text, folder), output, merge, read)
 
 
+@job
 def stream_export_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Roll up each per-swap CSV file once as it appears in a folder, and return the ledger of files done."""
     archive = Replay.of_files(read_table(spark, source, "swap_exports"))

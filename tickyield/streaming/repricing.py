@@ -12,6 +12,7 @@ from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.prices import revise_prices
 from tickyield.operators.valuation import SIDES, price_lookup, swaps_with_tokens
+from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.schemas import SOURCES, Schema
 from tickyield.sources.store import DailyTable
@@ -84,6 +85,7 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: list[Dat
     return LiveTable(both, output, merge, lambda: table.read().selectExpr(*DAILY_FEES))
 
 
+@job
 def stream_repriced_daily_fees(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep daily dollar fees right while swaps and price corrections both keep arriving."""
     revisions, swaps, *dimensions = read_tables(spark, source, "price_revisions", *MARKET_TABLES)

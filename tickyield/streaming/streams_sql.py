@@ -1,14 +1,6 @@
 """What each live table holds once its feed has ended, stated plainly in DuckDB SQL."""
 
-from tickyield.plans.core_sql import (
-    DISTINCT_SWAP_METRICS_SQL,
-    IN_ORDER,
-    IN_TIME,
-    bucket,
-    buckets_of,
-    day,
-    valued_swaps,
-)
+from tickyield.plans.core_sql import DISTINCT_SWAP_METRICS_SQL, IN_ORDER, IN_TIME, bucket, buckets_of, day, valued_swaps
 from tickyield.plans.exports_sql import EXPORT_FILE_BUCKETS_SQL, EXPORT_FILE_IMPORT_SQL
 from tickyield.plans.maintenance_sql import PRICE_REVISION_MERGE_SQL
 

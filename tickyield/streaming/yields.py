@@ -17,6 +17,7 @@ from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import swap_rows
 from tickyield.plans.dashboard import latest_per_pool
 from tickyield.plans.maintenance import bucket_ledger
+from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema
@@ -72,6 +73,7 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     return LiveTable(first_deliveries(feed), output, merge, table.read)
 
 
+@job
 def stream_swap_metrics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Value swaps as they arrive, store each event exactly once, and return their dollar figures."""
     labels = ("evt_seq", "pool", "evt_block_time", "symbol0", "symbol1", "low_tick", "top_tick")
@@ -96,6 +98,7 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
     return LiveTable(first_deliveries(feed), output, merge, lambda: ledger.read().selectExpr(*BUCKETS, "swap_count"))
 
 
+@job
 def stream_bucket_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep half-hour yields current, ignoring redeliveries and setting very late swaps aside."""
     return _replay_swaps(live_buckets, spark, source, output)
@@ -125,6 +128,7 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
     return LiveTable(first_deliveries(feed.where(ARRIVED_IN_TIME)), output, merge, ledger.read)
 
 
+@job
 def stream_sliding_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep a two-hour yield for every pool that moves on every half hour."""
     return _replay_swaps(live_sliding_windows, spark, source, output)
@@ -171,6 +175,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
     return LiveTable(in_time, output, merge, lambda: table.read().selectExpr(*SESSIONS))
 
 
+@job
 def stream_trading_sessions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Track each pool's bursts of trading, with the fees and yield of every burst."""
     return _replay_swaps(live_sessions, spark, source, output)
@@ -206,6 +211,7 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
     return LiveTable(feed, output, merge, read)
 
 
+@job
 def stream_latest_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the newest bucket of every pool current."""
     return _replay_swaps(live_snapshot, spark, source, output)
