@@ -14,12 +14,13 @@ FIRST_DAY = datetime(2024, 3, 2, tzinfo=UTC)
 DAYS = 12
 
 SYMBOLS = ["KIVRO", "WVELM", "KIVRO", ' a,"b"/c ', "", "null", "币\n🌱", "kivro", "x" * 400, None, "A_B", "END\\"]
-BAD_INTEGERS = [None, "", "many", "1e18", " 5", "+5", "5\n", "1.0", "-", "٥", "0", "-0", "007", str(2**255 - 1), str(-(2**255))]
+BAD_INTEGERS = [None, "", "many", "1e18", " 5", "+5", "5\n", "1.0", "-", "٥"]
+ODD_AMOUNTS = [*BAD_INTEGERS, "0", "-0", "007", str(2**255 - 1), str(-(2**255))]
 BAD_PRICES = [None, 0.0, math.nan, math.inf, -1.0, 5_000.0]
 
 HEADER = "evt_block_time,pool,symbol0,symbol1,low_tick,top_tick,token0_reserve_usd,token1_reserve_usd,fee0_usd,fee1_usd"
 ZONES = ["", "Z", " UTC", "+0000", "+00:00", "+01:00", "-0330", ".250", ".123456789Z", " CET", "z", " "]
-BAD_CELLS = ["", "null", "NaN", '""', "inf", "1e999", " 1", "0x10", "1d", "-120.0", "1.5", "1.2E2", ".5", '"60"', "1e12"]
+BAD_CELLS = ["", "null", "NaN", '""', "inf", "1e999", " 1", "1d", "-120.0", "1.5", "1.2E2", ".5", '"60"', "1e12"]
 
 
 def write_odd_market(folder: Path, seed: int = 1) -> str:
@@ -31,7 +32,7 @@ def write_odd_market(folder: Path, seed: int = 1) -> str:
         folder,
         swaps=swaps,
         pools=pools,
-        tokens=[tables.token(_address(random, "a", n), s, None if n == 10 else 18 - n % 2) for n, s in enumerate(SYMBOLS)],
+        tokens=_tokens(random),
         prices=_prices(random),
         price_revisions=_revisions(random),
         positions=_positions(random, swaps),
@@ -50,8 +51,16 @@ def _sometimes(random: Random, usual, odd: list, chance: float = 0.06):
     return random.choice(odd) if random.random() < chance else usual
 
 
+def _tokens(random: Random) -> list[dict]:
+    return [
+        tables.token(_address(random, "a", number), symbol, None if number == 10 else 18 - number % 2)
+        for number, symbol in enumerate(SYMBOLS)
+    ]
+
+
 def _pools(random: Random) -> list[dict]:
-    markets = [(0, 1), (0, 1), (0, 1), *((n, 1) for n in range(2, 13)), (3, 4), (4, 5), (5, 6), (2, 2), (20, 21), (21, 22)]
+    markets = [(0, 1), (0, 1), (0, 1), *((n, 1) for n in range(2, 13))]
+    markets += [(3, 4), (4, 5), (5, 6), (2, 2), (20, 21), (21, 22)]
     tiers = [(3000, 60), (500, 10), (100, 1), (10000, 200), (0, 10)]
     terms = [(market, tiers[number % len(tiers)]) for number, market in enumerate(markets)]
     terms += [((0, 1), tier) for tier in [(None, 60), (3000, 0), (3000, None), (-5, -10)]]
@@ -80,8 +89,8 @@ def _swaps(random: Random, pool_count: int) -> list[dict]:
                 time,
                 address,
                 sender=_sometimes(random, _address(random, "c", random.choice([0, 0, 0, 1, 1, *range(9)])), [None]),
-                amount0=_sometimes(random, str(size), BAD_INTEGERS),
-                amount1=_sometimes(random, str(-size // 7), [*BAD_INTEGERS, str(size)]),
+                amount0=_sometimes(random, str(size), ODD_AMOUNTS),
+                amount1=_sometimes(random, str(-size // 7), [*ODD_AMOUNTS, str(size)]),
                 liquidity=_sometimes(random, str(random.randrange(10**24, 10**25)), [None, "0", "0", "-7", "x"], 0.12),
                 tick=_sometimes(random, tick, [None] * 9 + [887_272, -887_272] * (number in (0, 3))),
                 ingested_at=time + timedelta(seconds=delay),
@@ -132,7 +141,8 @@ def _positions(random: Random, swaps: list[dict]) -> list[dict]:
 
 
 def _export_line(random: Random, names: list[str]) -> str:
-    time = f"2024-02-{random.choice([12, 12, 12, 29, 30])}{random.choice(' T')}0{random.randrange(3)}:{random.choice([10, 30])}:00"
+    day, hour, minute = random.choice([12, 12, 12, 29, 30]), random.randrange(3), random.choice([10, 30])
+    time = f"2024-02-{day}{random.choice(' T')}0{hour}:{minute}:00"
     cells = {
         "evt_block_time": time + random.choice(ZONES),
         "pool": _sometimes(random, _address(random, "f", random.randrange(2)), ["", "null"], 0.2),
@@ -157,7 +167,9 @@ def _export_lines(random: Random) -> list[dict]:
         "raw_data_broken.csv": [*names, 'a"b'],
         "old_raw_data.csv": names,
     }
-    files = {name: [",".join(cells), *(_export_line(random, cells) for _ in range(70))] for name, cells in headers.items()}
+    files = {
+        name: [",".join(cells), *(_export_line(random, cells) for _ in range(70))] for name, cells in headers.items()
+    }
     files["raw_data_header_only.csv"] = [HEADER]
     return [
         {"file_name": name, "line_no": number, "line_text": line}

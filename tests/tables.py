@@ -43,7 +43,9 @@ def swap(seq: int, time: datetime = START, pool: str = "0xf1", **changes) -> dic
     }
 
 
-def pool(address: str, token0: str = "0xA", token1: str = "0xB", fee: int | None = 3000, spacing: int | None = 60) -> dict:
+def pool(
+    address: str, token0: str = "0xA", token1: str = "0xB", fee: int | None = 3000, spacing: int | None = 60
+) -> dict:
     """A row of the pools table."""
     return dict(zip(SOURCES["pools"], (address, token0, token1, fee, spacing, START)))
 

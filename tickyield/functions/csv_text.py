@@ -1,7 +1,5 @@
 """Strict reading of single CSV lines and cells, for files whose faults must be reported line by line."""
 
-from tickyield.functions.numbers import finite
-
 # A cell is either quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive so that long lines cannot exhaust the regex engine's stack.
 _CELL = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -38,14 +36,8 @@ def parse_label(text: str) -> str:
 
 
 def parse_number(text: str) -> str:
-    """A finite decimal number, with or without exponent; else null."""
-    return finite(rf"CASE WHEN {text} RLIKE r'\A{_DECIMAL}\z' THEN double({text}) END")
-
-
-def parse_tick(text: str) -> str:
-    """A whole number, also when written like -120.0; else null."""
-    number = parse_number(text)
-    return f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS int) END"
+    """A decimal number, with or without exponent; else null."""
+    return rf"CASE WHEN {text} RLIKE r'\A{_DECIMAL}\z' THEN double({text}) END"
 
 
 def parse_event_time(text: str) -> str:

@@ -25,6 +25,11 @@ def finite(value: str) -> str:
     return f"CASE WHEN {is_finite(value)} THEN {value} END"
 
 
+def whole(value: str) -> str:
+    """A double as an int if it is one; else null."""
+    return f"CASE WHEN {value} = rint({value}) THEN try_cast({value} AS int) END"
+
+
 def magnitude_digits(text: str) -> str:
     """Digits of integer text without sign or leading zeros; fails if they would not fit the limbs."""
     digits = f"trim(LEADING '-0' FROM {text})"

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_ORDER = "evt_block_time, evt_seq"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def cols(**expressions: str) -> dict[str, Column]:

@@ -86,8 +86,9 @@ def score_candidates(situations: DataFrame) -> DataFrame:
         if(later.close_tick >= band.low AND later.close_tick < band.top, held, least(held, later.second - second)))"""
     net_yield = f"{fees} / (band.top - band.low) - least({loss} / (band.top - band.low), 1D) - {moving}"
     later = "struct(second, low_tick, top_tick, close_tick, yield_per_dollar)"
+    ahead = _over("1 FOLLOWING", f"{HOLD_SECONDS} FOLLOWING")
     return (
-        situations.withColumns(cols(future=f"collect_list({later}) {_over('1 FOLLOWING', f'{HOLD_SECONDS} FOLLOWING')}"))
+        situations.withColumns(cols(future=f"collect_list({later}) {ahead}"))
         .withColumns(cols(end_tick="coalesce(array_max(future).close_tick, close_tick)"))
         .withColumns(
             cols(bands=f"transform({bounds}, band -> struct(band AS ticks, {net_yield} AS net_yield, {held} AS held))")
@@ -118,7 +119,8 @@ def recommend_bands(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Data
 
     The band should be moved when the price leaves it, and looked at again at ``review_at`` if it doesn't.
     """
-    examples, seen = materialize_observing(score_candidates(describe_situations(series)), end="coalesce(max(second), 0)")
+    scored = score_candidates(describe_situations(series))
+    examples, seen = materialize_observing(scored, end="coalesce(max(second), 0)")
     cutoff = seen["end"] - holdout_days * DAY
     policy = learn_policy(examples.where(f"second + {HOLD_SECONDS} <= {cutoff}"))
     tested = f"FILTER (WHERE second > {cutoff} AND second + {HOLD_SECONDS} <= {seen['end']})"

@@ -48,7 +48,8 @@ def train(sequences: DataFrame, prior: HiddenMarkovModel) -> HiddenMarkovModel:
         weights = visits[:, None] + PRIOR_WEIGHT
         means = (firsts.reshape(states, -1) + PRIOR_WEIGHT * prior.means) / weights
         squares = (seconds.reshape(states, -1) + PRIOR_WEIGHT * (prior.variances + prior.means**2)) / weights
-        starts, moves = starts + PRIOR_WEIGHT * prior.start, moves.reshape(states, -1) + PRIOR_WEIGHT * prior.transitions
+        starts = starts + PRIOR_WEIGHT * prior.start
+        moves = moves.reshape(states, -1) + PRIOR_WEIGHT * prior.transitions
         model = HiddenMarkovModel(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, squares - means**2)
         previous, reached = reached, likelihood[0] / visits.sum()
         if reached - previous < MIN_GAIN_PER_STEP:

@@ -74,11 +74,11 @@ def label_regimes(series: DataFrame) -> DataFrame:
 
     A sequence is one pool's week, at most 336 steps, however busy the pool and however long its history.
     """
-    half_hours = f"sort_array(collect_list(struct(evt_block_time, yield_per_dollar, array({', '.join(FEATURES)}) AS step)))"
+    half_hour = f"struct(evt_block_time, yield_per_dollar, array({', '.join(FEATURES)}) AS step)"
     sequences = materialize(
         describe_half_hours(series)
         .groupBy("pool", F.expr(f"{monday(event_day())} AS week"))
-        .agg(*aggs(half_hours=half_hours))
+        .agg(*aggs(half_hours=f"sort_array(collect_list({half_hour}))"))
         .selectExpr("pool", "half_hours.evt_block_time", "half_hours.yield_per_dollar", "half_hours.step AS steps")
     )
     model = hidden_markov.train(sequences, STARTING_MODEL)

@@ -6,11 +6,14 @@ stays short.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tickyield.functions.sql import aggs
 from tickyield.operators.joins import skewed_join
+from tickyield.session import run_together
 from tickyield.sources.workspace import materialize, materialize_observing
 
 
@@ -52,27 +55,26 @@ def best_routes(links: DataFrame, targets: DataFrame, keys: Sequence[str] = ())
     A link leads from ``token`` to ``neighbour`` through ``pool`` and has a ``cost`` of at least 0, a
     ``preference`` and a ``rate``. Routes compare by summed ``cost``, then ``hops``, then the preference and
     pool of their first link, lowest first. The result has these, and ``rate``: the product along the route.
+
+    Each pass extends only the routes found in the pass before. A route that costs no more than the cheapest
+    of those can never be beaten, so it is set aside with its token's links, and the passes keep shrinking.
     """
     node = [*keys, "token"]
     links = materialize(links)
-    routes = (
-        skewed_join(links, targets, ["token"], "left_semi")
-        .select(*node)
-        .distinct()
-        .selectExpr("*", _route("0L", "0", "0L", "string(NULL)", "1D"))
-    )
-    hops = 0
-    while True:
-        frontier = routes.where(f"route.hops = {hops}").withColumnRenamed("token", "neighbour")
-        extended = skewed_join(links, frontier, [*keys, "neighbour"]).selectExpr(
-            *node, _route("route.cost + cost", "route.hops + 1", "preference", "pool", "rate * route.rate")
+    arrived = "struct(0L AS cost, 0 AS hops, 0L AS preference, string(NULL) AS pool, 1D AS rate) AS route"
+    longer = "struct(route.cost + cost AS cost, route.hops + 1 AS hops, preference, pool, rate * route.rate AS rate)"
+    routes = skewed_join(links, targets, ["token"], "left_semi").select(*node).distinct().selectExpr("*", arrived)
+    settled, cheapest = [], 0
+    for hops in count():
+        settled.append(routes.where(f"route.cost <= {cheapest}"))
+        links = skewed_join(links, settled[-1], node, "left_anti")
+        newest = routes.where(f"route.hops = {hops}").withColumnRenamed("token", "neighbour")
+        offers = skewed_join(links, newest, [*keys, "neighbour"]).selectExpr(*node, longer)
+        best = routes.where(f"route.cost > {cheapest}").union(offers).groupBy(*node).agg(*aggs(route="min(route)"))
+        links, (routes, found) = run_together(
+            links.sparkSession,
+            partial(materialize, links),
+            partial(materialize_observing, best, cheapest=f"min(if(route.hops > {hops}, route.cost, NULL))"),
         )
-        hops += 1
-        best = routes.union(extended).groupBy(*node).agg(*aggs(route="min(route)"))
-        routes, progress = materialize_observing(best, improved=f"count_if(route.hops = {hops})")
-        if not progress["improved"]:
-            return routes.select(*node, "route.*")
-
-
-def _route(cost: str, hops: str, preference: str, pool: str, rate: str) -> str:
-    return f"struct({cost} AS cost, {hops} AS hops, {preference} AS preference, {pool} AS pool, {rate} AS rate) AS route"
+        if (cheapest := found["cheapest"]) is None:
+            return reduce(DataFrame.union, settled, routes).select(*node, "route.*")

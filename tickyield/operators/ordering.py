@@ -1,50 +1,20 @@
 """Order-dependent work on a pool's swaps, without ever giving one task a whole pool.
 
-A pool's history is cut into short time slices that are processed independently. Only the rows at the edges
-of each slice then meet in one task per pool, so that task's size is set by the calendar and not by how busy
-the pool is. Results never depend on the slice length.
+Each slice of a pool's history is processed on its own. Only the first and last rows of the slices then meet
+in one task per pool, so that task stays small however busy the pool is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickyield.functions.clock import HALF_HOUR, period_number
-from tickyield.functions.sql import EVENT_ORDER, aggs, cols, latest
+from tickyield.functions.sql import EARLIER_ROWS, EVENT_ORDER, aggs, cols, latest
+from tickyield.operators.slicing import Slices
 
-SLICE_SETTING = "spark.tickyield.sliceSeconds"
-
-IN_SLICE = f"PARTITION BY pool, time_slice ORDER BY {EVENT_ORDER}"
+IN_SLICE = f"PARTITION BY pool, slice ORDER BY {EVENT_ORDER}"
 
 # ``_inside`` is the slice of an interior row and null on an edge row, so a pool's edge rows form one group.
 _ALONG_EDGES = f"PARTITION BY pool, _inside ORDER BY {EVENT_ORDER}"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-# Probes at the same instant tie, so which of them ends a slice can differ when a lost task is rerun. The end
-# of a slice therefore travels as a row of its own, which is the same whichever probe gave rise to it.
-_PROBE_AND_SLICE_END = """array(
-    struct(time_slice AS _group, _probe IS NOT NULL AS _wanted),
-    struct(bigint(NULL) AS _group, _inside IS NULL AS _wanted))"""
-
-
-def slice_seconds(spark: SparkSession) -> int:
-    """The slice length: five minutes, or 30 seconds where there are thousands of tasks to fill."""
-    default = 300 if int(spark.conf.get("spark.sql.shuffle.partitions")) <= 1_000 else 30
-    seconds = int(spark.conf.get(SLICE_SETTING, str(default)))
-    if seconds < 1 or HALF_HOUR % seconds:
-        raise ValueError(f"{SLICE_SETTING} must divide half an hour; {seconds} does not")
-    return seconds
-
-
-def time_slice(spark: SparkSession) -> str:
-    """SQL for the number of the slice that holds ``evt_block_time``."""
-    return period_number("evt_block_time", slice_seconds(spark))
-
-
-def with_time_slice(rows: DataFrame) -> DataFrame:
-    """Add the ``time_slice`` column."""
-    return rows.withColumns(cols(time_slice=time_slice(rows.sparkSession)))
 
 
 def distinct_events(swaps: DataFrame, *columns: str) -> DataFrame:
@@ -60,50 +30,41 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("pool", "evt_block_time").agg(*aggs(tick="max_by(tick, evt_seq)", evt_seq="max(evt_seq)"))
 
 
-def with_neighbours(events: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous`` and ``next``: structs of ``columns`` from the pool's adjacent events, null at the ends."""
+def with_neighbours(events: DataFrame, slices: Slices, *columns: str, series: str = "pool") -> DataFrame:
+    """Add ``previous`` and ``next``: structs of ``columns`` from a series' adjacent events, null at its ends."""
     value = f"struct({', '.join(columns)})"
+    window = f"OVER (PARTITION BY {series}, _group ORDER BY {EVENT_ORDER})"
+    before, after = f"lag({value}) {window}", f"lead({value}) {window}"
     return (
-        with_time_slice(events)
-        .withColumns(cols(previous=f"lag({value}) OVER ({IN_SLICE})", next=f"lead({value}) OVER ({IN_SLICE})"))
-        .withColumns(cols(_inside="CASE WHEN previous IS NOT NULL AND next IS NOT NULL THEN time_slice END"))
-        .withColumns(
-            cols(
-                previous=f"coalesce(previous, lag({value}) OVER ({_ALONG_EDGES}))",
-                next=f"coalesce(next, lead({value}) OVER ({_ALONG_EDGES}))",
-            )
-        )
-        .drop("time_slice", "_inside")
+        events.withColumns(cols(_group=slices))
+        .withColumns(cols(previous=before, next=after))
+        .withColumns(cols(_group="CASE WHEN previous IS NOT NULL AND next IS NOT NULL THEN _group END"))
+        .withColumns(cols(previous=f"coalesce(previous, {before})", next=f"coalesce(next, {after})"))
+        .drop("_group")
     )
 
 
-def with_tick_as_of(probes: DataFrame, instant: str, ticks: DataFrame) -> DataFrame:
-    """As-of join: add ``tick``, that of the pool's last row of ``ticks`` at or before ``instant``, however old.
+def with_tick_as_of(probes: DataFrame, ticks: DataFrame, slices: Slices) -> DataFrame:
+    """As-of join: add the ``tick`` of the pool's last row of ``ticks`` at or before ``evt_block_time``.
 
-    Probes and ticks are merged into one timeline. The tick is carried forward within each slice, then from
-    slice to slice along their last rows, and finally handed to the probes that precede their slice's ticks.
+    Probes need an ``evt_seq`` that tells those of one pool and instant apart. They are merged with the ticks
+    into one timeline. The tick is carried forward within each slice, then from slice to slice along their
+    last rows, and finally handed to the probes that come before all ticks of their slice.
     """
-    known = closing_ticks(ticks).selectExpr("pool", "evt_block_time", "0 AS evt_seq", "tick")
-    asked = probes.selectExpr("pool", f"{instant} AS evt_block_time", "1 AS evt_seq", "struct(*) AS _probe")
+    known = closing_ticks(ticks).drop("evt_seq")
     return (
-        with_time_slice(asked.unionByName(known, allowMissingColumns=True))
-        .withColumns(
-            cols(
-                tick=f"last(tick, true) OVER ({IN_SLICE} {_SO_FAR})",
-                _inside=f"lead(time_slice) OVER ({IN_SLICE})",
-            )
-        )
-        .selectExpr("pool", "time_slice", "tick", "_probe", f"inline({_PROBE_AND_SLICE_END})")
-        .where("_wanted")
-        .selectExpr("pool", "time_slice", "tick", "_group", "CASE WHEN _group IS NOT NULL THEN _probe END AS _probe")
-        .withColumns(cols(_carried=f"last(tick, true) OVER (PARTITION BY pool, _group ORDER BY time_slice {_BEFORE})"))
-        .withColumns(cols(_carried="max(if(_group IS NULL, _carried, NULL)) OVER (PARTITION BY pool, time_slice)"))
-        .where("_probe IS NOT NULL")
-        .selectExpr("_probe.*", "coalesce(tick, _carried) AS tick")
+        probes.unionByName(known, allowMissingColumns=True)
+        .withColumns(cols(slice=slices))
+        .withColumns(cols(tick=f"last(tick, true) OVER ({IN_SLICE})", _inside=f"lead(slice) OVER ({IN_SLICE})"))
+        .where("evt_seq IS NOT NULL OR _inside IS NULL")
+        .withColumns(cols(_carried=f"if(_inside IS NULL, last(tick, true) OVER ({_ALONG_EDGES} {EARLIER_ROWS}), NULL)"))
+        .withColumns(cols(tick="coalesce(tick, max(_carried) OVER (PARTITION BY pool, slice))"))
+        .where("evt_seq IS NOT NULL")
+        .drop("slice", "_inside", "_carried")
     )
 
 
-def find_runs(events: DataFrame, value: str, keep: Sequence[str] = (), weight: str = "1") -> DataFrame:
+def find_runs(events: DataFrame, slices: Slices, value: str, keep: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Cut each pool's events into longest runs with one non-null ``value``.
 
     A run has the pool attributes in ``keep``, the time and id of its first event, ``run_no`` counted from 1,
@@ -112,41 +73,38 @@ def find_runs(events: DataFrame, value: str, keep: Sequence[str] = (), weight: s
     opening = f"struct(evt_block_time, {value})"
     one_run = "PARTITION BY pool, _inside, run_no"
     pieces = (
-        with_time_slice(events)
+        events.withColumns(cols(slice=slices))
         .withColumns(
             cols(
                 _same=f"{value} <=> lag({value}) OVER ({IN_SLICE})",
-                _start=f"coalesce(sum({weight}) OVER ({IN_SLICE} {_BEFORE}), 0)",
-                _end=f"sum({weight}) OVER (PARTITION BY pool, time_slice)",
+                _start=f"coalesce(sum({weight}) OVER ({IN_SLICE} {EARLIER_ROWS}), 0)",
+                _end=f"sum({weight}) OVER (PARTITION BY pool, slice)",
             )
         )
         .where("NOT _same")
-        .selectExpr(
-            *("pool", "time_slice", "evt_block_time", "evt_seq", value, *keep),
-            f"row_number() OVER ({IN_SLICE}) AS _piece_no",
-            f"coalesce(lead(_start) OVER ({IN_SLICE}), _end) - _start AS swap_count",
-            f"lead({opening}) OVER ({IN_SLICE}) AS next",
+        .withColumns(
+            cols(
+                _piece_no=f"row_number() OVER ({IN_SLICE})",
+                swap_count=f"coalesce(lead(_start) OVER ({IN_SLICE}), _end) - _start",
+                next=f"lead({opening}) OVER ({IN_SLICE})",
+            )
         )
     )
     stitched = (
-        pieces.withColumns(cols(_inside="CASE WHEN _piece_no > 1 AND next IS NOT NULL THEN time_slice END"))
+        pieces.withColumns(cols(_inside="CASE WHEN _piece_no > 1 AND next IS NOT NULL THEN slice END"))
         .withColumns(
             cols(
                 _continues=f"_piece_no = 1 AND {value} <=> lag({value}) OVER ({_ALONG_EDGES})",
                 next=f"coalesce(next, lead({opening}) OVER ({_ALONG_EDGES}))",
             )
         )
-        .withColumns(
-            cols(run_no=f"sum(if(_continues, 0, greatest(_piece_no - 1, 1))) OVER ({_ALONG_EDGES} {_SO_FAR})")
-        )
-        .withColumns(
-            cols(swap_count=f"sum(swap_count) OVER ({one_run})", next=f"{latest('next')} OVER ({one_run})")
-        )
+        .withColumns(cols(run_no=f"sum(if(_continues, 0, greatest(_piece_no - 1, 1))) OVER ({_ALONG_EDGES})"))
+        .withColumns(cols(swap_count=f"sum(swap_count) OVER ({one_run})", next=f"{latest('next')} OVER ({one_run})"))
     )
     # So far only the edge pieces have their true numbers; the others count on from their slice's first.
-    first_number = "max(if(_piece_no = 1, run_no, NULL)) OVER (PARTITION BY pool, time_slice)"
+    first_number = "max(if(_piece_no = 1, run_no, NULL)) OVER (PARTITION BY pool, slice)"
     return (
         stitched.withColumns(cols(run_no=f"{first_number} + _piece_no - 1"))
         .where("NOT _continues")
-        .drop("time_slice", "_piece_no", "_inside", "_continues")
+        .selectExpr("pool", *keep, "run_no", value, "evt_block_time", "evt_seq", "swap_count", "next")
     )

@@ -1,49 +1,39 @@
-"""Exact running sums, ranks and medians for groups too large to sort in one task."""
+"""Exact running sums, ranks and medians for groups too large to sort in one task.
+
+They read their rows more than once, so floating-point input should come from a stored table.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickyield.functions.sql import aggs, cols
+from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators.joins import skewed_join
-
-SLICES_PER_DOUBLING = 256
-
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from tickyield.operators.slicing import Slices, slice_order
 
 
-def value_slice(value: str) -> str:
-    """A number that never falls as the value rises. All doubles fit in about a million such slices."""
-    return f"if({value} = 0, 0L, bigint(signum({value}) * (log2(abs({value})) + 1075) * {SLICES_PER_DOUBLING}))"
-
-
-def with_running_sums(rows: DataFrame, keys: Sequence[str], slice_by: str, order_by: str, **values: str) -> DataFrame:
+def with_running_sums(rows: DataFrame, keys: Sequence[str], slices: Slices, order: str, **values: str) -> DataFrame:
     """For each value, add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``.
 
-    ``slice_by`` must never fall along ``order_by``. Slices are sorted apart, and only their subtotals meet
-    per group. The rows are read twice, so floating-point input should come from a stored table.
+    The slices of the order are sorted apart, and only their subtotals meet per group.
     """
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    in_slice = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {order_by} {_BEFORE}"
-    sliced = rows.withColumns(cols(_slice=slice_by))
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*aggs(**{name: f"sum({sql})" for name, sql in values.items()}))
-        .selectExpr(
-            *keys,
-            "_slice",
-            *(f"coalesce(sum({name}) OVER ({group} ORDER BY _slice {_BEFORE}), 0) AS {name}_before" for name in values),
-            *(f"sum({name}) OVER ({group}) AS {name}_total" for name in values),
-        )
-    )
-    sums = {f"{name}_before": f"{name}_before + coalesce(sum({sql}) OVER ({in_slice}), 0)" for name, sql in values.items()}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(cols(**sums)).drop("_slice")
+    earlier_slices = f"{group} ORDER BY _slice {EARLIER_ROWS}"
+    earlier_in_slice = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {order} {EARLIER_ROWS}"
+    offsets, sums = {}, {}
+    for name, sql in values.items():
+        offsets[f"{name}_before"] = f"coalesce(sum(sum({sql})) OVER ({earlier_slices}), 0)"
+        offsets[f"{name}_total"] = f"sum(sum({sql})) OVER ({group})"
+        sums[f"{name}_before"] = f"{name}_before + coalesce(sum({sql}) OVER ({earlier_in_slice}), 0)"
+    sliced = rows.withColumns(cols(_slice=slices))
+    subtotals = sliced.groupBy(*keys, "_slice").agg(*aggs(**offsets))
+    return sliced.join(subtotals, [*keys, "_slice"]).withColumns(cols(**sums)).drop("_slice")
 
 
 def _distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of a group, with its number of ``ties``, ``ties_before`` and ``ties_total``."""
     counted = rows.groupBy(*keys, value).agg(*aggs(ties="count(*)"))
-    return with_running_sums(counted, keys, value_slice(value), value, ties="ties")
+    return with_running_sums(counted, keys, slice_order(rows, value), value, ties="ties")
 
 
 def with_mean_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

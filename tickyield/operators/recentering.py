@@ -1,6 +1,6 @@
 """Following a band that is moved whenever the price leaves it.
 
-Where the band stands depends on every earlier swap of the pool, yet time slices can be followed apart. After
+Where the band stands depends on every earlier swap of the pool, yet slices can be followed apart. After
 a slice's first swap the band must cover that swap, which leaves only a few possible centres: its *lanes*.
 Each slice is followed along all its lanes. One pass over a pool's slices then picks the lane that is real.
 
@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tickyield.functions.sql import aggs, cols, earliest, latest
-from tickyield.operators.ordering import IN_SLICE, with_time_slice
+from tickyield.operators.ordering import IN_SLICE
+from tickyield.operators.slicing import Slices
 from tickyield.sources.schemas import ddl
 from tickyield.sources.workspace import materialize
 
@@ -26,14 +27,14 @@ from tickyield.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_band_centres(events: DataFrame, reach: int) -> DataFrame:
+def with_band_centres(events: DataFrame, slices: Slices, reach: int) -> DataFrame:
     """The band's ``centre`` along each pool's events, for a band that reaches ``reach`` ranges to each side.
 
     Events that cannot open a band are folded into the event before them, whose ``weight`` counts them.
     """
-    one_slice = ["pool", "time_slice"]
+    one_slice = ["pool", "slice"]
     steps = (
-        with_time_slice(events)
+        events.withColumns(cols(slice=slices))
         .withColumns(
             cols(
                 cell="floor(tick / tick_spacing)",
@@ -48,9 +49,9 @@ def with_band_centres(events: DataFrame, reach: int) -> DataFrame:
     chosen = (
         followed.groupBy(*one_slice)
         .agg(*aggs(cell=earliest("cell"), home=earliest("home"), lanes=latest("lanes")))
-        .withColumns(cols(first="row_number() OVER (PARTITION BY pool ORDER BY time_slice) = 1"))
+        .withColumns(cols(first="row_number() OVER (PARTITION BY pool ORDER BY slice) = 1"))
         .sortWithinPartitions(*one_slice)
-        .mapInArrow(partial(_choose_lanes, reach=reach), "pool string, time_slice bigint, lane int")
+        .mapInArrow(partial(_choose_lanes, reach=reach), "pool string, slice int, lane int")
     )
     return followed.join(chosen, one_slice).selectExpr(
         "pool", "evt_block_time", "evt_seq", "tick_spacing", "weight", "lanes[lane] AS centre"
@@ -91,4 +92,4 @@ def _choose_lanes(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.
                 centre = home
             lanes.append(centre - cell + reach)
             centre = lane_ends[lanes[-1]]
-        yield batch.select(["pool", "time_slice"]).append_column("lane", pa.array(lanes, pa.int32()))
+        yield batch.select(["pool", "slice"]).append_column("lane", pa.array(lanes, pa.int32()))

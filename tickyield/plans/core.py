@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.pool_math import Boundary
 from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, bucket_metrics
+from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.valuation import PoolList, value_swaps
 from tickyield.registry import job
+from tickyield.session import run_together
 from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import DailyTable, bucket_table, swap_table
 from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_tables
@@ -17,6 +19,13 @@ def read_valued_swaps(spark: SparkSession, source: Source) -> DataFrame:
     return value_swaps(*read_tables(spark, source, *MARKET_TABLES))
 
 
+def read_sliced_swaps(spark: SparkSession, source: Source) -> tuple[DataFrame, Slices]:
+    """All valued swaps and the slices of their history, for reports that depend on their order."""
+    swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
+    metrics, slices = run_together(spark, lambda: value_swaps(swaps, *dimensions), lambda: slice_history(swaps))
+    return metrics, slices
+
+
 def read_checked_market(spark: SparkSession, source: Source) -> list[DataFrame]:
     """Swaps, pools, tokens and prices, after making sure that no key of the last three repeats."""
     market = read_tables(spark, source, *MARKET_TABLES)

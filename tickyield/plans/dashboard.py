@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickyield.functions.pool_math import pair_label
 from tickyield.functions.sql import EVENT_ORDER, cols
-from tickyield.operators.ordering import time_slice
 from tickyield.operators.ranking import with_running_sums
+from tickyield.operators.slicing import slice_history
 from tickyield.plans.core import read_valued_swaps, store_buckets, store_swaps
 from tickyield.registry import job
 from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
@@ -54,11 +54,14 @@ def bucket_series(buckets: DataFrame, pair: str) -> DataFrame:
     return select_pairs(buckets, [pair]).selectExpr(point_no, *BUCKETS).orderBy("evt_block_time", "pool")
 
 
-def swap_series(metrics: DataFrame, pair: str) -> DataFrame:
-    """One pair's swaps in time order. Each pool with that label is its own series, numbered from 1."""
-    chosen = select_pairs(metrics, [pair])
+def swap_series(stored: DataFrame, pair: str) -> DataFrame:
+    """One pair's stored swaps in time order. Each pool with that label is its own series, numbered from 1.
+
+    Copies of a swap are ordered by their place in the files, so that even they can be spread over tasks.
+    """
+    chosen = select_pairs(stored, [pair]).withColumns(cols(place="monotonically_increasing_id()"))
     return (
-        with_running_sums(chosen, ["pool"], time_slice(metrics.sparkSession), EVENT_ORDER, points="1")
+        with_running_sums(chosen, ["pool"], slice_history(chosen, "place"), f"{EVENT_ORDER}, place", points="1")
         .selectExpr("points_before + 1 AS point_no", *SWAP_METRICS)
         .orderBy("evt_block_time", "evt_seq", "point_no")
     )

@@ -55,7 +55,8 @@ EXPORT_FILE_BUCKETS_SQL = f"""
 SELECT file_name, first({PAIR}) OVER (PARTITION BY file_name ORDER BY evt_block_time) AS pair, * EXCLUDE (file_name)
 FROM (
     SELECT file_name, {bucket("i.evt_block_time")} AS evt_block_time,
-        {", ".join(f"any_value({name} ORDER BY i.evt_block_time DESC, line_no DESC) AS {name}" for name in _LABELS[1:])},
+        any_value(symbol0 ORDER BY i.evt_block_time DESC, line_no DESC) AS symbol0,
+        any_value(symbol1 ORDER BY i.evt_block_time DESC, line_no DESC) AS symbol1,
         any_value(pool ORDER BY i.evt_block_time DESC, line_no DESC) AS pool, {BUCKET_FIGURES}
     FROM ({EXPORT_FILE_IMPORT_SQL}) i GROUP BY 1, 2)
 WHERE COLUMNS(*) IS NOT NULL"""

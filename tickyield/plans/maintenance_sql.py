@@ -43,7 +43,8 @@ changed AS (
     WHERE a.price IS DISTINCT FROM b.price),
 compared AS (
     SELECT pool, evt_block_time,
-        CASE WHEN o.fee_usd IS NULL THEN 'added' WHEN n.fee_usd IS NULL THEN 'removed' ELSE 'updated' END AS change_kind,
+        CASE WHEN o.fee_usd IS NULL THEN 'added' WHEN n.fee_usd IS NULL THEN 'removed'
+             ELSE 'updated' END AS change_kind,
         o.fee_usd AS old_fee_usd, n.fee_usd AS new_fee_usd,
         o.reserves_usd AS old_reserves_usd, n.reserves_usd AS new_reserves_usd,
         o.yield_per_dollar AS old_yield, n.yield_per_dollar AS new_yield

@@ -8,8 +8,9 @@ from tickyield.functions.pool_math import tick_price
 from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, with_neighbours, with_tick_as_of
+from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.valuation import swap_ticks, value_swaps
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize
@@ -19,13 +20,17 @@ LIQUIDITY_SPIKE_FACTOR = 3
 SHARE_TIE_TOLERANCE = 1e-9
 
 
-def markouts(metrics: DataFrame, marks: DataFrame, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
-    """Per pool and day, the providers' gains and losses if each swap is valued at a later tick of ``marks``."""
+def markouts(metrics: DataFrame, swaps: DataFrame, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
+    """Per pool and day, the providers' gains and losses if each swap is valued at the pool's later price.
+
+    That price comes from the raw ``swaps``: the last tick by then at which there was any liquidity.
+    """
     valued = metrics.where("amount0 IS NOT NULL AND amount1 IS NOT NULL AND token1_price IS NOT NULL")
     events = distinct_events(valued, "event_day", "amount0", "amount1", "unit1", "token1_price", "fee_usd")
-    later = f"timestamp_micros(unix_micros(evt_block_time) + {delay_minutes * MINUTE * MICROS})"
+    marks = swap_ticks(swaps.where(f"{parse_integer('liquidity')} > 0"))
+    later = cols(evt_block_time=f"timestamp_micros(unix_micros(evt_block_time) + {delay_minutes * MINUTE * MICROS})")
     return (
-        with_tick_as_of(events, later, marks)
+        with_tick_as_of(events.withColumns(later), marks, slice_history(swaps.withColumns(later)))
         .where("tick IS NOT NULL")
         .withColumns(cols(markout=f"(amount0 * {tick_price('tick')} + amount1) / unit1 * token1_price"))
         .groupBy("pool", "event_day")
@@ -44,15 +49,15 @@ def markouts(metrics: DataFrame, marks: DataFrame, delay_minutes: int = MARKOUT_
 def swap_markout(spark: SparkSession, source: Source, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
     """Value swaps at the price a little later, to see whether fees cover the losses to informed traders."""
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
-    marks = swap_ticks(swaps.where(f"{parse_integer('liquidity')} > 0"))
-    return markouts(value_swaps(swaps, *dimensions), marks, delay_minutes)
+    return markouts(value_swaps(swaps, *dimensions), swaps, delay_minutes)
 
 
-def find_liquidity_spikes(metrics: DataFrame, factor: float = LIQUIDITY_SPIKE_FACTOR) -> DataFrame:
+def find_liquidity_spikes(metrics: DataFrame, slices: Slices, factor: float = LIQUIDITY_SPIKE_FACTOR) -> DataFrame:
     """Swaps that met more than ``factor`` times the liquidity of both the swap before and the swap after."""
     funded = metrics.where("low_tick IS NOT NULL AND liquidity > 0")
+    events = distinct_events(funded, "low_tick", "liquidity", "fee_usd")
     return (
-        with_neighbours(distinct_events(funded, "low_tick", "liquidity", "fee_usd"), "low_tick", "liquidity")
+        with_neighbours(events, slices, "low_tick", "liquidity")
         .where(f"liquidity > {factor} * previous.liquidity AND liquidity > {factor} * next.liquidity")
         .selectExpr(
             "evt_seq",
@@ -70,7 +75,7 @@ def find_liquidity_spikes(metrics: DataFrame, factor: float = LIQUIDITY_SPIKE_FA
 @job
 def liquidity_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Find just-in-time liquidity, and the fees that it took from standing providers."""
-    return find_liquidity_spikes(read_valued_swaps(spark, source))
+    return find_liquidity_spikes(*read_sliced_swaps(spark, source))
 
 
 def fee_concentration(metrics: DataFrame) -> DataFrame:
@@ -111,13 +116,13 @@ def sender_fee_concentration(spark: SparkSession, source: Source) -> DataFrame:
     return fee_concentration(read_valued_swaps(spark, source))
 
 
-def find_sandwiches(metrics: DataFrame) -> DataFrame:
+def find_sandwiches(metrics: DataFrame, slices: Slices) -> DataFrame:
     """Swaps that another trader front-ran and then reversed, directly before and after and in the same block."""
-    in_block = "OVER (PARTITION BY pool, evt_block_time ORDER BY evt_seq)"
-    swap = "struct(evt_seq, sender, direction, fee_usd)"
+    events = distinct_events(metrics, "sender", "int(signum(amount0)) AS direction", "fee_usd")
     return (
-        distinct_events(metrics, "sender", "int(signum(amount0)) AS direction", "fee_usd")
-        .withColumns(cols(front=f"lag({swap}) {in_block}", back=f"lead({swap}) {in_block}"))
+        with_neighbours(events, slices, "evt_block_time", "evt_seq", "sender", "direction", "fee_usd")
+        .withColumnsRenamed({"previous": "front", "next": "back"})
+        .where("front.evt_block_time = back.evt_block_time")
         .where("front.sender = back.sender AND front.sender <> sender")
         .where("front.direction * direction = 1 AND back.direction * direction = -1")
         .selectExpr(
@@ -136,4 +141,4 @@ def find_sandwiches(metrics: DataFrame) -> DataFrame:
 @job
 def sandwich_fees(spark: SparkSession, source: Source) -> DataFrame:
     """Find sandwich attacks, and the fees that this bot traffic adds to a pool's yield."""
-    return find_sandwiches(read_valued_swaps(spark, source))
+    return find_sandwiches(*read_sliced_swaps(spark, source))

@@ -12,6 +12,7 @@ from tickyield.functions.sql import aggs, clamp, cols
 from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import closing_ticks, distinct_events, with_neighbours, with_tick_as_of
+from tickyield.operators.slicing import slice_history
 from tickyield.operators.valuation import filter_known_tokens, join_market, swap_ticks, value_swaps
 from tickyield.plans.price_paths import horizon
 from tickyield.registry import job
@@ -61,7 +62,7 @@ def time_in_range(positions: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     ticks = swap_ticks(swaps)
     events = (
-        with_neighbours(closing_ticks(ticks), "tick")
+        with_neighbours(closing_ticks(ticks), slice_history(swaps), "tick")
         .where("tick IS DISTINCT FROM previous.tick")
         .selectExpr("pool", "evt_block_time", "stack(2, tick, 1, previous.tick, -1) AS (tick, sign)")
         .where("tick IS NOT NULL")
@@ -111,9 +112,12 @@ def value_against_holding(
         .withColumn("horizon", horizon(swaps))
         .withColumns(cols(ended_at="greatest(coalesce(closed_at, horizon), opened_at)"))
     )
-    probes = lives.selectExpr("position_id", "pool", "stack(2, true, opened_at, false, ended_at) AS (opening, instant)")
+    probes = lives.selectExpr(
+        "position_id", "pool", "stack(2, true, opened_at, false, ended_at) AS (opening, evt_block_time)"
+    ).withColumns(cols(evt_seq="xxhash64(position_id, opening)"))
+    ticks = swap_ticks(swaps)
     end_points = (
-        with_tick_as_of(probes, "instant", swap_ticks(swaps))
+        with_tick_as_of(probes, ticks, slice_history(ticks.unionByName(probes, allowMissingColumns=True)))
         .groupBy("position_id")
         .agg(*aggs(open_tick="max(if(opening, tick, NULL))", end_tick="max(if(opening, NULL, tick))"))
         .where("open_tick IS NOT NULL")

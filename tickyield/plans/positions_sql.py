@@ -28,8 +28,8 @@ WITH held AS (
     SELECT pool, tick, evt_block_time AS since, coalesce(lead(evt_block_time) OVER ({IN_ORDER}), {_HORIZON}) AS until
     FROM (SELECT *, lower(contract_address) AS pool FROM swaps WHERE tick IS NOT NULL)),
 spans AS (
-    SELECT *, CASE WHEN tick IS NULL THEN 0
-                   ELSE greatest(epoch_us(least(until, closed_at)) - epoch_us(greatest(since, opened_at)), 0) END AS span
+    SELECT *, CASE WHEN tick IS NULL THEN 0 ELSE
+        greatest(epoch_us(least(until, closed_at)) - epoch_us(greatest(since, opened_at)), 0) END AS span
     FROM {_POSITIONS} LEFT JOIN held USING (pool))
 SELECT position_id, pool, sum(span) / 1e6 AS observed_seconds,
     coalesce(sum(span) FILTER (tick >= tick_lower AND tick < tick_upper), 0) / 1e6 AS in_range_seconds,

@@ -8,6 +8,7 @@ from tickyield.functions.pool_math import token_rate
 from tickyield.functions.sql import aggs, cols, earliest, latest, total
 from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
 from tickyield.operators.recentering import with_band_centres
+from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.valuation import swaps_with_ranges, swaps_with_tokens, value_swaps
 from tickyield.plans.ranges import range_yields
 from tickyield.registry import job
@@ -23,9 +24,9 @@ def horizon(swaps: DataFrame) -> Column:
     return swaps.selectExpr("max(evt_block_time)").scalar()
 
 
-def find_visits(ranged: DataFrame) -> DataFrame:
+def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
     """Each stay of a pool's price within one range, with when and to which side it ended."""
-    return find_runs(distinct_events(ranged, "low_tick"), "low_tick").selectExpr(
+    return find_runs(distinct_events(ranged, "low_tick"), slices, "low_tick").selectExpr(
         "pool",
         "run_no AS visit_no",
         "low_tick",
@@ -39,10 +40,11 @@ def find_visits(ranged: DataFrame) -> DataFrame:
 @job
 def range_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each pool's history into stays within one tick range."""
-    return find_visits(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")))
+    swaps, pools = read_tables(spark, source, "swaps", "pools")
+    return find_visits(swaps_with_ranges(swaps, pools), slice_history(swaps))
 
 
-def dwell_times(ranged: DataFrame, until: Column, ranges: DataFrame) -> DataFrame:
+def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFrame) -> DataFrame:
     """Per range, the visits and the time that the price spent there, and the yield per hour of that time."""
     held = micros_between("evt_block_time", "coalesce(next.evt_block_time, until)")
     visits = "count_if(next.low_tick IS DISTINCT FROM low_tick)"
@@ -51,7 +53,7 @@ def dwell_times(ranged: DataFrame, until: Column, ranges: DataFrame) -> DataFram
         yield_per_hour=f"try_divide(yield_per_dollar, dwell_seconds / {HOUR})",
     )
     return (
-        with_neighbours(distinct_events(ranged, "low_tick"), "evt_block_time", "low_tick")
+        with_neighbours(distinct_events(ranged, "low_tick"), slices, "evt_block_time", "low_tick")
         .withColumn("until", until)
         .groupBy("pool", "low_tick")
         .agg(*aggs(visit_count=visits, dwell_seconds=f"sum({held}) / {MICROS}"))
@@ -66,13 +68,13 @@ def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long the price stayed in each range, and what the range yielded per active hour."""
     swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
     ranges = range_yields(value_swaps(swaps, pools, tokens, prices))
-    return dwell_times(swaps_with_ranges(swaps, pools), horizon(swaps), ranges)
+    return dwell_times(swaps_with_ranges(swaps, pools), slice_history(swaps), horizon(swaps), ranges)
 
 
-def follow_band(ranged: DataFrame, reach: int = BAND_REACH) -> DataFrame:
+def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH) -> DataFrame:
     """The successive bands of a provider who recentres on the price whenever it leaves the band."""
-    centres = with_band_centres(distinct_events(ranged, "tick_spacing", "tick", "low_tick"), reach)
-    return find_runs(centres, "centre", keep=["tick_spacing"], weight="weight").selectExpr(
+    centres = with_band_centres(distinct_events(ranged, "tick_spacing", "tick", "low_tick"), slices, reach)
+    return find_runs(centres, slices, "centre", keep=["tick_spacing"], weight="weight").selectExpr(
         "pool",
         "run_no AS band_no",
         "evt_seq AS opening_seq",
@@ -87,7 +89,8 @@ def follow_band(ranged: DataFrame, reach: int = BAND_REACH) -> DataFrame:
 @job
 def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
     """List when a provider who keeps a band around the price has to move it."""
-    return follow_band(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")), reach)
+    swaps, pools = read_tables(spark, source, "swaps", "pools")
+    return follow_band(swaps_with_ranges(swaps, pools), slice_history(swaps), reach)
 
 
 def forecast_occupancy(ranged: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:

@@ -11,9 +11,10 @@ from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, bounded_mean, cols, latest, total
 from tickyield.operators.intervals import spread_over_ranges
 from tickyield.operators.ordering import distinct_events, with_neighbours
-from tickyield.operators.ranking import value_slice, with_running_sums
+from tickyield.operators.ranking import with_running_sums
+from tickyield.operators.slicing import Slices, slice_order
 from tickyield.operators.valuation import swap_ticks, value_swaps
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize
@@ -118,7 +119,7 @@ def best_band_per_pool(spark: SparkSession, source: Source) -> DataFrame:
     return best_bands(range_yields(read_valued_swaps(spark, source)))
 
 
-def split_fees_over_ranges(metrics: DataFrame) -> DataFrame:
+def split_fees_over_ranges(metrics: DataFrame, slices: Slices) -> DataFrame:
     """Fees per range, with each swap's fee spread evenly along its move from the previous swap's tick.
 
     A move pays its first range, its last range, and one equal share to each whole range between them.
@@ -136,7 +137,7 @@ def split_fees_over_ranges(metrics: DataFrame) -> DataFrame:
         struct(first_no + 1 AS start, last_no AS stop, bigint(tick_spacing) AS ticks),
         struct(greatest(last_no, first_no + 1) AS start, last_no + 1 AS stop, top - last_no * tick_spacing AS ticks))"""
     spans = (
-        with_neighbours(events, "tick")
+        with_neighbours(events, slices, "tick")
         .where("fee_usd > 0")
         .withColumns(move)
         .selectExpr("*", f"inline({parts})")
@@ -152,7 +153,7 @@ def split_fees_over_ranges(metrics: DataFrame) -> DataFrame:
 @job
 def crossed_range_fee_split(spark: SparkSession, source: Source) -> DataFrame:
     """Share each swap's fee among all the ranges it crossed, instead of crediting only the last."""
-    return split_fees_over_ranges(read_valued_swaps(spark, source))
+    return split_fees_over_ranges(*read_sliced_swaps(spark, source))
 
 
 def depth_profile(metrics: DataFrame) -> DataFrame:
@@ -198,8 +199,9 @@ def allocate_budget(
         )
     )
     steps = candidates.groupBy("threshold").agg(*aggs(slope="sum(slope)", reserves="sum(reserves_usd)"))
+    slices = slice_order(candidates, "threshold")
     level = (
-        with_running_sums(steps, [], value_slice("threshold"), "threshold", slope="slope", reserves="reserves")
+        with_running_sums(steps, [], slices, "threshold", slope="slope", reserves="reserves")
         .withColumns(cols(unspent=f"{budget_usd} - (threshold * slope_before - reserves_before)"))
         .where("unspent > 0")
         .selectExpr("max(struct(threshold, unspent / (slope_before + slope) AS rise))")

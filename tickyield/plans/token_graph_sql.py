@@ -41,7 +41,8 @@ WITH RECURSIVE links AS MATERIALIZED (
         lower(p.pool) AS pool, fee
     FROM pools p WHERE fee >= 0 AND lower(p.pool) IN (SELECT lower(contract_address) FROM swaps)),
 best(token, route) USING KEY (token) AS (
-    SELECT DISTINCT token, {{total_fee: 0::BIGINT, hops: 0, first_pool: NULL::VARCHAR}} FROM links WHERE token IN {_STABLE}
+    SELECT DISTINCT token, {{total_fee: 0::BIGINT, hops: 0, first_pool: NULL::VARCHAR}}
+    FROM links WHERE token IN {_STABLE}
     UNION ALL
     SELECT token, offer
     FROM (SELECT l.token, min({{total_fee: route.total_fee + fee, hops: route.hops + 1, first_pool: pool}}) AS offer

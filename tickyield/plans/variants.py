@@ -5,13 +5,14 @@ from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.functions.clock import HALF_HOUR, MICROS, MINUTE, period_number, time_bucket
+from tickyield.functions.clock import HALF_HOUR, MICROS, MINUTE, micros_between, period_number, time_bucket
 from tickyield.functions.pool_math import swap_yield
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators import buckets
 from tickyield.operators.joins import Lookup
-from tickyield.operators.ordering import distinct_events, slice_seconds, with_neighbours
+from tickyield.operators.ordering import distinct_events, with_neighbours
 from tickyield.operators.prices import carried_prices
+from tickyield.operators.slicing import Slices
 from tickyield.operators.valuation import (
     SIDES,
     filter_known_tokens,
@@ -21,7 +22,7 @@ from tickyield.operators.valuation import (
     with_reserves,
     with_values,
 )
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.schemas import BUCKETS
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
@@ -92,11 +93,11 @@ def dense_bucket_grid(spark: SparkSession, source: Source) -> DataFrame:
     return fill_idle_buckets(buckets.bucket_metrics(read_valued_swaps(spark, source)))
 
 
-def yield_on_prior_liquidity(metrics: DataFrame) -> DataFrame:
+def yield_on_prior_liquidity(metrics: DataFrame, slices: Slices) -> DataFrame:
     """Each swap's fee over the reserves that the pool's previous swap left, valued at the current prices."""
     terms = ("tick_spacing", "unit0", "unit1", "token0_price", "token1_price")
     events = distinct_events(metrics, "tick", "liquidity", "fee_usd", "yield_per_dollar", *terms)
-    before = with_neighbours(events, "tick", "liquidity").withColumns(
+    before = with_neighbours(events, slices, "tick", "liquidity").withColumns(
         cols(tick="previous.tick", liquidity="previous.liquidity")
     )
     return with_reserves(before).selectExpr(
@@ -115,62 +116,47 @@ def yield_on_prior_liquidity(metrics: DataFrame) -> DataFrame:
 @job
 def ex_ante_swap_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each swap's fee against the liquidity that was active just before it."""
-    return yield_on_prior_liquidity(read_valued_swaps(spark, source))
+    return yield_on_prior_liquidity(*read_sliced_swaps(spark, source))
 
 
-def time_weighted_buckets(metrics: DataFrame) -> DataFrame:
+def time_weighted_buckets(metrics: DataFrame, slices: Slices) -> DataFrame:
     """Each published bucket's fees over its reserves weighted by how long they stood.
 
-    Only time slices are ordered per pool. Each slice's closing reserves are extended to the next observation
-    in its bucket, and the time before a bucket's first observation takes the reserves that it inherits.
+    A block's closing reserves stand until the next block that has any, or the end of the bucket. The first
+    such block of a bucket also accounts for the time before it, at the reserves that the bucket inherited.
     """
-    seconds = slice_seconds(metrics.sparkSession)
-    along_pool = "IGNORE NULLS OVER (PARTITION BY pool ORDER BY evt_block_time)"
-    start, length = f"unix_micros({time_bucket()})", HALF_HOUR * MICROS
-    stands_until = f"least(lead(observed) {along_pool}, {start} + {length})"
-    linked = _reserves_by_slice(metrics, seconds).withColumns(
-        cols(
-            opening=f"lag(closing) {along_pool}",
-            lead_in=f"observed - {start}",
-            area=f"area + closing * ({stands_until} - {_slice_end(seconds)})",
-            evt_block_time=time_bucket(),
-        )
+    closing = "max_by(reserves_usd, if(reserves_usd IS NULL, NULL, evt_seq))"
+    blocks = metrics.groupBy("evt_block_time", *buckets.SERIES).agg(
+        *aggs(**buckets.TOTALS_OF_SWAPS, evt_seq="max(evt_seq)", closing=closing, valued="count(reserves_usd) > 0")
+    )
+    to_next = micros_between("evt_block_time", "next.evt_block_time")
+    spans = cols(
+        elapsed=micros_between(time_bucket(), "evt_block_time"),
+        held=f"if(valued, least({to_next}, {HALF_HOUR * MICROS} - elapsed), NULL)",
+        inherited=f"if(previous.evt_block_time < {time_bucket()}, elapsed, 0)",
+    )
+    timed = (
+        with_neighbours(blocks, slices, "evt_block_time", "closing", series="pool, valued")
+        .withColumns(spans)
+        .withColumns(cols(evt_block_time=time_bucket()))
+    )
+    totals = buckets.merge_totals(
+        timed, covered="sum(held + inherited)", area="sum(closing * held + coalesce(previous.closing, 0) * inherited)"
     )
-    totals = buckets.merge_totals(linked, area="sum(area)", opening="min_by(opening, lead_in)", lead_in="min(lead_in)")
-    covered = f"({length} - if(opening IS NULL, lead_in, 0))"
     return buckets.complete_buckets(totals).selectExpr(
         "pool",
         "evt_block_time",
         "fee_usd",
-        f"{covered} / {MICROS} AS covered_seconds",
-        f"(area + coalesce(opening * lead_in, 0D)) / {covered} AS weighted_reserves_usd",
+        f"covered / {MICROS} AS covered_seconds",
+        "area / covered AS weighted_reserves_usd",
         f"{swap_yield(reserves_usd='weighted_reserves_usd')} AS weighted_yield",
     )
 
 
-def _reserves_by_slice(metrics: DataFrame, seconds: int) -> DataFrame:
-    """Totals per time slice, with when reserves were first ``observed``, their ``closing`` value, and the
-    ``area`` under them, in dollar-microseconds, from that first observation to the end of the slice."""
-    closing = "max_by(reserves_usd, if(reserves_usd IS NULL, NULL, evt_seq))"
-    observed = "if(closing IS NULL, NULL, unix_micros(evt_block_time))"
-    next_observed = "lead(observed) OVER (PARTITION BY pool, evt_block_time ORDER BY observed)"
-    blocks = (
-        metrics.groupBy("evt_block_time", *buckets.SERIES)
-        .agg(*aggs(**buckets.TOTALS_OF_SWAPS, closing=closing))
-        .withColumns(cols(observed=observed, evt_block_time=time_bucket(seconds=seconds)))
-        .withColumns(cols(area=f"closing * (coalesce({next_observed}, {_slice_end(seconds)}) - observed)"))
-    )
-    return buckets.merge_totals(blocks, area="sum(area)", closing="max_by(closing, observed)", observed="min(observed)")
-
-
-def _slice_end(seconds: int) -> str:
-    return f"(unix_micros(evt_block_time) + {seconds * MICROS})"
-
-
 @job
 def time_weighted_bucket_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Give the half-hour yield over time-weighted reserves, which bursts of swaps cannot skew."""
-    return time_weighted_buckets(read_valued_swaps(spark, source))
+    return time_weighted_buckets(*read_sliced_swaps(spark, source))
 
 
 def value_with_filled_prices(

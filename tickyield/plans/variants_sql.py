@@ -26,14 +26,12 @@ MULTI_WIDTH_BUCKETS_SQL = " UNION ALL ".join(
 )
 
 DENSE_BUCKET_GRID_SQL = f"""
-WITH b AS ({BUCKET_YIELD_SQL}),
-grid AS (
-    SELECT pool, unnest(generate_series(epoch(min(evt_block_time))::BIGINT, epoch(max(evt_block_time))::BIGINT, 1800)) AS t
-    FROM b GROUP BY pool)
+WITH b AS (SELECT *, epoch(evt_block_time)::BIGINT AS known FROM ({BUCKET_YIELD_SQL})),
+grid AS (SELECT pool, unnest(generate_series(min(known), max(known), 1800)) AS t FROM b GROUP BY pool)
 SELECT grid.pool, to_timestamp(t) AS evt_block_time, CASE WHEN t = known THEN fee_usd ELSE 0 END AS fee_usd,
     reserves_usd, low_tick, top_tick, CASE WHEN t = known THEN yield_per_dollar ELSE 0 END AS yield_per_dollar,
     CAST((t - known) / 1800 AS INT) AS idle_buckets
-FROM grid ASOF JOIN (SELECT *, epoch(evt_block_time)::BIGINT AS known FROM b) b ON b.pool = grid.pool AND t >= known"""
+FROM grid ASOF JOIN b ON b.pool = grid.pool AND t >= known"""
 
 EX_ANTE_SWAP_YIELD_SQL = f"""
 SELECT evt_seq, pool, evt_block_time, prior_tick, prior_liquidity,

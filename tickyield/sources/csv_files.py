@@ -8,12 +8,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyield.functions.clock import time_bucket
 from tickyield.functions.csv_text import column_names, folder_label, parse_event_time
 from tickyield.functions.pool_math import pair_label
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators.joins import skewed_join
+from tickyield.session import shuffle_partitions
 from tickyield.sources import files
+from tickyield.sources.export_lines import EXPORT_PREFIX
 from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema, ddl
 from tickyield.sources.store import no_rows
 from tickyield.sources.tables import SourceError
@@ -43,18 +44,21 @@ def _write(rows: DataFrame, path: str, folder: str, *order: str) -> None:
 
 
 def write_swap_csv(metrics: DataFrame, path: str) -> None:
-    """Replace ``path`` with per-swap files in time order, in one ``raw_data=<pair>_<id>`` folder per pool.
+    """Replace ``path`` with each pool's swaps, in time order, in a folder ``file_name=raw_data_<pair>_<id>``.
 
-    A busy pool gets several files. They are cut between half hours, so each can be rolled up on its own.
+    A busy pool's folder has several parts, each with the header. The importer reads them as one file.
     """
-    labelled = metrics.withColumns(cols(raw_data=folder_label(pair_label(), "pool")))
-    _write(labelled.repartitionByRange("pool", F.expr(time_bucket())), path, "raw_data", "evt_block_time")
+    name = f"concat('{EXPORT_PREFIX}_', {folder_label(pair_label(), 'pool')})"
+    order = [column for column in ("evt_block_time", "evt_seq") if column in metrics.columns]
+    # The last key only lets copies of one swap be spread over parts.
+    spread = metrics.repartitionByRange("pool", *order, F.spark_partition_id())
+    _write(spread.withColumns(cols(file_name=name)), path, "file_name", *order)
 
 
 def write_series_csv(buckets: DataFrame, path: str, series: str = "pool") -> None:
     """Replace ``path`` with one time-ordered file per ``series``, in a folder named after its ``pair``."""
     labelled = buckets.selectExpr(*BUCKETS, f"{folder_label('pair', series)} AS series")
-    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(buckets.sparkSession)
     _write(labelled.repartition(tasks, "series"), path, "series", "evt_block_time")
 
 
@@ -107,16 +111,17 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 def _read_headers(spark: SparkSession, path: str, schema: Schema) -> tuple[DataFrame, dict]:
     """Each file's ``places`` of the declared columns; the greatest ``width``; and an ``unfit`` file, if any."""
     places = ", ".join(f"int(array_position(names, '{name}'))" for name in schema)
+    complete = "FILTER (WHERE array_min(places) > 0)"
     headers = (
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS position")
+        .selectExpr("_metadata.file_path AS file", f"if(contains(value, '{next(iter(schema))}'), value, NULL) AS line")
+        .distinct()
+        .withColumns(cols(names=column_names("line"), places=f"array({places})"))
         .groupBy("file")
-        .agg(*aggs(header="min_by(value, position)"))
-        .selectExpr("file", f"{column_names('header')} AS names")
-        .selectExpr("file", "array_size(names) AS width", f"array({places}) AS places")
+        .agg(*aggs(width=f"max(array_size(names)) {complete}", places=f"min(places) {complete}"))
     )
-    return materialize_observing(headers, width="max(width)", unfit="min(if(array_min(places) > 0, NULL, file))")
+    return materialize_observing(headers, width="max(width)", unfit="min(if(places IS NULL, file, NULL))")
 
 
 def _typed(cell: str, kind: str) -> str:

@@ -8,26 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions import csv_text
+from tickyield.functions.numbers import finite, whole
 from tickyield.functions.sql import cols
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ranking import with_running_sums
 from tickyield.sources import files
+from tickyield.sources.workspace import materialize
 
 EXPORT_PREFIX = "raw_data"
 
-# The cells that a roll-up needs, and how each is read.
-_NEEDED = {
-    "evt_block_time": csv_text.parse_event_time,
-    "pool": lambda text: f"lower({csv_text.parse_label(text)})",
-    "symbol0": csv_text.parse_label,
-    "symbol1": csv_text.parse_label,
-    "low_tick": csv_text.parse_tick,
-    "top_tick": csv_text.parse_tick,
-    "token0_reserve_usd": csv_text.parse_number,
-    "token1_reserve_usd": csv_text.parse_number,
-    "fee0_usd": csv_text.parse_number,
-    "fee1_usd": csv_text.parse_number,
-}
+# The cells that a roll-up needs.
+_LABELS = ("pool", "symbol0", "symbol1")
+_TICKS = ("low_tick", "top_tick")
+_DOLLARS = ("token0_reserve_usd", "token1_reserve_usd", "fee0_usd", "fee1_usd")
+_NEEDED = ("evt_block_time", *_LABELS, *_TICKS, *_DOLLARS)
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,24 +32,28 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Add to lines that were read from a folder, in batch or as a stream, their file and the split within it.
 
-    A file's name is its path below the folder. Spark cannot choose the names of files that it writes, so a
-    file in a folder called ``file_name=<name>`` goes by that name.
+    A file's name is its path below the folder. Spark writes folders of parts rather than named files, so the
+    parts in a folder called ``file_name=<name>`` count as one file of that name.
     """
     root = files.url_of(text.sparkSession, folder).rstrip("/")
     decode = "url_decode(replace({}, '+', '%2B'))".format
-    path = decode(f"substring(_metadata.file_path, {len(root) + 2})")
-    given_name = decode(f"nullif(regexp_extract({path}, '(?:^|/)file_name=([^/]+)/'), '')")
-    return text.selectExpr(
-        f"coalesce({given_name}, {path}) AS file_name", "_metadata.file_block_start AS split", "value AS line_text"
-    ).where(F.col("file_name").startswith(EXPORT_PREFIX))
+    return (
+        text.selectExpr(
+            f"{decode(f'substring(_metadata.file_path, {len(root) + 2})')} AS path",
+            "struct(length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start) AS split",
+            "value AS line_text",
+        )
+        .withColumns(cols(given_name=decode("nullif(regexp_extract(path, '(?:^|/)file_name=([^/]+)/'), '')")))
+        .selectExpr(f"{_computed_once('coalesce(given_name, path)')} AS file_name", "split", "line_text")
+        .where(F.col("file_name").startswith(EXPORT_PREFIX))
+    )
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. A large file's splits are numbered apart and then offset."""
+    """Number each file's lines from 1 and store them. A large file's splits are numbered apart, then offset."""
     positioned = located.withColumns(cols(position="monotonically_increasing_id()"))
-    return with_running_sums(positioned, ["file_name"], "split", "position", lines="1").selectExpr(
-        "file_name", "lines_before + 1 AS line_no", "line_text"
-    )
+    numbered = with_running_sums(positioned, ["file_name"], "split", "position", lines="1")
+    return materialize(numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -68,25 +66,33 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .where(" AND ".join(f"array_contains(names, '{name}')" for name in _NEEDED))
         .selectExpr("file_name", "array_size(names) AS width", f"struct({places}) AS places")
     )
+    time = csv_text.parse_event_time("time_text")
     reason = """CASE
         WHEN places IS NULL THEN 'bad_header'
         WHEN cells IS NULL THEN 'broken_quoting'
         WHEN array_size(cells) <> width THEN 'cell_count'
+        WHEN time_text = 'evt_block_time' THEN 'repeated_header'
         WHEN evt_block_time IS NULL THEN 'bad_time' END"""
     return (
         skewed_join(exports.where("line_no > 1"), headers, ["file_name"], "left")
         .selectExpr("*", f"{_computed_once(csv_text.split_cells('line_text'))} AS cells")
-        .selectExpr("*", f"{_computed_once(_value_of('evt_block_time'))} AS evt_block_time")
+        .withColumns(cols(time_text=_text_of("evt_block_time")))
+        .selectExpr("*", f"{_computed_once(time)} AS evt_block_time")
         .withColumns(cols(reason=reason))
     )
 
 
 def accepted_swaps(judged: DataFrame) -> DataFrame:
     """The typed swaps on the sound lines. A cell that is missing or unreadable is null."""
-    figures = (f"{_value_of(name)} AS {name}" for name in _NEEDED if name != "evt_block_time")
+    labels = {name: csv_text.parse_label(name) for name in _LABELS}
+    numbers = {name: csv_text.parse_number(name) for name in (*_TICKS, *_DOLLARS)}
+    checked = {name: whole(name) for name in _TICKS} | {name: finite(name) for name in _DOLLARS}
     return (
         judged.where("reason IS NULL")
-        .selectExpr("file_name", "line_no", "evt_block_time", *figures)
+        .withColumns(cols(**{name: _text_of(name) for name in (*labels, *numbers)}))
+        .withColumns(cols(**labels, **numbers))
+        .withColumns(cols(pool="lower(pool)", **checked))
+        .selectExpr("file_name", "line_no", *_NEEDED)
         .withColumns(cols(fee_usd="fee0_usd + fee1_usd", reserves_usd="token0_reserve_usd + token1_reserve_usd"))
     )
 
@@ -96,8 +102,8 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 
 
-def _value_of(name: str) -> str:
-    return _NEEDED[name](csv_text.unquote(f"get(cells, places.{name})"))
+def _text_of(name: str) -> str:
+    return csv_text.unquote(f"get(cells, places.{name})")
 
 
 def _computed_once(value: str) -> str:

@@ -63,9 +63,8 @@ def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) ->
         .withColumns(cols(**LIFETIME))
         .join(alerts.selectExpr("position_id", "unix_micros(evt_block_time) AS alerted"), "position_id", "left")
         .withColumn("span", points.selectExpr("struct(min(micros) AS first, max(micros) AS last)").scalar())
-        .withColumns(
-            cols(micros_from="greatest(micros_from, span.first)", micros_to="least(micros_to, alerted + 1, span.last + 1)")
-        )
+        .withColumns(cols(micros_from="greatest(micros_from, span.first)"))
+        .withColumns(cols(micros_to="least(micros_to, alerted + 1, span.last + 1)"))
         .where("micros_from < micros_to")
         .selectExpr(*position, *LIFETIME, f"{sides} AS (exit_side, tick_from, tick_to)")
     )
@@ -112,7 +111,8 @@ def price_gaps(closes: DataFrame, pools: DataFrame) -> DataFrame:
         quoted.selectExpr(*market, f"pool AS pool_{side}", f"close.tick AS tick_{side}", f"fee AS fee_{side}")
         for side in "ab"
     )
-    gap = cols(tick_gap="tick_a - tick_b", beyond_fees=f"{MILLIONTHS_PER_TICK}L * abs(tick_gap) > bigint(fee_a) + fee_b")
+    beyond_fees = f"{MILLIONTHS_PER_TICK}L * abs(tick_gap) > bigint(fee_a) + fee_b"
+    gap = cols(tick_gap="tick_a - tick_b", beyond_fees=beyond_fees)
     return skewed_join(lower, higher, market).where("pool_a < pool_b").withColumns(gap).selectExpr(*PRICE_GAPS)
 
 

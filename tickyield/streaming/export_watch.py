@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.functions.sql import aggs
+from tickyield.functions.sql import aggs, total
+from tickyield.plans.dashboard import union_series
 from tickyield.plans.exports import file_buckets
 from tickyield.registry import job
 from tickyield.session import run_together
@@ -28,25 +29,23 @@ FILE_RECEIPTS: Schema = {
 
 def file_receipts(lines: DataFrame, swaps: DataFrame, buckets: DataFrame) -> DataFrame:
     """What each file among the lines gave, even if that is nothing."""
-    accepted = swaps.groupBy("file_name").agg(*aggs(accepted_lines="count(*)"))
-    series = buckets.groupBy("file_name", "pair").agg(
-        *aggs(bucket_count="count(*)", fee_usd="sum(fee_usd)", last_bucket="max(evt_block_time)")
-    )
-    return (
-        lines.select("file_name")
-        .distinct()
-        .join(accepted, "file_name", "left")
-        .join(series, "file_name", "left")
-        .fillna(0)
-        .selectExpr(*FILE_RECEIPTS)
+    figures = aggs(
+        pair="max(pair)",
+        accepted_lines="coalesce(sum(count), 0)",
+        bucket_count="count(pair)",
+        fee_usd=total("fee_usd"),
+        last_bucket="max(evt_block_time)",
     )
+    found = union_series(lines.where("line_no = 1").select("file_name"), swaps.groupBy("file_name").count(), buckets)
+    return found.groupBy("file_name").agg(*figures)
 
 
 def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options: str) -> LiveTable:
     """A ledger of the export files that have appeared, whole, in a folder.
 
     Their ``swaps``, ``buckets`` and ``quarantine`` are appended beside the ``ledger`` under ``output``. A
-    file enters the ledger last, when the rest is stored. Options such as ``maxFilesPerTrigger`` pass.
+    file enters the ledger last, when the rest is stored. Options such as ``maxFilesPerTrigger`` pass, but
+    don't suit files that come as folders of parts, which must fall into one micro-batch.
     """
 
     def append(rows: DataFrame, table: str, batch: str) -> DataFrame:
@@ -54,8 +53,9 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
         rows.write.mode("overwrite").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    def merge(lines: DataFrame, batch: str) -> None:
-        judged = judge_lines(number_lines(lines))
+    def merge(located: DataFrame, batch: str) -> None:
+        lines = number_lines(located)
+        judged = judge_lines(lines)
         swaps, _ = run_together(
             spark,
             partial(append, accepted_swaps(judged), "swaps", batch),

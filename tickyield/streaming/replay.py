@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.sql import cols
+from tickyield.session import shuffle_partitions
 from tickyield.sources import files
 from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable, read_feed
@@ -35,14 +36,12 @@ class Replay:
     def of_files(cls, lines: DataFrame) -> "Replay":
         """Deliveries of the whole text files that a table of lines stands for."""
         replay = cls._new(lines.sparkSession)
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (
             lines.withColumns(cols(delivery=f"pmod(xxhash64(file_name), {DELIVERIES})"))
-            .repartition(tasks, "file_name")
+            .repartitionByRange(shuffle_partitions(lines.sparkSession), "file_name", "line_no")
             .sortWithinPartitions("delivery", "file_name", "line_no")
             .select("delivery", "file_name", "line_text")
             .write.partitionBy("delivery", "file_name")
-            .option("maxRecordsPerFile", 0)
             .text(f"{replay.folder}/waiting")
         )
         return replay

@@ -75,7 +75,9 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: list[Dat
         new_fees = token_fees(rows.where("evt_seq IS NOT NULL"), pools, tokens)
         new_revisions = rows.where("revision_id IS NOT NULL").selectExpr(*revision_log.schema)
         traded, revised = run_together(
-            spark, lambda: fee_log.record_batch(new_fees, batch), lambda: revision_log.record_batch(new_revisions, batch)
+            spark,
+            lambda: fee_log.record_batch(new_fees, batch),
+            lambda: revision_log.record_batch(new_revisions, batch),
         )
         if days := traded | revised:
             current = revise_prices(prices.where(F.col("price_day").isin(*days)), revision_log.read(days))
