@@ -1,6 +1,15 @@
 """What each live table holds once its feed has ended, stated plainly in DuckDB SQL."""
 
-from tickyield.plans.core_sql import DISTINCT_SWAP_METRICS_SQL, IN_ORDER, IN_TIME, bucket, buckets_of, day, valued_swaps
+from tickyield.plans.core_sql import (
+    DISTINCT_SWAP_METRICS_SQL,
+    IN_ORDER,
+    IN_TIME,
+    LATEST_SNAPSHOT_SQL,
+    bucket,
+    buckets_of,
+    day,
+    valued_swaps,
+)
 from tickyield.plans.exports_sql import EXPORT_FILE_BUCKETS_SQL, EXPORT_FILE_IMPORT_SQL
 from tickyield.plans.maintenance_sql import PRICE_REVISION_MERGE_SQL
 
@@ -15,6 +24,8 @@ FROM ({DISTINCT_SWAP_METRICS_SQL})"""
 
 STREAM_BUCKET_YIELD_SQL = buckets_of(_TIMELY, _COUNT)
 
+STREAM_LATEST_SNAPSHOT_SQL = LATEST_SNAPSHOT_SQL
+
 STREAM_SLIDING_YIELD_SQL = f"""
 SELECT pool, evt_block_time AS window_start, to_timestamp(epoch(evt_block_time) + 7200) AS window_end, swap_count,
     fee_usd, reserves_usd, low_tick, top_tick, yield_per_dollar
