@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.odd_market import HEADER
-from tests.tables import at, rows_of
+from tests.tables import at, pool, rows_of, swap, write_source
 from tickyield import SourceError, bucket_metrics
 from tickyield.operators.valuation import filter_pools
 from tickyield.plans.core import read_valued_swaps
@@ -95,6 +95,14 @@ def test_published_series_are_whole_ordered_and_found_by_pair(spark, odd_market,
         assert_same_rows(read_bucket_csv(spark, str(tmp_path), pair), published.where(published.pair == pair))
 
 
+def test_listed_pools_get_a_file_each_under_their_pair(spark, tmp_path):
+    swaps = [swap(number, pool=f"0xf{number}") for number in (1, 2, 3)]
+    source = write_source(tmp_path, swaps=swaps, pools=[pool(row["contract_address"]) for row in swaps])
+    bucket_csv_publish(spark, source, str(tmp_path / "out"), addresses=["0xF1", "0xF2"])
+    assert len(list(tmp_path.glob("out/series=AAA_BBB_*/*.csv"))) == 2
+    assert rows_of(read_bucket_csv(spark, str(tmp_path / "out"), "AAA_BBB"), "pool") == ["0xf1", "0xf2"]
+
+
 def test_bucket_files_of_other_tools_are_read_by_column_name(spark, tmp_path):
     cells = ["2024-03-04 00:30:00", "AAA", "BBB", "0xf1", "0.5", "0.0", "-120.0", "-60", "inf"]
     (tmp_path / "plain.csv").write_text(f"{','.join(BUCKETS)}\n{','.join(cells)}\n")

@@ -72,14 +72,16 @@ def test_ingesting_again_adds_only_new_events(spark, tmp_path):
 
 def test_a_resumed_load_completes_an_old_bucket_and_leaves_other_days_alone(spark, tmp_path):
     swaps = [swap(1, liquidity=None), swap(2, at(days=1)), swap(3, at(60)), swap(4, at(1), ingested_at=at(days=8))]
-    source, output = write_source(tmp_path, swaps=swaps), tmp_path / "out"
-    first_week = maintenance.bucket_incremental_upsert(spark, source, str(output), until=at(days=8).date())
-    assert rows_of(first_week, "evt_block_time") == [at(60), at(days=1)]
+    output = tmp_path / "out"
+    for arrived, starts in ((2, [at(days=1)]), (3, [at(60), at(days=1)])):
+        so_far = write_source(tmp_path / str(arrived), swaps=swaps[:arrived])
+        assert rows_of(maintenance.bucket_incremental_upsert(spark, so_far, str(output)), "evt_block_time") == starts
     untouched = data_files(output / "table" / "event_day=2024-03-05")
 
+    source = write_source(tmp_path, swaps=swaps)
     with stopped_while_replacing(), pytest.raises(OSError):
         maintenance.bucket_incremental_upsert(spark, source, str(output))
-    assert maintenance.bucket_ledger(spark, str(output)).applied() == ["2024-03-04"]
+    assert not maintenance.bucket_ledger(spark, str(output)).has_applied("2024-03-11", version=1)
 
     for _ in range(2):
         table = maintenance.bucket_incremental_upsert(spark, source, str(output))

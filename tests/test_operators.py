@@ -18,8 +18,8 @@ from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes, spread_
 from tickyield.operators.ordering import find_runs, with_neighbours, with_tick_as_of
 from tickyield.operators.ranking import exact_median, with_mean_rank
 from tickyield.operators.slicing import slice_history
-from tickyield.plans.price_paths import follow_band
 from tickyield.plans.ranges import allocate_budget, keep_above_average
+from tickyield.plans.rebalancing import follow_band
 from tickyield.plans.trends import fading_means
 from tickyield.session import session_setting
 
@@ -67,7 +67,7 @@ def test_runs(history):
         runs = [list(run) for _, run in groupby(series, key=lambda event: event[3])]
         for number, (run, after) in enumerate(pairwise([*runs, None]), start=1):
             expected.append((run[0][0], number, run[0][2], len(run), after and after[0][3]))
-    found = find_runs(rows, slices, "tick").withColumns(cols(after="next.tick"))
+    found = find_runs(rows, slices, "tick", swap_count="1").withColumns(cols(after="next.tick"))
     assert rows_of(found, "pool", "run_no", "evt_seq", "swap_count", "after") == expected
 
 
@@ -93,7 +93,7 @@ def test_band_following(spark, history, reach):
     ranged = rows.withColumns(cols(tick_spacing="10", low_tick=low_tick(spacing="10")))
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         bands = follow_band(ranged, slices, reach)
-        found = rows_of(bands, "pool", "opened_at", "opening_seq", "band_low", "swap_count")
+        found = rows_of(bands, "pool", "evt_block_time", "evt_seq", "band_low", "swap_count")
     assert found == list(map(tuple, expected))
 
 

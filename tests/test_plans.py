@@ -7,9 +7,9 @@ import pytest
 
 from tests.tables import DAY
 from tickyield import JOBS, bucket_metrics, read_table
+from tickyield.operators.arrivals import within_days
 from tickyield.operators.joins import skewed_join
 from tickyield.plans.core import read_valued_swaps
-from tickyield.plans.maintenance import within_days
 from tickyield.session import session_setting
 
 NO_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "-1")

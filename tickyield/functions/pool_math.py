@@ -6,6 +6,8 @@ placed between multiples of a pool's tick spacing, and the one range around the
 
 from typing import Literal
 
+from tickyield.functions.sql import clamp
+
 TICK_BASE = "1.0001D"
 MAX_TICK = 887_272
 FEE_DENOMINATOR = 1_000_000
@@ -60,6 +62,15 @@ def token1_reserve(liquidity: str, root: str, low_root: str, unit: str) -> str:
     return f"({liquidity} * ({root} - {low_root}) / {unit})"
 
 
+def holdings(
+    liquidity: str, low: str, top: str, tick: str, unit0: str = "unit0", unit1: str = "unit1"
+) -> tuple[str, str]:
+    """The token0 and token1 that liquidity between two ticks holds at a tick, which may lie outside them."""
+    root = sqrt_price(clamp(tick, low, top))
+    token0 = token0_reserve(liquidity, root, sqrt_price(top), unit0)
+    return token0, token1_reserve(liquidity, root, sqrt_price(low), unit1)
+
+
 def fee_fraction(fee: str = "fee") -> str:
     """A fee tier, stated in millionths, as a fraction."""
     return f"({fee} / {FEE_DENOMINATOR})"

@@ -1,7 +1,7 @@
 """A Gaussian hidden Markov model, shared by very many short sequences and trained by Baum-Welch on Spark.
 
 A sequence is one row whose ``steps`` column is an array of feature arrays. Tasks work out expected counts for
-their sequences, Spark adds them up, and only those few dozen sums reach the driver in each pass.
+their sequences, Spark adds them up, and only those few dozen sums are collected in each pass.
 """
 
 import sys

@@ -26,7 +26,7 @@ def calendar_features(instant: str) -> dict[str, str]:
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, family: str = "gaussian") -> str:
     """Fit ``label`` to non-null feature columns, with a light ridge penalty; return the linear predictor.
 
-    Each pass sends only a small matrix of sums to the driver, and the optimum is unique, so the fit depends
+    Each pass reduces the rows to a small matrix of sums, and the optimum is unique, so the fit depends
     neither on the order of the rows nor on their partitioning.
     """
     rows = examples.selectExpr(*features, f"double({label}) AS label")

@@ -9,7 +9,8 @@ from tickyield.functions.clock import HALF_HOUR, period_number
 from tickyield.functions.sql import aggs, cols, latest
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
 from tickyield.operators.valuation import swaps_with_ranges
-from tickyield.plans.price_paths import BAND_REACH, horizon
+from tickyield.plans.price_paths import horizon
+from tickyield.plans.rebalancing import BAND_REACH
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 from tickyield.sources.workspace import materialize_observing

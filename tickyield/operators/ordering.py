@@ -64,47 +64,37 @@ def with_tick_as_of(probes: DataFrame, ticks: DataFrame, slices: Slices) -> Data
     )
 
 
-def find_runs(events: DataFrame, slices: Slices, value: str, keep: Sequence[str] = (), weight: str = "1") -> DataFrame:
+def find_runs(events: DataFrame, slices: Slices, value: str, keep: Sequence[str] = (), **sums: str) -> DataFrame:
     """Cut each pool's events into longest runs with one non-null ``value``.
 
-    A run has the pool attributes in ``keep``, the time and id of its first event, ``run_no`` counted from 1,
-    ``swap_count`` (the sum of ``weight``), and ``next``: the start time and value of the run after it.
+    A run has its ``run_no`` counted from 1, the named ``sums`` over its events, and the time, id, value and
+    ``keep`` columns of its first event. ``next`` is a struct of the same for the run after it.
     """
-    opening = f"struct(evt_block_time, {value})"
-    one_run = "PARTITION BY pool, _inside, run_no"
+    opening = ("evt_block_time", "evt_seq", value, *keep)
+    one_run = "OVER (PARTITION BY pool, _inside, run_no)"
     pieces = (
         events.withColumns(cols(slice=slices))
-        .withColumns(
-            cols(
-                _same=f"{value} <=> lag({value}) OVER ({IN_SLICE})",
-                _start=f"coalesce(sum({weight}) OVER ({IN_SLICE} {EARLIER_ROWS}), 0)",
-                _end=f"sum({weight}) OVER (PARTITION BY pool, slice)",
-            )
-        )
-        .where("NOT _same")
-        .withColumns(
-            cols(
-                _piece_no=f"row_number() OVER ({IN_SLICE})",
-                swap_count=f"coalesce(lead(_start) OVER ({IN_SLICE}), _end) - _start",
-                next=f"lead({opening}) OVER ({IN_SLICE})",
-            )
-        )
+        .withColumns(cols(_same=f"{value} <=> lag({value}) OVER ({IN_SLICE})"))
+        .withColumns(cols(_piece_no=f"count_if(NOT _same) OVER ({IN_SLICE})"))
+        .groupBy("pool", "slice", "_piece_no")
+        .agg(*aggs(_first=f"min(struct({', '.join(opening)}))", **{name: f"sum({sql})" for name, sql in sums.items()}))
+        .selectExpr("*", "_first.*", "lead(_first) OVER (PARTITION BY pool, slice ORDER BY _piece_no) AS next")
     )
     stitched = (
         pieces.withColumns(cols(_inside="CASE WHEN _piece_no > 1 AND next IS NOT NULL THEN slice END"))
         .withColumns(
             cols(
                 _continues=f"_piece_no = 1 AND {value} <=> lag({value}) OVER ({_ALONG_EDGES})",
-                next=f"coalesce(next, lead({opening}) OVER ({_ALONG_EDGES}))",
+                next=f"coalesce(next, lead(_first) OVER ({_ALONG_EDGES}))",
             )
         )
         .withColumns(cols(run_no=f"sum(if(_continues, 0, greatest(_piece_no - 1, 1))) OVER ({_ALONG_EDGES})"))
-        .withColumns(cols(swap_count=f"sum(swap_count) OVER ({one_run})", next=f"{latest('next')} OVER ({one_run})"))
+        .withColumns(cols(next=f"{latest('next')} {one_run}", **{name: f"sum({name}) {one_run}" for name in sums}))
     )
     # So far only the edge pieces have their true numbers; the others count on from their slice's first.
     first_number = "max(if(_piece_no = 1, run_no, NULL)) OVER (PARTITION BY pool, slice)"
     return (
         stitched.withColumns(cols(run_no=f"{first_number} + _piece_no - 1"))
         .where("NOT _continues")
-        .selectExpr("pool", *keep, "run_no", value, "evt_block_time", "evt_seq", "swap_count", "next")
+        .selectExpr("pool", "run_no", *opening, *sums, "next")
     )

@@ -9,7 +9,7 @@ Ranges are numbered here in tick spacings. A swap's ``cell`` is the range that i
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -27,10 +27,10 @@ from tickyield.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def with_band_centres(events: DataFrame, slices: Slices, reach: int) -> DataFrame:
+def with_band_centres(events: DataFrame, slices: Slices, reach: int, sums: Sequence[str]) -> DataFrame:
     """The band's ``centre`` along each pool's events, for a band that reaches ``reach`` ranges to each side.
 
-    Events that cannot open a band are folded into the event before them, whose ``weight`` counts them.
+    Events that cannot open a band are folded into the event before them, adding up the non-null ``sums``.
     """
     one_slice = ["pool", "slice"]
     steps = (
@@ -44,8 +44,8 @@ def with_band_centres(events: DataFrame, slices: Slices, reach: int) -> DataFram
         )
         .sortWithinPartitions(*one_slice, "evt_block_time", "evt_seq")
     )
-    lanes_schema = ddl({**dict(steps.dtypes), "lanes": "array<bigint>", "weight": "bigint"})
-    followed = materialize(steps.mapInArrow(partial(_follow_lanes, reach=reach), lanes_schema))
+    lanes_schema = ddl({**dict(steps.dtypes), "lanes": "array<bigint>"})
+    followed = materialize(steps.mapInArrow(partial(_follow_lanes, reach=reach, sums=sums), lanes_schema))
     chosen = (
         followed.groupBy(*one_slice)
         .agg(*aggs(cell=earliest("cell"), home=earliest("home"), lanes=latest("lanes")))
@@ -53,16 +53,14 @@ def with_band_centres(events: DataFrame, slices: Slices, reach: int) -> DataFram
         .sortWithinPartitions(*one_slice)
         .mapInArrow(partial(_choose_lanes, reach=reach), "pool string, slice int, lane int")
     )
-    return followed.join(chosen, one_slice).selectExpr(
-        "pool", "evt_block_time", "evt_seq", "tick_spacing", "weight", "lanes[lane] AS centre"
-    )
+    return followed.join(chosen, one_slice).selectExpr(*events.columns, "lanes[lane] AS centre")
 
 
 def _steps(batch: pa.RecordBatch) -> Iterator[tuple[bool, int, int]]:
     return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("first", "cell", "home")))
 
 
-def _follow_lanes(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _follow_lanes(batches: Iterator[pa.RecordBatch], reach: int, sums: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Keep the swaps that move the band in some lane, with every lane's centre after them."""
     lanes, safe = [], range(0)
     for batch in batches:
@@ -77,8 +75,11 @@ def _follow_lanes(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.
             safe = range(max(lanes) - reach, min(lanes) + reach + 1)
             kept.append(index)
             centres.append(lanes)
-        rows = batch.take(pa.array(kept, pa.int64())).append_column("lanes", pa.array(centres, pa.list_(pa.int64())))
-        yield rows.append_column("weight", pa.array(np.diff([*kept, batch.num_rows]), pa.int64()))
+        rows = batch.take(kept)
+        for name in sums:
+            folded = np.add.reduceat(batch[name].to_numpy(), kept)
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(folded, batch[name].type))
+        yield rows.append_column("lanes", pa.array(centres, pa.list_(pa.int64())))
 
 
 def _choose_lanes(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

@@ -161,10 +161,10 @@ def swaps_with_tokens(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) ->
     return filter_known_tokens(join_market(normalize_swaps(swaps), pools, tokens))
 
 
-def swaps_with_ranges(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+def swaps_with_ranges(swaps: DataFrame, pools: DataFrame, *extra: str) -> DataFrame:
     """Swaps that have an active range, with ``tick_spacing`` and ``low_tick``. Tokens need not be known."""
     spacings = pools.where("tick_spacing > 0").selectExpr("lower(pool) AS pool", "tick_spacing")
-    return skewed_join(swap_ticks(swaps), spacings, ["pool"]).withColumns(cols(low_tick=pool_math.low_tick()))
+    return skewed_join(swap_ticks(swaps, *extra), spacings, ["pool"]).withColumns(cols(low_tick=pool_math.low_tick()))
 
 
 def swap_ticks(swaps: DataFrame, *extra: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tickyield.plans import (
     price_paths,
     quality,
     ranges,
+    rebalancing,
     refresh,
     summaries,
     token_graph,
@@ -33,6 +34,7 @@ __all__ = [
     "price_paths",
     "quality",
     "ranges",
+    "rebalancing",
     "refresh",
     "summaries",
     "token_graph",

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tickyield.functions.clock import time_bucket
 from tickyield.functions.pool_math import pair_label
-from tickyield.functions.sql import aggs
+from tickyield.functions.sql import aggs, cols
 from tickyield.operators.buckets import SERIES, TOTALS_OF_SWAPS, bucket_metrics, complete_buckets
 from tickyield.operators.valuation import RANGE_PRICES, value_swaps, with_range_prices
-from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.dashboard import union_series
 from tickyield.registry import job
 from tickyield.session import run_together
@@ -88,11 +87,22 @@ def export_file_buckets(
 
 @job
 def bucket_csv_publish(
-    spark: SparkSession, source: Source, output: str | None = None, shard_digits: int = 1
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    addresses: Iterable[str] | None = None,
+    shard_digits: int = 1,
 ) -> DataFrame:
-    """Publish every pool's half-hour series as CSV, findable by pair; return the series as read back."""
+    """Publish half-hour series as CSV, findable by pair; return the series as read back.
+
+    Listed pools get a file each, in a folder named after the pair. All pools together share sharded files.
+    """
     output = output or new_folder(spark, "bucket-csv")
-    csv_files.write_bucket_csv(bucket_metrics(read_valued_swaps(spark, source)), output, shard_digits)
+    buckets = bucket_metrics(value_swaps(*read_tables(spark, source, *MARKET_TABLES), addresses))
+    if addresses is None:
+        csv_files.write_bucket_csv(buckets, output, shard_digits)
+    else:
+        csv_files.write_series_csv(buckets.withColumns(cols(pair=pair_label())), output)
     return csv_files.read_bucket_csv(spark, output)
 
 

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyield.functions.clock import ARRIVED_IN_TIME, event_day, midnight, monday
+from tickyield.functions.clock import ARRIVED_IN_TIME, event_day, monday
 from tickyield.functions.numbers import is_integer
 from tickyield.functions.pool_math import MAX_TICK
 from tickyield.functions.sql import aggs, cols, total
+from tickyield.operators.arrivals import with_delivery, within_days
 from tickyield.operators.buckets import TOTALS, bucket_metrics, bucket_totals, complete_buckets, merge_totals
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices
@@ -18,7 +19,7 @@ from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import BUCKETS, SOURCES, Schema
-from tickyield.sources.store import DailyTable, bucket_table, read_stored, stage, swap_table
+from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize, materialize_observing, new_folder
 
@@ -32,12 +33,6 @@ BUCKET_CHANGES: Schema = {
 }
 
 
-def within_days(rows: DataFrame, instant: str, first_day: date, last_day: date) -> DataFrame:
-    """The rows whose ``instant`` falls on the UTC days given, both included. The filter reaches the scan."""
-    start, end = midnight(first_day), midnight(last_day + timedelta(days=1))
-    return rows.where((F.col(instant) >= start) & (F.col(instant) < end))
-
-
 def judge_deliveries(swaps: DataFrame, pools: DataFrame) -> DataFrame:
     """Each event once and unchanged, with its ``pool``, its number of ``copies`` and a ``verdict``."""
     well_formed = f"{is_integer('amount0')} AND {is_integer('amount1')} AND {is_integer('liquidity', signed=False)}"
@@ -93,22 +88,17 @@ def bucket_ledger(spark: SparkSession, folder: str) -> Ledger:
 
 
 @job
-def bucket_incremental_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, until: date | None = None
-) -> DataFrame:
+def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge weekly loads of swaps into the stored buckets, rewriting only the days that a load touches.
 
-    A load holds the swaps ingested in one UTC week and is applied once. While swaps are still arriving, pass
-    today as ``until``, so that only weeks that are over by then are loaded.
+    A load holds the swaps ingested in one UTC week. It is applied once, or again if it has grown since.
     """
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
     ledger = bucket_ledger(spark, output or new_folder(spark, "bucket-loads"))
-    weeks = swaps.selectExpr(f"collect_set({monday(event_day('ingested_at'))})").first()[0]
-    for first_day in sorted(set(weeks) - set(map(date.fromisoformat, ledger.applied()))):
-        last_day = first_day + timedelta(days=6)
-        if until is None or last_day < until:
-            load = within_days(swaps, "ingested_at", first_day, last_day)
-            ledger.merge(bucket_totals(value_swaps(load, *dimensions)), first_day.isoformat())
+    for week, size in sorted(swaps.groupBy(F.expr(monday(event_day("ingested_at")))).count().collect()):
+        if not ledger.has_applied(week.isoformat(), version=size):
+            load = within_days(swaps, "ingested_at", week, week + timedelta(days=6))
+            ledger.merge(bucket_totals(value_swaps(load, *dimensions)), week.isoformat(), version=size)
     return ledger.read().withColumns(cols(last_load="date(last_load)"))
 
 
@@ -161,9 +151,9 @@ def price_revision_merge(spark: SparkSession, source: Source, output: str | None
     prices, revisions = read_tables(spark, source, "prices", "price_revisions")
     ledger = price_ledger(spark, output or new_folder(spark, "prices"))
     ledger.merge(as_revisions(prices), "original")
+    issued = with_delivery(revisions, "revised_at", batches)
     for batch in range(batches):
-        share = revisions.where(f"pmod(xxhash64(revision_id), {batches}) = {batch}")
-        ledger.merge(share.selectExpr(*ledger.log.schema), f"revisions-{batch}")
+        ledger.merge(issued.where(f"delivery = {batch}").selectExpr(*ledger.log.schema), f"revisions-{batch}")
     return ledger.read()
 
 
@@ -197,6 +187,8 @@ def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataF
 
     if seen["days"]:
         table.replace_days(stage(spark, f"{output}/staged", "restatement", BUCKETS, restated_days), seen["days"])
+    else:
+        no_rows(spark, BUCKET_CHANGES).write.mode("overwrite").parquet(f"{output}/changes")
     return read_stored(spark, f"{output}/changes", BUCKET_CHANGES)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickyield.functions import pool_math
 from tickyield.functions.clock import MICROS, event_day, micros_between
 from tickyield.functions.numbers import parse_integer
-from tickyield.functions.sql import aggs, clamp, cols
+from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import closing_ticks, distinct_events, with_neighbours, with_tick_as_of
@@ -137,10 +137,7 @@ def value_against_holding(
 
 
 def _holdings_usd(tick: str) -> str:
-    low_root, top_root = pool_math.sqrt_price("tick_lower"), pool_math.sqrt_price("tick_upper")
-    root = pool_math.sqrt_price(clamp(tick, "tick_lower", "tick_upper"))
-    token0 = pool_math.token0_reserve("liquidity", root, top_root, "unit0")
-    token1 = pool_math.token1_reserve("liquidity", root, low_root, "unit1")
+    token0, token1 = pool_math.holdings("liquidity", "tick_lower", "tick_upper", tick)
     return f"{token0} * token0_price + {token1} * token1_price"
 
 
@@ -148,3 +145,25 @@ def _holdings_usd(tick: str) -> str:
 def position_value_vs_hold(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each position's final value, fees aside, with simply holding the tokens it began with."""
     return value_against_holding(*read_tables(spark, source, "positions", *MARKET_TABLES))
+
+
+def provider_results(incomes: DataFrame, values: DataFrame) -> DataFrame:
+    """Per provider, fees less the loss against holding, over those positions that have both figures."""
+    valued = "income_usd IS NOT NULL AND hold_usd IS NOT NULL"
+    figures = aggs(
+        position_count="count(*)",
+        valued_positions=f"count_if({valued})",
+        winning_positions="count_if(income_usd > hold_usd - position_usd)",
+        capital_usd=total("hold_usd", where=valued),
+        fee_usd=total("income_usd", where=valued),
+        divergence_loss_usd=total("hold_usd - position_usd", where=valued),
+        net_return="try_divide(fee_usd - divergence_loss_usd, capital_usd)",
+    )
+    return incomes.where("provider IS NOT NULL").join(values, "position_id", "left").groupBy("provider").agg(*figures)
+
+
+@job
+def provider_performance(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which providers' fees made up for what their positions lost against holding the tokens."""
+    positions, *market = read_tables(spark, source, "positions", *MARKET_TABLES)
+    return provider_results(fee_income(positions, value_swaps(*market)), value_against_holding(positions, *market))

@@ -49,3 +49,12 @@ ASOF JOIN closes o ON o.pool = p.pool AND opened_at >= o.evt_block_time
 ASOF JOIN closes e ON e.pool = p.pool AND ended_at >= e.evt_block_time
 LEFT JOIN quotes q0 ON q0.token = o.token0 AND q0.price_day = {day("ended_at")}
 LEFT JOIN quotes q1 ON q1.token = o.token1 AND q1.price_day = {day("ended_at")}"""
+
+PROVIDER_PERFORMANCE_SQL = f"""
+SELECT provider, count(*) AS position_count, count(hold_usd) AS valued_positions,
+    count(*) FILTER (income_usd > hold_usd - position_usd) AS winning_positions,
+    coalesce(sum(hold_usd), 0) AS capital_usd, coalesce(sum(income_usd) FILTER (hold_usd IS NOT NULL), 0) AS fee_usd,
+    coalesce(sum(hold_usd - position_usd), 0) AS divergence_loss_usd,
+    (fee_usd - divergence_loss_usd) / nullif(capital_usd, 0) AS net_return
+FROM ({POSITION_FEE_INCOME_SQL}) LEFT JOIN ({POSITION_VALUE_VS_HOLD_SQL}) USING (position_id)
+WHERE provider IS NOT NULL GROUP BY provider"""

@@ -7,15 +7,12 @@ from tickyield.functions.clock import HOUR, MICROS, micros_between, time_bucket
 from tickyield.functions.pool_math import token_rate
 from tickyield.functions.sql import aggs, cols, earliest, latest, total
 from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
-from tickyield.operators.recentering import with_band_centres
 from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.valuation import swaps_with_ranges, swaps_with_tokens, value_swaps
 from tickyield.plans.ranges import range_yields
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 
-# A band of five ranges reaches two ranges to each side of its centre.
-BAND_REACH = 2
 FORECAST_STEPS = 12
 
 
@@ -26,7 +23,7 @@ def horizon(swaps: DataFrame) -> Column:
 
 def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
     """Each stay of a pool's price within one range, with when and to which side it ended."""
-    return find_runs(distinct_events(ranged, "low_tick"), slices, "low_tick").selectExpr(
+    return find_runs(distinct_events(ranged, "low_tick"), slices, "low_tick", swap_count="1").selectExpr(
         "pool",
         "run_no AS visit_no",
         "low_tick",
@@ -71,28 +68,6 @@ def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     return dwell_times(swaps_with_ranges(swaps, pools), slice_history(swaps), horizon(swaps), ranges)
 
 
-def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH) -> DataFrame:
-    """The successive bands of a provider who recentres on the price whenever it leaves the band."""
-    centres = with_band_centres(distinct_events(ranged, "tick_spacing", "tick", "low_tick"), slices, reach)
-    return find_runs(centres, slices, "centre", keep=["tick_spacing"], weight="weight").selectExpr(
-        "pool",
-        "run_no AS band_no",
-        "evt_seq AS opening_seq",
-        "evt_block_time AS opened_at",
-        "next.evt_block_time AS closed_at",
-        f"int((centre - {reach}) * tick_spacing) AS band_low",
-        f"int((centre + {reach + 1}) * tick_spacing) AS band_top",
-        "swap_count",
-    )
-
-
-@job
-def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
-    """List when a provider who keeps a band around the price has to move it."""
-    swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return follow_band(swaps_with_ranges(swaps, pools), slice_history(swaps), reach)
-
-
 def forecast_occupancy(ranged: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
     """The odds of each range after ``steps`` traded half hours, by a Markov chain of the pool's past closes.
 

@@ -28,21 +28,6 @@ FROM (SELECT pool, low_tick, count(*) AS visit_count,
       FROM ({RANGE_VISITS_SQL}) GROUP BY 1, 2)
 LEFT JOIN ({RANGE_YIELD_RANKING_SQL}) USING (pool, low_tick)"""
 
-BAND_RECENTER_SIGNALS_SQL = f"""
-WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT *, low_tick - 2 * tick_spacing AS band_low, low_tick + 3 * tick_spacing AS band_top,
-        row_number() OVER ({IN_ORDER}) AS n, count(*) OVER (PARTITION BY pool) AS total
-    FROM (SELECT DISTINCT * FROM ({RANGED_SWAPS_SQL}))),
-openings AS (
-    SELECT pool, n, band_low, band_top FROM numbered WHERE n = 1
-    UNION ALL
-    SELECT s.pool, min(s.n), arg_min(s.band_low, s.n), arg_min(s.band_top, s.n)
-    FROM openings o JOIN numbered s ON s.pool = o.pool AND s.n > o.n
-    WHERE s.tick < o.band_low OR s.tick >= o.band_top GROUP BY s.pool)
-SELECT pool, row_number() OVER w AS band_no, evt_seq AS opening_seq, evt_block_time AS opened_at,
-    lead(evt_block_time) OVER w AS closed_at, band_low, band_top, coalesce(lead(n) OVER w, total + 1) - n AS swap_count
-FROM numbered SEMI JOIN openings USING (pool, n) WINDOW w AS (PARTITION BY pool ORDER BY n)"""
-
 RANGE_OCCUPANCY_FORECAST_SQL = f"""
 WITH RECURSIVE states AS MATERIALIZED (
     SELECT *, lead(here) OVER (PARTITION BY pool ORDER BY half_hour) AS there

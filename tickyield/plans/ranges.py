@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyield.functions.clock import monday
 from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, bounded_mean, cols, latest, total
 from tickyield.operators.intervals import spread_over_ranges
@@ -27,11 +28,11 @@ DEFAULT_BUDGET_USD = 1_000_000.0
 MIN_RESERVES_USD = 1_000.0
 
 
-def range_yields(metrics: DataFrame) -> DataFrame:
-    """Fees, mean reserves and yield over all time, for every range of a pool that had positive reserves."""
+def range_yields(metrics: DataFrame, *period: str) -> DataFrame:
+    """Fees, mean reserves and yield of every range that had positive reserves, over all time or per period."""
     return (
         metrics.where("low_tick IS NOT NULL")
-        .groupBy("pool", "low_tick", "top_tick")
+        .groupBy("pool", *period, "low_tick", "top_tick")
         .agg(*aggs(swap_count="count(*)", fee_usd=total("fee_usd"), reserves_usd="avg(reserves_usd)"))
         .where("reserves_usd > 0")
         .withColumns(cols(yield_per_dollar="try_divide(fee_usd, reserves_usd)"))
@@ -63,6 +64,37 @@ def above_average_ranges(spark: SparkSession, source: Source) -> DataFrame:
     return keep_above_average(range_yields(read_valued_swaps(spark, source)))
 
 
+def follow_up_pockets(metrics: DataFrame) -> DataFrame:
+    """Per pool and week, the mean yield of the ranges that were above average the week before, and of the rest.
+
+    A range that the price did not return to earned 0. Weeks in which the pool had no yield give no row.
+    """
+    in_range = "OVER (PARTITION BY pool, low_tick ORDER BY week)"
+    by_week = "PARTITION BY pool ORDER BY week"
+    figures = aggs(
+        pocket_count="count_if(pocket)",
+        revisited_pockets="count_if(pocket AND later IS NOT NULL)",
+        pocket_yield="avg(coalesce(later, 0D)) FILTER (WHERE pocket)",
+        other_yield="avg(coalesce(later, 0D)) FILTER (WHERE NOT pocket)",
+        lift="try_divide(pocket_yield, other_yield)",
+    )
+    return (
+        range_yields(metrics.withColumns(cols(week=monday("event_day"))), "week")
+        .withColumns(cols(later=f"if(lead(week) {in_range} = week + 7, lead(yield_per_dollar) {in_range}, NULL)"))
+        .withColumns(cols(pocket=f"yield_per_dollar > {bounded_mean('yield_per_dollar', 'PARTITION BY pool, week')}"))
+        .groupBy("pool", "week")
+        .agg(*figures)
+        .withColumns(cols(week=f"if(lead(week) OVER ({by_week}) = week + 7, week + 7, NULL)"))
+        .where("week IS NOT NULL AND pocket_count > 0")
+    )
+
+
+@job
+def pocket_persistence(spark: SparkSession, source: Source) -> DataFrame:
+    """Test whether the ranges that paid above average in one week go on paying more in the next."""
+    return follow_up_pockets(read_valued_swaps(spark, source))
+
+
 def join_into_bands(ranges: DataFrame, ticks: DataFrame) -> DataFrame:
     """Chains of touching ranges, with ``is_active`` for the one in which the pool's last swap ended."""
     chain = "low_tick div tick_spacing - row_number() OVER (PARTITION BY pool ORDER BY low_tick)"

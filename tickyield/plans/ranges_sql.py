@@ -1,6 +1,6 @@
 """The results of ``ranges``, stated plainly in DuckDB SQL."""
 
-from tickyield.plans.core_sql import DISTINCT_SWAP_METRICS_SQL, IN_ORDER, SWAP_METRICS_SQL
+from tickyield.plans.core_sql import DISTINCT_SWAP_METRICS_SQL, IN_ORDER, SWAP_METRICS_SQL, day
 
 _NEWEST_FIRST = "ORDER BY evt_block_time DESC, evt_seq DESC"
 
@@ -20,6 +20,20 @@ FROM ({RANGE_YIELD_RANKING_SQL})
 WINDOW w AS (PARTITION BY pool)
 QUALIFY pool_mean_yield > 0 AND yield_per_dollar > greatest(pool_mean_yield, min(yield_per_dollar) OVER w)"""
 
+POCKET_PERSISTENCE_SQL = f"""
+WITH r AS (
+    SELECT pool, date_trunc('week', {day()})::DATE AS week, low_tick,
+        coalesce(sum(fee_usd), 0) / avg(reserves_usd) AS earned
+    FROM ({SWAP_METRICS_SQL}) WHERE low_tick IS NOT NULL GROUP BY 1, 2, 3 HAVING avg(reserves_usd) > 0),
+marked AS (
+    SELECT pool, week + 7 AS week, low_tick, earned > greatest(avg(earned) OVER w, min(earned) OVER w) AS pocket
+    FROM r WINDOW w AS (PARTITION BY pool, r.week))
+SELECT pool, week, count(*) FILTER (pocket) AS pocket_count, count(earned) FILTER (pocket) AS revisited_pockets,
+    avg(coalesce(earned, 0)) FILTER (pocket) AS pocket_yield,
+    avg(coalesce(earned, 0)) FILTER (NOT pocket) AS other_yield, pocket_yield / nullif(other_yield, 0) AS lift
+FROM marked SEMI JOIN r traded USING (pool, week) LEFT JOIN r USING (pool, week, low_tick)
+GROUP BY 1, 2 HAVING pocket_count > 0"""
+
 HIGH_YIELD_BANDS_SQL = f"""
 WITH marked AS (
     SELECT *, low_tick IS DISTINCT FROM lag(top_tick) OVER (PARTITION BY pool ORDER BY low_tick) AS opens

@@ -35,15 +35,18 @@ class Ledger:
         self._markers = f"{folder}/applied"
         self._combine = combine
 
-    def applied(self) -> list[str]:
-        """The batches that are fully applied."""
-        return files.list_names(self._spark, self._markers)
+    def has_applied(self, batch: str, version: int = 0) -> bool:
+        """Whether that version of a batch is fully merged."""
+        return files.exists(self._spark, f"{self._markers}/{batch}_{version}")
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table and record it as applied. Merging it again changes nothing."""
+    def merge(self, rows: DataFrame, batch: str, version: int = 0) -> None:
+        """Merge a batch into the table and record it as applied.
+
+        Merging it again changes nothing. A version that has gained rows takes the place of the one before.
+        """
         if days := self.log.record_batch(rows, batch):
             self.table.replace_days(self._combine(self.log.read(days)), days)
-        files.mark(self._spark, f"{self._markers}/{batch}")
+        files.mark(self._spark, f"{self._markers}/{batch}_{version}")
 
     def read(self) -> DataFrame:
         """The current table."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.sql import cols
+from tickyield.operators.arrivals import with_delivery
 from tickyield.session import shuffle_partitions
 from tickyield.sources import files
 from tickyield.sources.workspace import new_folder
@@ -24,12 +25,7 @@ class Replay:
     def of_table(cls, rows: DataFrame, arrival: str = "ingested_at") -> "Replay":
         """Parquet deliveries that cover equal spans of the ``arrival`` column, oldest first."""
         replay = cls._new(rows.sparkSession)
-        second = f"unix_seconds({arrival})"
-        span = rows.selectExpr(f"struct(min({second}) AS start, max({second}) - min({second}) + 1 AS length)")
-        numbered = rows.withColumn("span", span.scalar()).withColumns(
-            cols(delivery=f"({second} - span.start) * {DELIVERIES} div span.length")
-        )
-        numbered.drop("span").write.partitionBy("delivery").parquet(f"{replay.folder}/waiting")
+        with_delivery(rows, arrival, DELIVERIES).write.partitionBy("delivery").parquet(f"{replay.folder}/waiting")
         return replay
 
     @classmethod
