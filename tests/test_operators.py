@@ -3,6 +3,7 @@
 import heapq
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import groupby, pairwise
 from random import Random
 
@@ -38,12 +39,14 @@ def random_events(seed: int) -> list[tuple]:
     return [*events, ("c", at(), 0, 7)]
 
 
-@pytest.fixture(params=["one slice", "a slice per instant", "sampled slices"])
+@pytest.fixture(params=["one slice", "a slice per swap", "sampled slices"])
 def history(request, spark):
     events = random_events(1)
     rows = frame(spark, EVENT_COLUMNS, events)
-    fixed = {"one slice": "int(0)", "a slice per instant": "int(unix_seconds(evt_block_time))"}
-    return events, rows, fixed.get(request.param) or slice_history(rows)
+    sampled = slice_history(rows)
+    every_swap = sorted((int(time.timestamp()) * 10**6, seq) for _, time, seq, _ in events)
+    cuts = {"one slice": [], "a slice per swap": every_swap, "sampled slices": sampled.cuts}
+    return events, rows, replace(sampled, cuts=cuts[request.param])
 
 
 def by_pool(events: list[tuple]) -> list[list[tuple]]:
@@ -99,7 +102,7 @@ def test_band_following(spark, history, reach):
 
 def test_slices_split_even_one_block_of_one_pool(spark):
     crowded = spark.range(30_000).selectExpr("timestamp_seconds(least(id, 10000)) AS evt_block_time", "id AS evt_seq")
-    sizes = crowded.selectExpr(f"{slice_history(crowded)} AS slice").groupBy("slice").count()
+    sizes = slice_history(crowded).number(crowded).groupBy("slice").count()
     assert max(rows_of(sizes, "count")) < 30_000 / 7
 
 

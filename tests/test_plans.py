@@ -59,7 +59,7 @@ def test_ordered_work_never_gathers_a_pools_swaps(spark, small_market, plan_of,
         plan = plan_of(JOBS[name](spark, small_market))
     by_pool_alone = re.findall(r"\) Exchange\nInput(.*)\nArguments: hashpartitioning\(pool, \d+\)", plan)
     assert not any("evt_seq" in columns for columns in by_pool_alone)
-    assert re.search(r"hashpartitioning\(pool, (valued, )?(slice|_group), ", plan)
+    assert re.search(r"hashpartitioning\(pool, (valued, )?slice, ", plan)
     assert not re.search("Cartesian|NestedLoop|Python|from_json", plan)
 
 

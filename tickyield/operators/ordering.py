@@ -31,16 +31,19 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def with_neighbours(events: DataFrame, slices: Slices, *columns: str, series: str = "pool") -> DataFrame:
-    """Add ``previous`` and ``next``: structs of ``columns`` from a series' adjacent events, null at its ends."""
+    """Add ``previous`` and ``next``: structs of ``columns`` from a series' adjacent events, null at its ends.
+
+    Events that lack a neighbour within their slice give up their slice number, and so meet in a second pass.
+    """
     value = f"struct({', '.join(columns)})"
-    window = f"OVER (PARTITION BY {series}, _group ORDER BY {EVENT_ORDER})"
+    window = f"OVER (PARTITION BY {series}, slice ORDER BY {EVENT_ORDER})"
     before, after = f"lag({value}) {window}", f"lead({value}) {window}"
     return (
-        events.withColumns(cols(_group=slices))
+        slices.number(events)
         .withColumns(cols(previous=before, next=after))
-        .withColumns(cols(_group="CASE WHEN previous IS NOT NULL AND next IS NOT NULL THEN _group END"))
+        .withColumns(cols(slice="CASE WHEN previous IS NOT NULL AND next IS NOT NULL THEN slice END"))
         .withColumns(cols(previous=f"coalesce(previous, {before})", next=f"coalesce(next, {after})"))
-        .drop("_group")
+        .drop("slice")
     )
 
 
@@ -53,8 +56,7 @@ def with_tick_as_of(probes: DataFrame, ticks: DataFrame, slices: Slices) -> Data
     """
     known = closing_ticks(ticks).drop("evt_seq")
     return (
-        probes.unionByName(known, allowMissingColumns=True)
-        .withColumns(cols(slice=slices))
+        slices.number(probes.unionByName(known, allowMissingColumns=True))
         .withColumns(cols(tick=f"last(tick, true) OVER ({IN_SLICE})", _inside=f"lead(slice) OVER ({IN_SLICE})"))
         .where("evt_seq IS NOT NULL OR _inside IS NULL")
         .withColumns(cols(_carried=f"if(_inside IS NULL, last(tick, true) OVER ({_ALONG_EDGES} {EARLIER_ROWS}), NULL)"))
@@ -73,7 +75,7 @@ def find_runs(events: DataFrame, slices: Slices, value: str, keep: Sequence[str]
     opening = ("evt_block_time", "evt_seq", value, *keep)
     one_run = "OVER (PARTITION BY pool, _inside, run_no)"
     pieces = (
-        events.withColumns(cols(slice=slices))
+        slices.number(events)
         .withColumns(cols(_same=f"{value} <=> lag({value}) OVER ({IN_SLICE})"))
         .withColumns(cols(_piece_no=f"count_if(NOT _same) OVER ({IN_SLICE})"))
         .groupBy("pool", "slice", "_piece_no")

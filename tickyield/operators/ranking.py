@@ -9,31 +9,30 @@ from pyspark.sql import DataFrame
 
 from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators.joins import skewed_join
-from tickyield.operators.slicing import Slices, slice_order
+from tickyield.operators.slicing import slice_order
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], slices: Slices, order: str, **values: str) -> DataFrame:
+def with_running_sums(sliced: DataFrame, keys: Sequence[str], order: str, **values: str) -> DataFrame:
     """For each value, add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``.
 
-    The slices of the order are sorted apart, and only their subtotals meet per group.
+    The rows' ``slice`` must never fall along the order. Slices are sorted apart, and only their subtotals meet.
     """
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier_slices = f"{group} ORDER BY _slice {EARLIER_ROWS}"
-    earlier_in_slice = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {order} {EARLIER_ROWS}"
+    earlier_slices = f"{group} ORDER BY slice {EARLIER_ROWS}"
+    earlier_in_slice = f"PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {order} {EARLIER_ROWS}"
     offsets, sums = {}, {}
     for name, sql in values.items():
         offsets[f"{name}_before"] = f"coalesce(sum(sum({sql})) OVER ({earlier_slices}), 0)"
         offsets[f"{name}_total"] = f"sum(sum({sql})) OVER ({group})"
         sums[f"{name}_before"] = f"{name}_before + coalesce(sum({sql}) OVER ({earlier_in_slice}), 0)"
-    sliced = rows.withColumns(cols(_slice=slices))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(*aggs(**offsets))
-    return sliced.join(subtotals, [*keys, "_slice"]).withColumns(cols(**sums)).drop("_slice")
+    subtotals = sliced.groupBy(*keys, "slice").agg(*aggs(**offsets))
+    return sliced.join(subtotals, [*keys, "slice"]).withColumns(cols(**sums)).drop("slice")
 
 
 def _distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of a group, with its number of ``ties``, ``ties_before`` and ``ties_total``."""
     counted = rows.groupBy(*keys, value).agg(*aggs(ties="count(*)"))
-    return with_running_sums(counted, keys, slice_order(rows, value), value, ties="ties")
+    return with_running_sums(slice_order(rows, value).number(counted), keys, value, ties="ties")
 
 
 def with_mean_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

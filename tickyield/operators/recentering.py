@@ -34,7 +34,7 @@ def with_band_centres(events: DataFrame, slices: Slices, reach: int, sums: Seque
     """
     one_slice = ["pool", "slice"]
     steps = (
-        events.withColumns(cols(slice=slices))
+        slices.number(events)
         .withColumns(
             cols(
                 cell="floor(tick / tick_spacing)",

@@ -5,18 +5,40 @@ They decide only how work is spread; no result depends on them.
 """
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyield.session import shuffle_partitions
-from tickyield.sources.schemas import ddl
 
 SLICES_PER_TASK = 16
 MAX_SLICES = 65_536
 
-# SQL for a row's slice number, which never falls along the order that was cut.
-Slices = str
+
+@dataclass(frozen=True)
+class Slices:
+    """Sorted ``cuts`` along an ``order``, which maps numeric expressions to their types."""
+
+    order: dict[str, str]
+    cuts: list[tuple]
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``: how many cuts lie at or before the row.
+
+        This is a binary search written out step by step, so that it runs in generated code. Each step is
+        given just the cuts that it can meet.
+        """
+        names = [f"key{index}" for index in range(len(self.order))]
+        key = ", ".join(f"{sql} AS {name}" for name, sql in zip(names, self.order))
+        fields = ", ".join(f"{name} {kind}" for name, kind in zip(names, self.order.values()))
+        steps, found = {"_key": f"struct({key})"}, "0"
+        for power in reversed(range(len(self.cuts).bit_length())):
+            met = json.dumps([dict(zip(names, cut)) for cut in self.cuts[2**power - 1 :: 2 ** (power + 1)]])
+            passed = f"get(from_json('{met}', 'array<struct<{fields}>>'), {found}) <= _key"
+            steps[f"_found{power}"], found = f"2 * {found} + if({passed}, 1, 0)", f"_found{power}"
+        named = (f"{sql} AS {name}" for name, sql in steps.items())
+        return rows.selectExpr("*", *named, f"{found} AS slice").drop(*steps)
 
 
 def slice_order(rows: DataFrame, *order: str) -> Slices:
@@ -25,20 +47,11 @@ def slice_order(rows: DataFrame, *order: str) -> Slices:
     Keys are hashed into as many bins as there are to be cuts, and the lowest hash of each bin makes a cut.
     That is a uniform sample taken in one pass, and its size is set by the cluster and not by the data.
     """
-    names = [f"key{index}" for index in range(len(order))]
-    key = ", ".join(f"{sql} AS {name}" for sql, name in zip(order, names))
+    draw = f"xxhash64({', '.join(order)})"
     bins = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES) - 1
-    sample = (
-        rows.selectExpr(f"struct({key}) AS key", f"xxhash64({', '.join(order)}) AS draw")
-        .groupBy(F.expr(f"pmod(draw, {bins})"))
-        .agg(*(F.expr(f"min_by(key.{name}, draw) AS {name}") for name in names))
-        .selectExpr(*names)
-    )
-    cuts = [cut.asDict() for cut in sorted(sample.collect())]
-    table = f"from_json('{json.dumps(cuts)}', 'array<struct<{ddl(dict(sample.dtypes))}>>')"
-    strides = ", ".join(str(2**power) for power in reversed(range(bins.bit_length())))
-    return f"""aggregate(array({strides}), 0, (passed, stride) ->
-        if(get({table}, passed + stride - 1) <= struct({key}), passed + stride, passed))"""
+    lowest = (F.expr(f"min_by({sql}, {draw})") for sql in order)
+    sample = rows.groupBy(F.expr(f"pmod({draw}, {bins}) AS bin")).agg(*lowest).drop("bin")
+    return Slices({sql: kind for sql, (_, kind) in zip(order, sample.dtypes)}, sorted(map(tuple, sample.collect())))
 
 
 def slice_history(swaps: DataFrame, *tie_breakers: str) -> Slices:

@@ -14,6 +14,9 @@ from tickyield.operators.joins import Lookup, enrich, skewed_join
 
 SIDES = (0, 1)
 
+# A swap's pool. Ruling out null spares joins a null test that would lower-case every address a second time.
+SWAP_POOL = "lower(coalesce(contract_address, ''))"
+
 # Pool addresses in any case: a list, or a table with a ``pool`` column. None stands for all pools.
 PoolList = Iterable[str] | DataFrame | None
 
@@ -42,9 +45,7 @@ def normalize_swaps(swaps: DataFrame) -> DataFrame:
     normal = {name: parse_integer(name) for name in ("amount0", "amount1", "liquidity")}
     if "sender" in swaps.columns:
         normal["sender"] = "lower(sender)"
-    return swaps.withColumns(cols(pool="lower(contract_address)", event_day=event_day(), **normal)).drop(
-        "contract_address"
-    )
+    return swaps.withColumns(cols(pool=SWAP_POOL, event_day=event_day(), **normal)).drop("contract_address")
 
 
 def normalize_pools(pools: DataFrame, *extra: str) -> DataFrame:
@@ -169,6 +170,5 @@ def swaps_with_ranges(swaps: DataFrame, pools: DataFrame, *extra: str) -> DataFr
 
 def swap_ticks(swaps: DataFrame, *extra: str) -> DataFrame:
     """Where each swap that reports a tick left its pool's price, whether or not the pool is known."""
-    return swaps.where("tick IS NOT NULL").selectExpr(
-        "lower(contract_address) AS pool", "evt_block_time", "evt_seq", "tick", *extra
-    )
+    reporting = swaps.where("tick IS NOT NULL")
+    return reporting.selectExpr(f"{SWAP_POOL} AS pool", "evt_block_time", "evt_seq", "tick", *extra)

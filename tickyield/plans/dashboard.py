@@ -60,8 +60,9 @@ def swap_series(stored: DataFrame, pair: str) -> DataFrame:
     Copies of a swap are ordered by their place in the files, so that even they can be spread over tasks.
     """
     chosen = select_pairs(stored, [pair]).withColumns(cols(place="monotonically_increasing_id()"))
+    sliced = slice_history(chosen, "place").number(chosen)
     return (
-        with_running_sums(chosen, ["pool"], slice_history(chosen, "place"), f"{EVENT_ORDER}, place", points="1")
+        with_running_sums(sliced, ["pool"], f"{EVENT_ORDER}, place", points="1")
         .selectExpr("points_before + 1 AS point_no", *SWAP_METRICS)
         .orderBy("evt_block_time", "evt_seq", "point_no")
     )

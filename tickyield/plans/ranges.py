@@ -231,9 +231,9 @@ def allocate_budget(
         )
     )
     steps = candidates.groupBy("threshold").agg(*aggs(slope="sum(slope)", reserves="sum(reserves_usd)"))
-    slices = slice_order(candidates, "threshold")
+    sliced = slice_order(candidates, "threshold").number(steps)
     level = (
-        with_running_sums(steps, [], slices, "threshold", slope="slope", reserves="reserves")
+        with_running_sums(sliced, [], "threshold", slope="slope", reserves="reserves")
         .withColumns(cols(unspent=f"{budget_usd} - (threshold * slope_before - reserves_before)"))
         .where("unspent > 0")
         .selectExpr("max(struct(threshold, unspent / (slope_before + slope) AS rise))")

@@ -51,8 +51,8 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Number each file's lines from 1 and store them. A large file's splits are numbered apart, then offset."""
-    positioned = located.withColumns(cols(position="monotonically_increasing_id()"))
-    numbered = with_running_sums(positioned, ["file_name"], "split", "position", lines="1")
+    positioned = located.withColumns(cols(slice="split", position="monotonically_increasing_id()"))
+    numbered = with_running_sums(positioned, ["file_name"], "position", lines="1")
     return materialize(numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text"))
 
 
