@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.clock import HALF_HOUR, period_number
-from tickyield.functions.sql import aggs, cols, latest
+from tickyield.functions.pool_math import low_tick
+from tickyield.functions.sql import cols
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
-from tickyield.operators.valuation import swaps_with_ranges
-from tickyield.plans.price_paths import horizon
+from tickyield.operators.ticks import half_hour_ticks, horizon, with_ranges
 from tickyield.plans.rebalancing import BAND_REACH
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
@@ -53,33 +53,30 @@ FEATURES = {
 }
 
 
-def label_half_hours(ranged: DataFrame) -> DataFrame:
-    """Each traded half hour with its ``move``, in ranges, and whether the price then ``exited`` the band."""
+def label_half_hours(half_hours: DataFrame) -> DataFrame:
+    """Add each traded half hour's ``move``, in ranges, and whether the price then ``exited`` the band."""
     ahead = _over("1 FOLLOWING", f"{LOOKAHEAD_HALF_HOURS} FOLLOWING")
-    farthest = f"greatest(max(highest) {ahead} - centre, centre - min(lowest) {ahead}, 0)"
-    before = "lag(centre) OVER (PARTITION BY pool ORDER BY step)"
+    farthest = f"greatest(max(highest) {ahead} - low_tick, low_tick - min(lowest) {ahead}, 0)"
+    before = "lag(low_tick) OVER (PARTITION BY pool ORDER BY step)"
     span = f"(greatest(highest, {before}) - least(lowest, {before})) / tick_spacing"
-    return (
-        ranged.groupBy("pool", "tick_spacing", F.expr(f"{period_number('evt_block_time', HALF_HOUR)} AS step"))
-        .agg(*aggs(centre=latest("low_tick"), lowest="min(low_tick)", highest="max(low_tick)", swap_count="count(*)"))
-        .withColumns(
-            cols(
-                window_start=f"timestamp_seconds(step * {HALF_HOUR})",
-                exited=f"{farthest} > {BAND_REACH} * tick_spacing",
-                move=f"least({span}, {_LARGEST_MOVE})",
-            )
-        )
+    placed = cols(
+        window_start="evt_block_time",
+        step=period_number("evt_block_time", HALF_HOUR),
+        lowest=low_tick("min_tick"),
+        highest=low_tick("max_tick"),
     )
+    outcome = cols(exited=f"{farthest} > {BAND_REACH} * tick_spacing", move=f"least({span}, {_LARGEST_MOVE})")
+    return half_hours.withColumns(placed).withColumns(outcome)
 
 
-def predict_exits(ranged: DataFrame, until: Column, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def predict_exits(half_hours: DataFrame, until: Column, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Fit a logistic model to outcomes settled by the cutoff, and score later half hours settled by ``until``.
 
     If there are too few examples, or all had one outcome, every half hour gets their smoothed exit rate.
     """
     settled_at = F.expr(f"timestamp_seconds((step + {LOOKAHEAD_HALF_HOURS + 1}) * {HALF_HOUR})")
     examples, seen = materialize_observing(
-        label_half_hours(ranged)
+        label_half_hours(half_hours)
         .withColumns({**cols(**FEATURES), "settled_at": settled_at, "training": settled_at <= cutoff})
         .selectExpr("pool", "window_start", "exited", "settled_at", "training", *FEATURES),
         training="count_if(training)",
@@ -96,4 +93,4 @@ def predict_exits(ranged: DataFrame, until: Column, cutoff: datetime = DEFAULT_C
 def range_exit_classifier(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the chance that the price leaves a five-range band within two hours, and score the later period."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return predict_exits(swaps_with_ranges(swaps, pools), horizon(swaps), cutoff)
+    return predict_exits(with_ranges(half_hour_ticks(swaps), pools), horizon(swaps), cutoff)

@@ -157,18 +157,9 @@ def value_swaps(
     return with_values(filter_known_tokens(described), boundary)
 
 
-def swaps_with_tokens(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The swaps that :func:`value_swaps` keeps, for work that needs no dollar prices."""
-    return filter_known_tokens(join_market(normalize_swaps(swaps), pools, tokens))
-
-
-def swaps_with_ranges(swaps: DataFrame, pools: DataFrame, *extra: str) -> DataFrame:
-    """Swaps that have an active range, with ``tick_spacing`` and ``low_tick``. Tokens need not be known."""
-    spacings = pools.where("tick_spacing > 0").selectExpr("lower(pool) AS pool", "tick_spacing")
-    return skewed_join(swap_ticks(swaps, *extra), spacings, ["pool"]).withColumns(cols(low_tick=pool_math.low_tick()))
-
-
-def swap_ticks(swaps: DataFrame, *extra: str) -> DataFrame:
-    """Where each swap that reports a tick left its pool's price, whether or not the pool is known."""
-    reporting = swaps.where("tick IS NOT NULL")
-    return reporting.selectExpr(f"{SWAP_POOL} AS pool", "evt_block_time", "evt_seq", "tick", *extra)
+def pools_with_tokens(pools: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The pools whose swaps :func:`value_swaps` keeps, with their tokens, for joining with aggregates."""
+    described = normalize_pools(pools)
+    for side in SIDES:
+        described = skewed_join(described, *token_lookup(tokens, side))
+    return filter_known_tokens(described)

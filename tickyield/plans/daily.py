@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyield.functions.clock import event_day, monday, time_bucket
+from tickyield.functions.clock import event_day, monday
 from tickyield.functions.pool_math import log_return, pair_label
-from tickyield.functions.sql import aggs, cols, correlation, latest, total
+from tickyield.functions.sql import aggs, cols, correlation, total
 from tickyield.operators.buckets import finite_buckets
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ranking import exact_median, with_mean_rank
-from tickyield.operators.valuation import SIDES, filter_pools, swap_ticks, value_swaps
+from tickyield.operators.ticks import half_hour_ticks
+from tickyield.operators.valuation import SIDES, filter_pools, value_swaps
 from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.ranges import MIN_RESERVES_USD
 from tickyield.registry import job
@@ -223,13 +224,11 @@ def pool_age_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     return age_cohorts(daily_yields(value_swaps(swaps, pools, tokens, prices)), pools)
 
 
-def with_volatility(daily: DataFrame, ticks: DataFrame) -> DataFrame:
+def with_volatility(daily: DataFrame, closes: DataFrame) -> DataFrame:
     """Daily yields beside realized volatility: the root of the summed squares of half-hour closing returns."""
     move = "(tick - lag(tick) OVER (PARTITION BY pool ORDER BY evt_block_time))"
     risk = (
-        ticks.groupBy("pool", F.expr(f"{time_bucket()} AS evt_block_time"))
-        .agg(*aggs(tick=latest("tick")))
-        .selectExpr("pool", f"{event_day()} AS event_day", f"{log_return(move)} AS change")
+        closes.selectExpr("pool", f"{event_day()} AS event_day", f"{log_return(move)} AS change")
         .groupBy("pool", "event_day")
         .agg(*aggs(return_count="count(change)", volatility="sqrt(sum(change * change))"))
     )
@@ -244,7 +243,7 @@ def with_volatility(daily: DataFrame, ticks: DataFrame) -> DataFrame:
 def volatility_vs_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Set each pool's daily yield against the price volatility that its providers bore."""
     market = read_tables(spark, source, *MARKET_TABLES)
-    return with_volatility(daily_yields(value_swaps(*market)), swap_ticks(market[0]))
+    return with_volatility(daily_yields(value_swaps(*market)), half_hour_ticks(market[0]))
 
 
 def fit_yield_to_volatility(days: DataFrame) -> DataFrame:

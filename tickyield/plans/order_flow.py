@@ -9,7 +9,8 @@ from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import swap_ticks, value_swaps
+from tickyield.operators.ticks import swap_ticks
+from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables

@@ -13,8 +13,8 @@ from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import closing_ticks, distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.slicing import slice_history
-from tickyield.operators.valuation import filter_known_tokens, join_market, swap_ticks, value_swaps
-from tickyield.plans.price_paths import horizon
+from tickyield.operators.ticks import horizon, swap_ticks
+from tickyield.operators.valuation import filter_known_tokens, join_market, value_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import HOUR, MICROS, micros_between, time_bucket
 from tickyield.functions.pool_math import token_rate
 from tickyield.functions.sql import aggs, cols, earliest, latest, total
+from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import swaps_with_ranges, swaps_with_tokens, value_swaps
+from tickyield.operators.ticks import half_hour_ticks, horizon, swap_ticks, with_ranges
+from tickyield.operators.valuation import normalize_swaps, pools_with_tokens, value_swaps
 from tickyield.plans.ranges import range_yields
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
@@ -16,11 +18,6 @@ from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 FORECAST_STEPS = 12
 
 
-def horizon(swaps: DataFrame) -> Column:
-    """The time of the newest swap of all, up to which the last known state of every pool is taken to hold."""
-    return swaps.selectExpr("max(evt_block_time)").scalar()
-
-
 def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
     """Each stay of a pool's price within one range, with when and to which side it ended."""
     return find_runs(distinct_events(ranged, "low_tick"), slices, "low_tick", swap_count="1").selectExpr(
@@ -38,7 +35,7 @@ def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
 def range_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each pool's history into stays within one tick range."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return find_visits(swaps_with_ranges(swaps, pools), slice_history(swaps))
+    return find_visits(with_ranges(swap_ticks(swaps), pools), slice_history(swaps))
 
 
 def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFrame) -> DataFrame:
@@ -65,20 +62,19 @@ def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long the price stayed in each range, and what the range yielded per active hour."""
     swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
     ranges = range_yields(value_swaps(swaps, pools, tokens, prices))
-    return dwell_times(swaps_with_ranges(swaps, pools), slice_history(swaps), horizon(swaps), ranges)
+    return dwell_times(with_ranges(swap_ticks(swaps), pools), slice_history(swaps), horizon(swaps), ranges)
 
 
-def forecast_occupancy(ranged: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+def forecast_occupancy(half_hours: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
     """The odds of each range after ``steps`` traded half hours, by a Markov chain of the pool's past closes.
 
     A pool has at most one transition per half hour, so the calendar bounds its chain. The chain is therefore
     packed into one row, as each state's incoming transitions, and stepped there without further shuffles.
     """
+    state = "struct(low_tick, dense_rank() OVER (PARTITION BY pool ORDER BY low_tick) - 1 AS id)"
     closes = (
-        ranged.groupBy("pool", F.expr(f"{time_bucket()} AS half_hour"))
-        .agg(*aggs(low_tick=latest("low_tick")))
-        .withColumns(cols(state="struct(low_tick, dense_rank() OVER (PARTITION BY pool ORDER BY low_tick) - 1 AS id)"))
-        .withColumns(cols(successor="lead(state) OVER (PARTITION BY pool ORDER BY half_hour)"))
+        half_hours.withColumns(cols(state=state))
+        .withColumns(cols(successor="lead(state) OVER (PARTITION BY pool ORDER BY evt_block_time)"))
         .withColumns(cols(departures="count(successor) OVER (PARTITION BY pool, low_tick)"))
     )
     # Every close also adds a transition to itself, so that each state is listed. Its chance is 0, except
@@ -114,23 +110,28 @@ def forecast_occupancy(ranged: DataFrame, steps: int = FORECAST_STEPS) -> DataFr
 @job
 def range_occupancy_forecast(spark: SparkSession, source: Source, steps: int = FORECAST_STEPS) -> DataFrame:
     """Give the odds of where each pool's price stands some traded half hours ahead."""
-    return forecast_occupancy(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")), steps)
+    swaps, pools = read_tables(spark, source, "swaps", "pools")
+    return forecast_occupancy(with_ranges(half_hour_ticks(swaps), pools), steps)
+
 
+def candles(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Half-hour open, high, low and close of each pool, in whole token1 per whole token0.
 
-def candles(swaps: DataFrame) -> DataFrame:
-    """Half-hour open, high, low and close of each pool, in whole token1 per whole token0."""
-    decimals = ("decimals0", "decimals1")
+    Candles are built in ticks, so only they, and not the swaps, are joined with pools and tokens.
+    """
     ticks = {"open": earliest("tick"), "high": "max(tick)", "low": "min(tick)", "close": latest("tick")}
-    rates = {f"{name}_rate": token_rate(tick) for name, tick in ticks.items()}
-    return (
-        distinct_events(swaps.where("tick IS NOT NULL"), *decimals, "tick", "abs(amount0) / unit0 AS size")
-        .groupBy("pool", F.expr(f"{time_bucket()} AS evt_block_time"), *decimals)
-        .agg(*aggs(**rates, close_tick=ticks["close"], swap_count="count(*)", volume0=total("size")))
-        .drop(*decimals)
+    in_ticks = (
+        distinct_events(normalize_swaps(swaps).where("tick IS NOT NULL"), "tick", "amount0")
+        .groupBy("pool", F.expr(f"{time_bucket()} AS evt_block_time"))
+        .agg(*aggs(**ticks, swap_count="count(*)", size=total("abs(amount0)")))
+    )
+    rates = (f"{token_rate(name)} AS {name}_rate" for name in ticks)
+    return skewed_join(in_ticks, pools_with_tokens(pools, tokens), ["pool"]).selectExpr(
+        "pool", "evt_block_time", *rates, "close AS close_tick", "swap_count", "size / unit0 AS volume0"
     )
 
 
 @job
 def price_candles(spark: SparkSession, source: Source) -> DataFrame:
     """Give each pool's half-hour price candles, to read beside its yield."""
-    return candles(swaps_with_tokens(*read_tables(spark, source, "swaps", "pools", "tokens")))
+    return candles(*read_tables(spark, source, "swaps", "pools", "tokens"))

@@ -14,7 +14,8 @@ from tickyield.operators.intervals import spread_over_ranges
 from tickyield.operators.ordering import distinct_events, with_neighbours
 from tickyield.operators.ranking import with_running_sums
 from tickyield.operators.slicing import Slices, slice_order
-from tickyield.operators.valuation import swap_ticks, value_swaps
+from tickyield.operators.ticks import swap_ticks
+from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables

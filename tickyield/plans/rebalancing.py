@@ -9,7 +9,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, find_runs
 from tickyield.operators.recentering import with_band_centres
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import swap_ticks, swaps_with_ranges
+from tickyield.operators.ticks import swap_ticks, with_ranges
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 
@@ -38,7 +38,7 @@ def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH, **su
 def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
     """List when a provider who keeps a band around the price has to move it."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return follow_band(swaps_with_ranges(swaps, pools), slice_history(swaps), reach).selectExpr(
+    return follow_band(with_ranges(swap_ticks(swaps), pools), slice_history(swaps), reach).selectExpr(
         "pool",
         "run_no AS band_no",
         "evt_seq AS opening_seq",
@@ -61,7 +61,8 @@ def recentering_returns(swaps: DataFrame, pools: DataFrame, reach: int = BAND_RE
     amount0, amount1, liquidity = map(parse_integer, ("amount0", "amount1", "liquidity"))
     inflow = f"greatest({amount0}, 0) * {tick_price('tick')} + greatest({amount1}, 0)"
     turnover = f"coalesce(try_divide({inflow}, greatest({liquidity}, 0)), 0D) AS turnover"
-    bands = follow_band(swaps_with_ranges(swaps, pools, turnover), slice_history(swaps), reach, turnover="turnover")
+    ranged = with_ranges(swap_ticks(swaps, turnover), pools)
+    bands = follow_band(ranged, slice_history(swaps), reach, turnover="turnover")
 
     tiers = pools.where("fee IS NOT NULL").selectExpr("lower(pool) AS pool", "fee")
     endings = swap_ticks(swaps).groupBy("pool").agg(*aggs(last_tick=latest("tick"))).join(tiers, "pool")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import event_day
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators.ordering import distinct_events
-from tickyield.operators.valuation import swaps_with_ranges
+from tickyield.operators.ticks import swap_ticks, with_ranges
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.store import DailyTable
@@ -69,13 +69,14 @@ def approx_distinct_senders(spark: SparkSession, source: Source, output: str | N
     return estimate_senders(table.read())
 
 
-def busiest_ranges(ranged: DataFrame, one_in: int = BUSY_RANGE_ONE_IN) -> DataFrame:
+def busiest_ranges(swaps: DataFrame, pools: DataFrame, one_in: int = BUSY_RANGE_ONE_IN) -> DataFrame:
     """The ranges that drew at least one in ``one_in`` of all swaps.
 
-    Counting before the shuffle already leaves one row per range and task, so no sketch is needed and the
+    Counting before the shuffle already leaves one row per tick and task, so no sketch is needed and the
     counts come out exact.
     """
-    counts = ranged.groupBy("pool", "low_tick").agg(*aggs(estimated_swaps="count(*)"))
+    per_tick = swap_ticks(swaps).groupBy("pool", "tick").count()
+    counts = with_ranges(per_tick, pools).groupBy("pool", "low_tick").agg(*aggs(estimated_swaps="sum(count)"))
     total_swaps = counts.selectExpr("sum(estimated_swaps)").scalar()
     return counts.withColumn("total_swaps", total_swaps).where(f"estimated_swaps * {one_in} >= total_swaps")
 
@@ -83,7 +84,7 @@ def busiest_ranges(ranged: DataFrame, one_in: int = BUSY_RANGE_ONE_IN) -> DataFr
 @job
 def approx_busiest_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Find the tick ranges that draw the most swaps across the whole exchange."""
-    return busiest_ranges(swaps_with_ranges(*read_tables(spark, source, "swaps", "pools")))
+    return busiest_ranges(*read_tables(spark, source, "swaps", "pools"))
 
 
 def sample_swaps(metrics: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ from tickyield.functions.sql import aggs, latest
 from tickyield.operators.graph import best_routes, connected_components
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events
-from tickyield.operators.valuation import filter_known_tokens, join_market, normalize_pools, normalize_swaps
+from tickyield.operators.valuation import normalize_pools, normalize_swaps, pools_with_tokens
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 
@@ -57,7 +57,7 @@ def derive_prices(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, stablec
         .groupBy("pool", "event_day")
         .agg(*aggs(swap_count="count(*)", tick=latest("tick")))
     )
-    rated = filter_known_tokens(join_market(closes, pools, tokens))
+    rated = closes.join(pools_with_tokens(pools, tokens), "pool")
     links = _both_ways(rated, "event_day", preference="-swap_count", rate=token_rate("tick"))
     return best_routes(links, _stable_tokens(stablecoins), ["event_day"]).selectExpr(
         "token", "event_day", "hops", "pool AS via_pool", "rate AS price_usd"

@@ -7,7 +7,8 @@ from tickyield.functions.clock import ARRIVED_IN_TIME, event_day, time_bucket
 from tickyield.functions.sql import EVENT_ORDER, aggs, cols
 from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes
 from tickyield.operators.joins import skewed_join
-from tickyield.operators.valuation import normalize_pools, swap_ticks
+from tickyield.operators.ticks import swap_ticks
+from tickyield.operators.valuation import normalize_pools
 from tickyield.plans.positions import LIFETIME, normalize_positions
 from tickyield.registry import job
 from tickyield.sources.ledgers import Ledger

@@ -11,7 +11,7 @@ from tickyield.functions.pool_math import token_fee
 from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.prices import revise_prices
-from tickyield.operators.valuation import SIDES, price_lookup, swaps_with_tokens
+from tickyield.operators.valuation import SIDES, normalize_swaps, pools_with_tokens, price_lookup
 from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.schemas import SOURCES, Schema
@@ -40,12 +40,16 @@ _TOKEN_FEES: Schema = {
 def token_fees(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFrame:
     """Fees in whole tokens per pool and day, apart by which sides pay, as that decides which prices they need."""
     pays = {f"pays{side}": f"coalesce(amount{side} > 0, false)" for side in SIDES}
-    fees = {f"fee{side}": f"sum({token_fee(f'amount{side}', 'fee', f'unit{side}')})" for side in SIDES}
+    amounts = {f"amount{side}": f"sum(amount{side})" for side in SIDES}
+    fees = {f"fee{side}": token_fee(f"amount{side}", "fee", f"unit{side}") for side in SIDES}
     return (
-        swaps_with_tokens(swaps, pools, tokens)
+        normalize_swaps(swaps)
         .withColumns(cols(**pays))
-        .groupBy("pool", "token0", "token1", "event_day", *pays)
-        .agg(*aggs(**fees, swap_count="count(*)"))
+        .groupBy("pool", "event_day", *pays)
+        .agg(*aggs(**amounts, swap_count="count(*)"))
+        .join(pools_with_tokens(pools, tokens), "pool")
+        .withColumns(cols(**fees))
+        .selectExpr(*_TOKEN_FEES, "event_day")
     )
 
 
