@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 from tests.odd_market import write_odd_market
 from tickyield import build_session
 
-# The odd time zone shows that no result depends on it. The JVM options favour start-up over peak speed.
+# The odd time zone shows that no result depends on it. The rest favours start-up over peak speed.
 SETTINGS = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",

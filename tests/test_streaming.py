@@ -11,9 +11,10 @@ from pytest import approx
 from tests.odd_market import HEADER
 from tests.tables import at, frame, pool, revision, rows_of, swap, to_arrow, write_source
 from tickyield import read_table, read_tables
+from tickyield.session import session_setting
 from tickyield.sources.schemas import SOURCES
 from tickyield.streaming import alerts, export_watch, repricing, yields
-from tickyield.streaming.feeds import LiveTable, read_feed
+from tickyield.streaming.feeds import DISORDER_SETTING, LiveTable, read_feed
 
 
 class Inbox:
@@ -67,6 +68,21 @@ def test_each_swap_is_stored_once_however_late_it_or_its_copy_comes(inbox, dimen
     assert rows_of(table.read(), "evt_seq") == [1, 2, 3, 4]
 
 
+def test_a_feed_in_no_order_loses_nothing_if_it_is_declared(spark, inbox, dimensions, output):
+    with session_setting(spark, DISORDER_SETTING, "any"):
+        table = yields.live_swaps(inbox.feed, dimensions, output)
+    for day in (9, 6, 3):
+        inbox.drop(swap(9, at(days=9)), swap(day, at(days=day)))
+        table.catch_up()
+    assert rows_of(table.read(), "evt_seq") == [3, 6, 9]
+
+
+def test_repeating_a_replay_doubles_nothing(spark, tmp_path, output):
+    source = write_source(tmp_path / "source", swaps=[swap(1)])
+    for _ in range(2):
+        assert rows_of(yields.stream_latest_snapshot(spark, source, output), "fee_usd") == [approx(0.06)]
+
+
 def test_very_late_swaps_are_set_aside(spark, inbox, dimensions, output):
     table = yields.live_buckets(inbox.feed, dimensions, output)
     inbox.drop(swap(1))

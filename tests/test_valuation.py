@@ -163,3 +163,10 @@ def test_a_rerun_replaces_the_output(spark, tmp_path):
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         again = bucket_yield(spark, write_source(tmp_path / "second", swaps=[swap(1), swap(3, at(1))]), output)
     assert rows_of(again, "evt_block_time", "fee_usd") == [(at(), approx(0.12))]
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    source = write_source(tmp_path, swaps=[swap(1)])
+    with pytest.raises(FileExistsError, match="not part of an earlier result"):
+        bucket_yield(spark, source, output=source)
+    assert (tmp_path / "swaps.parquet").exists()

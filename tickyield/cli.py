@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             _follow(spark, source, **options)
         else:
             _run(spark, source, JOBS[command], **options)
-    except SourceError as error:
+    except (SourceError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

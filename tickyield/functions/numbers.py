@@ -47,14 +47,14 @@ def limb_sums(digits: str, where: str) -> str:
     for skipped in range(0, LIMB_DIGITS * LIMB_COUNT, LIMB_DIGITS):
         limb = f"bigint(substring({digits}, {-skipped - LIMB_DIGITS}, {LIMB_DIGITS}))"
         present = f"{where} AND length({digits}) > {skipped}"
-        sums.append(f"coalesce(sum(CASE WHEN {present} THEN CAST({limb} AS decimal(28, 0)) END), 0)")
-    return f"array({', '.join(sums)})"
+        sums.append(f"sum(CASE WHEN {present} THEN CAST({limb} AS decimal(28, 0)) END)")
+    return f"array_compact(array({', '.join(sums)}))"
 
 
 def limb_difference_text(left: str, right: str) -> str:
     """``left - right``, both results of :func:`limb_sums`, as plain decimal text."""
-    forward = limbs_text(f"zip_with({left}, {right}, (a, b) -> a - b)")
-    backward = limbs_text(f"zip_with({left}, {right}, (a, b) -> b - a)")
+    forward = limbs_text(f"zip_with({left}, {right}, (a, b) -> coalesce(a, 0) - coalesce(b, 0))")
+    backward = limbs_text(f"zip_with({left}, {right}, (a, b) -> coalesce(b, 0) - coalesce(a, 0))")
     return f"coalesce({forward}, concat('-', {backward}))"
 
 

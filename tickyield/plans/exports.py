@@ -16,10 +16,22 @@ from tickyield.session import run_together
 from tickyield.sources import csv_files
 from tickyield.sources.export_lines import accepted_swaps, judge_lines, read_export_folder, rejected_lines
 from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
+from tickyield.sources.store import write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
 from tickyield.sources.workspace import materialize, new_folder
 
 
+def import_lines(lines: DataFrame, swaps_path: str, quarantine_path: str) -> DataFrame:
+    """Store the typed swaps of some export lines and, apart, the rejected lines; return the stored swaps."""
+    judged = judge_lines(lines)
+    swaps, _ = run_together(
+        lines.sparkSession,
+        lambda: write_table(accepted_swaps(judged), swaps_path),
+        lambda: write_table(rejected_lines(judged), quarantine_path),
+    )
+    return swaps
+
+
 def file_buckets(swaps: DataFrame) -> DataFrame:
     """Half-hour buckets of imported swaps, with each file as one series even if it mixes pools.
 
@@ -62,14 +74,7 @@ def export_file_import(
     ``<output>/swaps`` and ``<output>/quarantine``.
     """
     output = output or new_folder(spark, "swap-import")
-    judged = judge_lines(_read_lines(spark, source, folder))
-    swaps = accepted_swaps(judged)
-    run_together(
-        spark,
-        lambda: swaps.write.mode("overwrite").parquet(f"{output}/swaps"),
-        lambda: rejected_lines(judged).write.mode("overwrite").parquet(f"{output}/quarantine"),
-    )
-    return spark.read.schema(swaps.schema).parquet(f"{output}/swaps")
+    return import_lines(_read_lines(spark, source, folder), f"{output}/swaps", f"{output}/quarantine")
 
 
 @job

@@ -19,7 +19,7 @@ from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import BUCKETS, SOURCES, Schema
-from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table
+from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.sources.workspace import materialize, materialize_observing, new_folder
 
@@ -181,14 +181,13 @@ def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataF
         )
         new = materialize(bucket_metrics(revalued).selectExpr(*BUCKETS))
         published = table.read(seen["days"])
-        changes = compare_buckets(published.join(touched, pool_day, "left_semi"), new)
-        changes.write.mode("overwrite").parquet(f"{output}/changes")
+        write_table(compare_buckets(published.join(touched, pool_day, "left_semi"), new), f"{output}/changes")
         return published.join(touched, pool_day, "left_anti").selectExpr(*BUCKETS).union(new)
 
     if seen["days"]:
         table.replace_days(stage(spark, f"{output}/staged", "restatement", BUCKETS, restated_days), seen["days"])
     else:
-        no_rows(spark, BUCKET_CHANGES).write.mode("overwrite").parquet(f"{output}/changes")
+        write_table(no_rows(spark, BUCKET_CHANGES), f"{output}/changes")
     return read_stored(spark, f"{output}/changes", BUCKET_CHANGES)
 
 

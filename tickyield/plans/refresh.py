@@ -14,7 +14,7 @@ from tickyield.plans.dashboard import latest_per_pool, union_series
 from tickyield.registry import job
 from tickyield.sources import files
 from tickyield.sources.schemas import BUCKETS
-from tickyield.sources.store import bucket_table, read_stored, swap_table
+from tickyield.sources.store import bucket_table, read_stored, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, input_version, read_tables
 from tickyield.sources.workspace import new_folder
 
@@ -45,7 +45,7 @@ def refresh_tables(
         store_buckets(swap_table(spark, swaps_path).read(), buckets_path, width_minutes)
 
     def build_latest() -> None:
-        latest_per_pool(bucket_table(spark, buckets_path).read()).write.mode("overwrite").parquet(latest_path)
+        write_table(latest_per_pool(bucket_table(spark, buckets_path).read()), latest_path)
 
     pool_list = None if addresses is None else sorted({address.lower() for address in addresses})
     inputs = (input_version(*market), pool_list)

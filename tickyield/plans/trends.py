@@ -6,7 +6,7 @@ Windows here run per pool over one row per half hour, so the calendar bounds the
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.clock import HOUR, hour_of_day, is_weekend
-from tickyield.functions.sql import aggs, bounded_mean, cols
+from tickyield.functions.sql import EARLIER_ROWS, aggs, bounded_mean, cols
 from tickyield.operators.buckets import finite_buckets
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
@@ -100,7 +100,7 @@ def fading_means(series: DataFrame, **half_life_hours: float) -> DataFrame:
         return f"aggregate(past_epochs, {part}, (so_far, past) -> so_far + {faded})"
 
     closed = f"if(closes_epoch, struct(epoch, {', '.join(running)}), NULL)"
-    earlier = f"{_BY_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"{_BY_TIME} {EARLIER_ROWS}"
     means = (f"{with_past(f'{name}_sum')} / {with_past(f'{name}_weight')} AS {name}" for name in half_life_hours)
     return (
         _with_second(series)

@@ -16,7 +16,7 @@ from tickyield.session import shuffle_partitions
 from tickyield.sources import files
 from tickyield.sources.export_lines import EXPORT_PREFIX
 from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema, ddl
-from tickyield.sources.store import no_rows
+from tickyield.sources.store import no_rows, replacing
 from tickyield.sources.tables import SourceError
 from tickyield.sources.workspace import materialize_observing
 
@@ -28,7 +28,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "partitionOverwriteMode": "static",
 }
 
 # An empty cell is null and a quoted empty cell is the empty string. Spark tells them apart only if its null
@@ -39,8 +38,7 @@ _SHARD = "pair_shard"
 
 
 def _write(rows: DataFrame, path: str, folder: str, *order: str) -> None:
-    ordered = rows.sortWithinPartitions(folder, *order)
-    ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(folder).csv(path)
+    replacing(rows.sortWithinPartitions(folder, *order), path, folder).save(format="csv", **_WRITE_OPTIONS)
 
 
 def write_swap_csv(metrics: DataFrame, path: str) -> None:

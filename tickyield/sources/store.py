@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.clock import event_day
@@ -28,6 +28,25 @@ def read_stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def replacing(rows: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``.
+
+    It is refused if the folder holds anything that such a writer would not have put there, so that a
+    mistyped output path doesn't cost anyone their data.
+    """
+    own = (f"{partition}=" if partition else "part-", "_", ".")
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(own)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier result")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
+    return writer.partitionBy(partition) if partition else writer
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned table and read it back."""
+    replacing(rows, path).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(spark: SparkSession, path: str, batch: str, schema: Schema, rows: Callable[[], DataFrame]) -> DataFrame:
     """Hold the next content of a table aside before the table, from which it is computed, is overwritten.
 
@@ -36,7 +55,7 @@ def stage(spark: SparkSession, path: str, batch: str, schema: Schema, rows: Call
     """
     ready = f"{path}/_READY_{batch}"
     if not files.exists(spark, ready):
-        rows().selectExpr(*schema).write.mode("overwrite").parquet(path)
+        write_table(rows().selectExpr(*schema), path)
         files.mark(spark, ready)
     return read_stored(spark, path, schema)
 
@@ -72,37 +91,39 @@ class DailyTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "overwrite", "static")
+        replacing(self._sorted(self._by_day(rows)), self.path, self.day).save(format="parquet")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
-        self._write(rows, "append", "static")
+        self._sorted(self._by_day(rows)).write.parquet(self.path, mode="append", partitionBy=self.day)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying those that they lack and touching no others."""
-        written = self._write(rows, "overwrite", "dynamic")
-        for day in set(days) - written:
+        for day in set(days) - self._replace_partitions(rows):
             if files.exists(self.spark, self._folder(day)):
-                no_rows(self.spark, self.schema).drop(self.day).write.mode("overwrite").parquet(self._folder(day))
+                write_table(no_rows(self.spark, self.schema).drop(self.day), self._folder(day))
 
     def record_batch(self, rows: DataFrame, batch: str) -> set[date]:
         """Add rows under a batch name and return their days. Recording the batch again adds nothing."""
-        return self._write(rows.withColumn("batch", F.lit(batch)), "overwrite", "dynamic", "batch")
+        return self._replace_partitions(rows.withColumn("batch", F.lit(batch)), "batch")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day}={day.isoformat()}"
 
-    def _write(self, rows: DataFrame, mode: str, scope: str, *within_day: str) -> set[date]:
-        if self.day not in rows.columns:
-            rows = rows.withColumn(self.day, F.expr(event_day()))
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, letting Spark split large days and combine small ones."""
+        dated = rows if self.day in rows.columns else rows.withColumn(self.day, F.expr(event_day()))
+        return dated.hint("rebalance", self.day)
+
+    def _sorted(self, rows: DataFrame, *within_day: str) -> DataFrame:
+        return rows.sortWithinPartitions(self.day, *within_day, *self.order)
+
+    def _replace_partitions(self, rows: DataFrame, *within_day: str) -> set[date]:
+        """Overwrite just the partitions that the rows fall into, and return their days."""
         seen = Observation()
-        (
-            rows.hint("rebalance", self.day)
-            .observe(seen, *aggs(days=f"collect_set({self.day})"))
-            .sortWithinPartitions(self.day, *within_day, *self.order)
-            .write.option("partitionOverwriteMode", scope)
-            .parquet(self.path, mode=mode, partitionBy=[self.day, *within_day])
-        )
+        observed = self._by_day(rows).observe(seen, *aggs(days=f"collect_set({self.day})"))
+        writer = self._sorted(observed, *within_day).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[self.day, *within_day])
         return set(seen.get["days"])
 
 

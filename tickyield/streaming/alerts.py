@@ -13,11 +13,10 @@ from tickyield.plans.positions import LIFETIME, normalize_positions
 from tickyield.registry import job
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import Schema
-from tickyield.sources.store import read_stored, stage
+from tickyield.sources.store import read_stored, stage, write_table
 from tickyield.sources.tables import Source, read_tables
-from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable
-from tickyield.streaming.replay import Replay, play
+from tickyield.streaming.replay import replay_swaps
 
 # One tick moves the price by about this many millionths, the unit of fee tiers.
 MILLIONTHS_PER_TICK = 100
@@ -88,7 +87,7 @@ def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> Live
 
     def merge(swaps: DataFrame, batch: str) -> None:
         alerts = stage(spark, f"{output}/staged", batch, ALERTS, lambda: first_breaches(positions, swaps, read()))
-        alerts.write.mode("overwrite").parquet(f"{output}/table")
+        write_table(alerts, f"{output}/table")
 
     return LiveTable(feed.select("contract_address", "evt_block_time", "evt_seq", "tick"), output, merge, read)
 
@@ -97,8 +96,7 @@ def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> Live
 def stream_range_exit_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Alert providers the first time that a swap leaves the price outside their position."""
     swaps, positions = read_tables(spark, source, "swaps", "positions")
-    history = Replay.of_table(swaps)
-    return play(live_exit_alerts(history.feed(), positions, output or new_folder(spark, "exit-alerts")), history)
+    return replay_swaps(live_exit_alerts, swaps, positions, output)
 
 
 def price_gaps(closes: DataFrame, pools: DataFrame) -> DataFrame:
@@ -137,5 +135,4 @@ def live_price_gaps(feed: DataFrame, pools: DataFrame, output: str) -> LiveTable
 def stream_tier_price_gaps(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Watch pools of the same two tokens for price gaps wider than their fees, which draw arbitrage."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    history = Replay.of_table(swaps)
-    return play(live_price_gaps(history.feed(), pools, output or new_folder(spark, "price-gaps")), history)
+    return replay_swaps(live_price_gaps, swaps, pools, output)

@@ -1,17 +1,14 @@
 """Watching a folder for per-swap CSV files and rolling each one up once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.sql import aggs, total
 from tickyield.plans.dashboard import union_series
-from tickyield.plans.exports import file_buckets
+from tickyield.plans.exports import file_buckets, import_lines
 from tickyield.registry import job
-from tickyield.session import run_together
-from tickyield.sources.export_lines import accepted_swaps, judge_lines, locate_lines, number_lines, rejected_lines
+from tickyield.sources.export_lines import locate_lines, number_lines
 from tickyield.sources.schemas import Schema
-from tickyield.sources.store import read_stored
+from tickyield.sources.store import read_stored, write_table
 from tickyield.sources.tables import Source, read_table
 from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable
@@ -48,20 +45,12 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
     don't suit files that come as folders of parts, which must fall into one micro-batch.
     """
 
-    def append(rows: DataFrame, table: str, batch: str) -> DataFrame:
-        path = f"{output}/{table}/batch={batch}"
-        rows.write.mode("overwrite").parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     def merge(located: DataFrame, batch: str) -> None:
+        path = {table: f"{output}/{table}/batch={batch}" for table in ("swaps", "quarantine", "buckets", "ledger")}
         lines = number_lines(located)
-        judged = judge_lines(lines)
-        swaps, _ = run_together(
-            spark,
-            partial(append, accepted_swaps(judged), "swaps", batch),
-            partial(append, rejected_lines(judged), "quarantine", batch),
-        )
-        append(file_receipts(lines, swaps, append(file_buckets(swaps), "buckets", batch)), "ledger", batch)
+        swaps = import_lines(lines, path["swaps"], path["quarantine"])
+        buckets = write_table(file_buckets(swaps), path["buckets"])
+        write_table(file_receipts(lines, swaps, buckets), path["ledger"])
 
     def read() -> DataFrame:
         return read_stored(spark, f"{output}/ledger", FILE_RECEIPTS).selectExpr(*FILE_RECEIPTS)
@@ -73,5 +62,6 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
 @job
 def stream_export_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Roll up each per-swap CSV file once as it appears in a folder, and return the ledger of files done."""
-    archive = Replay.of_files(read_table(spark, source, "swap_exports"))
-    return play(live_export_roll_up(spark, archive.inbox, output or new_folder(spark, "export-watch")), archive)
+    output = output or new_folder(spark, "export-watch")
+    archive = Replay.of_files(read_table(spark, source, "swap_exports"), f"{output}/replay")
+    return play(live_export_roll_up(spark, archive.inbox, output), archive)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,22 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tickyield.session import session_setting
 from tickyield.sources.schemas import SOURCES, ddl
 
+DISORDER_SETTING = "spark.tickyield.feedDisorder"
 DEFAULT_DISORDER = "1 day"
 
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, table: str = "swaps", **options: str) -> DataFrame:
     """Parquet files of a source table as they appear under a folder. Options such as ``maxBytesPerTrigger`` pass."""
     return spark.readStream.schema(ddl(SOURCES[table])).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def first_deliveries(swaps: DataFrame, disorder: str | None = DEFAULT_DISORDER) -> DataFrame:
-    """Drop redelivered swaps from a feed that is ordered by ``ingested_at``, give or take ``disorder``.
+def first_deliveries(swaps: DataFrame) -> DataFrame:
+    """Drop redelivered swaps from a feed that is ordered by ``ingested_at``, give or take the set disorder.
 
     A copy keeps the ingestion time of its original. It therefore either meets the original in the state or
     is behind the watermark, however much later it comes, and no swap is lost for having an old block time.
-    For a feed in no order at all, pass None: ids are then remembered for ever.
+    For a feed in no order at all, set the disorder to 'any': ids are then remembered for ever.
     """
-    remembered = swaps if disorder is None else swaps.withWatermark("ingested_at", disorder)
+    disorder = swaps.sparkSession.conf.get(DISORDER_SETTING, DEFAULT_DISORDER)
+    remembered = swaps if disorder == "any" else swaps.withWatermark("ingested_at", disorder)
     return remembered.dropDuplicates(["evt_seq", "ingested_at"])
 
 
@@ -45,7 +50,8 @@ class LiveTable:
         """Start or resume following the feed, with any trigger of ``DataStreamWriter.trigger``."""
         writer = self.feed.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.output}/progress")
         # Nothing is emitted when only the watermark moves, so a batch without rows would be wasted.
-        with session_setting(self.feed.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        idle_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+        with _STARTING, session_setting(self.feed.sparkSession, idle_batches, "false"):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

@@ -1,8 +1,10 @@
 """Playing stored history through a live table, to fill a new one or to compare it with the batch result."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickyield.functions.sql import cols
 from tickyield.operators.arrivals import with_delivery
@@ -13,40 +15,37 @@ from tickyield.streaming.feeds import LiveTable, read_feed
 
 DELIVERIES = 3
 
+Standing = TypeVar("Standing")
+
 
 @dataclass(frozen=True)
 class Replay:
-    """Unchanged rows, cut into deliveries that wait in ``folder`` until they are moved into its inbox."""
+    """Unchanged rows, cut into deliveries that wait in ``folder`` until they are moved into its inbox.
+
+    A folder is filled only once. Using it again continues the same replay and repeats no delivery.
+    """
 
     spark: SparkSession
     folder: str
 
     @classmethod
-    def of_table(cls, rows: DataFrame, arrival: str = "ingested_at") -> "Replay":
+    def of_table(cls, rows: DataFrame, folder: str, arrival: str = "ingested_at") -> "Replay":
         """Parquet deliveries that cover equal spans of the ``arrival`` column, oldest first."""
-        replay = cls._new(rows.sparkSession)
-        with_delivery(rows, arrival, DELIVERIES).write.partitionBy("delivery").parquet(f"{replay.folder}/waiting")
-        return replay
+        writer = with_delivery(rows, arrival, DELIVERIES).write.format("parquet").partitionBy("delivery")
+        return cls(rows.sparkSession, folder)._filled(writer)
 
     @classmethod
-    def of_files(cls, lines: DataFrame) -> "Replay":
+    def of_files(cls, lines: DataFrame, folder: str) -> "Replay":
         """Deliveries of the whole text files that a table of lines stands for."""
-        replay = cls._new(lines.sparkSession)
-        (
+        writer = (
             lines.withColumns(cols(delivery=f"pmod(xxhash64(file_name), {DELIVERIES})"))
             .repartitionByRange(shuffle_partitions(lines.sparkSession), "file_name", "line_no")
             .sortWithinPartitions("delivery", "file_name", "line_no")
             .select("delivery", "file_name", "line_text")
-            .write.partitionBy("delivery", "file_name")
-            .text(f"{replay.folder}/waiting")
+            .write.format("text")
+            .partitionBy("delivery", "file_name")
         )
-        return replay
-
-    @classmethod
-    def _new(cls, spark: SparkSession) -> "Replay":
-        replay = cls(spark, new_folder(spark, "replay"))
-        files.make_folder(spark, replay.inbox)
-        return replay
+        return cls(lines.sparkSession, folder)._filled(writer)
 
     @property
     def inbox(self) -> str:
@@ -63,6 +62,12 @@ class Replay:
         if files.exists(self.spark, waiting):
             files.move(self.spark, waiting, f"{self.inbox}/{number}")
 
+    def _filled(self, writer: DataFrameWriter) -> "Replay":
+        if not files.exists(self.spark, self.inbox):
+            writer.save(f"{self.folder}/waiting", mode="overwrite")
+            files.make_folder(self.spark, self.inbox)
+        return self
+
 
 def play(table: LiveTable, *replays: Replay) -> DataFrame:
     """Hand over one delivery after another and return the final table. The stream is restarted for each."""
@@ -71,3 +76,12 @@ def play(table: LiveTable, *replays: Replay) -> DataFrame:
             replay.deliver(number)
         table.catch_up()
     return table.read()
+
+
+def replay_swaps(
+    live: Callable[[DataFrame, Standing, str], LiveTable], swaps: DataFrame, standing: Standing, output: str | None
+) -> DataFrame:
+    """Play swaps through the live table that ``live`` makes of a feed, the standing tables and an output folder."""
+    output = output or new_folder(swaps.sparkSession, live.__name__)
+    history = Replay.of_table(swaps, f"{output}/replay")
+    return play(live(history.feed(), standing, output), history)

@@ -95,9 +95,11 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: list[Dat
 def stream_repriced_daily_fees(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep daily dollar fees right while swaps and price corrections both keep arriving."""
     revisions, swaps, *dimensions = read_tables(spark, source, "price_revisions", *MARKET_TABLES)
+    output = output or new_folder(spark, "daily-fees")
     trades, corrections = run_together(
-        spark, lambda: Replay.of_table(swaps), lambda: Replay.of_table(revisions, arrival="revised_at")
+        spark,
+        lambda: Replay.of_table(swaps, f"{output}/replay/swaps"),
+        lambda: Replay.of_table(revisions, f"{output}/replay/revisions", arrival="revised_at"),
     )
-    output = output or new_folder(spark, "daily-fees")
     live = live_daily_fees(trades.feed(), corrections.feed("price_revisions"), dimensions, output)
     return play(live, trades, corrections)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickyield.functions.clock import ARRIVED_IN_TIME, HALF_HOUR, MICROS, event_day, micros_between
 from tickyield.functions.pool_math import swap_yield
-from tickyield.functions.sql import aggs, cols
+from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators import buckets
 from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import swap_rows
@@ -21,11 +21,10 @@ from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema
-from tickyield.sources.store import DailyTable, read_stored, stage, swap_table
+from tickyield.sources.store import DailyTable, read_stored, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable, first_deliveries
-from tickyield.streaming.replay import Replay, play
+from tickyield.streaming.replay import replay_swaps
 
 # Pools, tokens and prices.
 Dimensions = list[DataFrame]
@@ -55,12 +54,9 @@ SESSIONS: Schema = {
 }
 
 
-def _replay_swaps(
-    live: Callable[[DataFrame, Dimensions, str], LiveTable], spark: SparkSession, source: Source, output: str | None
-) -> DataFrame:
+def _replay(live: Callable[..., LiveTable], spark: SparkSession, source: Source, output: str | None) -> DataFrame:
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
-    history = Replay.of_table(swaps)
-    return play(live(history.feed(), dimensions, output or new_folder(spark, live.__name__)), history)
+    return replay_swaps(live, swaps, dimensions, output)
 
 
 def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -78,7 +74,7 @@ def stream_swap_metrics(spark: SparkSession, source: Source, output: str | None
     """Value swaps as they arrive, store each event exactly once, and return their dollar figures."""
     labels = ("evt_seq", "pool", "evt_block_time", "symbol0", "symbol1", "low_tick", "top_tick")
     sides = ("token0_reserve_usd", "token1_reserve_usd", "fee0_usd", "fee1_usd")
-    table = _replay_swaps(live_swaps, spark, source, output)
+    table = _replay(live_swaps, spark, source, output)
     return table.selectExpr(*labels, *sides, "fee_usd", "reserves_usd", "yield_per_dollar")
 
 
@@ -92,7 +88,7 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
         run_together(
             swaps.sparkSession,
             lambda: ledger.merge(totals, batch),
-            lambda: late.write.mode("overwrite").parquet(f"{output}/late/batch={batch}"),
+            lambda: write_table(late, f"{output}/late/batch={batch}"),
         )
 
     return LiveTable(first_deliveries(feed), output, merge, lambda: ledger.read().selectExpr(*BUCKETS, "swap_count"))
@@ -101,7 +97,7 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
 @job
 def stream_bucket_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep half-hour yields current, ignoring redeliveries and setting very late swaps aside."""
-    return _replay_swaps(live_buckets, spark, source, output)
+    return _replay(live_buckets, spark, source, output)
 
 
 def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -131,13 +127,13 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
 @job
 def stream_sliding_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep a two-hour yield for every pool that moves on every half hour."""
-    return _replay_swaps(live_sliding_windows, spark, source, output)
+    return _replay(live_sliding_windows, spark, source, output)
 
 
 def join_sessions(stretches: DataFrame) -> DataFrame:
     """Merge each pool's stretches of trading, given as totals, wherever no long pause lies between them."""
     by_start = "PARTITION BY pool ORDER BY started_at"
-    reached = f"max(ended_at) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max(ended_at) OVER ({by_start} {EARLIER_ROWS})"
     sums = {name: f"sum({name})" for name in ("swap_count", "fee_usd", "reserves_sum", "reserves_count")}
     return (
         stretches.withColumns(cols(after_pause=f"{micros_between(reached, 'started_at')} > {SESSION_PAUSE_MICROS}"))
@@ -178,7 +174,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 @job
 def stream_trading_sessions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Track each pool's bursts of trading, with the fees and yield of every burst."""
-    return _replay_swaps(live_sessions, spark, source, output)
+    return _replay(live_sessions, spark, source, output)
 
 
 def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -206,7 +202,7 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
             return latest_per_pool(untouched, touched.where(buckets.IS_COMPLETE))
 
         if days:
-            stage(spark, f"{output}/staged", batch, SNAPSHOT, newest).write.mode("overwrite").parquet(f"{output}/table")
+            write_table(stage(spark, f"{output}/staged", batch, SNAPSHOT, newest), f"{output}/table")
 
     return LiveTable(feed, output, merge, read)
 
@@ -214,4 +210,4 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 @job
 def stream_latest_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the newest bucket of every pool current."""
-    return _replay_swaps(live_snapshot, spark, source, output)
+    return _replay(live_snapshot, spark, source, output)
