@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickyield.sources.schemas import SOURCES
+from tickyield.schemas import SOURCES
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

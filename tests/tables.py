@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.sources.schemas import SOURCES, Schema
+from tickyield.schemas import SOURCES, Schema
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 DAY = START.date()

@@ -7,8 +7,8 @@ import pytest
 
 from tests.tables import at, rows_of, swap, to_arrow, write_source
 from tickyield import JOBS, cli
-from tickyield.sources.schemas import SOURCES
-from tickyield.sources.workspace import CHECKPOINT_SETTING, shared_root
+from tickyield.schemas import SOURCES
+from tickyield.workspace import CHECKPOINT_SETTING, shared_root
 
 
 @pytest.fixture(autouse=True)

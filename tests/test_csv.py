@@ -14,9 +14,9 @@ from tickyield import SourceError, bucket_metrics
 from tickyield.operators.valuation import filter_pools
 from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.exports import bucket_csv_publish, export_file_buckets, export_file_import, watchlist_swap_export
+from tickyield.schemas import BUCKETS
 from tickyield.session import session_setting
 from tickyield.sources.csv_files import read_bucket_csv
-from tickyield.sources.schemas import BUCKETS
 from tickyield.sources.tables import read_table
 
 

@@ -7,13 +7,13 @@ from pytest import approx
 
 from tests.comparison import assert_same_rows
 from tests.tables import DAY, at, price, revision, rows_of, swap, to_arrow, write_source
-from tickyield import bucket_metrics, read_tables, value_swaps
+from tickyield import JOBS, bucket_metrics, read_tables, value_swaps
 from tickyield.operators.prices import revise_prices
 from tickyield.plans import maintenance
 from tickyield.plans.core import bucket_yield, swap_metrics
 from tickyield.plans.dashboard import latest_snapshot, pair_bucket_series
 from tickyield.plans.refresh import refresh_tables, summarize_stages
-from tickyield.sources.schemas import BUCKETS, SOURCES
+from tickyield.schemas import BUCKETS, SOURCES
 from tickyield.sources.store import DailyTable, bucket_table
 from tickyield.sources.tables import MARKET_TABLES
 
@@ -137,3 +137,13 @@ def test_the_dashboard_needs_only_stored_tables(spark, tmp_path):
     assert latest_snapshot(spark, {}, stored, pairs=["BBB_AAA"]).isEmpty()
     assert rows_of(pair_bucket_series(spark, {}, "AAA_BBB", stored[1]), "point_no") == [1]
     assert pair_bucket_series(spark, {}, "aaa_bbb", stored[1]).isEmpty()
+
+
+def test_reports_can_start_from_stored_tables_instead_of_raw_swaps(spark, odd_market, tmp_path):
+    refresh_tables(spark, odd_market, str(tmp_path))
+    from_swaps = {"swap_metrics": str(tmp_path / "swaps")}
+    from_buckets = {"buckets": str(tmp_path / "buckets"), "pools": f"{odd_market}/pools.parquet"}
+    for name, source in (("ex_ante_swap_yield", from_swaps), ("fee_tier_comparison", from_buckets)):
+        assert_same_rows(JOBS[name](spark, source), JOBS[name](spark, odd_market))
+    with pytest.raises(FileNotFoundError):
+        JOBS["daily_pool_yield"](spark, {"buckets": str(tmp_path / "mistyped")})

@@ -18,9 +18,9 @@ from tickyield.models.forecast import forecast_yields
 from tickyield.models.linear import DEFAULT_CUTOFF
 from tickyield.models.range_exit import predict_exits
 from tickyield.models.regimes import STARTING_MODEL, label_regimes
-from tickyield.operators.buckets import finite_buckets
+from tickyield.operators.buckets import bucket_metrics, finite_only
 from tickyield.operators.ticks import half_hour_ticks, horizon, swap_ticks, with_ranges
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_buckets, read_valued_swaps
 from tickyield.plans.daily import daily_yields
 
 SERIES_COLUMNS = (
@@ -55,7 +55,7 @@ def test_odd_rows_give_finite_results(spark, odd_market, name, column):
 
 
 def test_the_forecast_beats_both_baselines_without_seeing_the_future(spark, medium_market):
-    series = finite_buckets(read_valued_swaps(spark, medium_market), keep=["fee"])
+    series = finite_only(bucket_metrics(read_valued_swaps(spark, medium_market), keep=["fee"]))
     forecast = forecast_yields(series)
     scored = table(forecast).sort_values(["pool", "evt_block_time"])
 
@@ -107,7 +107,7 @@ def test_the_exit_classifier_ranks_well_without_seeing_the_future(spark, medium_
 
 
 def test_clusters_are_tight_and_repeatable(spark, medium_market):
-    daily = daily_yields(read_valued_swaps(spark, medium_market))
+    daily = daily_yields(read_buckets(spark, medium_market))
     clusters = cluster_pools(daily)
     pools = table(clusters).set_index("pool").sort_index()
     points = pools[list(TRAITS)]

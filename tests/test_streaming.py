@@ -11,8 +11,8 @@ from pytest import approx
 from tests.odd_market import HEADER
 from tests.tables import at, frame, pool, revision, rows_of, swap, to_arrow, write_source
 from tickyield import read_table, read_tables
+from tickyield.schemas import SOURCES
 from tickyield.session import session_setting
-from tickyield.sources.schemas import SOURCES
 from tickyield.streaming import alerts, export_watch, repricing, yields
 from tickyield.streaming.feeds import DISORDER_SETTING, LiveTable, read_feed
 

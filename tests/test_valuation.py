@@ -15,8 +15,8 @@ from tickyield import SourceError, bucket_metrics, read_table, read_tables, valu
 from tickyield.functions import pool_math
 from tickyield.plans.core import bucket_yield, swap_metrics
 from tickyield.plans.dashboard import latest_per_pool
+from tickyield.schemas import SWAP_METRICS
 from tickyield.session import session_setting
-from tickyield.sources.schemas import SWAP_METRICS
 from tickyield.sources.tables import MARKET_TABLES, conform
 
 SELL_TOKEN1 = {"amount0": str(-2 * 10**19), "amount1": str(2 * 10**19), "tick": -30}

@@ -9,9 +9,9 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.registry import JOBS
+from tickyield.schemas import SOURCES
 from tickyield.session import build_session
-from tickyield.sources.schemas import SOURCES
-from tickyield.sources.tables import Source, SourceError, read_table, read_tables
+from tickyield.sources.tables import STORED_TABLES, Source, SourceError, read_table, read_tables
 from tickyield.streaming import alerts, export_watch, repricing, yields
 from tickyield.streaming.feeds import LiveTable, read_feed
 
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             _follow(spark, source, **options)
         else:
             _run(spark, source, JOBS[command], **options)
-    except (SourceError, FileExistsError) as error:
+    except (SourceError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=[],
         type=_assignment,
         metavar="NAME=LOCATION",
-        help="read one source table from another path, or from the catalog",
+        help="read a source table from another path or the catalog, or name stored swap_metrics or buckets",
     )
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
@@ -79,8 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _assignment(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
-    if name not in SOURCES or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with a name out of {', '.join(SOURCES)}")
+    known = (*SOURCES, *STORED_TABLES)
+    if name not in known or not location:
+        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION with a name out of {', '.join(known)}")
     return name, location
 
 

@@ -30,6 +30,11 @@ def log_return(ticks: str) -> str:
     return f"({ticks} * ln({TICK_BASE}))"
 
 
+def token_unit(decimals: str) -> str:
+    """Base units in one whole token."""
+    return f"pow(10, {decimals})"
+
+
 def token_rate(tick: str, decimals0: str = "decimals0", decimals1: str = "decimals1") -> str:
     """Whole token1 that one whole token0 is worth at a tick."""
     return f"({tick_price(tick)} * pow(10, {decimals0} - {decimals1}))"

@@ -13,11 +13,11 @@ from tickyield.functions.clock import DAY, HALF_HOUR, HOUR, MINUTE
 from tickyield.functions.pool_math import fee_fraction, log_return, low_tick
 from tickyield.functions.sql import aggs, clamp, cols
 from tickyield.models.regimes import CLOSE_TICK
-from tickyield.operators.buckets import finite_buckets
+from tickyield.operators.buckets import bucket_metrics, finite_only
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import Source
-from tickyield.sources.workspace import materialize_observing
+from tickyield.workspace import materialize_observing
 
 HOLD_SECONDS = 6 * HOUR
 HISTORY_SECONDS = 2 * DAY
@@ -156,5 +156,5 @@ def recommend_bands(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Data
 @job
 def band_width_recommender(spark: SparkSession, source: Source, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Learn from yield and price trends which band to quote next in each pool, and when to move it."""
-    series = finite_buckets(read_valued_swaps(spark, source), keep=["fee", "tick_spacing"], close_tick=CLOSE_TICK)
-    return recommend_bands(series, holdout_days)
+    series = bucket_metrics(read_valued_swaps(spark, source), keep=["fee", "tick_spacing"], close_tick=CLOSE_TICK)
+    return recommend_bands(finite_only(series), holdout_days)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.sql import aggs, cols
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_buckets
 from tickyield.plans.daily import daily_yields
 from tickyield.registry import job
 from tickyield.session import run_together
 from tickyield.sources.tables import Source
-from tickyield.sources.workspace import materialize_observing
+from tickyield.workspace import materialize_observing
 
 CLUSTER_COUNT = 5
 RESTARTS = 4
@@ -60,4 +60,4 @@ def _best_centres(scores: DataFrame, clusters: int, pool_count: int) -> list[lis
 @job
 def pool_clusters(spark: SparkSession, source: Source, clusters: int = CLUSTER_COUNT) -> DataFrame:
     """Sort pools into kinds by yield, depth and activity, so that providers can compare like with like."""
-    return cluster_pools(daily_yields(read_valued_swaps(spark, source)), clusters)
+    return cluster_pools(daily_yields(read_buckets(spark, source)), clusters)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import HALF_HOUR
 from tickyield.functions.sql import clamp, cols
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
-from tickyield.operators.buckets import finite_buckets
+from tickyield.operators.buckets import bucket_metrics, finite_only
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import Source
-from tickyield.sources.workspace import materialize_observing
+from tickyield.workspace import materialize_observing
 
 _BY_TIME = "PARTITION BY pool ORDER BY evt_block_time"
 
@@ -76,4 +76,4 @@ def forecast_yields(series: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
 @job
 def yield_forecast(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn to predict the yield of a pool's next traded half hour, and score the period after the cutoff."""
-    return forecast_yields(finite_buckets(read_valued_swaps(spark, source), keep=["fee"]), cutoff)
+    return forecast_yields(finite_only(bucket_metrics(read_valued_swaps(spark, source), keep=["fee"])), cutoff)

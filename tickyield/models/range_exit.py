@@ -13,7 +13,7 @@ from tickyield.operators.ticks import half_hour_ticks, horizon, with_ranges
 from tickyield.plans.rebalancing import BAND_REACH
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
-from tickyield.sources.workspace import materialize_observing
+from tickyield.workspace import materialize_observing
 
 LOOKAHEAD_HALF_HOURS = 4
 

@@ -16,7 +16,7 @@ from tickyield.operators.buckets import bucket_metrics
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import Source
-from tickyield.sources.workspace import materialize
+from tickyield.workspace import materialize
 
 CLOSE_TICK = f"{latest('tick')} FILTER (WHERE tick IS NOT NULL)"
 

@@ -13,7 +13,7 @@ from tickyield.functions.clock import DAY, MINUTE, time_bucket
 from tickyield.functions.numbers import is_finite
 from tickyield.functions.pool_math import period_yield
 from tickyield.functions.sql import aggs, cols, total
-from tickyield.sources.schemas import BUCKETS, Schema
+from tickyield.schemas import BUCKETS, Schema
 
 DEFAULT_WIDTH_MINUTES = 30
 
@@ -92,6 +92,6 @@ def bucket_metrics(
     return complete_buckets(bucket_totals(metrics, width_minutes, keep, **extra))
 
 
-def finite_buckets(metrics: DataFrame, keep: Sequence[str] = (), **extra: str) -> DataFrame:
-    """Half-hour buckets with a finite yield: the series that statistics and models start from."""
-    return bucket_metrics(metrics, keep=keep, **extra).where(is_finite("yield_per_dollar"))
+def finite_only(buckets: DataFrame) -> DataFrame:
+    """The buckets with a finite yield: the series that statistics and models start from."""
+    return buckets.where(is_finite("yield_per_dollar"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tickyield.functions.sql import aggs
 from tickyield.operators.joins import skewed_join
 from tickyield.session import run_together
-from tickyield.sources.workspace import materialize, materialize_observing
+from tickyield.workspace import materialize, materialize_observing
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from tickyield.functions.sql import aggs, cols, earliest, latest
 from tickyield.operators.ordering import IN_SLICE
 from tickyield.operators.slicing import Slices
-from tickyield.sources.schemas import ddl
-from tickyield.sources.workspace import materialize
+from tickyield.schemas import ddl
+from tickyield.workspace import materialize
 
 # The two loops below travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,7 +60,7 @@ def token_lookup(tokens: DataFrame, side: int) -> Lookup:
         f"lower(contract_address) AS token{side}",
         f"symbol AS symbol{side}",
         f"decimals AS decimals{side}",
-        f"pow(10, decimals) AS unit{side}",
+        f"{pool_math.token_unit('decimals')} AS unit{side}",
     )
     return Lookup(table, [f"token{side}"])
 
@@ -75,17 +75,13 @@ def price_lookup(prices: DataFrame, side: int, name: str = "price") -> Lookup:
     return Lookup(table, [f"token{side}", "event_day"])
 
 
-def join_market(
-    rows: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame | None = None, *more: Lookup
-) -> DataFrame:
+def join_market(rows: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame, *more: Lookup) -> DataFrame:
     """Add pool terms, tokens and the day's prices to rows with ``pool`` and ``event_day``.
 
     No row is lost: whatever is unknown stays null. Columns of the rows that have an added name give way.
     """
     lookups = [Lookup(normalize_pools(pools), ["pool"]), *(token_lookup(tokens, side) for side in SIDES)]
-    if prices is not None:
-        lookups += [price_lookup(prices, side) for side in SIDES]
-    lookups += more
+    lookups += [*(price_lookup(prices, side) for side in SIDES), *more]
     added = {name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys}
     if clashing := added.intersection(rows.columns):
         rows = rows.drop(*clashing)

@@ -2,30 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.functions.pool_math import Boundary
+from tickyield.functions.pool_math import Boundary, token_unit
+from tickyield.functions.sql import cols
 from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, bucket_metrics
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import PoolList, value_swaps
+from tickyield.operators.valuation import SIDES, PoolList, filter_pools, normalize_pools, value_swaps
 from tickyield.registry import job
+from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
-from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import DailyTable, bucket_table, swap_table
-from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_tables
-from tickyield.sources.workspace import new_folder
+from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_table, read_tables, stored_path
+from tickyield.workspace import new_folder
 
 
-def read_valued_swaps(spark: SparkSession, source: Source) -> DataFrame:
-    """All valued swaps as a lazy plan, so that a report reads and computes only the columns that it uses."""
-    return value_swaps(*read_tables(spark, source, *MARKET_TABLES))
+def read_valued_swaps(spark: SparkSession, source: Source, addresses: PoolList = None) -> DataFrame:
+    """Valued swaps: the source's stored ones, or else a lazy plan that computes only the columns used."""
+    if stored := stored_path(source, "swap_metrics"):
+        units = {f"unit{side}": token_unit(f"decimals{side}") for side in SIDES}
+        return filter_pools(swap_table(spark, stored).existing().read(), addresses).withColumns(cols(**units))
+    return value_swaps(*read_tables(spark, source, *MARKET_TABLES), addresses)
 
 
 def read_sliced_swaps(spark: SparkSession, source: Source) -> tuple[DataFrame, Slices]:
     """All valued swaps and the slices of their history, for reports that depend on their order."""
+    if stored_path(source, "swap_metrics"):
+        metrics = read_valued_swaps(spark, source)
+        return metrics, slice_history(metrics)
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
     metrics, slices = run_together(spark, lambda: value_swaps(swaps, *dimensions), lambda: slice_history(swaps))
     return metrics, slices
 
 
+def read_buckets(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
+    """All half-hour buckets, the source's stored ones if it has any, with the pool columns in ``keep``."""
+    if stored := stored_path(source, "buckets"):
+        buckets = bucket_table(spark, stored).existing().read()
+        if keep:
+            buckets = buckets.join(normalize_pools(read_table(spark, source, "pools")), "pool")
+    else:
+        buckets = bucket_metrics(read_valued_swaps(spark, source), keep=keep)
+    return buckets.selectExpr(*BUCKETS, *keep)
+
+
 def read_checked_market(spark: SparkSession, source: Source) -> list[DataFrame]:
     """Swaps, pools, tokens and prices, after making sure that no key of the last three repeats."""
     market = read_tables(spark, source, *MARKET_TABLES)

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import event_day, monday
 from tickyield.functions.pool_math import log_return, pair_label
 from tickyield.functions.sql import aggs, cols, correlation, total
-from tickyield.operators.buckets import finite_buckets
+from tickyield.operators.buckets import finite_only
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ranking import exact_median, with_mean_rank
 from tickyield.operators.ticks import half_hour_ticks
-from tickyield.operators.valuation import SIDES, filter_pools, value_swaps
-from tickyield.plans.core import read_valued_swaps
+from tickyield.operators.valuation import SIDES, filter_pools
+from tickyield.plans.core import read_buckets, read_valued_swaps
 from tickyield.plans.ranges import MIN_RESERVES_USD
 from tickyield.registry import job
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import materialize
+from tickyield.sources.tables import Source, read_table
+from tickyield.workspace import materialize
 
 TOP_PLACES = 10
 PERSISTENCE_LAG_DAYS = (1, 7)
@@ -27,7 +27,7 @@ MIN_REGRESSION_DAYS = 5
 MIN_LOG_VOLATILITY_SPREAD = 0.001
 
 
-def daily_yields(metrics: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def daily_yields(buckets: DataFrame, *keep: str) -> DataFrame:
     """Per pool and day, what a dollar earned that always sat in the active range, without compounding.
 
     ``keep`` names pool attributes to carry along. Infinite yields count nowhere.
@@ -38,7 +38,7 @@ def daily_yields(metrics: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         reserves_usd="avg(reserves_usd)",
         day_yield="sum(yield_per_dollar)",
     )
-    return finite_buckets(metrics, keep).groupBy("pool", F.expr(f"{event_day()} AS event_day"), *keep).agg(*figures)
+    return finite_only(buckets).groupBy("pool", F.expr(f"{event_day()} AS event_day"), *keep).agg(*figures)
 
 
 def with_trailing_yields(daily: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def with_trailing_yields(daily: DataFrame) -> DataFrame:
 @job
 def daily_pool_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Give each pool's daily, trailing-week, annualized and cumulative yield."""
-    return with_trailing_yields(daily_yields(read_valued_swaps(spark, source)))
+    return with_trailing_yields(daily_yields(read_buckets(spark, source)))
 
 
 def top_pools(daily: DataFrame, places: int = TOP_PLACES, min_reserves_usd: float = MIN_RESERVES_USD) -> DataFrame:
@@ -87,8 +87,8 @@ def top_pools(daily: DataFrame, places: int = TOP_PLACES, min_reserves_usd: floa
 @job
 def daily_top_pools(spark: SparkSession, source: Source, places: int = TOP_PLACES) -> DataFrame:
     """List each day's best-yielding pools among those deep enough to enter."""
-    metrics = read_valued_swaps(spark, source).withColumns(cols(pair=pair_label()))
-    return top_pools(daily_yields(metrics, keep=["pair"]), places)
+    labelled = read_buckets(spark, source).withColumns(cols(pair=pair_label()))
+    return top_pools(daily_yields(labelled, "pair"), places)
 
 
 def rank_persistence(daily: DataFrame, lag_days: Sequence[int] = PERSISTENCE_LAG_DAYS) -> DataFrame:
@@ -119,7 +119,7 @@ def rank_persistence(daily: DataFrame, lag_days: Sequence[int] = PERSISTENCE_LAG
 @job
 def yield_rank_persistence(spark: SparkSession, source: Source) -> DataFrame:
     """Test whether the pools that yield most today still do a day and a week later."""
-    return rank_persistence(daily_yields(read_valued_swaps(spark, source)))
+    return rank_persistence(daily_yields(read_buckets(spark, source)))
 
 
 def compare_fee_tiers(daily: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def compare_fee_tiers(daily: DataFrame) -> DataFrame:
 @job
 def fee_tier_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Show day by day which fee tier of a market takes the fees, and which pays providers best."""
-    return compare_fee_tiers(daily_yields(read_valued_swaps(spark, source), keep=["token0", "token1", "fee"]))
+    terms = ("token0", "token1", "fee")
+    return compare_fee_tiers(daily_yields(read_buckets(spark, source, *terms), *terms))
 
 
 def roll_up_fees(metrics: DataFrame) -> DataFrame:
@@ -198,8 +199,7 @@ def correlate_with_watchlist(daily: DataFrame, watchlist: DataFrame) -> DataFram
 @job
 def watchlist_yield_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate each followed pool's yield with the other pools', to find substitutes and diversifiers."""
-    watchlist, *market = read_tables(spark, source, "watchlist", *MARKET_TABLES)
-    return correlate_with_watchlist(daily_yields(value_swaps(*market)), watchlist)
+    return correlate_with_watchlist(daily_yields(read_buckets(spark, source)), read_table(spark, source, "watchlist"))
 
 
 def age_cohorts(daily: DataFrame, pools: DataFrame) -> DataFrame:
@@ -220,8 +220,7 @@ def age_cohorts(daily: DataFrame, pools: DataFrame) -> DataFrame:
 @job
 def pool_age_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Follow pools by the week in which they were created, to see how activity and yield fade with age."""
-    swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
-    return age_cohorts(daily_yields(value_swaps(swaps, pools, tokens, prices)), pools)
+    return age_cohorts(daily_yields(read_buckets(spark, source)), read_table(spark, source, "pools"))
 
 
 def with_volatility(daily: DataFrame, closes: DataFrame) -> DataFrame:
@@ -242,8 +241,8 @@ def with_volatility(daily: DataFrame, closes: DataFrame) -> DataFrame:
 @job
 def volatility_vs_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Set each pool's daily yield against the price volatility that its providers bore."""
-    market = read_tables(spark, source, *MARKET_TABLES)
-    return with_volatility(daily_yields(value_swaps(*market)), half_hour_ticks(market[0]))
+    closes = half_hour_ticks(read_table(spark, source, "swaps"))
+    return with_volatility(daily_yields(read_buckets(spark, source)), closes)
 
 
 def fit_yield_to_volatility(days: DataFrame) -> DataFrame:

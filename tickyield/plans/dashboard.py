@@ -12,7 +12,7 @@ from tickyield.operators.ranking import with_running_sums
 from tickyield.operators.slicing import slice_history
 from tickyield.plans.core import read_valued_swaps, store_buckets, store_swaps
 from tickyield.registry import job
-from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
+from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import bucket_table, swap_table
 from tickyield.sources.tables import Source
 
@@ -76,7 +76,8 @@ def latest_snapshot(
 
     ``stored`` names the bucket tables to read. Without any, one is built from the source first.
     """
-    tables = [bucket_table(spark, path) for path in stored] or [store_buckets(read_valued_swaps(spark, source))]
+    tables = [bucket_table(spark, path).existing() for path in stored]
+    tables = tables or [store_buckets(read_valued_swaps(spark, source))]
     return latest_per_pool(*(table.read() for table in tables), pairs=pairs)
 
 
@@ -88,7 +89,7 @@ def pair_bucket_series(
 
     ``stored`` names the bucket table to read. Without it, one is built from the source first.
     """
-    table = bucket_table(spark, stored) if stored else store_buckets(read_valued_swaps(spark, source))
+    table = bucket_table(spark, stored).existing() if stored else store_buckets(read_valued_swaps(spark, source))
     return bucket_series(table.read(), pair)
 
 
@@ -100,5 +101,5 @@ def pair_swap_series(
 
     ``stored`` names the per-swap table to read. Without it, one is built from the source first.
     """
-    table = swap_table(spark, stored) if stored else store_swaps(read_valued_swaps(spark, source))
+    table = swap_table(spark, stored).existing() if stored else store_swaps(read_valued_swaps(spark, source))
     return swap_series(table.read(), pair)

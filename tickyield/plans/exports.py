@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import time_bucket
 from tickyield.functions.pool_math import pair_label
 from tickyield.functions.sql import aggs, cols
-from tickyield.operators.buckets import SERIES, TOTALS_OF_SWAPS, bucket_metrics, complete_buckets
-from tickyield.operators.valuation import RANGE_PRICES, value_swaps, with_range_prices
+from tickyield.operators.buckets import SERIES, TOTALS_OF_SWAPS, complete_buckets
+from tickyield.operators.valuation import RANGE_PRICES, filter_pools, with_range_prices
+from tickyield.plans.core import read_buckets, read_valued_swaps
 from tickyield.plans.dashboard import union_series
 from tickyield.registry import job
+from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
 from tickyield.sources import csv_files
 from tickyield.sources.export_lines import accepted_swaps, judge_lines, read_export_folder, rejected_lines
-from tickyield.sources.schemas import BUCKETS, SWAP_METRICS
 from tickyield.sources.store import write_table
-from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
-from tickyield.sources.workspace import materialize, new_folder
+from tickyield.sources.tables import Source, read_table
+from tickyield.workspace import materialize, new_folder
 
 
 def import_lines(lines: DataFrame, swaps_path: str, quarantine_path: str) -> DataFrame:
@@ -58,7 +59,7 @@ def watchlist_swap_export(
     """Export the valued swaps of some pools, by default the watchlist's, as CSV; return them as read back."""
     output = output or new_folder(spark, "swap-export")
     chosen = read_table(spark, source, "watchlist") if addresses is None else addresses
-    metrics = with_range_prices(value_swaps(*read_tables(spark, source, *MARKET_TABLES), chosen))
+    metrics = with_range_prices(read_valued_swaps(spark, source, chosen))
     rows = metrics.selectExpr(*(name for name in (*SWAP_METRICS, *RANGE_PRICES) if name in metrics.columns))
     csv_files.write_swap_csv(rows, output)
     return csv_files.read_csv(spark, output, dict(rows.dtypes))
@@ -103,7 +104,7 @@ def bucket_csv_publish(
     Listed pools get a file each, in a folder named after the pair. All pools together share sharded files.
     """
     output = output or new_folder(spark, "bucket-csv")
-    buckets = bucket_metrics(value_swaps(*read_tables(spark, source, *MARKET_TABLES), addresses))
+    buckets = filter_pools(read_buckets(spark, source), addresses)
     if addresses is None:
         csv_files.write_bucket_csv(buckets, output, shard_digits)
     else:
@@ -114,8 +115,8 @@ def bucket_csv_publish(
 @job
 def bucket_history_union(spark: SparkSession, source: Source) -> DataFrame:
     """Put the series of the archived export files and the current series into one history."""
-    lines, *market = read_tables(spark, source, "swap_exports", *MARKET_TABLES)
+    lines = read_table(spark, source, "swap_exports")
     return union_series(
         file_buckets(accepted_swaps(judge_lines(lines))).selectExpr("'export' AS origin", "*"),
-        bucket_metrics(value_swaps(*market)).selectExpr("'current' AS origin", *BUCKETS),
+        read_buckets(spark, source).selectExpr("'current' AS origin", "*"),
     )

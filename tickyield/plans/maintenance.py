@@ -16,12 +16,12 @@ from tickyield.operators.prices import as_revisions, changed_prices, revise_pric
 from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import store_buckets, store_swaps, swap_rows
 from tickyield.registry import job
+from tickyield.schemas import BUCKETS, SOURCES, Schema
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
-from tickyield.sources.schemas import BUCKETS, SOURCES, Schema
 from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import materialize, materialize_observing, new_folder
+from tickyield.workspace import materialize, materialize_observing, new_folder
 
 DEFAULT_BACKFILL_DAYS = (date(2024, 2, 26), date(2024, 3, 10))
 
@@ -123,7 +123,7 @@ def swap_metrics_backfill(
     ``stored`` names the table. Without it, one is first built from the swaps that arrived within two hours.
     """
     market = read_tables(spark, source, *MARKET_TABLES)
-    table = swap_table(spark, stored) if stored else store_swaps(value_swaps(*market).where(ARRIVED_IN_TIME))
+    table = swap_table(spark, stored).existing() if stored else store_swaps(value_swaps(*market).where(ARRIVED_IN_TIME))
     before = materialize(table.read().groupBy("pool", "event_day").agg(*aggs(earlier_count="count(*)")))
     backfill_swaps(table, market, first_day, last_day)
     return (
@@ -212,5 +212,5 @@ def bucket_restatement(
     ``stored`` names the bucket table. Without it, one is first built with the uncorrected prices.
     """
     revisions, *market = read_tables(spark, source, "price_revisions", *MARKET_TABLES)
-    table = bucket_table(spark, stored) if stored else store_buckets(value_swaps(*market))
+    table = bucket_table(spark, stored).existing() if stored else store_buckets(value_swaps(*market))
     return restate_buckets(table, market, revisions, output or new_folder(spark, "restatement"))

@@ -10,11 +10,10 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.ticks import swap_ticks
-from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import materialize
+from tickyield.sources.tables import Source, read_table
+from tickyield.workspace import materialize
 
 MARKOUT_MINUTES = 5
 LIQUIDITY_SPIKE_FACTOR = 3
@@ -49,8 +48,7 @@ def markouts(metrics: DataFrame, swaps: DataFrame, delay_minutes: int = MARKOUT_
 @job
 def swap_markout(spark: SparkSession, source: Source, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
     """Value swaps at the price a little later, to see whether fees cover the losses to informed traders."""
-    swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
-    return markouts(value_swaps(swaps, *dimensions), swaps, delay_minutes)
+    return markouts(read_valued_swaps(spark, source), read_table(spark, source, "swaps"), delay_minutes)
 
 
 def find_liquidity_spikes(metrics: DataFrame, slices: Slices, factor: float = LIQUIDITY_SPIKE_FACTOR) -> DataFrame:

@@ -14,9 +14,10 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import closing_ticks, distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.slicing import slice_history
 from tickyield.operators.ticks import horizon, swap_ticks
-from tickyield.operators.valuation import filter_known_tokens, join_market, value_swaps
+from tickyield.operators.valuation import filter_known_tokens, join_market
+from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
+from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
 
 # A position's lifetime and its tick range, as the bounds of a box.
 LIFETIME = {"micros_from": "unix_micros(opened_at)", "micros_to": f"coalesce(unix_micros(closed_at), {UNBOUNDED})"}
@@ -49,8 +50,7 @@ def fee_income(positions: DataFrame, metrics: DataFrame) -> DataFrame:
 @job
 def position_fee_income(spark: SparkSession, source: Source) -> DataFrame:
     """Work out the fees that each position earned from the swaps inside its tick range and lifetime."""
-    positions, *market = read_tables(spark, source, "positions", *MARKET_TABLES)
-    return fee_income(positions, value_swaps(*market))
+    return fee_income(read_table(spark, source, "positions"), read_valued_swaps(spark, source))
 
 
 def time_in_range(positions: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -165,5 +165,4 @@ def provider_results(incomes: DataFrame, values: DataFrame) -> DataFrame:
 @job
 def provider_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Show which providers' fees made up for what their positions lost against holding the tokens."""
-    positions, *market = read_tables(spark, source, "positions", *MARKET_TABLES)
-    return provider_results(fee_income(positions, value_swaps(*market)), value_against_holding(positions, *market))
+    return provider_results(position_fee_income(spark, source), position_value_vs_hold(spark, source))

@@ -10,10 +10,11 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
 from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.ticks import half_hour_ticks, horizon, swap_ticks, with_ranges
-from tickyield.operators.valuation import normalize_swaps, pools_with_tokens, value_swaps
+from tickyield.operators.valuation import normalize_swaps, pools_with_tokens
+from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.ranges import range_yields
 from tickyield.registry import job
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
+from tickyield.sources.tables import Source, read_tables
 
 FORECAST_STEPS = 12
 
@@ -60,8 +61,8 @@ def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFr
 @job
 def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long the price stayed in each range, and what the range yielded per active hour."""
-    swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
-    ranges = range_yields(value_swaps(swaps, pools, tokens, prices))
+    swaps, pools = read_tables(spark, source, "swaps", "pools")
+    ranges = range_yields(read_valued_swaps(spark, source))
     return dwell_times(with_ranges(swap_ticks(swaps), pools), slice_history(swaps), horizon(swaps), ranges)
 
 

@@ -21,7 +21,7 @@ from tickyield.operators.valuation import (
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
-from tickyield.sources.workspace import materialize
+from tickyield.workspace import materialize
 
 PRICE_JUMP_FACTOR = 10
 

@@ -15,11 +15,10 @@ from tickyield.operators.ordering import distinct_events, with_neighbours
 from tickyield.operators.ranking import with_running_sums
 from tickyield.operators.slicing import Slices, slice_order
 from tickyield.operators.ticks import swap_ticks
-from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import materialize
+from tickyield.sources.tables import Source, read_table
+from tickyield.workspace import materialize
 
 BAND_WIDTHS = (3, 10, 30)
 BAND_TIE_TOLERANCE = 1e-9
@@ -121,8 +120,7 @@ def join_into_bands(ranges: DataFrame, ticks: DataFrame) -> DataFrame:
 @job
 def high_yield_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Join neighbouring above-average ranges into bands to quote, and mark those where the price is now."""
-    market = read_tables(spark, source, *MARKET_TABLES)
-    return join_into_bands(keep_above_average(range_yields(value_swaps(*market))), swap_ticks(market[0]))
+    return join_into_bands(above_average_ranges(spark, source), swap_ticks(read_table(spark, source, "swaps")))
 
 
 def best_bands(ranges: DataFrame, widths: Sequence[int] = BAND_WIDTHS) -> DataFrame:

@@ -12,11 +12,11 @@ from tickyield.operators.valuation import value_swaps
 from tickyield.plans.core import store_buckets, store_swaps
 from tickyield.plans.dashboard import latest_per_pool, union_series
 from tickyield.registry import job
+from tickyield.schemas import BUCKETS
 from tickyield.sources import files
-from tickyield.sources.schemas import BUCKETS
 from tickyield.sources.store import bucket_table, read_stored, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, input_version, read_tables
-from tickyield.sources.workspace import new_folder
+from tickyield.workspace import new_folder
 
 STAGES = ("swaps", "buckets", "latest")
 

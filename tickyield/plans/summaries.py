@@ -11,7 +11,7 @@ from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import Source, read_table, read_tables
-from tickyield.sources.workspace import new_folder
+from tickyield.workspace import new_folder
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.clock import HOUR, hour_of_day, is_weekend
 from tickyield.functions.sql import EARLIER_ROWS, aggs, bounded_mean, cols
-from tickyield.operators.buckets import finite_buckets
-from tickyield.plans.core import read_valued_swaps
+from tickyield.operators.buckets import finite_only
+from tickyield.plans.core import read_buckets
 from tickyield.registry import job
 from tickyield.sources.tables import Source
 
@@ -51,7 +51,7 @@ def momentum_signals(series: DataFrame, history_hours: int = HISTORY_HOURS) -> D
 
 
 def _read_signals(spark: SparkSession, source: Source) -> DataFrame:
-    return momentum_signals(finite_buckets(read_valued_swaps(spark, source), keep=["tick_spacing"]))
+    return momentum_signals(finite_only(read_buckets(spark, source, "tick_spacing")))
 
 
 @job
@@ -115,7 +115,7 @@ def fading_means(series: DataFrame, **half_life_hours: float) -> DataFrame:
 @job
 def decayed_yield_average(spark: SparkSession, source: Source) -> DataFrame:
     """Smooth each pool's yield with a fast and a slow fading mean, as a trend indicator."""
-    return fading_means(finite_buckets(read_valued_swaps(spark, source)), **HALF_LIFE_HOURS)
+    return fading_means(finite_only(read_buckets(spark, source)), **HALF_LIFE_HOURS)
 
 
 def seasonality(series: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def seasonality(series: DataFrame) -> DataFrame:
 @job
 def yield_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Show at which hours, on weekdays and weekends, each pool's liquidity earns most."""
-    return seasonality(finite_buckets(read_valued_swaps(spark, source)))
+    return seasonality(finite_only(read_buckets(spark, source)))
 
 
 def find_yield_spikes(series: DataFrame, min_score: float = SPIKE_SCORE) -> DataFrame:
@@ -158,4 +158,4 @@ def find_yield_spikes(series: DataFrame, min_score: float = SPIKE_SCORE) -> Data
 @job
 def yield_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the half hours whose yield is far above what is usual for the pool."""
-    return find_yield_spikes(finite_buckets(read_valued_swaps(spark, source)))
+    return find_yield_spikes(finite_only(read_buckets(spark, source)))

@@ -22,9 +22,9 @@ from tickyield.operators.valuation import (
     with_reserves,
     with_values,
 )
-from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
+from tickyield.plans.core import read_buckets, read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
-from tickyield.sources.schemas import BUCKETS
+from tickyield.schemas import BUCKETS
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 
 ZOOM_LEVELS_MINUTES = (5, 30, 240, 1440)
@@ -90,7 +90,7 @@ def fill_idle_buckets(series: DataFrame) -> DataFrame:
 @job
 def dense_bucket_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Give every pool an unbroken half-hour series, for charts and models."""
-    return fill_idle_buckets(buckets.bucket_metrics(read_valued_swaps(spark, source)))
+    return fill_idle_buckets(read_buckets(spark, source))
 
 
 def yield_on_prior_liquidity(metrics: DataFrame, slices: Slices) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: source tables, stored Parquet tables, CSV files and shared scratch space."""
+"""Reading and writing: source tables, stored Parquet tables and CSV files."""

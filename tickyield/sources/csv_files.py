@@ -12,13 +12,13 @@ from tickyield.functions.csv_text import column_names, folder_label, parse_event
 from tickyield.functions.pool_math import pair_label
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators.joins import skewed_join
+from tickyield.schemas import BUCKETS, SNAPSHOT, Schema, ddl
 from tickyield.session import shuffle_partitions
 from tickyield.sources import files
 from tickyield.sources.export_lines import EXPORT_PREFIX
-from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema, ddl
 from tickyield.sources.store import no_rows, replacing
 from tickyield.sources.tables import SourceError
-from tickyield.sources.workspace import materialize_observing
+from tickyield.workspace import materialize_observing
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -92,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """
     headers, found = _read_headers(spark, path, schema)
     if found["unfit"]:
-        raise SourceError(f"{found['unfit']} lacks some of the columns {', '.join(schema)}")
+        raise SourceError(f"{found['unfit']} lacks a single header with the columns {', '.join(schema)}")
     if not found["width"]:
         return no_rows(spark, schema)
     slots = {f"cell{index}": "string" for index in range(found["width"])}
@@ -110,6 +110,7 @@ def _read_headers(spark: SparkSession, path: str, schema: Schema) -> tuple[DataF
     """Each file's ``places`` of the declared columns; the greatest ``width``; and an ``unfit`` file, if any."""
     places = ", ".join(f"int(array_position(names, '{name}'))" for name in schema)
     complete = "FILTER (WHERE array_min(places) > 0)"
+    only_order = f"CASE WHEN min(places) {complete} = max(places) {complete} THEN min(places) {complete} END"
     headers = (
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
@@ -117,7 +118,7 @@ def _read_headers(spark: SparkSession, path: str, schema: Schema) -> tuple[DataF
         .distinct()
         .withColumns(cols(names=column_names("line"), places=f"array({places})"))
         .groupBy("file")
-        .agg(*aggs(width=f"max(array_size(names)) {complete}", places=f"min(places) {complete}"))
+        .agg(*aggs(width=f"max(array_size(names)) {complete}", places=only_order))
     )
     return materialize_observing(headers, width="max(width)", unfit="min(if(places IS NULL, file, NULL))")
 

@@ -13,7 +13,7 @@ from tickyield.functions.sql import cols
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ranking import with_running_sums
 from tickyield.sources import files
-from tickyield.sources.workspace import materialize
+from tickyield.workspace import materialize
 
 EXPORT_PREFIX = "raw_data"
 

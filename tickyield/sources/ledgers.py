@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyield.schemas import Schema
 from tickyield.sources import files
-from tickyield.sources.schemas import Schema
 from tickyield.sources.store import DailyTable
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickyield.functions.clock import event_day
 from tickyield.functions.sql import aggs
+from tickyield.schemas import BUCKETS, SWAP_METRICS, Schema, ddl
 from tickyield.sources import files
-from tickyield.sources.schemas import BUCKETS, SWAP_METRICS, Schema, ddl
 
 # Files sorted this way let Parquet statistics skip everything but the pair that a dashboard page asks for.
 SERIES_ORDER = ("symbol0", "symbol1", "pool", "evt_block_time")
@@ -74,6 +74,12 @@ class DailyTable:
     day: str = "event_day"
     order: tuple[str, ...] = ()
 
+    def existing(self) -> "DailyTable":
+        """The table itself, after making sure that it has been written; a wrong path would read as empty."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no stored table at {self.path}")
+        return self
+
     def days(self) -> list[date]:
         """The days that have a partition."""
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))

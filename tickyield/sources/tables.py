@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.clock import event_day
 from tickyield.functions.sql import cols
+from tickyield.schemas import COLUMN_ALIASES, OPTIONAL_COLUMNS, SOURCES, WIDE_INTEGER_COLUMNS
 from tickyield.session import run_together
-from tickyield.sources.schemas import COLUMN_ALIASES, OPTIONAL_COLUMNS, SOURCES, WIDE_INTEGER_COLUMNS
 
 # A folder that holds <table>.parquet for every table, or a mapping from table to path or catalog name.
 Source = str | Mapping[str, str]
 
 MARKET_TABLES = ("swaps", "pools", "tokens", "prices")
 
+# Results that a mapping may name as well, so that reports start from them instead of from the raw swaps.
+STORED_TABLES = ("swap_metrics", "buckets")
+
 
 class SourceError(ValueError):
     """A source table cannot be used as it is."""
@@ -36,6 +39,11 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return run_together(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
+def stored_path(source: Source, name: str) -> str | None:
+    """Where the source says that one of the ``STORED_TABLES`` lies, if it does."""
+    return source.get(name) if isinstance(source, Mapping) else None
+
+
 def conform(table: DataFrame, name: str) -> DataFrame:
     """Give a source table its declared names and types, or report every column that is missing or unfit.
 

@@ -11,8 +11,8 @@ from tickyield.operators.ticks import swap_ticks
 from tickyield.operators.valuation import normalize_pools
 from tickyield.plans.positions import LIFETIME, normalize_positions
 from tickyield.registry import job
+from tickyield.schemas import Schema
 from tickyield.sources.ledgers import Ledger
-from tickyield.sources.schemas import Schema
 from tickyield.sources.store import read_stored, stage, write_table
 from tickyield.sources.tables import Source, read_tables
 from tickyield.streaming.feeds import LiveTable

@@ -6,13 +6,13 @@ from tickyield.functions.sql import aggs, total
 from tickyield.plans.dashboard import union_series
 from tickyield.plans.exports import file_buckets, import_lines
 from tickyield.registry import job
+from tickyield.schemas import Schema
 from tickyield.sources.export_lines import locate_lines, number_lines
-from tickyield.sources.schemas import Schema
 from tickyield.sources.store import read_stored, write_table
 from tickyield.sources.tables import Source, read_table
-from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable
 from tickyield.streaming.replay import Replay, play
+from tickyield.workspace import new_folder
 
 FILE_RECEIPTS: Schema = {
     "file_name": "string",

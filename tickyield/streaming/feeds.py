@@ -7,8 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickyield.schemas import SOURCES, ddl
 from tickyield.session import session_setting
-from tickyield.sources.schemas import SOURCES, ddl
 
 DISORDER_SETTING = "spark.tickyield.feedDisorder"
 DEFAULT_DISORDER = "1 day"

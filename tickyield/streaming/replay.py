@@ -10,8 +10,8 @@ from tickyield.functions.sql import cols
 from tickyield.operators.arrivals import with_delivery
 from tickyield.session import shuffle_partitions
 from tickyield.sources import files
-from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable, read_feed
+from tickyield.workspace import new_folder
 
 DELIVERIES = 3
 

@@ -13,13 +13,13 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.prices import revise_prices
 from tickyield.operators.valuation import SIDES, normalize_swaps, pools_with_tokens, price_lookup
 from tickyield.registry import job
+from tickyield.schemas import SOURCES, Schema
 from tickyield.session import run_together
-from tickyield.sources.schemas import SOURCES, Schema
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.sources.workspace import new_folder
 from tickyield.streaming.feeds import LiveTable, first_deliveries
 from tickyield.streaming.replay import Replay, play
+from tickyield.workspace import new_folder
 
 DAILY_FEES: Schema = {
     "pool": "string",

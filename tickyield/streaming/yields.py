@@ -2,6 +2,9 @@
 
 Each ``live_*`` function takes any streaming DataFrame of swaps and the standing pools, tokens and prices.
 Each ``stream_*`` job plays a source's stored swaps through it.
+
+Spark's state store only removes redeliveries. Totals are kept in storage rather than in windowed state, so that
+unfinished windows and sessions can be read and a busy pool's session is never one task's work.
 """
 
 from collections.abc import Callable
@@ -18,9 +21,9 @@ from tickyield.plans.core import swap_rows
 from tickyield.plans.dashboard import latest_per_pool
 from tickyield.plans.maintenance import bucket_ledger
 from tickyield.registry import job
+from tickyield.schemas import BUCKETS, SNAPSHOT, Schema
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
-from tickyield.sources.schemas import BUCKETS, SNAPSHOT, Schema
 from tickyield.sources.store import DailyTable, read_stored, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.streaming.feeds import LiveTable, first_deliveries
