@@ -44,11 +44,15 @@ def read_buckets(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
     return buckets.selectExpr(*BUCKETS, *keep)
 
 
-def read_checked_market(spark: SparkSession, source: Source) -> list[DataFrame]:
-    """Swaps, pools, tokens and prices, after making sure that no key of the last three repeats."""
-    market = read_tables(spark, source, *MARKET_TABLES)
-    check_unique_keys(*market[1:])
-    return market
+def value_checked_swaps(
+    spark: SparkSession, source: Source, addresses: PoolList = None, boundary: Boundary = "below"
+) -> DataFrame:
+    """The valued swaps, after making sure that no key of the pools, tokens or prices repeats."""
+    swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
+    metrics, _ = run_together(
+        spark, lambda: value_swaps(swaps, *dimensions, addresses, boundary), lambda: check_unique_keys(*dimensions)
+    )
+    return metrics
 
 
 def swap_rows(metrics: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def swap_metrics(
     boundary: Boundary = "below",
 ) -> DataFrame:
     """Store every swap with its active range, reserves, dollar fees and fee per dollar of liquidity."""
-    metrics = value_swaps(*read_checked_market(spark, source), addresses, boundary)
+    metrics = value_checked_swaps(spark, source, addresses, boundary)
     return store_swaps(metrics, output).read().drop("event_day")
 
 
@@ -95,5 +99,5 @@ def bucket_yield(
     width_minutes: int = DEFAULT_WIDTH_MINUTES,
 ) -> DataFrame:
     """Store, per pool and half hour, the fee that one dollar of active liquidity earned."""
-    metrics = value_swaps(*read_checked_market(spark, source), addresses)
+    metrics = value_checked_swaps(spark, source, addresses)
     return store_buckets(metrics, output, width_minutes).read().drop("event_day")

@@ -26,7 +26,7 @@ _NEEDED = ("evt_block_time", *_LABELS, *_TICKS, *_DOLLARS)
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the export files under a folder: ``file_name``, ``line_no`` and ``line_text``."""
-    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder))
+    return materialize(number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder)))
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +50,10 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 and store them. A large file's splits are numbered apart, then offset."""
+    """Number each file's lines from 1. A large file's splits are numbered apart, then offset."""
     positioned = located.withColumns(cols(slice="split", position="monotonically_increasing_id()"))
     numbered = with_running_sums(positioned, ["file_name"], "position", lines="1")
-    return materialize(numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text"))
+    return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

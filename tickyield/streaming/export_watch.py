@@ -47,7 +47,7 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
 
     def merge(located: DataFrame, batch: str) -> None:
         path = {table: f"{output}/{table}/batch={batch}" for table in ("swaps", "quarantine", "buckets", "ledger")}
-        lines = number_lines(located)
+        lines = write_table(number_lines(located), f"{output}/staged")
         swaps = import_lines(lines, path["swaps"], path["quarantine"])
         buckets = write_table(file_buckets(swaps), path["buckets"])
         write_table(file_receipts(lines, swaps, buckets), path["ledger"])
