@@ -21,6 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The starting model counts as this many observations per state, which keeps rare states well defined.
 PRIOR_WEIGHT = 5.0
+
+# No variance falls below this share of its starting value, or a state could shrink onto one common value.
+MIN_VARIANCE_SHARE = 0.1
+
 MAX_PASSES = 15
 MIN_GAIN_PER_STEP = 2e-3
 
@@ -50,7 +54,8 @@ def train(sequences: DataFrame, prior: HiddenMarkovModel) -> HiddenMarkovModel:
         squares = (seconds.reshape(states, -1) + PRIOR_WEIGHT * (prior.variances + prior.means**2)) / weights
         starts = starts + PRIOR_WEIGHT * prior.start
         moves = moves.reshape(states, -1) + PRIOR_WEIGHT * prior.transitions
-        model = HiddenMarkovModel(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, squares - means**2)
+        variances = np.maximum(squares - means**2, MIN_VARIANCE_SHARE * prior.variances)
+        model = HiddenMarkovModel(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances)
         previous, reached = reached, likelihood[0] / visits.sum()
         if reached - previous < MIN_GAIN_PER_STEP:
             break

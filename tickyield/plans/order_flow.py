@@ -19,6 +19,9 @@ MARKOUT_MINUTES = 5
 LIQUIDITY_SPIKE_FACTOR = 3
 SHARE_TIE_TOLERANCE = 1e-9
 
+# A trader's day is a round trip if what they bought and sold differs by at most this share of both together.
+ROUND_TRIP_IMBALANCE = 0.05
+
 
 def markouts(metrics: DataFrame, swaps: DataFrame, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
     """Per pool and day, the providers' gains and losses if each swap is valued at the pool's later price.
@@ -141,3 +144,31 @@ def find_sandwiches(metrics: DataFrame, slices: Slices) -> DataFrame:
 def sandwich_fees(spark: SparkSession, source: Source) -> DataFrame:
     """Find sandwich attacks, and the fees that this bot traffic adds to a pool's yield."""
     return find_sandwiches(*read_sliced_swaps(spark, source))
+
+
+def find_round_trips(metrics: DataFrame, imbalance: float = ROUND_TRIP_IMBALANCE) -> DataFrame:
+    """Per pool and day with any, the traders who sold about as much token0 as they bought, and their fees."""
+    traded = metrics.where("sender IS NOT NULL AND amount0 <> 0")
+    per_trader = aggs(
+        swap_count="count(*)", paid=total("fee_usd"), returned=f"abs(sum(amount0)) <= {imbalance}D * sum(abs(amount0))"
+    )
+    per_day = aggs(
+        round_trip_senders="count_if(returned)",
+        round_trip_swaps="sum(swap_count) FILTER (WHERE returned)",
+        round_trip_fee_usd=total("paid", where="returned"),
+        fee_share="try_divide(sum(paid) FILTER (WHERE returned), sum(paid))",
+    )
+    return (
+        distinct_events(traded, "event_day", "sender", "amount0", "fee_usd")
+        .groupBy("pool", "event_day", "sender")
+        .agg(*per_trader)
+        .groupBy("pool", "event_day")
+        .agg(*per_day)
+        .where("round_trip_senders > 0")
+    )
+
+
+@job
+def wash_trading_fees(spark: SparkSession, source: Source, imbalance: float = ROUND_TRIP_IMBALANCE) -> DataFrame:
+    """Find the fees that come from traders who end the day where they began, as wash traders do."""
+    return find_round_trips(read_valued_swaps(spark, source), imbalance)

@@ -41,3 +41,12 @@ SELECT v.evt_seq AS victim_seq, f.evt_seq AS front_seq, b.evt_seq AS back_seq, v
 FROM m v JOIN m f ON f.pool = v.pool AND f.n = v.n - 1 JOIN m b ON b.pool = v.pool AND b.n = v.n + 1
 WHERE f.evt_block_time = b.evt_block_time AND f.sender = b.sender AND f.sender <> v.sender
     AND v.amount0 <> 0 AND sign(f.amount0) = sign(v.amount0) AND sign(b.amount0) = -sign(v.amount0)"""
+
+WASH_TRADING_FEES_SQL = f"""
+SELECT pool, event_day, count(DISTINCT sender) FILTER (returned) AS round_trip_senders,
+    count(*) FILTER (returned) AS round_trip_swaps, coalesce(sum(fee_usd) FILTER (returned), 0) AS round_trip_fee_usd,
+    round_trip_fee_usd / nullif(sum(fee_usd), 0) AS fee_share
+FROM (SELECT *, {day()} AS event_day, abs(sum(amount0) OVER w) <= 0.05 * sum(abs(amount0)) OVER w AS returned
+      FROM ({DISTINCT_SWAP_METRICS_SQL}) WHERE sender IS NOT NULL AND amount0 <> 0
+      WINDOW w AS (PARTITION BY pool, sender, {day()}))
+GROUP BY 1, 2 HAVING bool_or(returned)"""

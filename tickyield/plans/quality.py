@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions import numbers
-from tickyield.functions.clock import event_day, time_bucket
+from tickyield.functions.clock import ARRIVED_IN_TIME, HOUR, MICROS, event_day, micros_between, time_bucket
 from tickyield.functions.pool_math import FEE_DENOMINATOR, pair_label, token_rate
 from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.buckets import IS_COMPLETE, SERIES, TOTALS_OF_SWAPS, merge_totals, with_yield
@@ -18,7 +18,7 @@ from tickyield.operators.valuation import (
     token_lookup,
     with_values,
 )
-from tickyield.plans.core import read_valued_swaps
+from tickyield.plans.core import read_buckets, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import MARKET_TABLES, Source, read_table, read_tables
 from tickyield.workspace import materialize
@@ -28,6 +28,9 @@ PRICE_JUMP_FACTOR = 10
 # A traded rate within these multiples of the listed rate is plausible.
 PLAUSIBLE_RATE_RATIO = (0.8, 1.25)
 
+# A stablecoin further than this from one dollar has lost its peg.
+PEG_TOLERANCE = 0.02
+
 # What can become of a swap. The first condition that holds decides.
 SWAP_FATES = {
     "unknown_pool": "token0 IS NULL",
@@ -133,6 +136,35 @@ def fee_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return reconcile_fees(read_valued_swaps(spark, source))
 
 
+def measure_lateness(metrics: DataFrame) -> DataFrame:
+    """Per day, the swaps that came too late for the live tables, and the buckets and fees that they affect."""
+    delay = f"{micros_between('evt_block_time', 'ingested_at')} / {HOUR * MICROS} AS delay"
+    events = distinct_events(metrics, "event_day", "fee_usd", delay, f"NOT {ARRIVED_IN_TIME} AS late")
+    per_bucket = aggs(
+        swap_count="count(*)",
+        late_swaps="count_if(late)",
+        fees=total("fee_usd"),
+        late_fees=total("fee_usd", where="late"),
+        delay="max(delay)",
+    )
+    per_day = aggs(
+        swap_count="sum(swap_count)",
+        late_swaps="sum(late_swaps)",
+        affected_buckets="count_if(late_swaps > 0)",
+        late_fee_usd="sum(late_fees)",
+        late_fee_share="try_divide(sum(late_fees), sum(fees))",
+        longest_delay_hours="max(delay)",
+    )
+    buckets = events.groupBy("event_day", "pool", F.expr(time_bucket())).agg(*per_bucket)
+    return buckets.groupBy("event_day").agg(*per_day)
+
+
+@job
+def late_swap_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per day what the live tables miss through late swaps, to decide which days to backfill."""
+    return measure_lateness(read_valued_swaps(spark, source))
+
+
 def find_price_gaps(metrics: DataFrame) -> DataFrame:
     """Each longest run of consecutive days on which a token was traded without a price."""
     unpriced = ", ".join(f"if(token{side}_price IS NULL, token{side}, NULL)" for side in SIDES)
@@ -218,6 +250,30 @@ def pool_price_deviation(spark: SparkSession, source: Source) -> DataFrame:
     return compare_rates(read_valued_swaps(spark, source))
 
 
+def find_lost_pegs(prices: DataFrame, stablecoins: DataFrame, buckets: DataFrame, tolerance: float) -> DataFrame:
+    """The days on which a stablecoin's price was off one dollar, with the pools and fees that rest on it."""
+    off_peg = (
+        prices.where(f"{numbers.is_finite('price')} AND abs(price - 1) > {tolerance}D")
+        .selectExpr("lower(contract_address) AS token", "price_day AS event_day", "price")
+        .join(stablecoins.selectExpr("lower(contract_address) AS token"), "token", "left_semi")
+    )
+    exposure = (
+        buckets.groupBy("pool", "token0", "token1", F.expr(f"{event_day()} AS event_day"))
+        .agg(*aggs(fee_usd="sum(fee_usd)"))
+        .selectExpr("*", "explode(array_distinct(array(token0, token1))) AS token")
+        .groupBy("token", "event_day")
+        .agg(*aggs(pool_count="count(*)", fee_usd="sum(fee_usd)"))
+    )
+    return off_peg.join(exposure, ["token", "event_day"], "left").fillna(0)
+
+
+@job
+def stablecoin_depeg_days(spark: SparkSession, source: Source, tolerance: float = PEG_TOLERANCE) -> DataFrame:
+    """Find the days on which taking a stablecoin for one dollar is wrong, and how much is at stake."""
+    buckets = read_buckets(spark, source, "token0", "token1")
+    return find_lost_pegs(*read_tables(spark, source, "prices", "stablecoins"), buckets, tolerance)
+
+
 def sum_flows_exactly(swaps: DataFrame) -> DataFrame:
     """Per pool and day, each token's inflow and net flow in base units, as exact decimal text."""
     sums = {

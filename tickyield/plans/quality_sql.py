@@ -1,6 +1,6 @@
 """The results of ``quality``, stated plainly in DuckDB SQL."""
 
-from tickyield.plans.core_sql import BUCKET_YIELD_SQL, DISTINCT_SWAP_METRICS_SQL, SWAP_METRICS_SQL, bucket, day
+from tickyield.plans.core_sql import BUCKET_YIELD_SQL, DISTINCT_SWAP_METRICS_SQL, IN_TIME, SWAP_METRICS_SQL, bucket, day
 
 
 def _exact_sum(amount: str, pattern: str) -> str:
@@ -55,6 +55,13 @@ FROM (SELECT *, {bucket()} AS half_hour, row_number() OVER (PARTITION BY evt_seq
 LEFT JOIN ({BUCKET_YIELD_SQL}) b ON b.pool = m.pool AND b.evt_block_time = m.half_hour
 GROUP BY 1, 2"""
 
+LATE_SWAP_IMPACT_SQL = f"""
+SELECT {day()} AS event_day, count(*) AS swap_count, count(*) FILTER (late) AS late_swaps,
+    count(DISTINCT (pool, {bucket()})) FILTER (late) AS affected_buckets,
+    coalesce(sum(fee_usd) FILTER (late), 0) AS late_fee_usd, late_fee_usd / nullif(sum(fee_usd), 0) AS late_fee_share,
+    max(epoch_us(ingested_at) - epoch_us(evt_block_time)) / 36e8 AS longest_delay_hours
+FROM (SELECT *, NOT {IN_TIME} AS late FROM ({DISTINCT_SWAP_METRICS_SQL})) GROUP BY 1"""
+
 PRICE_GAP_RUNS_SQL = f"""
 SELECT token, min(event_day) AS first_day, max(event_day) AS last_day,
     CAST(count(DISTINCT event_day) AS INT) AS day_count, count(*) AS swap_count, count(DISTINCT pool) AS pool_count
@@ -86,6 +93,16 @@ SELECT pool, {day()} AS event_day, count(*) AS swap_count, median(tick::DOUBLE)
 FROM ({DISTINCT_SWAP_METRICS_SQL}) WHERE tick IS NOT NULL AND token0_price > 0 AND token1_price > 0
 GROUP BY 1, 2"""
 
+STABLECOIN_DEPEG_DAYS_SQL = f"""
+WITH earned AS (
+    SELECT unnest(list_distinct([lower(token0), lower(token1)])) AS token, {day()} AS event_day, b.pool, fee_usd
+    FROM ({BUCKET_YIELD_SQL}) b JOIN pools p ON lower(p.pool) = b.pool)
+SELECT token, event_day, price, count(DISTINCT pool) AS pool_count, coalesce(sum(fee_usd), 0) AS fee_usd
+FROM (SELECT lower(contract_address) AS token, price_day AS event_day, price FROM prices)
+LEFT JOIN earned USING (token, event_day)
+WHERE isfinite(price) AND abs(price - 1) > 0.02 AND token IN (SELECT lower(contract_address) FROM stablecoins)
+GROUP BY 1, 2, 3"""
+
 EXACT_POOL_FLOWS_SQL = f"""
 SELECT lower(contract_address) AS pool, {day()} AS event_day, count(*) AS swap_count,
     {_exact_sum("amount0", "[0-9]+")} AS inflow0, {_exact_sum("amount1", "[0-9]+")} AS inflow1,
