@@ -44,7 +44,7 @@ def history(request, spark):
     events = random_events(1)
     rows = frame(spark, EVENT_COLUMNS, events)
     sampled = slice_history(rows)
-    every_swap = sorted((int(time.timestamp()) * 10**6, seq) for _, time, seq, _ in events)
+    every_swap = sorted(map(tuple, rows.selectExpr(*sampled.order).collect()))
     cuts = {"one slice": [], "a slice per swap": every_swap, "sampled slices": sampled.cuts}
     return events, rows, replace(sampled, cuts=cuts[request.param])
 
@@ -101,7 +101,9 @@ def test_band_following(spark, history, reach):
 
 
 def test_slices_split_even_one_block_of_one_pool(spark):
-    crowded = spark.range(30_000).selectExpr("timestamp_seconds(least(id, 10000)) AS evt_block_time", "id AS evt_seq")
+    crowded = spark.range(30_000).withColumns(
+        cols(pool="'a'", evt_block_time="timestamp_seconds(least(id, 10000))", evt_seq="id")
+    )
     sizes = slice_history(crowded).number(crowded).groupBy("slice").count()
     assert max(rows_of(sizes, "count")) < 30_000 / 7
 

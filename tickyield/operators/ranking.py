@@ -32,7 +32,8 @@ def with_running_sums(sliced: DataFrame, keys: Sequence[str], order: str, **valu
 def _distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of a group, with its number of ``ties``, ``ties_before`` and ``ties_total``."""
     counted = rows.groupBy(*keys, value).agg(*aggs(ties="count(*)"))
-    return with_running_sums(slice_order(rows, value).number(counted), keys, value, ties="ties")
+    slices = slice_order(rows, f"xxhash64({', '.join(keys)})", value)
+    return with_running_sums(slices.number(counted), keys, value, ties="ties")
 
 
 def with_mean_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -55,5 +55,8 @@ def slice_order(rows: DataFrame, *order: str) -> Slices:
 
 
 def slice_history(swaps: DataFrame, *tie_breakers: str) -> Slices:
-    """Slices along the chain order of swaps. Taken from the raw table, they serve all that derives from it."""
-    return slice_order(swaps, "unix_micros(evt_block_time)", "evt_seq", *tie_breakers)
+    """Slices along each ``pool``'s swaps in chain order. Busy pools are cut often and most others not at all.
+
+    Slices taken before any join or filter serve just as well afterwards, and are cheaper to take.
+    """
+    return slice_order(swaps, "xxhash64(pool)", "unix_micros(evt_block_time)", "evt_seq", *tie_breakers)

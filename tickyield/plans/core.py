@@ -6,7 +6,7 @@ from tickyield.functions.pool_math import Boundary, token_unit
 from tickyield.functions.sql import cols
 from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, bucket_metrics
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import SIDES, PoolList, filter_pools, normalize_pools, value_swaps
+from tickyield.operators.valuation import SIDES, PoolList, filter_pools, normalize_pools, normalize_swaps, value_swaps
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
@@ -29,7 +29,9 @@ def read_sliced_swaps(spark: SparkSession, source: Source) -> tuple[DataFrame, S
         metrics = read_valued_swaps(spark, source)
         return metrics, slice_history(metrics)
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
-    metrics, slices = run_together(spark, lambda: value_swaps(swaps, *dimensions), lambda: slice_history(swaps))
+    metrics, slices = run_together(
+        spark, lambda: value_swaps(swaps, *dimensions), lambda: slice_history(normalize_swaps(swaps))
+    )
     return metrics, slices
 
 

@@ -10,6 +10,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, with_neighbours, with_tick_as_of
 from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.ticks import swap_ticks
+from tickyield.operators.valuation import normalize_swaps
 from tickyield.plans.core import read_sliced_swaps, read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_table
@@ -33,7 +34,7 @@ def markouts(metrics: DataFrame, swaps: DataFrame, delay_minutes: int = MARKOUT_
     marks = swap_ticks(swaps.where(f"{parse_integer('liquidity')} > 0"))
     later = cols(evt_block_time=f"timestamp_micros(unix_micros(evt_block_time) + {delay_minutes * MINUTE * MICROS})")
     return (
-        with_tick_as_of(events.withColumns(later), marks, slice_history(swaps.withColumns(later)))
+        with_tick_as_of(events.withColumns(later), marks, slice_history(normalize_swaps(swaps).withColumns(later)))
         .where("tick IS NOT NULL")
         .withColumns(cols(markout=f"(amount0 * {tick_price('tick')} + amount1) / unit1 * token1_price"))
         .groupBy("pool", "event_day")

@@ -62,7 +62,7 @@ def time_in_range(positions: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     ticks = swap_ticks(swaps)
     events = (
-        with_neighbours(closing_ticks(ticks), slice_history(swaps), "tick")
+        with_neighbours(closing_ticks(ticks), slice_history(ticks), "tick")
         .where("tick IS DISTINCT FROM previous.tick")
         .selectExpr("pool", "evt_block_time", "stack(2, tick, 1, previous.tick, -1) AS (tick, sign)")
         .where("tick IS NOT NULL")

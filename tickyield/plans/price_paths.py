@@ -36,7 +36,8 @@ def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
 def range_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each pool's history into stays within one tick range."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return find_visits(with_ranges(swap_ticks(swaps), pools), slice_history(swaps))
+    ticks = swap_ticks(swaps)
+    return find_visits(with_ranges(ticks, pools), slice_history(ticks))
 
 
 def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFr
 def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how long the price stayed in each range, and what the range yielded per active hour."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    ranges = range_yields(read_valued_swaps(spark, source))
-    return dwell_times(with_ranges(swap_ticks(swaps), pools), slice_history(swaps), horizon(swaps), ranges)
+    ticks, ranges = swap_ticks(swaps), range_yields(read_valued_swaps(spark, source))
+    return dwell_times(with_ranges(ticks, pools), slice_history(ticks), horizon(swaps), ranges)
 
 
 def forecast_occupancy(half_hours: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:

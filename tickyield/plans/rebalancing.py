@@ -38,7 +38,8 @@ def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH, **su
 def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
     """List when a provider who keeps a band around the price has to move it."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return follow_band(with_ranges(swap_ticks(swaps), pools), slice_history(swaps), reach).selectExpr(
+    ticks = swap_ticks(swaps)
+    return follow_band(with_ranges(ticks, pools), slice_history(ticks), reach).selectExpr(
         "pool",
         "run_no AS band_no",
         "evt_seq AS opening_seq",
@@ -61,11 +62,11 @@ def recentering_returns(swaps: DataFrame, pools: DataFrame, reach: int = BAND_RE
     amount0, amount1, liquidity = map(parse_integer, ("amount0", "amount1", "liquidity"))
     inflow = f"greatest({amount0}, 0) * {tick_price('tick')} + greatest({amount1}, 0)"
     turnover = f"coalesce(try_divide({inflow}, greatest({liquidity}, 0)), 0D) AS turnover"
-    ranged = with_ranges(swap_ticks(swaps, turnover), pools)
-    bands = follow_band(ranged, slice_history(swaps), reach, turnover="turnover")
+    ticks = swap_ticks(swaps, turnover)
+    bands = follow_band(with_ranges(ticks, pools), slice_history(ticks), reach, turnover="turnover")
 
     tiers = pools.where("fee IS NOT NULL").selectExpr("lower(pool) AS pool", "fee")
-    endings = swap_ticks(swaps).groupBy("pool").agg(*aggs(last_tick=latest("tick"))).join(tiers, "pool")
+    endings = ticks.groupBy("pool").agg(*aggs(last_tick=latest("tick"))).join(tiers, "pool")
     values = cols(
         end_tick="coalesce(next.tick, last_tick)",
         stake=_band_value("tick", priced_at="tick"),
