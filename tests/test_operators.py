@@ -14,10 +14,11 @@ from tests.tables import at, frame, rows_of
 from tickyield.functions import numbers
 from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, cols
-from tickyield.operators.graph import best_routes, connected_components
+from tickyield.operators.components import connected_components
 from tickyield.operators.intervals import UNBOUNDED, aggregate_in_boxes, spread_over_ranges
 from tickyield.operators.ordering import find_runs, with_neighbours, with_tick_as_of
 from tickyield.operators.ranking import exact_median, with_mean_rank
+from tickyield.operators.routes import best_routes
 from tickyield.operators.slicing import slice_history
 from tickyield.plans.ranges import allocate_budget, keep_above_average
 from tickyield.plans.rebalancing import follow_band
@@ -173,28 +174,30 @@ def test_components_of_long_shuffled_chains(spark):
     assert dict(rows_of(found, "token", "component")) == {name: min(group) for group in groups for name in group}
 
 
-def test_routes_match_dijkstra(spark):
+@pytest.mark.parametrize(("plain_passes", "ring_size"), [(99, 8), (0, 150)])
+def test_routes_match_dijkstra(spark, plain_passes, ring_size):
     random = Random(6)
-    pools = [(*random.sample(range(40), 2), random.choice([0, 1, 1, 5, 30])) for _ in range(70)]
-    pools += [(0, 50, 90), (0, 58, 1), *((number, number + 1, 1) for number in range(50, 58)), (70, 71, 1)]
-    links, outward = [], defaultdict(list)
+    pools = [(random.randrange(40), random.randrange(40), random.choice([0, 1, 1, 5, 30])) for _ in range(60)]
+    pools += [(first, second, 1) for first, second in pairwise([3, *range(100, 100 + ring_size - 1), 3])]
+    pools += [(0, 101, 90), (100 + ring_size // 2 - 1, 50, 1), (50, 51, 1), (70, 71, 1), *pools[:9]]
+    links, inward = [], defaultdict(list)
     for number, (first, second, cost) in enumerate(pools):
         for here, there in ((first, second), (second, first)):
-            links.append((str(here), str(there), f"{number:03d}", cost, 0, 2.0))
-            outward[there].append((here, f"{number:03d}", cost))
-    expected, queue = {}, [(0, 0, None, 0)]
+            links.append((str(here), str(there), f"{number:03d}", cost, number % 2, random.uniform(0.5, 2)))
+            inward[str(there)].append(links[-1])
+    expected, queue = {}, [(0, 0, 0, None, 1.0, "0")]
     while queue:
-        cost, hops, first_pool, here = heapq.heappop(queue)
-        if expected.setdefault(here, (cost, hops, first_pool)) == (cost, hops, first_pool):
-            for there, name, fee in outward.pop(here, []):
-                heapq.heappush(queue, (cost + fee, hops + 1, name, there))
+        cost, hops, _, first_pool, rate, here = heapq.heappop(queue)
+        expected.setdefault(here, (here, cost, hops, first_pool, approx(rate, rel=1e-9, abs=0)))
+        for there, _, name, fee, preference, factor in inward.pop(here, []):
+            heapq.heappush(queue, (cost + fee, hops + 1, preference, name, factor * rate, there))
     found = best_routes(
         frame(spark, "token string, neighbour string, pool string, cost bigint, preference bigint, rate double", links),
         frame(spark, "token string", [("0",), ("0",), ("unlinked",)]),
+        plain_passes=plain_passes,
     )
-    assert rows_of(found, "token", "cost", "hops", "pool", "rate") == sorted(
-        (str(here), *route, 2.0 ** route[1]) for here, route in expected.items()
-    )
+    assert len(expected) > ring_size
+    assert rows_of(found, "token", "cost", "hops", "pool", "rate") == [expected[token] for token in sorted(expected)]
 
 
 def test_wide_integers_add_exactly(spark):

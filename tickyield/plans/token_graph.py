@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.pool_math import token_rate
 from tickyield.functions.sql import aggs, latest
-from tickyield.operators.graph import best_routes, connected_components
+from tickyield.operators.components import connected_components
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events
+from tickyield.operators.routes import best_routes
 from tickyield.operators.valuation import normalize_pools, normalize_swaps, pools_with_tokens
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
