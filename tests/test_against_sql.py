@@ -11,6 +11,7 @@ import tickyield
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import write_source
 from tickyield import JOBS
+from tickyield.session import session_setting
 
 SQL_MODULES = [
     import_module(module.name)
@@ -31,8 +32,11 @@ ABSOLUTE_ERRORS = {
     "yield_volatility_regression": 1e-8,
 }
 
+# One market runs as on a cluster whose dimension tables are too large to broadcast.
+BROADCAST_LIMITS = {"odd_market": "-1", "small_market": "10MB"}
 
-@pytest.fixture(scope="module", params=["odd_market", "small_market"])
+
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
 def runs(request, spark) -> Iterator[tuple[str, dict[str, Future]]]:
     """A market and the selected jobs' results on it. To save time, several jobs run at once."""
     market = request.getfixturevalue(request.param)
@@ -41,7 +45,8 @@ def runs(request, spark) -> Iterator[tuple[str, dict[str, Future]]]:
     def run(name: str):
         return JOBS[name](spark, market).toArrow()
 
-    with ThreadPoolExecutor(6) as threads:
+    limit = BROADCAST_LIMITS[request.param]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit), ThreadPoolExecutor(6) as threads:
         yield market, {name: threads.submit(run, name) for name in dict.fromkeys(selected)}
 
 

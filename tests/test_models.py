@@ -19,7 +19,7 @@ from tickyield.models.linear import DEFAULT_CUTOFF
 from tickyield.models.range_exit import predict_exits
 from tickyield.models.regimes import STARTING_MODEL, label_regimes
 from tickyield.operators.buckets import bucket_metrics, finite_only
-from tickyield.operators.ticks import half_hour_ticks, horizon, swap_ticks, with_ranges
+from tickyield.operators.ticks import half_hour_ranges, horizon, swap_ticks, with_ranges
 from tickyield.plans.core import read_buckets, read_valued_swaps
 from tickyield.plans.daily import daily_yields
 
@@ -85,7 +85,7 @@ def test_the_forecast_beats_both_baselines_without_seeing_the_future(spark, medi
 def test_the_exit_classifier_ranks_well_without_seeing_the_future(spark, medium_market):
     swaps, pools = read_tables(spark, medium_market, "swaps", "pools")
     ranged = with_ranges(swap_ticks(swaps), pools)
-    predictions = predict_exits(with_ranges(half_hour_ticks(swaps), pools), horizon(swaps))
+    predictions = predict_exits(half_hour_ranges(swaps, pools), horizon(swaps))
     scored = table(predictions)
 
     exits = scored.exited.sum()
@@ -101,8 +101,8 @@ def test_the_exit_classifier_ranks_well_without_seeing_the_future(spark, medium_
             expected[name, start] = bool(((ahead.low_tick - centre).abs() > 2 * ahead.tick_spacing).any())
     assert scored.set_index(["pool", "window_start"]).exited.to_dict() == expected
 
-    earlier = half_hour_ticks(swaps.where(F.col("evt_block_time") < MID_WEEK))
-    cut_short = predict_exits(with_ranges(earlier, pools), horizon(swaps))
+    earlier = swaps.where(F.col("evt_block_time") < MID_WEEK)
+    cut_short = predict_exits(half_hour_ranges(earlier, pools), horizon(swaps))
     assert_same_rows(cut_short.drop("exited"), predictions.where(F.col("window_start") < MID_WEEK).drop("exited"))
 
 

@@ -5,10 +5,10 @@ from contextlib import ExitStack
 
 import pytest
 
-from tests.tables import DAY
+from tests.tables import DAY, rows_of
 from tickyield import JOBS, bucket_metrics, read_table
 from tickyield.operators.arrivals import within_days
-from tickyield.operators.joins import skewed_join
+from tickyield.operators.joins import salted_join, skewed_join
 from tickyield.plans.core import read_valued_swaps
 from tickyield.session import session_setting
 
@@ -34,10 +34,20 @@ def test_with_small_dimensions_only_bucket_totals_are_shuffled(spark, small_mark
 def test_with_large_dimensions_swaps_are_shuffled_once(spark, small_market, plan_of):
     with session_setting(spark, *NO_BROADCAST):
         plan = plan_of(read_valued_swaps(spark, small_market))
-    assert "Broadcast" not in plan
+    assert all("_shards" in columns for columns in re.findall(r"\) BroadcastExchange\nInput(.*)", plan))
     assert sum("amount0" in columns for columns in re.findall(r"\) Exchange\nInput(.*)", plan)) == 1
 
 
+def test_salting_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id > 900 THEN 1 WHEN id > 9 THEN id END AS pool")
+    table = spark.range(500).selectExpr("id AS pool", "2 * id AS fee")
+    with session_setting(spark, *NO_BROADCAST), session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = salted_join(rows, table, ["pool"], salt=["id"], how="left")
+        assert rows_of(joined, "id", "fee") == rows_of(rows.join(table, "pool", "left"), "id", "fee")
+        per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(rows_of(per_task, "count")) < 5_000
+
+
 def test_a_hot_key_is_split_even_if_it_is_grouped_next(spark, plan_of):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id > 300, 0, id) AS pool", "xxhash64(id) AS bucket")
     with ExitStack() as stack:

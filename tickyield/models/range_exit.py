@@ -9,7 +9,7 @@ from tickyield.functions.clock import HALF_HOUR, period_number
 from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import cols
 from tickyield.models.linear import DEFAULT_CUTOFF, calendar_features, fit_linear
-from tickyield.operators.ticks import half_hour_ticks, horizon, with_ranges
+from tickyield.operators.ticks import half_hour_ranges, horizon
 from tickyield.plans.rebalancing import BAND_REACH
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
@@ -93,4 +93,4 @@ def predict_exits(half_hours: DataFrame, until: Column, cutoff: datetime = DEFAU
 def range_exit_classifier(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the chance that the price leaves a five-range band within two hours, and score the later period."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return predict_exits(with_ranges(half_hour_ticks(swaps), pools), horizon(swaps), cutoff)
+    return predict_exits(half_hour_ranges(swaps, pools), horizon(swaps), cutoff)

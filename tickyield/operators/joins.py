@@ -6,6 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickyield.functions.sql import cols
+from tickyield.session import shuffle_partitions
+
+# Hot keys are cut into shards of which about this many fill a task.
+SHARDS_PER_TASK = 8
+
 
 class Lookup(NamedTuple):
     """A table with at most one row per combination of ``keys``."""
@@ -32,17 +38,50 @@ def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
-def enrich(rows: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join for the largest inputs, whose keys are cheap to read a second time.
+
+    A small table is broadcast. Otherwise the rows are counted per key, each hot key's rows are spread over
+    shards by a hash of their ``salt`` columns, and its row of the table is repeated in every shard. A key is
+    hot if it has more than one shard's share of all rows, so there are fewer hot keys than shards, and that
+    list can be broadcast whatever the data.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    shards = SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = (
+        _key_counts(rows, keys)
+        .withColumn("total", rows.selectExpr("count(*)").scalar())
+        .selectExpr(*keys, f"int(ceil(count * {shards} / total)) AS _shards")
+        .where("_shards > 1")
+    )
+
+    def in_shards(side: DataFrame, shard: str) -> DataFrame:
+        return side.join(F.broadcast(hot), list(keys), "left").withColumns(cols(_shard=shard)).drop("_shards")
+
+    spread = in_shards(rows, f"int(pmod(xxhash64({', '.join(salt)}), coalesce(_shards, 1)))")
+    repeated = in_shards(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
+    return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
+
+
+def enrich(rows: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], salt: Sequence[str]) -> DataFrame:
     """Left-join a chain of lookups that depend only on the non-null ``keys`` and on each other.
 
     If all are small they are broadcast and the rows don't move. Otherwise the chain runs over the distinct
-    keys, and the rows are shuffled once instead of once per lookup.
+    keys, and the rows take part in one :func:`salted_join` instead of one join per lookup.
     """
     if all(fits_broadcast(lookup.table) for lookup in lookups):
         for lookup in lookups:
             rows = rows.join(F.broadcast(lookup.table), lookup.keys, "left")
         return rows
-    described = rows.select(*keys).distinct()
+    described = _key_counts(rows, keys).drop("count")
     for lookup in lookups:
         described = skewed_join(described, lookup.table, lookup.keys, "left")
-    return skewed_join(rows, described, keys)
+    return salted_join(rows, described, keys, salt)
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per non-null key. The filters keep the plan the same for every use, so that Spark runs it once."""
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count().where("count > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickyield.functions.clock import time_bucket
 from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, cols, latest
-from tickyield.operators.joins import skewed_join
+from tickyield.operators.joins import salted_join
 from tickyield.operators.valuation import SWAP_POOL
 
 
@@ -22,10 +22,19 @@ def half_hour_ticks(swaps: DataFrame) -> DataFrame:
     return swap_ticks(swaps).groupBy("pool", F.expr(f"{time_bucket()} AS evt_block_time")).agg(*figures)
 
 
+def tick_spacings(pools: DataFrame) -> DataFrame:
+    """The pools that have tick ranges, which takes a positive ``tick_spacing``."""
+    return pools.where("tick_spacing > 0").selectExpr("lower(pool) AS pool", "tick_spacing")
+
+
 def with_ranges(ticks: DataFrame, pools: DataFrame) -> DataFrame:
-    """Add ``tick_spacing`` and ``low_tick``, keeping only the rows of pools that have a positive spacing."""
-    spacings = pools.where("tick_spacing > 0").selectExpr("lower(pool) AS pool", "tick_spacing")
-    return skewed_join(ticks, spacings, ["pool"]).withColumns(cols(low_tick=low_tick()))
+    """Those of the :func:`swap_ticks` that have a range, with ``tick_spacing`` and ``low_tick``."""
+    return salted_join(ticks, tick_spacings(pools), ["pool"], salt=["evt_seq"]).withColumns(cols(low_tick=low_tick()))
+
+
+def half_hour_ranges(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+    """Those of the :func:`half_hour_ticks` that have a range, with ``tick_spacing`` and the closing ``low_tick``."""
+    return half_hour_ticks(swaps).join(tick_spacings(pools), "pool").withColumns(cols(low_tick=low_tick()))
 
 
 def horizon(swaps: DataFrame) -> Column:

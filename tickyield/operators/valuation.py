@@ -85,7 +85,8 @@ def join_market(rows: DataFrame, pools: DataFrame, tokens: DataFrame, prices: Da
     added = {name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys}
     if clashing := added.intersection(rows.columns):
         rows = rows.drop(*clashing)
-    return enrich(rows, ["pool", "event_day"], lookups)
+    identity = [name for name in ("evt_block_time", "evt_seq", "position_id") if name in rows.columns]
+    return enrich(rows, ["pool", "event_day"], lookups, salt=["event_day", *identity])
 
 
 def filter_known_tokens(rows: DataFrame) -> DataFrame:

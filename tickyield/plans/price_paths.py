@@ -9,7 +9,7 @@ from tickyield.functions.sql import aggs, cols, earliest, latest, total
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.ticks import half_hour_ticks, horizon, swap_ticks, with_ranges
+from tickyield.operators.ticks import half_hour_ranges, horizon, swap_ticks, with_ranges
 from tickyield.operators.valuation import normalize_swaps, pools_with_tokens
 from tickyield.plans.core import read_valued_swaps
 from tickyield.plans.ranges import range_yields
@@ -113,7 +113,7 @@ def forecast_occupancy(half_hours: DataFrame, steps: int = FORECAST_STEPS) -> Da
 def range_occupancy_forecast(spark: SparkSession, source: Source, steps: int = FORECAST_STEPS) -> DataFrame:
     """Give the odds of where each pool's price stands some traded half hours ahead."""
     swaps, pools = read_tables(spark, source, "swaps", "pools")
-    return forecast_occupancy(with_ranges(half_hour_ticks(swaps), pools), steps)
+    return forecast_occupancy(half_hour_ranges(swaps, pools), steps)
 
 
 def candles(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.clock import event_day
+from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators.ordering import distinct_events
-from tickyield.operators.ticks import swap_ticks, with_ranges
+from tickyield.operators.ticks import swap_ticks, tick_spacings
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.store import DailyTable
@@ -75,8 +76,8 @@ def busiest_ranges(swaps: DataFrame, pools: DataFrame, one_in: int = BUSY_RANGE_
     Counting before the shuffle already leaves one row per tick and task, so no sketch is needed and the
     counts come out exact.
     """
-    per_tick = swap_ticks(swaps).groupBy("pool", "tick").count()
-    counts = with_ranges(per_tick, pools).groupBy("pool", "low_tick").agg(*aggs(estimated_swaps="sum(count)"))
+    per_tick = swap_ticks(swaps).groupBy("pool", "tick").count().join(tick_spacings(pools), "pool")
+    counts = per_tick.groupBy("pool", F.expr(f"{low_tick()} AS low_tick")).agg(*aggs(estimated_swaps="sum(count)"))
     total_swaps = counts.selectExpr("sum(estimated_swaps)").scalar()
     return counts.withColumn("total_swaps", total_swaps).where(f"estimated_swaps * {one_in} >= total_swaps")
 

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys without this.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }

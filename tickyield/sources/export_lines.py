@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickyield.functions import csv_text
 from tickyield.functions.numbers import finite, whole
 from tickyield.functions.sql import cols
-from tickyield.operators.joins import skewed_join
+from tickyield.operators.joins import salted_join
 from tickyield.operators.ranking import with_running_sums
 from tickyield.sources import files
 from tickyield.workspace import materialize
@@ -74,7 +74,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         WHEN time_text = 'evt_block_time' THEN 'repeated_header'
         WHEN evt_block_time IS NULL THEN 'bad_time' END"""
     return (
-        skewed_join(exports.where("line_no > 1"), headers, ["file_name"], "left")
+        salted_join(exports.where("line_no > 1"), headers, ["file_name"], salt=["line_no"], how="left")
         .selectExpr("*", f"{_computed_once(csv_text.split_cells('line_text'))} AS cells")
         .withColumns(cols(time_text=_text_of("evt_block_time")))
         .selectExpr("*", f"{_computed_once(time)} AS evt_block_time")
