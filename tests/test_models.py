@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, or on patterns planted for them to find."""
+"""Models are scored on data that they did not learn from, or on patterns planted for them to find."""
 
 from itertools import product
 from random import Random

@@ -11,6 +11,7 @@ from pytest import approx
 from tests.odd_market import HEADER
 from tests.tables import at, frame, pool, revision, rows_of, swap, to_arrow, write_source
 from tickyield import read_table, read_tables
+from tickyield.plans.maintenance import swap_metrics_backfill
 from tickyield.schemas import SOURCES
 from tickyield.session import session_setting
 from tickyield.streaming import alerts, export_watch, repricing, yields
@@ -184,3 +185,10 @@ def test_each_export_file_is_rolled_up_once(spark, tmp_path, output):
     ]
     for stored in ("buckets", "quarantine"):
         assert rows_of(spark.read.parquet(f"{output}/{stored}"), "file_name") == ["raw_data_1.csv", "raw_data_2.csv"]
+
+
+def test_a_live_table_is_not_backfilled(spark, tmp_path, output):
+    source = write_source(tmp_path / "source", swaps=[swap(1)])
+    yields.stream_swap_metrics(spark, source, output)
+    with pytest.raises(ValueError, match="fed by a stream"):
+        swap_metrics_backfill(spark, source, stored=f"{output}/table")

@@ -8,7 +8,7 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-# Live tables wait two hours for a swap. What arrives later is left to backfills.
+# Live roll-ups wait two hours for a swap. What arrives later is left to the batch jobs.
 ARRIVED_IN_TIME = f"(unix_micros(ingested_at) - unix_micros(evt_block_time) <= {2 * HOUR * MICROS})"
 
 

@@ -155,6 +155,10 @@ def recommend_bands(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Data
 
 @job
 def band_width_recommender(spark: SparkSession, source: Source, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Learn from yield and price trends which band to quote next in each pool, and when to move it."""
+    """Advise the next band for each pool, and when to look at it again.
+
+    A row is one pool. The advice is learned without the last days, and the row shows how it did on them beside a
+    fixed five-range band.
+    """
     series = bucket_metrics(read_valued_swaps(spark, source), keep=["fee", "tick_spacing"], close_tick=CLOSE_TICK)
     return recommend_bands(finite_only(series), holdout_days)

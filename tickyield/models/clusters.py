@@ -59,5 +59,9 @@ def _best_centres(scores: DataFrame, clusters: int, pool_count: int) -> list[lis
 
 @job
 def pool_clusters(spark: SparkSession, source: Source, clusters: int = CLUSTER_COUNT) -> DataFrame:
-    """Sort pools into kinds by yield, depth and activity, so that providers can compare like with like."""
+    """Peer groups of pools with similar yield, depth and activity.
+
+    A yield means more beside its peers' than beside the whole exchange's. A row is one pool with its standard
+    scores.
+    """
     return cluster_pools(daily_yields(read_buckets(spark, source)), clusters)

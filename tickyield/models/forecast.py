@@ -75,5 +75,9 @@ def forecast_yields(series: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
 
 @job
 def yield_forecast(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn to predict the yield of a pool's next traded half hour, and score the period after the cutoff."""
+    """Predict each pool's next yield with a ridge regression on its recent past.
+
+    The model learns from before the cutoff. A row is one later bucket with its true, previous and predicted log
+    yield, so the result doubles as a test.
+    """
     return forecast_yields(finite_only(bucket_metrics(read_valued_swaps(spark, source), keep=["fee"])), cutoff)

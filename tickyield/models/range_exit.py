@@ -91,6 +91,10 @@ def predict_exits(half_hours: DataFrame, until: Column, cutoff: datetime = DEFAU
 
 @job
 def range_exit_classifier(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn the chance that the price leaves a five-range band within two hours, and score the later period."""
+    """Warn that the price is about to leave a five-range band.
+
+    The model learns from before the cutoff. A row is one later half hour with the predicted chance of an exit
+    within two hours, and whether one came.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     return predict_exits(half_hour_ranges(swaps, pools), horizon(swaps), cutoff)

@@ -99,5 +99,8 @@ def label_regimes(series: DataFrame) -> DataFrame:
 
 @job
 def yield_regimes(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn calm, trending and turbulent phases, and label every half hour of every pool with its phase."""
+    """Tell whether each half hour of a pool was calm, trending or turbulent.
+
+    Narrow bands suit calm phases only, so the labels show how much of a pool's yield could have been had safely.
+    """
     return label_regimes(bucket_metrics(read_valued_swaps(spark, source), close_tick=CLOSE_TICK))

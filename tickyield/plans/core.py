@@ -87,7 +87,11 @@ def swap_metrics(
     addresses: PoolList = None,
     boundary: Boundary = "below",
 ) -> DataFrame:
-    """Store every swap with its active range, reserves, dollar fees and fee per dollar of liquidity."""
+    """Build the per-swap table, on which all other figures rest.
+
+    A row is one delivered swap of a pool whose tokens have decimals, with its range, reserves, fees and yield.
+    Malformed amounts and missing prices give nulls, not lost rows. Extra swap columns are stored too.
+    """
     metrics = value_checked_swaps(spark, source, addresses, boundary)
     return store_swaps(metrics, output).read().drop("event_day")
 
@@ -100,6 +104,10 @@ def bucket_yield(
     addresses: PoolList = None,
     width_minutes: int = DEFAULT_WIDTH_MINUTES,
 ) -> DataFrame:
-    """Store, per pool and half hour, the fee that one dollar of active liquidity earned."""
+    """Build the half-hour yield table, the library's main result.
+
+    A row is one pool and bucket: summed fees over mean reserves, counting every delivery. Buckets that lack a
+    label or a figure are left out. Running it again takes in swaps that have arrived since.
+    """
     metrics = value_checked_swaps(spark, source, addresses)
     return store_buckets(metrics, output, width_minutes).read().drop("event_day")

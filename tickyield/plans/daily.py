@@ -54,7 +54,10 @@ def with_trailing_yields(daily: DataFrame) -> DataFrame:
 
 @job
 def daily_pool_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each pool's daily, trailing-week, annualized and cumulative yield."""
+    """Yields in the units that investors quote: per day, per week, per year and to date.
+
+    A row is one pool and day with a finite yield. Days without one add nothing, and nothing is compounded.
+    """
     return with_trailing_yields(daily_yields(read_buckets(spark, source)))
 
 
@@ -86,7 +89,11 @@ def top_pools(daily: DataFrame, places: int = TOP_PLACES, min_reserves_usd: floa
 
 @job
 def daily_top_pools(spark: SparkSession, source: Source, places: int = TOP_PLACES) -> DataFrame:
-    """List each day's best-yielding pools among those deep enough to enter."""
+    """The daily leaderboard of pools by yield.
+
+    Pools with under 1,000 dollars in the active range are left out, as nobody could earn their yield.
+    ``previous_place`` shows whether a leader is new.
+    """
     labelled = read_buckets(spark, source).withColumns(cols(pair=pair_label()))
     return top_pools(daily_yields(labelled, "pair"), places)
 
@@ -118,7 +125,11 @@ def rank_persistence(daily: DataFrame, lag_days: Sequence[int] = PERSISTENCE_LAG
 
 @job
 def yield_rank_persistence(spark: SparkSession, source: Source) -> DataFrame:
-    """Test whether the pools that yield most today still do a day and a week later."""
+    """Whether chasing today's best pools pays tomorrow and next week.
+
+    A row is one day and lag. A correlation near 1 means that the order of pools held, and near 0 that it was
+    luck.
+    """
     return rank_persistence(daily_yields(read_buckets(spark, source)))
 
 
@@ -148,7 +159,11 @@ def compare_fee_tiers(daily: DataFrame) -> DataFrame:
 
 @job
 def fee_tier_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Show day by day which fee tier of a market takes the fees, and which pays providers best."""
+    """Which of a market's pools to provide in.
+
+    The tier with most of the fees is often not the one that pays most per dollar. A row is one pool and day on
+    which it had a rival with the same tokens.
+    """
     terms = ("token0", "token1", "fee")
     return compare_fee_tiers(daily_yields(read_buckets(spark, source, *terms), *terms))
 
@@ -176,7 +191,10 @@ def roll_up_fees(metrics: DataFrame) -> DataFrame:
 
 @job
 def fee_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the whole exchange's swaps, active pools, volume and fees by fee tier and day."""
+    """Headline totals of the exchange by fee tier, by day, by both and overall.
+
+    ``grain`` says which of the four a row is, since a null fee can also be a pool without a known tier.
+    """
     return roll_up_fees(read_valued_swaps(spark, source))
 
 
@@ -198,7 +216,11 @@ def correlate_with_watchlist(daily: DataFrame, watchlist: DataFrame) -> DataFram
 
 @job
 def watchlist_yield_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate each followed pool's yield with the other pools', to find substitutes and diversifiers."""
+    """Pools whose yield moves with, or against, that of a watched pool.
+
+    A row is one watched and one other pool with at least a week of common days. Days that either lacks are
+    ignored.
+    """
     return correlate_with_watchlist(daily_yields(read_buckets(spark, source)), read_table(spark, source, "watchlist"))
 
 
@@ -219,7 +241,10 @@ def age_cohorts(daily: DataFrame, pools: DataFrame) -> DataFrame:
 
 @job
 def pool_age_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow pools by the week in which they were created, to see how activity and yield fade with age."""
+    """How pools fare as they age, by the week in which they were created.
+
+    A row is one cohort at one age. Comparing ``active_pools`` with ``cohort_size`` shows how many survive.
+    """
     return age_cohorts(daily_yields(read_buckets(spark, source)), read_table(spark, source, "pools"))
 
 
@@ -240,7 +265,10 @@ def with_volatility(daily: DataFrame, closes: DataFrame) -> DataFrame:
 
 @job
 def volatility_vs_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each pool's daily yield against the price volatility that its providers bore."""
+    """Daily yield per unit of price risk.
+
+    A high yield may be no more than pay for a volatile price. A row is one pool and day with a finite yield.
+    """
     closes = half_hour_ticks(read_table(spark, source, "swaps"))
     return with_volatility(daily_yields(read_buckets(spark, source)), closes)
 
@@ -267,5 +295,9 @@ def fit_yield_to_volatility(days: DataFrame) -> DataFrame:
 
 @job
 def yield_volatility_regression(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit, for each pool, how strongly its daily yield rises with price volatility."""
+    """How much more a pool pays when its price gets more volatile.
+
+    The slope is an elasticity: at 1, yield keeps pace with volatility. Pools with under five usable days, or with
+    hardly any change in volatility, are skipped.
+    """
     return fit_yield_to_volatility(volatility_vs_yield(spark, source))

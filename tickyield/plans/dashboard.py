@@ -72,9 +72,10 @@ def swap_series(stored: DataFrame, pair: str) -> DataFrame:
 def latest_snapshot(
     spark: SparkSession, source: Source, stored: Iterable[str] = (), pairs: Iterable[str] | None = None
 ) -> DataFrame:
-    """Show the newest half-hour bucket of every pool side by side.
+    """Where every pool stands now: its most recent complete bucket.
 
-    ``stored`` names the bucket tables to read. Without any, one is built from the source first.
+    Recent means block time, so a quiet pool's row can be old. ``stored`` names the bucket tables to read; without
+    any, one is built from the source first.
     """
     tables = [bucket_table(spark, path).existing() for path in stored]
     tables = tables or [store_buckets(read_valued_swaps(spark, source))]
@@ -85,9 +86,10 @@ def latest_snapshot(
 def pair_bucket_series(
     spark: SparkSession, source: Source, pair: str = DEFAULT_PAIR, stored: str | None = None
 ) -> DataFrame:
-    """Show one pair's half-hour fees, reserves and yield over time.
+    """Chart data for one pair label: its buckets, oldest first.
 
-    ``stored`` names the bucket table to read. Without it, one is built from the source first.
+    The label must match exactly. ``stored`` names the bucket table to read; without it, one is built from the
+    source first.
     """
     table = bucket_table(spark, stored).existing() if stored else store_buckets(read_valued_swaps(spark, source))
     return bucket_series(table.read(), pair)
@@ -97,9 +99,10 @@ def pair_bucket_series(
 def pair_swap_series(
     spark: SparkSession, source: Source, pair: str = DEFAULT_PAIR, stored: str | None = None
 ) -> DataFrame:
-    """Show every swap of one pair over time, with all its figures.
+    """Drill-down data for one pair label: its single swaps, oldest first.
 
-    ``stored`` names the per-swap table to read. Without it, one is built from the source first.
+    Swaps without a yield and redeliveries are shown too. ``stored`` names the per-swap table to read; without it,
+    one is built from the source first.
     """
     table = swap_table(spark, stored).existing() if stored else store_swaps(read_valued_swaps(spark, source))
     return swap_series(table.read(), pair)

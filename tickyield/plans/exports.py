@@ -16,7 +16,7 @@ from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
 from tickyield.sources import csv_files
-from tickyield.sources.export_lines import accepted_swaps, judge_lines, read_export_folder, rejected_lines
+from tickyield.sources.export_lines import accepted_swaps, read_export_folder, rejected_lines, screen_lines
 from tickyield.sources.store import write_table
 from tickyield.sources.tables import Source, read_table
 from tickyield.workspace import materialize, new_folder
@@ -24,11 +24,11 @@ from tickyield.workspace import materialize, new_folder
 
 def import_lines(lines: DataFrame, swaps_path: str, quarantine_path: str) -> DataFrame:
     """Store the typed swaps of some export lines and, apart, the rejected lines; return the stored swaps."""
-    judged = judge_lines(lines)
+    screened = screen_lines(lines)
     swaps, _ = run_together(
         lines.sparkSession,
-        lambda: write_table(accepted_swaps(judged), swaps_path),
-        lambda: write_table(rejected_lines(judged), quarantine_path),
+        lambda: write_table(accepted_swaps(screened), swaps_path),
+        lambda: write_table(rejected_lines(screened), quarantine_path),
     )
     return swaps
 
@@ -56,7 +56,11 @@ def _read_lines(spark: SparkSession, source: Source, folder: str | None) -> Data
 def watchlist_swap_export(
     spark: SparkSession, source: Source, output: str | None = None, addresses: Iterable[str] | None = None
 ) -> DataFrame:
-    """Export the valued swaps of some pools, by default the watchlist's, as CSV; return them as read back."""
+    """Hand the valued swaps of a few pools to other tools as CSV.
+
+    The pools are ``addresses``, or else the source's watchlist. The result is read back from the files, so it
+    shows exactly what a recipient gets.
+    """
     output = output or new_folder(spark, "swap-export")
     chosen = read_table(spark, source, "watchlist") if addresses is None else addresses
     metrics = with_range_prices(read_valued_swaps(spark, source, chosen))
@@ -69,10 +73,10 @@ def watchlist_swap_export(
 def export_file_import(
     spark: SparkSession, source: Source, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Import per-swap CSV files into a typed table, and set bad lines aside with a reason.
+    """Load per-swap CSV files of mixed origin into one typed table.
 
-    The files are read from ``folder``, or else from the source's table of archived lines. The two tables are
-    ``<output>/swaps`` and ``<output>/quarantine``.
+    The files are read from ``folder``, or else from the source's archived lines. Sound lines go to
+    ``<output>/swaps``, and the others to ``<output>/quarantine`` with a reason.
     """
     output = output or new_folder(spark, "swap-import")
     return import_lines(_read_lines(spark, source, folder), f"{output}/swaps", f"{output}/quarantine")
@@ -82,11 +86,12 @@ def export_file_import(
 def export_file_buckets(
     spark: SparkSession, source: Source, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Roll each per-swap CSV file up into half hours and write one CSV series per file.
+    """Turn each per-swap CSV file into a half-hour series of its own, written as CSV.
 
-    The files are read from ``folder``, or else from the source's table of archived lines.
+    This is the roll-up for history that survives only as files. They are read from ``folder``, or else from the
+    source's archived lines. A row is one file and half hour.
     """
-    buckets = materialize(file_buckets(accepted_swaps(judge_lines(_read_lines(spark, source, folder)))))
+    buckets = materialize(file_buckets(accepted_swaps(screen_lines(_read_lines(spark, source, folder)))))
     csv_files.write_series_csv(buckets, output or new_folder(spark, "file-series"), series="file_name")
     return buckets
 
@@ -99,9 +104,10 @@ def bucket_csv_publish(
     addresses: Iterable[str] | None = None,
     shard_digits: int = 1,
 ) -> DataFrame:
-    """Publish half-hour series as CSV, findable by pair; return the series as read back.
+    """Hand the half-hour series to other tools as CSV that can be looked up by pair.
 
-    Listed pools get a file each, in a folder named after the pair. All pools together share sharded files.
+    Listed pools get a file each, in a folder named after the pair; all pools together share sharded files. The
+    result is read back from the files.
     """
     output = output or new_folder(spark, "bucket-csv")
     buckets = filter_pools(read_buckets(spark, source), addresses)
@@ -114,9 +120,12 @@ def bucket_csv_publish(
 
 @job
 def bucket_history_union(spark: SparkSession, source: Source) -> DataFrame:
-    """Put the series of the archived export files and the current series into one history."""
+    """One long history: the buckets of the archived files followed by the current ones.
+
+    ``origin`` tells them apart. Overlaps are kept, since nothing says which side is right.
+    """
     lines = read_table(spark, source, "swap_exports")
     return union_series(
-        file_buckets(accepted_swaps(judge_lines(lines))).selectExpr("'export' AS origin", "*"),
+        file_buckets(accepted_swaps(screen_lines(lines))).selectExpr("'export' AS origin", "*"),
         read_buckets(spark, source).selectExpr("'current' AS origin", "*"),
     )

@@ -11,9 +11,9 @@ from tickyield.functions.pool_math import MAX_TICK
 from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.arrivals import with_delivery, within_days
 from tickyield.operators.buckets import TOTALS, bucket_metrics, bucket_totals, complete_buckets, merge_totals
-from tickyield.operators.joins import skewed_join
+from tickyield.operators.joins import salted_join, skewed_join
 from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices
-from tickyield.operators.valuation import value_swaps
+from tickyield.operators.valuation import SWAP_POOL, value_swaps
 from tickyield.plans.core import store_buckets, store_swaps, swap_rows
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SOURCES, Schema
@@ -33,7 +33,7 @@ BUCKET_CHANGES: Schema = {
 }
 
 
-def judge_deliveries(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+def screen_deliveries(swaps: DataFrame, pools: DataFrame) -> DataFrame:
     """Each event once and unchanged, with its ``pool``, its number of ``copies`` and a ``verdict``."""
     well_formed = f"{is_integer('amount0')} AND {is_integer('amount1')} AND {is_integer('liquidity', signed=False)}"
     verdict = f"""CASE
@@ -42,9 +42,10 @@ def judge_deliveries(swaps: DataFrame, pools: DataFrame) -> DataFrame:
         WHEN signum(double(amount0)) * signum(double(amount1)) > 0 THEN 'same_sign'
         WHEN listed IS NULL THEN 'unknown_pool'
         ELSE 'accepted' END"""
-    events = swaps.groupBy(*swaps.columns).agg(*aggs(pool="lower(contract_address)", copies="count(*)"))
     listed = pools.selectExpr("lower(pool) AS pool", "true AS listed")
-    return skewed_join(events, listed, ["pool"], "left").withColumns(cols(verdict=verdict)).drop("listed")
+    located = salted_join(swaps.withColumns(cols(pool=SWAP_POOL)), listed, ["pool"], salt=["evt_seq"], how="left")
+    events = located.groupBy(*located.columns).agg(*aggs(copies="count(*)"))
+    return events.withColumns(cols(verdict=verdict)).drop("listed")
 
 
 def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
@@ -54,7 +55,7 @@ def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
     whose pool has become known since it was quarantined is accepted when it is loaded again.
     """
     spark = swaps.sparkSession
-    judged, seen = materialize_observing(judge_deliveries(swaps, pools), days=f"collect_set({event_day()})")
+    screened, seen = materialize_observing(screen_deliveries(swaps, pools), days=f"collect_set({event_day()})")
 
     def add_new(events: DataFrame, name: str) -> None:
         table = DailyTable(spark, f"{output}/{name}", {"evt_seq": "bigint"})
@@ -62,15 +63,19 @@ def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
 
     run_together(
         spark,
-        lambda: add_new(judged.where("verdict = 'accepted'").drop("verdict"), "clean"),
-        lambda: add_new(judged.where("verdict <> 'accepted'"), "quarantine"),
+        lambda: add_new(screened.where("verdict = 'accepted'").drop("verdict"), "clean"),
+        lambda: add_new(screened.where("verdict <> 'accepted'"), "quarantine"),
     )
-    return judged.selectExpr("evt_seq", "pool", "evt_block_time", "copies", "verdict")
+    return screened.selectExpr("evt_seq", "pool", "evt_block_time", "copies", "verdict")
 
 
 @job
 def swap_ingest_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Check raw swap deliveries, store each sound event once and quarantine the rest with a reason."""
+    """The gate for raw deliveries: sound events go to a clean table, others to quarantine.
+
+    A row of the result is one event with its number of copies and its verdict: malformed number, impossible tick,
+    amounts of one sign, unknown pool, or accepted.
+    """
     return ingest_swaps(*read_tables(spark, source, "swaps", "pools"), output or new_folder(spark, "ingest"))
 
 
@@ -89,9 +94,10 @@ def bucket_ledger(spark: SparkSession, folder: str) -> Ledger:
 
 @job
 def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge weekly loads of swaps into the stored buckets, rewriting only the days that a load touches.
+    """Maintain the bucket table week by week instead of rebuilding it.
 
-    A load holds the swaps ingested in one UTC week. It is applied once, or again if it has grown since.
+    A load holds the swaps ingested in one UTC week and rewrites only the days that they fall on. It is applied
+    once, or again if it has grown since. The table ends up equal to a full rebuild.
     """
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
     ledger = bucket_ledger(spark, output or new_folder(spark, "bucket-loads"))
@@ -104,6 +110,8 @@ def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str |
 
 def backfill_swaps(table: DailyTable, market: list[DataFrame], first_day: date, last_day: date) -> None:
     """Recompute some days of the per-swap table from swaps, pools, tokens and prices. Safe to repeat."""
+    if "batch" in table.read(table.days()[:1]).columns:
+        raise ValueError(f"{table.path} is fed by a stream, which takes in late swaps by itself")
     swaps, *dimensions = market
     metrics = value_swaps(within_days(swaps, "evt_block_time", first_day, last_day), *dimensions)
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
@@ -118,9 +126,10 @@ def swap_metrics_backfill(
     last_day: date = DEFAULT_BACKFILL_DAYS[1],
     stored: str | None = None,
 ) -> DataFrame:
-    """Recompute a range of days in the per-swap table to pick up late swaps, and report what each pool gained.
+    """Repair some days of the per-swap table after late swaps have come in.
 
-    ``stored`` names the table. Without it, one is first built from the swaps that arrived within two hours.
+    A row of the result is one pool and day, with the swaps that it gained. ``stored`` names the table; without
+    it, one is first built from the swaps that arrived within two hours.
     """
     market = read_tables(spark, source, *MARKET_TABLES)
     table = swap_table(spark, stored).existing() if stored else store_swaps(value_swaps(*market).where(ARRIVED_IN_TIME))
@@ -147,7 +156,11 @@ def price_ledger(spark: SparkSession, folder: str) -> Ledger:
 
 @job
 def price_revision_merge(spark: SparkSession, source: Source, output: str | None = None, batches: int = 2) -> DataFrame:
-    """Merge corrections, additions and withdrawals into a stored copy of the daily prices, in several batches."""
+    """Maintain a corrected copy of the daily prices from batches of revisions.
+
+    For each token and day the last issued revision holds, and one without a price removes the day. Neither the
+    order nor the number of batches changes the outcome.
+    """
     prices, revisions = read_tables(spark, source, "prices", "price_revisions")
     ledger = price_ledger(spark, output or new_folder(spark, "prices"))
     ledger.merge(as_revisions(prices), "original")
@@ -175,7 +188,7 @@ def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataF
 
     def restated_days() -> DataFrame:
         recent = within_days(swaps, "evt_block_time", min(seen["days"]), max(seen["days"]))
-        keyed = recent.withColumns(cols(pool="lower(contract_address)", event_day=event_day()))
+        keyed = recent.withColumns(cols(pool=SWAP_POOL, event_day=event_day()))
         revalued = value_swaps(
             skewed_join(keyed, touched, pool_day, "left_semi"), pools, tokens, revise_prices(prices, revisions)
         )
@@ -207,9 +220,10 @@ def compare_buckets(old: DataFrame, new: DataFrame) -> DataFrame:
 def bucket_restatement(
     spark: SparkSession, source: Source, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
-    """Restate the stored yields that price corrections affect, and report old against new figures.
+    """Carry price corrections through to the stored buckets, and list what changed.
 
-    ``stored`` names the bucket table. Without it, one is first built with the uncorrected prices.
+    A row is one bucket that was added, updated or removed, with its figures before and after. ``stored`` names
+    the bucket table; without it, one is first built with the uncorrected prices.
     """
     revisions, *market = read_tables(spark, source, "price_revisions", *MARKET_TABLES)
     table = bucket_table(spark, stored).existing() if stored else store_buckets(value_swaps(*market))

@@ -51,7 +51,11 @@ def markouts(metrics: DataFrame, swaps: DataFrame, delay_minutes: int = MARKOUT_
 
 @job
 def swap_markout(spark: SparkSession, source: Source, delay_minutes: int = MARKOUT_MINUTES) -> DataFrame:
-    """Value swaps at the price a little later, to see whether fees cover the losses to informed traders."""
+    """Whether a pool's traders know more than its providers.
+
+    Each swap is valued at the pool's price a few minutes on. Losses well above gains mean that the fees are paid
+    by informed traders and cost more than they bring.
+    """
     return markouts(read_valued_swaps(spark, source), read_table(spark, source, "swaps"), delay_minutes)
 
 
@@ -77,7 +81,10 @@ def find_liquidity_spikes(metrics: DataFrame, slices: Slices, factor: float = LI
 
 @job
 def liquidity_spikes(spark: SparkSession, source: Source) -> DataFrame:
-    """Find just-in-time liquidity, and the fees that it took from standing providers."""
+    """Just-in-time liquidity, which takes fees that the pool's yield seems to promise.
+
+    A row is one swap that met such liquidity, with the part of its fee that standing providers did not get.
+    """
     return find_liquidity_spikes(*read_sliced_swaps(spark, source))
 
 
@@ -115,7 +122,11 @@ def fee_concentration(metrics: DataFrame) -> DataFrame:
 
 @job
 def sender_fee_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much of each pool's fees comes from a few traders, as a warning of fragile or staged yield."""
+    """How far each pool's yield depends on a handful of traders.
+
+    ``concentration`` is 1 for a single trader and near 0 for a crowd. Each fee-paying event with a sender counts
+    once.
+    """
     return fee_concentration(read_valued_swaps(spark, source))
 
 
@@ -143,7 +154,10 @@ def find_sandwiches(metrics: DataFrame, slices: Slices) -> DataFrame:
 
 @job
 def sandwich_fees(spark: SparkSession, source: Source) -> DataFrame:
-    """Find sandwich attacks, and the fees that this bot traffic adds to a pool's yield."""
+    """Sandwich attacks, whose fees would vanish with the bots that pay them.
+
+    A row is one victim swap with the two swaps around it and the fees of both parties.
+    """
     return find_sandwiches(*read_sliced_swaps(spark, source))
 
 

@@ -49,7 +49,11 @@ def fee_income(positions: DataFrame, metrics: DataFrame) -> DataFrame:
 
 @job
 def position_fee_income(spark: SparkSession, source: Source) -> DataFrame:
-    """Work out the fees that each position earned from the swaps inside its tick range and lifetime."""
+    """Dollar fees earned by each position.
+
+    Every position gets a row, with 0 if no swap paid it and null if its liquidity is unreadable. Each event
+    counts once.
+    """
     return fee_income(read_table(spark, source, "positions"), read_valued_swaps(spark, source))
 
 
@@ -98,7 +102,10 @@ def time_in_range(positions: DataFrame, swaps: DataFrame) -> DataFrame:
 
 @job
 def position_time_in_range(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure for how much of its life each position was in range, and so could earn fees."""
+    """The share of its life for which each position was at work.
+
+    Only time for which the pool's tick is known counts, up to the newest swap of the exchange.
+    """
     return time_in_range(*read_tables(spark, source, "positions", "swaps"))
 
 
@@ -143,7 +150,11 @@ def _holdings_usd(tick: str) -> str:
 
 @job
 def position_value_vs_hold(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each position's final value, fees aside, with simply holding the tokens it began with."""
+    """The divergence loss of each position, which its fees have to make up for.
+
+    A ``value_ratio`` of 0.97 means that holding the opening tokens would have been 3% better. Positions that are
+    malformed or older than their pool's first tick are left out.
+    """
     return value_against_holding(*read_tables(spark, source, "positions", *MARKET_TABLES))
 
 

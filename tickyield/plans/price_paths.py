@@ -34,7 +34,10 @@ def find_visits(ranged: DataFrame, slices: Slices) -> DataFrame:
 
 @job
 def range_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Cut each pool's history into stays within one tick range."""
+    """The price path as a list of stays, one per stretch of swaps in the same range.
+
+    Pauses in trading don't end a stay, and a pool's last one is still open. Each event counts once.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     ticks = swap_ticks(swaps)
     return find_visits(with_ranges(ticks, pools), slice_history(ticks))
@@ -61,7 +64,11 @@ def dwell_times(ranged: DataFrame, slices: Slices, until: Column, ranges: DataFr
 
 @job
 def range_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how long the price stayed in each range, and what the range yielded per active hour."""
+    """Separate ranges that pay well from ranges in which the price merely lingered.
+
+    A row is one visited range with its time in use and its yield per hour of that time. The last stay runs to the
+    newest swap of the exchange.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     ticks, ranges = swap_ticks(swaps), range_yields(read_valued_swaps(spark, source))
     return dwell_times(with_ranges(ticks, pools), slice_history(ticks), horizon(swaps), ranges)
@@ -111,7 +118,10 @@ def forecast_occupancy(half_hours: DataFrame, steps: int = FORECAST_STEPS) -> Da
 
 @job
 def range_occupancy_forecast(spark: SparkSession, source: Source, steps: int = FORECAST_STEPS) -> DataFrame:
-    """Give the odds of where each pool's price stands some traded half hours ahead."""
+    """Which ranges each pool's price is likely to be in some traded half hours from now.
+
+    A row is one reachable range with its probability, assuming that moves go on as they have.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     return forecast_occupancy(half_hour_ranges(swaps, pools), steps)
 
@@ -135,5 +145,9 @@ def candles(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFrame:
 
 @job
 def price_candles(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each pool's half-hour price candles, to read beside its yield."""
+    """Half-hour price candles from the pools' own ticks.
+
+    They need no dollar prices, so they exist even where the yield doesn't. Each event counts once, and
+    ``volume0`` is in whole token0.
+    """
     return candles(*read_tables(spark, source, "swaps", "pools", "tokens"))

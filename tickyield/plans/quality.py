@@ -12,6 +12,7 @@ from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events
 from tickyield.operators.valuation import (
     SIDES,
+    SWAP_POOL,
     join_market,
     normalize_pools,
     normalize_swaps,
@@ -86,7 +87,11 @@ def audit_dimensions(pools: DataFrame, tokens: DataFrame, prices: DataFrame) ->
 
 @job
 def dimension_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """List the pools, tokens and prices whose faults would drop swaps or distort yields."""
+    """A to-do list of faults in the pool, token and price tables.
+
+    It covers impossible fees and spacings, unlisted tokens, missing decimals and symbols, unusable prices and
+    tenfold jumps overnight. A row is one address and kind of fault.
+    """
     return audit_dimensions(*read_tables(spark, source, "pools", "tokens", "prices"))
 
 
@@ -105,7 +110,11 @@ def count_swap_fates(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, pric
 
 @job
 def swap_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Show for each pool how many swaps get a yield, and why the others don't."""
+    """How much of each pool's trading the yield figures rest on.
+
+    Every delivered swap is counted once: as valued, or under the first reason that it isn't. A low
+    ``valued_share`` means that the pool's yield deserves little trust.
+    """
     return count_swap_fates(*read_tables(spark, source, *MARKET_TABLES))
 
 
@@ -132,7 +141,11 @@ def reconcile_fees(metrics: DataFrame) -> DataFrame:
 
 @job
 def fee_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Reconcile swap fees with published bucket fees: what dropped buckets hide and redeliveries add."""
+    """Account for the difference between swap fees and bucket fees.
+
+    Per pool and day, swap fees equal published plus dropped fees. ``repeated_fee_usd`` is the part of them that
+    only redeliveries put there.
+    """
     return reconcile_fees(read_valued_swaps(spark, source))
 
 
@@ -192,7 +205,11 @@ def find_price_gaps(metrics: DataFrame) -> DataFrame:
 
 @job
 def price_gap_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the runs of days on which a traded token has no price, and the swaps that each leaves unvalued."""
+    """Where prices are missing, and how many swaps wait for them.
+
+    A row is one token and stretch of consecutive days on which it traded unpriced. The largest gaps are the ones
+    worth filling first.
+    """
     return find_price_gaps(read_valued_swaps(spark, source))
 
 
@@ -218,7 +235,11 @@ def find_label_collisions(pools: DataFrame, tokens: DataFrame) -> DataFrame:
 
 @job
 def pair_label_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find pools that share a pair label, and tell one market's fee tiers from look-alike tokens."""
+    """Pools that a reader could confuse because their labels are equal.
+
+    A row is one such pool. It is either another fee tier of the label's oldest market, or a ``look_alike`` whose
+    tokens merely borrow the symbols.
+    """
     return find_label_collisions(*read_tables(spark, source, "pools", "tokens"))
 
 
@@ -246,7 +267,11 @@ def compare_rates(metrics: DataFrame) -> DataFrame:
 
 @job
 def pool_price_deviation(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare listed dollar prices with the rates that pools really traded at, to catch wrong prices."""
+    """Cross-check the price table against what traders actually paid.
+
+    A row is one pool and day. It is ``suspect`` if the two rates are more than a quarter apart, in which case
+    that day's dollar figures are probably wrong.
+    """
     return compare_rates(read_valued_swaps(spark, source))
 
 
@@ -285,7 +310,7 @@ def sum_flows_exactly(swaps: DataFrame) -> DataFrame:
     inflows = {f"inflow{side}": numbers.limbs_text(f"in{side}") for side in SIDES}
     nets = {f"net{side}": numbers.limb_difference_text(f"in{side}", f"out{side}") for side in SIDES}
     return (
-        distinct_events(swaps.withColumns(cols(pool="lower(contract_address)")), "amount0", "amount1")
+        distinct_events(swaps.withColumns(cols(pool=SWAP_POOL)), "amount0", "amount1")
         .withColumns(cols(event_day=event_day(), **digits))
         .groupBy("pool", "event_day")
         .agg(*aggs(swap_count="count(*)", **sums))
@@ -296,5 +321,9 @@ def sum_flows_exactly(swaps: DataFrame) -> DataFrame:
 
 @job
 def exact_pool_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each pool's daily token flows to the last base unit, for reconciling with on-chain balances."""
+    """Daily token flows in exact base units, for checking against on-chain balances.
+
+    Doubles cannot hold 256-bit sums, so they come back as text. Each event counts once, unknown pools are
+    included, and malformed amounts are skipped.
+    """
     return sum_flows_exactly(read_table(spark, source, "swaps"))

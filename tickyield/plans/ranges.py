@@ -41,7 +41,10 @@ def range_yields(metrics: DataFrame, *period: str) -> DataFrame:
 
 @job
 def range_yield_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank each pool's tick ranges by the fee that one dollar earned there."""
+    """League table of the tick ranges within each pool, best yield first.
+
+    A row is one range with positive reserves, over the whole history. Equal yields share a rank.
+    """
     rank = "dense_rank() OVER (PARTITION BY pool ORDER BY yield_per_dollar DESC)"
     return range_yields(read_valued_swaps(spark, source)).withColumns(cols(yield_rank=rank))
 
@@ -60,7 +63,10 @@ def keep_above_average(ranges: DataFrame) -> DataFrame:
 
 @job
 def above_average_ranges(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the tick ranges whose yield beats their pool's average."""
+    """The pockets: ranges that paid more per dollar than their pool's ranges did on average.
+
+    ``lift`` is the factor by which they did. Each pool is compared only with itself.
+    """
     return keep_above_average(range_yields(read_valued_swaps(spark, source)))
 
 
@@ -119,7 +125,10 @@ def join_into_bands(ranges: DataFrame, ticks: DataFrame) -> DataFrame:
 
 @job
 def high_yield_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Join neighbouring above-average ranges into bands to quote, and mark those where the price is now."""
+    """Pockets merged into contiguous bands, which is the form in which liquidity is placed.
+
+    A row is one band. At most one per pool ``is_active``, meaning that it would earn right now.
+    """
     return join_into_bands(above_average_ranges(spark, source), swap_ticks(read_table(spark, source, "swaps")))
 
 
@@ -146,7 +155,10 @@ def best_bands(ranges: DataFrame, widths: Sequence[int] = BAND_WIDTHS) -> DataFr
 
 @job
 def best_band_per_pool(spark: SparkSession, source: Source) -> DataFrame:
-    """For several band widths, find where a dollar would have earned most in each pool."""
+    """The best place, in hindsight, for a band of 3, 10 or 30 ranges in each pool.
+
+    Ranges without trades earn nothing but still take their share of the dollar, so wide bands pay for gaps.
+    """
     return best_bands(range_yields(read_valued_swaps(spark, source)))
 
 
@@ -183,7 +195,11 @@ def split_fees_over_ranges(metrics: DataFrame, slices: Slices) -> DataFrame:
 
 @job
 def crossed_range_fee_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Share each swap's fee among all the ranges it crossed, instead of crediting only the last."""
+    """Fees per range if every range that a swap passed through gets its part.
+
+    This corrects the favour that large swaps otherwise do the range in which they end. Each event counts once,
+    and a pool's shares add up to its fees.
+    """
     return split_fees_over_ranges(*read_sliced_swaps(spark, source))
 
 
@@ -208,7 +224,10 @@ def depth_profile(metrics: DataFrame) -> DataFrame:
 
 @job
 def liquidity_depth_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Map the last seen liquidity around the current price, to show where providers are thin or crowded."""
+    """How deep each range was when last visited, relative to the current one.
+
+    Thin ranges near the price are where a new dollar gets the largest share of fees. A row is one visited range.
+    """
     return depth_profile(read_valued_swaps(spark, source))
 
 
@@ -247,5 +266,9 @@ def allocate_budget(
 
 @job
 def capital_allocation(spark: SparkSession, source: Source, budget_usd: float = DEFAULT_BUDGET_USD) -> DataFrame:
-    """Spread a budget over all pools' ranges for the highest past income, given that it dilutes their yield."""
+    """How a fixed budget would best have been placed across the whole exchange.
+
+    Money put into a range dilutes its yield, so the best range does not get it all. A row is one range deep
+    enough to enter, with 0 if it is not worth funding.
+    """
     return allocate_budget(range_yields(read_valued_swaps(spark, source)), budget_usd)

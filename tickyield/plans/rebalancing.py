@@ -36,7 +36,11 @@ def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH, **su
 
 @job
 def band_recenter_signals(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
-    """List when a provider who keeps a band around the price has to move it."""
+    """The moves needed to keep a band centred on the price.
+
+    A row is one band, from the swap that opened it to the first swap outside it. Many short bands mean that the
+    width is too narrow for the pool.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     ticks = swap_ticks(swaps)
     return follow_band(with_ranges(ticks, pools), slice_history(ticks), reach).selectExpr(

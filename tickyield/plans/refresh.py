@@ -85,9 +85,10 @@ def yield_refresh_run(
     addresses: Collection[str] | None = None,
     width_minutes: int = DEFAULT_WIDTH_MINUTES,
 ) -> DataFrame:
-    """Refresh the stored swaps, buckets and snapshot, and report what each holds per day.
+    """Bring the swap, bucket and snapshot tables up to date in one resumable run.
 
-    The costly per-swap stage is a run of its own, and a second run resumes from it.
+    The costly per-swap stage runs first on its own, and a second run resumes from it. The result is a control
+    total of rows, pools and fees per table and day.
     """
     output = output or new_folder(spark, "refresh")
     refresh_tables(spark, source, output, addresses, width_minutes, last_stage="swaps")

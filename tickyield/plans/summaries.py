@@ -8,6 +8,7 @@ from tickyield.functions.pool_math import low_tick
 from tickyield.functions.sql import aggs, cols
 from tickyield.operators.ordering import distinct_events
 from tickyield.operators.ticks import swap_ticks, tick_spacings
+from tickyield.operators.valuation import SWAP_POOL
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.sources.store import DailyTable
@@ -38,14 +39,17 @@ def yield_quantiles(metrics: DataFrame) -> DataFrame:
 
 @job
 def approx_yield_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the typical and the extreme per-swap yield of every pool."""
+    """The spread of per-swap yields in each pool, which a mean hides.
+
+    The three percentiles are estimates whose ranks are off by well under 0.5%; the swap count is exact.
+    """
     return yield_quantiles(read_valued_swaps(spark, source))
 
 
 def sketch_senders(swaps: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the senders of each pool and day."""
     sender = "if(sender IS NULL, NULL, xxhash64(lower(sender)))"
-    return swaps.groupBy(F.expr("lower(contract_address) AS pool"), F.expr(f"{event_day()} AS event_day")).agg(
+    return swaps.groupBy(F.expr(f"{SWAP_POOL} AS pool"), F.expr(f"{event_day()} AS event_day")).agg(
         *aggs(swap_count="count(*)", senders=f"hll_sketch_agg({sender}, {SKETCH_BITS})")
     )
 
@@ -64,7 +68,11 @@ def estimate_senders(sketches: DataFrame) -> DataFrame:
 
 @job
 def approx_distinct_senders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store a sketch of each pool's daily traders, and estimate their number per day and trailing week."""
+    """Audience size of each pool, per day and over the last seven.
+
+    One small sketch per pool and day is stored, and any longer period is answered by merging sketches, without
+    the swaps. Estimates are typically within 1%.
+    """
     table = DailyTable(spark, output or new_folder(spark, "sender-sketches"), SENDER_SKETCHES)
     table.overwrite(sketch_senders(read_table(spark, source, "swaps")))
     return estimate_senders(table.read())
@@ -84,7 +92,10 @@ def busiest_ranges(swaps: DataFrame, pools: DataFrame, one_in: int = BUSY_RANGE_
 
 @job
 def approx_busiest_ranges(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the tick ranges that draw the most swaps across the whole exchange."""
+    """The exchange's hot spots: ranges with at least a thousandth of all swaps.
+
+    Every delivery counts, in any pool with a spacing, whether or not its tokens are known.
+    """
     return busiest_ranges(*read_tables(spark, source, "swaps", "pools"))
 
 
@@ -107,5 +118,9 @@ def sample_swaps(metrics: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
 
 @job
 def swap_scatter_sample(spark: SparkSession, source: Source, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """Draw a fair, repeatable sample of each pool's swaps, small enough for a scatter plot of fees."""
+    """A few hundred swaps per pool that stand for all, for plotting.
+
+    Every priced event is equally likely, the same data gives the same sample, and ``sample_weight`` scales it
+    back up.
+    """
     return sample_swaps(read_valued_swaps(spark, source), size, seed)

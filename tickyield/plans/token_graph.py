@@ -8,7 +8,7 @@ from tickyield.operators.components import connected_components
 from tickyield.operators.joins import skewed_join
 from tickyield.operators.ordering import distinct_events
 from tickyield.operators.routes import best_routes
-from tickyield.operators.valuation import normalize_pools, normalize_swaps, pools_with_tokens
+from tickyield.operators.valuation import SWAP_POOL, normalize_pools, normalize_swaps, pools_with_tokens
 from tickyield.registry import job
 from tickyield.sources.tables import Source, read_tables
 
@@ -46,7 +46,10 @@ def group_tokens(pools: DataFrame, stablecoins: DataFrame) -> DataFrame:
 
 @job
 def token_components(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the tokens that pools connect, to show which could be priced from a stablecoin."""
+    """The islands of the exchange: sets of tokens that can be traded into one another.
+
+    A row is one token. An island without a stablecoin has no dollar price of its own and no way out.
+    """
     return group_tokens(*read_tables(spark, source, "pools", "stablecoins"))
 
 
@@ -67,13 +70,17 @@ def derive_prices(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, stablec
 
 @job
 def token_price_propagation(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive daily dollar prices from the pools' own rates, spreading outward from the stablecoins."""
+    """Dollar prices for tokens that no price feed covers.
+
+    Stablecoins count as one dollar, and each day's closing rates carry that value from pool to pool. A row is one
+    token and day; trust falls as ``hops`` rises.
+    """
     return derive_prices(*read_tables(spark, source, "swaps", "pools", "tokens", "stablecoins"))
 
 
 def exit_routes(swaps: DataFrame, pools: DataFrame, stablecoins: DataFrame) -> DataFrame:
     """Each token's route to a stablecoin with the lowest summed fee tiers, through pools that have traded."""
-    traded = swaps.selectExpr("lower(contract_address) AS pool").distinct()
+    traded = swaps.selectExpr(f"{SWAP_POOL} AS pool").distinct()
     usable = normalize_pools(pools).where("fee >= 0").join(traded, "pool", "left_semi")
     return best_routes(_both_ways(usable, cost="fee"), _stable_tokens(stablecoins)).selectExpr(
         "token", "cost AS total_fee", "hops", "pool AS first_pool"
@@ -82,5 +89,9 @@ def exit_routes(swaps: DataFrame, pools: DataFrame, stablecoins: DataFrame) -> D
 
 @job
 def cheapest_exit_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the cheapest route for turning fees earned in any token into a stablecoin."""
+    """What it costs to cash out of each token.
+
+    A row is one token that can reach a stablecoin, with the summed fee tiers in millionths and the pool to start
+    with.
+    """
     return exit_routes(*read_tables(spark, source, "swaps", "pools", "stablecoins"))

@@ -56,7 +56,11 @@ def _read_signals(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def yield_momentum_signal(spark: SparkSession, source: Source) -> DataFrame:
-    """Signal a wide quote when yield and price are both trending, and a narrow one otherwise."""
+    """A wide-or-narrow hint for every half hour, from the day before it.
+
+    It is 'wide' when the yield is above its recent mean while the price has left its recent level, and null when
+    there is too little history. It never looks ahead.
+    """
     evidence = ("yield_per_dollar", "mid_tick", "history_count", "trailing_yield", "trailing_tick")
     return _read_signals(spark, source).selectExpr("pool", "evt_block_time", *evidence, "quote_signal")
 
@@ -75,7 +79,11 @@ def signal_outcomes(signals: DataFrame, outcome_hours: int = OUTCOME_HOURS) -> D
 
 @job
 def momentum_signal_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Check the momentum signal against the yield and the price movement that followed it."""
+    """Whether the momentum hint was any good.
+
+    A row is one pool and signal, with the mean yield and price movement of the six hours that followed. A useful
+    'wide' is followed by more movement than 'narrow'.
+    """
     return signal_outcomes(_read_signals(spark, source))
 
 
@@ -114,7 +122,10 @@ def fading_means(series: DataFrame, **half_life_hours: float) -> DataFrame:
 
 @job
 def decayed_yield_average(spark: SparkSession, source: Source) -> DataFrame:
-    """Smooth each pool's yield with a fast and a slow fading mean, as a trend indicator."""
+    """Fast and slow moving averages of each pool's yield, with half-lives of 2 and 24 hours.
+
+    The fast one crossing above the slow one marks a rising yield. Weights fade with clock time, idle or not.
+    """
     return fading_means(finite_only(read_buckets(spark, source)), **HALF_LIFE_HOURS)
 
 
@@ -137,7 +148,10 @@ def seasonality(series: DataFrame) -> DataFrame:
 
 @job
 def yield_seasonality(spark: SparkSession, source: Source) -> DataFrame:
-    """Show at which hours, on weekdays and weekends, each pool's liquidity earns most."""
+    """Each pool's daily rhythm, for timing when to be in the market.
+
+    A row is one UTC hour, on weekdays or on weekends, with its mean and median yield and its share of the fees.
+    """
     return seasonality(finite_only(read_buckets(spark, source)))
 
 
@@ -157,5 +171,8 @@ def find_yield_spikes(series: DataFrame, min_score: float = SPIKE_SCORE) -> Data
 
 @job
 def yield_spikes(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag the half hours whose yield is far above what is usual for the pool."""
+    """Outlying half hours, to be looked into before a pool's mean yield is believed.
+
+    Medians set the yardstick, so the spikes themselves don't. Pools with few buckets or no spread are skipped.
+    """
     return find_yield_spikes(finite_only(read_buckets(spark, source)))

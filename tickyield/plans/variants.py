@@ -44,7 +44,11 @@ def compare_boundary_rules(metrics: DataFrame) -> DataFrame:
 
 @job
 def floor_boundary_swaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Value swaps with negative boundary ticks in the range above them, and show which swaps that changes."""
+    """What changes if ticks are always rounded down to their range.
+
+    A row is one delivered swap with its figures under that rule and its usual yield. Only negative ticks exactly
+    on a boundary are ``moved``.
+    """
     return compare_boundary_rules(read_valued_swaps(spark, source))
 
 
@@ -63,7 +67,10 @@ def buckets_at_widths(metrics: DataFrame, widths_minutes: Sequence[int] = ZOOM_L
 
 @job
 def multi_width_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the yield series at several zoom levels, from five minutes to a day."""
+    """Buckets of 5 minutes, 30 minutes, 4 hours and a day, for zoomable charts.
+
+    Every width is what a direct roll-up of the swaps would give, never a mean of narrower means.
+    """
     return buckets_at_widths(read_valued_swaps(spark, source))
 
 
@@ -89,7 +96,10 @@ def fill_idle_buckets(series: DataFrame) -> DataFrame:
 
 @job
 def dense_bucket_grid(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every pool an unbroken half-hour series, for charts and models."""
+    """Half-hour series without holes, for tools that need evenly spaced points.
+
+    ``idle_buckets`` is 0 on a real bucket and otherwise counts the half hours since the last one.
+    """
     return fill_idle_buckets(read_buckets(spark, source))
 
 
@@ -115,7 +125,10 @@ def yield_on_prior_liquidity(metrics: DataFrame, slices: Slices) -> DataFrame:
 
 @job
 def ex_ante_swap_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure each swap's fee against the liquidity that was active just before it."""
+    """Each swap's yield on the liquidity that it found, rather than on what it left.
+
+    A row is one event with both yields. A pool's first swap found nothing known, so its prior figures are null.
+    """
     return yield_on_prior_liquidity(*read_sliced_swaps(spark, source))
 
 
@@ -155,7 +168,11 @@ def time_weighted_buckets(metrics: DataFrame, slices: Slices) -> DataFrame:
 
 @job
 def time_weighted_bucket_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the half-hour yield over time-weighted reserves, which bursts of swaps cannot skew."""
+    """Half-hour yields over the reserves that stood through the half hour.
+
+    The plain mean gives a one-block burst of swaps great weight; here it has almost none. A row is one published
+    bucket.
+    """
     return time_weighted_buckets(*read_sliced_swaps(spark, source))
 
 
@@ -185,6 +202,10 @@ def value_with_filled_prices(
 
 @job
 def filled_price_buckets(spark: SparkSession, source: Source) -> DataFrame:
-    """Recover the half-hour yields lost to missing prices, by pegging stablecoins and carrying prices forward."""
+    """The bucket table with gaps in the prices bridged.
+
+    An unpriced stablecoin counts as one dollar, and another token keeps its last price for up to a week.
+    ``filled_swaps`` says how many of a bucket's swaps rest on such a guess.
+    """
     metrics = value_with_filled_prices(*read_tables(spark, source, *MARKET_TABLES, "stablecoins"))
     return buckets.bucket_metrics(metrics, filled_swaps="count_if(filled)").selectExpr(*BUCKETS, "filled_swaps")

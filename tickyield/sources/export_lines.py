@@ -1,6 +1,6 @@
 """Per-swap CSV files as a table of lines, and the typed swaps that those lines hold.
 
-The files come from many tools and can be damaged, so every line is judged on its own, by the header of its
+The files come from many tools and can be damaged, so every line is screened on its own, by the header of its
 own file. No line and no file can stop the others.
 """
 
@@ -56,7 +56,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """The lines after the header of every export file, split into cells, with the ``reason`` to reject them."""
     exports = lines.where(F.col("file_name").startswith(EXPORT_PREFIX))
     places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _NEEDED)
@@ -82,13 +82,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_swaps(judged: DataFrame) -> DataFrame:
+def accepted_swaps(screened: DataFrame) -> DataFrame:
     """The typed swaps on the sound lines. A cell that is missing or unreadable is null."""
     labels = {name: csv_text.parse_label(name) for name in _LABELS}
     numbers = {name: csv_text.parse_number(name) for name in (*_TICKS, *_DOLLARS)}
     checked = {name: whole(name) for name in _TICKS} | {name: finite(name) for name in _DOLLARS}
     return (
-        judged.where("reason IS NULL")
+        screened.where("reason IS NULL")
         .withColumns(cols(**{name: _text_of(name) for name in (*labels, *numbers)}))
         .withColumns(cols(**labels, **numbers))
         .withColumns(cols(pool="lower(pool)", **checked))
@@ -97,9 +97,9 @@ def accepted_swaps(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(screened: DataFrame) -> DataFrame:
     """The other lines, unchanged, with their reason."""
-    return judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
+    return screened.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 
 
 def _text_of(name: str) -> str:

@@ -94,7 +94,11 @@ def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> Live
 
 @job
 def stream_range_exit_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Alert providers the first time that a swap leaves the price outside their position."""
+    """A live list of positions that the price has left, and that have stopped earning.
+
+    A row is one position with the earliest swap outside its range. A late swap that proves an earlier exit
+    replaces it.
+    """
     swaps, positions = read_tables(spark, source, "swaps", "positions")
     return replay_swaps(live_exit_alerts, swaps, positions, output)
 
@@ -133,6 +137,10 @@ def live_price_gaps(feed: DataFrame, pools: DataFrame, output: str) -> LiveTable
 
 @job
 def stream_tier_price_gaps(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Watch pools of the same two tokens for price gaps wider than their fees, which draw arbitrage."""
+    """Live price differences between the pools of one market.
+
+    A row is two pools and a half hour. A gap ``beyond_fees`` is open to arbitrage, which will bring both pools
+    swaps.
+    """
     swaps, pools = read_tables(spark, source, "swaps", "pools")
     return replay_swaps(live_price_gaps, swaps, pools, output)

@@ -61,7 +61,10 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
 
 @job
 def stream_export_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Roll up each per-swap CSV file once as it appears in a folder, and return the ledger of files done."""
+    """A drop folder for per-swap CSV files, each of which is rolled up exactly once.
+
+    The result is the ledger: one row per file, with what it contributed, even if that is nothing.
+    """
     output = output or new_folder(spark, "export-watch")
     archive = Replay.of_files(read_table(spark, source, "swap_exports"), f"{output}/replay")
     return play(live_export_roll_up(spark, archive.inbox, output), archive)

@@ -93,7 +93,11 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: list[Dat
 
 @job
 def stream_repriced_daily_fees(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep daily dollar fees right while swaps and price corrections both keep arriving."""
+    """Live daily fees that follow price corrections as well as swaps.
+
+    A row is one pool and day, always at the latest prices, whichever of the two feeds is ahead. Each event counts
+    once.
+    """
     revisions, swaps, *dimensions = read_tables(spark, source, "price_revisions", *MARKET_TABLES)
     output = output or new_folder(spark, "daily-fees")
     trades, corrections = run_together(

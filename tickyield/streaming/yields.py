@@ -74,7 +74,11 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
 
 @job
 def stream_swap_metrics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Value swaps as they arrive, store each event exactly once, and return their dollar figures."""
+    """The per-swap table, fed live.
+
+    Unlike the batch table it holds each event once, however often or late it is delivered. The result is its
+    dollar figures.
+    """
     labels = ("evt_seq", "pool", "evt_block_time", "symbol0", "symbol1", "low_tick", "top_tick")
     sides = ("token0_reserve_usd", "token1_reserve_usd", "fee0_usd", "fee1_usd")
     table = _replay(live_swaps, spark, source, output)
@@ -99,7 +103,11 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
 
 @job
 def stream_bucket_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep half-hour yields current, ignoring redeliveries and setting very late swaps aside."""
+    """The half-hour table, fed live.
+
+    Each event counts once. One that arrives over two hours late goes to a side table, so that older buckets stay
+    as they were read.
+    """
     return _replay(live_buckets, spark, source, output)
 
 
@@ -129,7 +137,10 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
 
 @job
 def stream_sliding_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep a two-hour yield for every pool that moves on every half hour."""
+    """A smoother live yield: the last two hours, every half hour.
+
+    A row is one pool and window. Each event counts once, unless it arrives over two hours late.
+    """
     return _replay(live_sliding_windows, spark, source, output)
 
 
@@ -176,7 +187,11 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
 @job
 def stream_trading_sessions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Track each pool's bursts of trading, with the fees and yield of every burst."""
+    """Live spells of trading, ended by a pause of more than half an hour.
+
+    They suit quiet pools better than fixed buckets do. Each event counts once, unless it arrives over two hours
+    late.
+    """
     return _replay(live_sessions, spark, source, output)
 
 
@@ -212,5 +227,8 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
 @job
 def stream_latest_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the newest bucket of every pool current."""
+    """The snapshot of all pools, fed live.
+
+    It always equals what the batch snapshot would be over the rows delivered so far.
+    """
     return _replay(live_snapshot, spark, source, output)
