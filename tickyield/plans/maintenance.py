@@ -92,6 +92,19 @@ def bucket_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, folder, {**TOTALS, "batch": "string"}, schema, combine)
 
 
+def merge_weekly_loads(ledger: Ledger, swaps: DataFrame, dimensions: list[DataFrame]) -> None:
+    """Merge the loads that are new or have grown, oldest first. Their swaps are valued in a single pass."""
+    loaded = swaps.withColumns(cols(week=monday(event_day("ingested_at"))))
+    sizes = sorted(loaded.groupBy("week").count().collect())
+    due = {week: size for week, size in sizes if not ledger.has_applied(week.isoformat(), version=size)}
+    if not due:
+        return
+    pending = within_days(loaded, "ingested_at", min(due), max(due) + timedelta(days=6))
+    totals = materialize(bucket_totals(value_swaps(pending, *dimensions), keep=["week"]).sortWithinPartitions("week"))
+    for week, size in due.items():
+        ledger.merge(totals.where(F.col("week") == week).drop("week"), week.isoformat(), version=size)
+
+
 @job
 def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Maintain the bucket table week by week instead of rebuilding it.
@@ -101,10 +114,7 @@ def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str |
     """
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
     ledger = bucket_ledger(spark, output or new_folder(spark, "bucket-loads"))
-    for week, size in sorted(swaps.groupBy(F.expr(monday(event_day("ingested_at")))).count().collect()):
-        if not ledger.has_applied(week.isoformat(), version=size):
-            load = within_days(swaps, "ingested_at", week, week + timedelta(days=6))
-            ledger.merge(bucket_totals(value_swaps(load, *dimensions)), week.isoformat(), version=size)
+    merge_weekly_loads(ledger, swaps, dimensions)
     return ledger.read().withColumns(cols(last_load="date(last_load)"))
 
 
