@@ -1,6 +1,7 @@
 """Live tables under redeliveries, late swaps, restarts and failures, with a restart before every delivery."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests.odd_market import HEADER
-from tests.tables import at, frame, pool, revision, rows_of, swap, to_arrow, write_source
+from tests.tables import at, frame, pool, price, revision, rows_of, swap, to_arrow, write_source
 from tickyield import read_table, read_tables
 from tickyield.plans.maintenance import swap_metrics_backfill
 from tickyield.schemas import SOURCES
@@ -28,7 +29,9 @@ class Inbox:
 
     def drop(self, *rows: dict) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(to_arrow(list(rows), SOURCES[self.table]), self.folder / name)
+        hidden = self.folder / f"_{name}"
+        pq.write_table(to_arrow(list(rows), SOURCES[self.table]), hidden)
+        hidden.rename(self.folder / name)
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def dimensions(spark, tmp_path):
-    return read_tables(spark, write_source(tmp_path / "source"), "pools", "tokens", "prices")
+    return partial(read_tables, spark, write_source(tmp_path / "source"), "pools", "tokens", "prices")
 
 
 @pytest.fixture
@@ -69,6 +72,18 @@ def test_each_swap_is_stored_once_however_late_it_or_its_copy_comes(inbox, dimen
     assert rows_of(table.read(), "evt_seq") == [1, 2, 3, 4]
 
 
+def test_a_running_stream_sees_prices_that_were_added_since_it_started(tmp_path, inbox, dimensions, output):
+    table = yields.live_swaps(inbox.feed, dimensions, output)
+    query = table.start()
+    try:
+        write_source(tmp_path / "source", prices=[price("0xa", 10.0, at(days=99).date())])
+        inbox.drop(swap(1, at(days=99)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(table.read(), "fee_usd") == [approx(0.3)]
+
+
 def test_a_feed_in_no_order_loses_nothing_if_it_is_declared(spark, inbox, dimensions, output):
     with session_setting(spark, DISORDER_SETTING, "any"):
         table = yields.live_swaps(inbox.feed, dimensions, output)
@@ -131,7 +146,7 @@ def test_the_snapshot_always_shows_the_newest_complete_bucket(inbox, dimensions,
 def test_an_earlier_breach_replaces_the_alert(spark, inbox, output):
     columns = ", ".join(f"{name} {kind}" for name, kind in SOURCES["positions"].items())
     positions = frame(spark, columns, [(1, None, "0xF1", 0, 60, "1", at(), None)])
-    table = alerts.live_exit_alerts(inbox.feed, positions, output)
+    table = alerts.live_exit_alerts(inbox.feed, lambda: positions, output)
     inbox.drop(swap(1, at(-1), tick=99), swap(2, tick=0), swap(8, at(5), tick=60))
     table.catch_up()
     assert rows_of(table.read(), "evt_seq", "exit_side") == [(8, "up")]
@@ -142,7 +157,7 @@ def test_an_earlier_breach_replaces_the_alert(spark, inbox, output):
 
 def test_a_later_close_updates_the_gap(spark, tmp_path, inbox, output):
     pools = read_table(spark, write_source(tmp_path / "source", pools=[pool("0xF1"), pool("0xF2", fee=500)]), "pools")
-    table = alerts.live_price_gaps(inbox.feed, pools, output)
+    table = alerts.live_price_gaps(inbox.feed, lambda: pools, output)
     inbox.drop(swap(1, tick=35), swap(2, at(9), "0xf2", tick=0))
     table.catch_up()
     assert rows_of(table.read(), "tick_gap", "beyond_fees") == [(35, False)]

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,10 +127,10 @@ def _follow(
             return export_watch.live_export_roll_up(spark, feed, output, **limits)
         swaps = read_feed(spark, feed, **limits)
         if live_table == "exit-alerts":
-            return alerts.live_exit_alerts(swaps, read_table(spark, source, "positions"), output)
+            return alerts.live_exit_alerts(swaps, partial(read_table, spark, source, "positions"), output)
         if live_table == "price-gaps":
-            return alerts.live_price_gaps(swaps, read_table(spark, source, "pools"), output)
-        dimensions = read_tables(spark, source, "pools", "tokens", "prices")
+            return alerts.live_price_gaps(swaps, partial(read_table, spark, source, "pools"), output)
+        dimensions = partial(read_tables, spark, source, "pools", "tokens", "prices")
         if live_table in _VALUED_TABLES:
             return _VALUED_TABLES[live_table](swaps, dimensions, output)
         if not revision_feed:

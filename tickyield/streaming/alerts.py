@@ -1,5 +1,7 @@
 """Live warnings about prices: positions that fall out of range, and pools of one market that drift apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) ->
     )
 
 
-def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> LiveTable:
+def live_exit_alerts(feed: DataFrame, positions: Callable[[], DataFrame], output: str) -> LiveTable:
     """One alert per position whose range the price has left."""
     spark = feed.sparkSession
 
@@ -86,7 +88,7 @@ def live_exit_alerts(feed: DataFrame, positions: DataFrame, output: str) -> Live
         return read_stored(spark, f"{output}/table", ALERTS)
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        alerts = stage(spark, f"{output}/staged", batch, ALERTS, lambda: first_breaches(positions, swaps, read()))
+        alerts = stage(spark, f"{output}/staged", batch, ALERTS, lambda: first_breaches(positions(), swaps, read()))
         write_table(alerts, f"{output}/table")
 
     return LiveTable(feed.select("contract_address", "evt_block_time", "evt_seq", "tick"), output, merge, read)
@@ -119,12 +121,13 @@ def price_gaps(closes: DataFrame, pools: DataFrame) -> DataFrame:
     return skewed_join(lower, higher, market).where("pool_a < pool_b").withColumns(gap).selectExpr(*PRICE_GAPS)
 
 
-def live_price_gaps(feed: DataFrame, pools: DataFrame, output: str) -> LiveTable:
+def live_price_gaps(feed: DataFrame, pools: Callable[[], DataFrame], output: str) -> LiveTable:
     """Half-hour price gaps between the fee tiers of each market, from the swaps that arrive in time."""
     day = cols(event_day=event_day("window_start"))
 
     def combine(log: DataFrame) -> DataFrame:
-        return price_gaps(log.groupBy("pool", "window_start").agg(*aggs(close="max(close)")), pools).withColumns(day)
+        closes = log.groupBy("pool", "window_start").agg(*aggs(close="max(close)"))
+        return price_gaps(closes, pools()).withColumns(day)
 
     ledger = Ledger(feed.sparkSession, output, _CLOSES, PRICE_GAPS, combine)
 

@@ -13,6 +13,9 @@ from tickyield.session import session_setting
 DISORDER_SETTING = "spark.tickyield.feedDisorder"
 DEFAULT_DISORDER = "1 day"
 
+# Gives the pools, tokens and prices. It is asked on every micro-batch, so it can return ones that have grown.
+Dimensions = Callable[[], list[DataFrame]]
+
 _STARTING = Lock()
 
 

@@ -79,9 +79,12 @@ def play(table: LiveTable, *replays: Replay) -> DataFrame:
 
 
 def replay_swaps(
-    live: Callable[[DataFrame, Standing, str], LiveTable], swaps: DataFrame, standing: Standing, output: str | None
+    live: Callable[[DataFrame, Callable[[], Standing], str], LiveTable],
+    swaps: DataFrame,
+    standing: Standing,
+    output: str | None,
 ) -> DataFrame:
-    """Play swaps through the live table that ``live`` makes of a feed, the standing tables and an output folder."""
+    """Play swaps through the table of a ``live_*`` function while the other tables that it needs stand still."""
     output = output or new_folder(swaps.sparkSession, live.__name__)
     history = Replay.of_table(swaps, f"{output}/replay")
-    return play(live(history.feed(), standing, output), history)
+    return play(live(history.feed(), lambda: standing, output), history)

@@ -17,7 +17,7 @@ from tickyield.schemas import SOURCES, Schema
 from tickyield.session import run_together
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.streaming.feeds import LiveTable, first_deliveries
+from tickyield.streaming.feeds import Dimensions, LiveTable, first_deliveries
 from tickyield.streaming.replay import Replay, play
 from tickyield.workspace import new_folder
 
@@ -64,18 +64,18 @@ def price_token_fees(fees: DataFrame, prices: DataFrame) -> DataFrame:
     return fees.withColumns(cols(dollars=dollars)).groupBy("pool", "event_day").agg(*figures)
 
 
-def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: list[DataFrame], output: str) -> LiveTable:
-    """Daily fees from a feed of swaps and one of revisions, given the standing pools, tokens and prices.
+def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
+    """Daily fees from a feed of swaps and one of revisions to the prices of ``dimensions``.
 
     Both feeds run in one query, so the table has a single writer however they interleave.
     """
     spark = swaps.sparkSession
-    pools, tokens, prices = dimensions
     fee_log = DailyTable(spark, f"{output}/fees", _TOKEN_FEES)
     revision_log = DailyTable(spark, f"{output}/revisions", SOURCES["price_revisions"], day="price_day")
     table = DailyTable(spark, f"{output}/table", DAILY_FEES)
 
     def merge(rows: DataFrame, batch: str) -> None:
+        pools, tokens, prices = dimensions()
         new_fees = token_fees(rows.where("evt_seq IS NOT NULL"), pools, tokens)
         new_revisions = rows.where("revision_id IS NOT NULL").selectExpr(*revision_log.schema)
         traded, revised = run_together(
@@ -105,5 +105,5 @@ def stream_repriced_daily_fees(spark: SparkSession, source: Source, output: str
         lambda: Replay.of_table(swaps, f"{output}/replay/swaps"),
         lambda: Replay.of_table(revisions, f"{output}/replay/revisions", arrival="revised_at"),
     )
-    live = live_daily_fees(trades.feed(), corrections.feed("price_revisions"), dimensions, output)
+    live = live_daily_fees(trades.feed(), corrections.feed("price_revisions"), lambda: dimensions, output)
     return play(live, trades, corrections)

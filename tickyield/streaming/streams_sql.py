@@ -41,12 +41,14 @@ SELECT pool, min(evt_block_time) AS started_at, max(evt_block_time) AS ended_at,
 FROM (SELECT *, count(*) FILTER (opens) OVER ({IN_ORDER}) AS burst FROM marked) GROUP BY pool, burst"""
 
 STREAM_RANGE_EXIT_ALERTS_SQL = """
-SELECT position_id, lower(provider) AS provider, lower(p.pool) AS pool, evt_seq, evt_block_time, tick,
-    CASE WHEN tick < tick_lower THEN 'down' ELSE 'up' END AS exit_side
-FROM positions p JOIN swaps s ON lower(s.contract_address) = lower(p.pool)
-WHERE tick_lower < tick_upper AND (tick < tick_lower OR tick >= tick_upper)
-    AND evt_block_time >= opened_at AND (closed_at IS NULL OR evt_block_time < closed_at)
-QUALIFY row_number() OVER (PARTITION BY position_id ORDER BY evt_block_time, evt_seq) = 1"""
+SELECT position_id, lower(provider) AS provider, lower(pool) AS pool, breach.evt_seq, breach.evt_block_time,
+    breach.tick, CASE WHEN breach.tick < tick_lower THEN 'down' ELSE 'up' END AS exit_side
+FROM (SELECT position_id, min(struct_pack(evt_block_time, evt_seq, tick)) AS breach
+      FROM positions p JOIN swaps s ON lower(s.contract_address) = lower(p.pool)
+      WHERE tick_lower < tick_upper AND (tick < tick_lower OR tick >= tick_upper)
+          AND evt_block_time >= opened_at AND (closed_at IS NULL OR evt_block_time < closed_at)
+      GROUP BY position_id)
+JOIN positions USING (position_id)"""
 
 STREAM_TIER_PRICE_GAPS_SQL = f"""
 WITH closes AS (

@@ -1,6 +1,6 @@
 """Per-swap values, buckets, sliding windows, sessions and the snapshot, kept current from a swap feed.
 
-Each ``live_*`` function takes any streaming DataFrame of swaps and the standing pools, tokens and prices.
+Each ``live_*`` function takes any streaming DataFrame of swaps and a way to get pools, tokens and prices.
 Each ``stream_*`` job plays a source's stored swaps through it.
 
 Spark's state store only removes redeliveries. Totals are kept in storage rather than in windowed state, so that
@@ -26,12 +26,9 @@ from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.store import DailyTable, read_stored, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.streaming.feeds import LiveTable, first_deliveries
+from tickyield.streaming.feeds import Dimensions, LiveTable, first_deliveries
 from tickyield.streaming.replay import replay_swaps
 
-# Pools, tokens and prices.
-Dimensions = list[DataFrame]
-
 SLIDING_HALF_HOURS = 4
 
 # Half an hour is both the longest pause within a session and the width of a bucket, so a bucket's swaps
@@ -67,7 +64,7 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     table = swap_table(feed.sparkSession, f"{output}/table")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        table.record_batch(swap_rows(value_swaps(swaps, *dimensions)), batch)
+        table.record_batch(swap_rows(value_swaps(swaps, *dimensions())), batch)
 
     return LiveTable(first_deliveries(feed), output, merge, table.read)
 
@@ -90,7 +87,7 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
     ledger = bucket_ledger(feed.sparkSession, output)
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        totals = buckets.bucket_totals(value_swaps(swaps.where(ARRIVED_IN_TIME), *dimensions))
+        totals = buckets.bucket_totals(value_swaps(swaps.where(ARRIVED_IN_TIME), *dimensions()))
         late = swaps.where(f"NOT {ARRIVED_IN_TIME}").hint("rebalance")
         run_together(
             swaps.sparkSession,
@@ -130,7 +127,7 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
 
     def merge(swaps: DataFrame, batch: str) -> None:
         days = f"explode(array_distinct(transform({starts}, start -> {event_day('start')})))"
-        ledger.merge(buckets.bucket_totals(value_swaps(swaps, *dimensions)).withColumns(cols(event_day=days)), batch)
+        ledger.merge(buckets.bucket_totals(value_swaps(swaps, *dimensions())).withColumns(cols(event_day=days)), batch)
 
     return LiveTable(first_deliveries(feed.where(ARRIVED_IN_TIME)), output, merge, ledger.read)
 
@@ -175,7 +172,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
         def rejoined() -> DataFrame:
             ends = {"started_at": "min(evt_block_time)", "ended_at": "max(evt_block_time)"}
-            stretches = buckets.bucket_totals(value_swaps(swaps, *dimensions), **ends)
+            stretches = buckets.bucket_totals(value_swaps(swaps, *dimensions()), **ends)
             sessions = join_sessions(stretches.unionByName(table.read(days), allowMissingColumns=True))
             return sessions.withColumns(cols(end_day=event_day("ended_at")))
 
@@ -208,7 +205,7 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
         return read_stored(spark, f"{output}/table", SNAPSHOT)
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        days = log.record_batch(buckets.bucket_totals(value_swaps(swaps, *dimensions)), batch)
+        days = log.record_batch(buckets.bucket_totals(value_swaps(swaps, *dimensions())), batch)
 
         def newest() -> DataFrame:
             stored = read()
