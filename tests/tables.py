@@ -65,6 +65,11 @@ def revision(number: int, address: str, dollars: float | None, issued: datetime,
     return {**price(address, dollars, day), "revision_id": number, "revised_at": issued}
 
 
+def position(number: int, lower: int, upper: int, opened: datetime = START, closed: datetime | None = None) -> dict:
+    """A position with a tenth of the liquidity of a :func:`swap`."""
+    return dict(zip(SOURCES["positions"], (number, "0xD1", "0xF1", lower, upper, str(10**20), opened, closed)))
+
+
 # One pool whose tokens cost 2 and 3 dollars for two weeks.
 PLAIN_MARKET = {
     "pools": [pool("0xF1")],

@@ -87,7 +87,7 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: Dimensio
             current = revise_prices(prices.where(F.col("price_day").isin(*days)), revision_log.read(days))
             table.replace_days(price_token_fees(fee_log.read(days), current), days)
 
-    both = first_deliveries(swaps).unionByName(revisions, allowMissingColumns=True)
+    both = first_deliveries(swaps.drop("sender")).unionByName(revisions, allowMissingColumns=True)
     return LiveTable(both, output, merge, lambda: table.read().selectExpr(*DAILY_FEES))
 
 

@@ -59,6 +59,11 @@ def _replay(live: Callable[..., LiveTable], spark: SparkSession, source: Source,
     return replay_swaps(live, swaps, dimensions, output)
 
 
+def _timely_events(feed: DataFrame) -> DataFrame:
+    """Each swap that arrives in time, once. Spark cannot see what a merge leaves unused, so the sender goes here."""
+    return first_deliveries(feed.where(ARRIVED_IN_TIME).drop("sender"))
+
+
 def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
     """The per-swap table, to which every event is appended once."""
     table = swap_table(feed.sparkSession, f"{output}/table")
@@ -129,7 +134,7 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
         days = f"explode(array_distinct(transform({starts}, start -> {event_day('start')})))"
         ledger.merge(buckets.bucket_totals(value_swaps(swaps, *dimensions())).withColumns(cols(event_day=days)), batch)
 
-    return LiveTable(first_deliveries(feed.where(ARRIVED_IN_TIME)), output, merge, ledger.read)
+    return LiveTable(_timely_events(feed), output, merge, ledger.read)
 
 
 @job
@@ -178,8 +183,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
         table.replace_days(stage(spark, f"{output}/staged", batch, stored, rejoined), days)
 
-    in_time = first_deliveries(feed.where(ARRIVED_IN_TIME))
-    return LiveTable(in_time, output, merge, lambda: table.read().selectExpr(*SESSIONS))
+    return LiveTable(_timely_events(feed), output, merge, lambda: table.read().selectExpr(*SESSIONS))
 
 
 @job
@@ -219,7 +223,7 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
         if days:
             write_table(stage(spark, f"{output}/staged", batch, SNAPSHOT, newest), f"{output}/table")
 
-    return LiveTable(feed, output, merge, read)
+    return LiveTable(feed.drop("sender"), output, merge, read)
 
 
 @job
