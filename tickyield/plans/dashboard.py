@@ -57,9 +57,10 @@ def bucket_series(buckets: DataFrame, pair: str) -> DataFrame:
 def swap_series(stored: DataFrame, pair: str) -> DataFrame:
     """One pair's stored swaps in time order. Each pool with that label is its own series, numbered from 1.
 
-    Copies of a swap are ordered by their place in the files, so that even they can be spread over tasks.
+    Copies of a swap are ordered by their place in the Parquet files, so that even they can be spread over tasks.
     """
-    chosen = select_pairs(stored, [pair]).withColumns(cols(place="monotonically_increasing_id()"))
+    place = "xxhash64(_metadata.file_path, _metadata.row_index)"
+    chosen = select_pairs(stored, [pair]).withColumns(cols(place=place))
     sliced = slice_history(chosen, "place").number(chosen)
     return (
         with_running_sums(sliced, ["pool"], f"{EVENT_ORDER}, place", points="1")

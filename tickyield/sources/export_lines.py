@@ -26,7 +26,8 @@ _NEEDED = ("evt_block_time", *_LABELS, *_TICKS, *_DOLLARS)
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the export files under a folder: ``file_name``, ``line_no`` and ``line_text``."""
-    return materialize(number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder)))
+    located = locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
+    return materialize(number_lines(materialize(with_positions(located))))
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -49,10 +50,17 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. A large file's splits are numbered apart, then offset."""
-    positioned = located.withColumns(cols(slice="split", position="monotonically_increasing_id()"))
-    numbered = with_running_sums(positioned, ["file_name"], "position", lines="1")
+def with_positions(located: DataFrame) -> DataFrame:
+    """Add ``position``, which rises along each split, to lines that are still in the order of reading."""
+    return located.withColumns(cols(position="monotonically_increasing_id()"))
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Number each file's lines from 1. A large file's splits are numbered apart, then offset.
+
+    The lines are read twice, so they must be stored or a micro-batch: two scans may split files differently.
+    """
+    numbered = with_running_sums(positioned.withColumnRenamed("split", "slice"), ["file_name"], "position", lines="1")
     return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
 
 

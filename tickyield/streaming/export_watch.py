@@ -7,7 +7,7 @@ from tickyield.plans.dashboard import union_series
 from tickyield.plans.exports import file_buckets, import_lines
 from tickyield.registry import job
 from tickyield.schemas import Schema
-from tickyield.sources.export_lines import locate_lines, number_lines
+from tickyield.sources.export_lines import locate_lines, number_lines, with_positions
 from tickyield.sources.store import read_stored, write_table
 from tickyield.sources.tables import Source, read_table
 from tickyield.streaming.feeds import LiveTable
@@ -47,7 +47,7 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
 
     def merge(located: DataFrame, batch: str) -> None:
         path = {table: f"{output}/{table}/batch={batch}" for table in ("swaps", "quarantine", "buckets", "ledger")}
-        lines = write_table(number_lines(located), f"{output}/staged")
+        lines = write_table(number_lines(with_positions(located)), f"{output}/staged")
         swaps = import_lines(lines, path["swaps"], path["quarantine"])
         buckets = write_table(file_buckets(swaps), path["buckets"])
         write_table(file_receipts(lines, swaps, buckets), path["ledger"])
