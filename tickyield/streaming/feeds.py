@@ -1,9 +1,11 @@
 """Live feeds, and the frame in which a stored table follows one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,8 +33,15 @@ def first_deliveries(swaps: DataFrame) -> DataFrame:
     is behind the watermark, however much later it comes, and no swap is lost for having an old block time.
     For a feed in no order at all, set the disorder to 'any': ids are then remembered for ever.
     """
+
+    # A stream's deduplication doesn't combine before its shuffle, so a flood of copies would reach one task.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["evt_seq"].to_numpy(), return_index=True)[1])
+
+    thinned = swaps.mapInArrow(drop_nearby_copies, swaps.schema)
     disorder = swaps.sparkSession.conf.get(DISORDER_SETTING, DEFAULT_DISORDER)
-    remembered = swaps if disorder == "any" else swaps.withWatermark("ingested_at", disorder)
+    remembered = thinned if disorder == "any" else thinned.withWatermark("ingested_at", disorder)
     return remembered.dropDuplicates(["evt_seq", "ingested_at"])
 
 
