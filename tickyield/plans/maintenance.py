@@ -20,7 +20,7 @@ from tickyield.schemas import BUCKETS, SOURCES, Schema
 from tickyield.session import run_together
 from tickyield.sources.ledgers import Ledger
 from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table, write_table
-from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
+from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_tables
 from tickyield.workspace import materialize, materialize_observing, new_folder
 
 DEFAULT_BACKFILL_DAYS = (date(2024, 2, 26), date(2024, 3, 10))
@@ -113,6 +113,7 @@ def bucket_incremental_upsert(spark: SparkSession, source: Source, output: str |
     once, or again if it has grown since. The table ends up equal to a full rebuild.
     """
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
+    check_unique_keys(*dimensions)
     ledger = bucket_ledger(spark, output or new_folder(spark, "bucket-loads"))
     merge_weekly_loads(ledger, swaps, dimensions)
     return ledger.read().withColumns(cols(last_load="date(last_load)"))
@@ -123,6 +124,7 @@ def backfill_swaps(table: DailyTable, market: list[DataFrame], first_day: date,
     if "batch" in table.read(table.days()[:1]).columns:
         raise ValueError(f"{table.path} is fed by a stream, which takes in late swaps by itself")
     swaps, *dimensions = market
+    check_unique_keys(*dimensions)
     metrics = value_swaps(within_days(swaps, "evt_block_time", first_day, last_day), *dimensions)
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     table.replace_days(swap_rows(metrics), days)
@@ -189,6 +191,7 @@ def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataF
     """
     spark = table.spark
     swaps, pools, tokens, prices = market
+    check_unique_keys(pools, tokens, prices)
     pool_day = ["pool", "event_day"]
     holders = pools.selectExpr("lower(pool) AS pool", "explode(array(lower(token0), lower(token1))) AS token")
     touched, seen = materialize_observing(

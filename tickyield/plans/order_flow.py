@@ -185,5 +185,8 @@ def find_round_trips(metrics: DataFrame, imbalance: float = ROUND_TRIP_IMBALANCE
 
 @job
 def wash_trading_fees(spark: SparkSession, source: Source, imbalance: float = ROUND_TRIP_IMBALANCE) -> DataFrame:
-    """Find the fees that come from traders who end the day where they began, as wash traders do."""
+    """Find the fees that come from traders who end the day where they began, as wash traders do.
+
+    Such volume is often staged to make a pool look attractive. A row is one pool and day that had any.
+    """
     return find_round_trips(read_valued_swaps(spark, source), imbalance)

@@ -175,5 +175,8 @@ def provider_results(incomes: DataFrame, values: DataFrame) -> DataFrame:
 
 @job
 def provider_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which providers' fees made up for what their positions lost against holding the tokens."""
+    """Show which providers' fees made up for what their positions lost against holding the tokens.
+
+    A row is one provider. ``capital_usd`` is what their opening tokens would be worth at the end of each position.
+    """
     return provider_results(position_fee_income(spark, source), position_value_vs_hold(spark, source))

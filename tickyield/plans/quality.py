@@ -174,7 +174,10 @@ def measure_lateness(metrics: DataFrame) -> DataFrame:
 
 @job
 def late_swap_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Show per day what the live tables miss through late swaps, to decide which days to backfill."""
+    """Show per day what the live tables miss through late swaps, to decide which days to backfill.
+
+    Late means over two hours after the block. Each event counts once.
+    """
     return measure_lateness(read_valued_swaps(spark, source))
 
 
@@ -294,7 +297,10 @@ def find_lost_pegs(prices: DataFrame, stablecoins: DataFrame, buckets: DataFrame
 
 @job
 def stablecoin_depeg_days(spark: SparkSession, source: Source, tolerance: float = PEG_TOLERANCE) -> DataFrame:
-    """Find the days on which taking a stablecoin for one dollar is wrong, and how much is at stake."""
+    """Find the days on which taking a stablecoin for one dollar is wrong, and how much is at stake.
+
+    A row is one stablecoin and day. Filled and derived prices assume the peg, so they mislead around such days.
+    """
     buckets = read_buckets(spark, source, "token0", "token1")
     return find_lost_pegs(*read_tables(spark, source, "prices", "stablecoins"), buckets, tolerance)
 

@@ -97,7 +97,10 @@ def follow_up_pockets(metrics: DataFrame) -> DataFrame:
 
 @job
 def pocket_persistence(spark: SparkSession, source: Source) -> DataFrame:
-    """Test whether the ranges that paid above average in one week go on paying more in the next."""
+    """Test whether the ranges that paid above average in one week go on paying more in the next.
+
+    Picking ticks by past yield is sound only where ``lift`` stays above 1. A row is one pool and the later week.
+    """
     return follow_up_pockets(read_valued_swaps(spark, source))
 
 

@@ -95,5 +95,8 @@ def _band_value(tick: str, priced_at: str) -> str:
 
 @job
 def band_recenter_returns(spark: SparkSession, source: Source, reach: int = BAND_REACH) -> DataFrame:
-    """Show in which pools keeping a band around the price earned more in fees than it lost and cost."""
+    """Show in which pools keeping a band around the price earned more in fees than it lost and cost.
+
+    A row is one pool. Running it with several reaches shows which band width would have suited it.
+    """
     return recentering_returns(*read_tables(spark, source, "swaps", "pools"), reach)
