@@ -78,7 +78,8 @@ def test_leaders_are_picked_before_the_shuffle(spark, small_market, plan_of, nam
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_market)))
 
 
-def test_pair_and_day_filters_reach_parquet(spark, small_market, plan_of):
+def test_pool_pair_and_day_filters_reach_parquet(spark, small_market, plan_of):
+    assert "LessThanOrEqual(contract_address,0xab)" in plan_of(read_valued_swaps(spark, small_market, ["0xAb"]))
     assert "EqualTo(symbol0,KIVRO)" in plan_of(JOBS["pair_bucket_series"](spark, small_market))
     one_day = within_days(read_table(spark, small_market, "swaps"), "evt_block_time", DAY, DAY)
     assert "GreaterThanOrEqual(evt_block_time" in plan_of(one_day)

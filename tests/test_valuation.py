@@ -91,6 +91,15 @@ def test_pool_list_ignores_case_repeats_and_strangers(golden):
     assert value_swaps(*golden, addresses=[]).isEmpty()
 
 
+@pytest.mark.parametrize("strangers", [0, 40])
+def test_pool_list_finds_every_spelling_and_nothing_between(spark, tmp_path, strangers):
+    spellings = ["0xa1b", "0xA1B", "0xa1B", "0XA1b", "0xB00"]
+    swaps = [swap(number, pool=address) for number, address in enumerate(spellings)]
+    source = write_source(tmp_path, swaps=swaps, pools=[pool("0xa1b"), pool("0xb00")])
+    addresses = iter(["0xA1b", *(f"0x{number}" for number in range(strangers))])
+    assert rows_of(value_swaps(*read_tables(spark, source, *MARKET_TABLES), addresses), "evt_seq") == [0, 1, 2, 3]
+
+
 def test_bad_parameters_are_refused(golden):
     with pytest.raises(ValueError, match="boundary"):
         value_swaps(*golden, boundary="nearest")

@@ -1,6 +1,7 @@
 """Valuing swaps: the active range, its reserves, the fee, and the fee per dollar of those reserves."""
 
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ SWAP_POOL = "lower(coalesce(contract_address, ''))"
 # Pool addresses in any case: a list, or a table with a ``pool`` column. None stands for all pools.
 PoolList = Iterable[str] | DataFrame | None
 
+# A longer pool list would cost more to test against Parquet statistics than it could skip.
+MAX_PUSHED_ADDRESSES = 25
+
 RANGE_PRICES = {
     "low_tick_price": pool_math.tick_price("low_tick"),
     "top_tick_price": pool_math.tick_price("top_tick"),
@@ -40,6 +44,19 @@ def filter_pools(rows: DataFrame, addresses: PoolList) -> DataFrame:
     return rows.where(F.col("pool").isin([address.lower() for address in addresses]))
 
 
+def _skip_other_pools(swaps: DataFrame, addresses: list[str]) -> DataFrame:
+    """Narrow raw swaps by a test that, unlike a lower-cased match, is pushed down to Parquet.
+
+    Every spelling of an address's digits sorts between their upper and their lower case.
+    """
+    if len(addresses) > MAX_PUSHED_ADDRESSES:
+        return swaps
+    possible = F.lit(False)
+    for prefix, address in product(("0x", "0X"), addresses):
+        possible |= F.col("contract_address").between(prefix + address[2:].upper(), prefix + address[2:].lower())
+    return swaps.where(possible)
+
+
 def normalize_swaps(swaps: DataFrame) -> DataFrame:
     """Swaps with a lower-case ``pool`` and sender, their UTC ``event_day``, and amounts as doubles."""
     normal = {name: parse_integer(name) for name in ("amount0", "amount1", "liquidity")}
@@ -150,6 +167,9 @@ def value_swaps(
 
     A missing price is never guessed: figures that need it are null. Extra swap columns pass through.
     """
+    if addresses is not None and not isinstance(addresses, DataFrame):
+        addresses = list(addresses)
+        swaps = _skip_other_pools(swaps, addresses)
     described = join_market(filter_pools(normalize_swaps(swaps), addresses), pools, tokens, prices)
     return with_values(filter_known_tokens(described), boundary)
 
