@@ -36,13 +36,16 @@ def test_with_large_dimensions_swaps_are_shuffled_once(spark, small_market, plan
         plan = plan_of(read_valued_swaps(spark, small_market))
     assert all("_shards" in columns for columns in re.findall(r"\) BroadcastExchange\nInput(.*)", plan))
     assert sum("amount0" in columns for columns in re.findall(r"\) Exchange\nInput(.*)", plan)) == 1
+    with session_setting(spark, *NO_BROADCAST):
+        assert "sender" not in plan_of(bucket_metrics(read_valued_swaps(spark, small_market)))
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_row(spark):
-    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id > 900 THEN 1 WHEN id > 9 THEN id END AS pool")
+@pytest.mark.parametrize("salt", ["id", "pool"], ids=["distinct rows", "rows that all look alike"])
+def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, salt):
+    rows = spark.range(0, 9_000, 1, 40).selectExpr("id", "if(id > 900, 1, if(id > 9, id, NULL)) AS pool")
     table = spark.range(500).selectExpr("id AS pool", "2 * id AS fee")
     with session_setting(spark, *NO_BROADCAST), session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = salted_join(rows, table, ["pool"], salt=["id"], how="left")
+        joined = salted_join(rows, table, ["pool"], salt=[salt], how="left")
         assert rows_of(joined, "id", "fee") == rows_of(rows.join(table, "pool", "left"), "id", "fee")
         per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
         assert max(rows_of(per_task, "count")) < 5_000

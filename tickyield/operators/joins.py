@@ -47,6 +47,9 @@ def salted_join(
     shards by a hash of their ``salt`` columns, and its row of the table is repeated in every shard. A key is
     hot if it has more than one shard's share of all rows, so there are fewer hot keys than shards, and that
     list can be broadcast whatever the data.
+
+    The hash takes in the input partition too, so that even identical rows are spread. Spark pushes no filter
+    past that, so selective filters belong before the join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -61,7 +64,7 @@ def salted_join(
     def in_shards(side: DataFrame, shard: str) -> DataFrame:
         return side.join(F.broadcast(hot), list(keys), "left").withColumns(cols(_shard=shard)).drop("_shards")
 
-    spread = in_shards(rows, f"int(pmod(xxhash64({', '.join(salt)}), coalesce(_shards, 1)))")
+    spread = in_shards(rows, f"int(pmod(xxhash64(spark_partition_id(), {', '.join(salt)}), coalesce(_shards, 1)))")
     repeated = in_shards(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
     return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
 

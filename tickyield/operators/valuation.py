@@ -165,7 +165,8 @@ def value_swaps(
 ) -> DataFrame:
     """One row per delivered swap of a pool with known tokens, with its range, reserves, fees and yield.
 
-    A missing price is never guessed: figures that need it are null. Extra swap columns pass through.
+    A missing price is never guessed: figures that need it are null. Extra swap columns pass through. To value
+    part of a large history, filter the swaps rather than the result.
     """
     if addresses is not None and not isinstance(addresses, DataFrame):
         addresses = list(addresses)
