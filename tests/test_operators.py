@@ -171,7 +171,7 @@ def test_components_of_long_shuffled_chains(spark):
     links = [link for chain in chains for link in pairwise(chain)] + [(name, name) for name in names[698:]]
     found = connected_components(frame(spark, "token0 string, token1 string", links + links[:9]))
     groups = [*chains, names[698:699], names[699:]]
-    assert dict(rows_of(found, "token", "component")) == {name: min(group) for group in groups for name in group}
+    assert dict(rows_of(found, "node", "component")) == {name: min(group) for group in groups for name in group}
 
 
 @pytest.mark.parametrize(("plain_passes", "ring_size"), [(99, 8), (0, 150)])

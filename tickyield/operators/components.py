@@ -1,7 +1,7 @@
-"""Connected components of the graph whose nodes are tokens and whose links are pools.
+"""Connected components of a graph, such as that of tokens linked by pools.
 
-Each pass ends in a minimum per token, which is combined before the shuffle, so a hub token's links never gather
-in one task; and in a table in the shared folder, so the lineage stays short.
+Each pass ends in a minimum per node, which is combined before the shuffle, so a hub's links never gather in one
+task; and in a table in the shared folder, so the lineage stays short.
 """
 
 from pyspark.sql import DataFrame
@@ -12,32 +12,32 @@ from tickyield.workspace import materialize, materialize_observing
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``token`` of the links (``token0``, ``token1``) with the lowest token it reaches: ``component``.
+    """Label each ``node`` in the two columns of ``links`` with the lowest node that it reaches: ``component``.
 
-    Every token points at the lowest token known to be connected with it. In each pass, a link whose ends
-    disagree offers the lower label to both ends and to the higher label, and every token skips ahead to its
+    Every node points at the lowest node known to be connected with it. In each pass, a link whose ends
+    disagree offers the lower label to both ends and to the higher label, and every node skips ahead to its
     label's label. The passes needed grow with the logarithm of a chain's length.
     """
-    links = materialize(links.select("token0", "token1"))
+    links = materialize(links.toDF("node0", "node1"))
     labels = materialize(
-        links.selectExpr("explode(array(token0, token1)) AS token", "least(token0, token1) AS component")
-        .groupBy("token")
+        links.selectExpr("explode(array(node0, node1)) AS node", "least(node0, node1) AS component")
+        .groupBy("node")
         .agg(*aggs(component="min(component)"))
     )
     while True:
         ends = links
         for side in (0, 1):
-            ends = skewed_join(ends, labels.toDF(f"token{side}", f"label{side}"), [f"token{side}"])
+            ends = skewed_join(ends, labels.toDF(f"node{side}", f"label{side}"), [f"node{side}"])
         offers = ends.where("label0 <> label1").selectExpr(
-            "explode(array(token0, token1, greatest(label0, label1))) AS token", "least(label0, label1) AS offer"
+            "explode(array(node0, node1, greatest(label0, label1))) AS node", "least(label0, label1) AS offer"
         )
         skips = skewed_join(labels, labels.toDF("component", "offer"), ["component"])
         lowered = (
             skips.unionByName(offers, allowMissingColumns=True)
-            .groupBy("token")
+            .groupBy("node")
             .agg(*aggs(changed="min(offer) < min(component)", component="min(offer)"))
         )
         lowered, progress = materialize_observing(lowered, changed="count_if(changed)")
-        labels = lowered.select("token", "component")
+        labels = lowered.select("node", "component")
         if not progress["changed"]:
             return labels

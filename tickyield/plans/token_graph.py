@@ -31,7 +31,7 @@ def _both_ways(pools: DataFrame, *keys: str, cost: str = "0", preference: str =
 def group_tokens(pools: DataFrame, stablecoins: DataFrame) -> DataFrame:
     """Each token with the group that pools connect it to, the group's size, and whether it has a stablecoin."""
     pools = normalize_pools(pools)
-    labels = connected_components(pools)
+    labels = connected_components(pools.select("token0", "token1")).withColumnRenamed("node", "token")
     mentions = pools.selectExpr("token0 AS token", "true AS by_pool").union(
         _stable_tokens(stablecoins).selectExpr("token", "false")
     )
