@@ -29,8 +29,8 @@ MIN_STEM_BYTES, MAX_STEM_BYTES = 4, 12
 
 # A stem becomes a feature if it is this many times as common in confirmed documents as in all, and if that is
 # no accident by a likelihood-ratio test.
-MIN_LIFT = 2.0
-MIN_LOG_LIKELIHOOD = 6.0
+MIN_LIFT = 3.0
+MIN_LOG_LIKELIHOOD = 4.0
 
 # Rates of stems are taken as if every text had this many more words, so that one word in a short text is no flood.
 EXTRA_WORDS = 20
@@ -52,7 +52,7 @@ def train_toxicity(
     prior: float | None = None,
     max_positives: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_stems: int = 2048,
+    max_stems: int = 8192,
     penalty: float = 1e-4,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1, against all documents.
@@ -94,13 +94,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def non_negative_risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
-    """Slopes of the prior-corrected logistic risk. While the risk on clean text is negative, they only raise it."""
+    """Slopes of the prior-corrected risk under the sigmoid loss, by margin.
+
+    The risk on clean text is that of the unlabelled rows minus the prior times that of the positive ones. While
+    this estimate is negative, the slopes only lead back up to zero.
+    """
     toxic_share = prior * positive / positive.sum()
     clean_share = ~positive / (~positive).sum() - toxic_share
-    clean_slopes = clean_share * sigmoid(margins)
-    if (clean_share * np.logaddexp(0, margins)).sum() < 0:
-        return -clean_slopes
-    return clean_slopes - toxic_share * sigmoid(-margins)
+    score = sigmoid(margins)
+    share = -clean_share if (clean_share * score).sum() < 0 else clean_share - toxic_share
+    return share * score * (1 - score)
 
 
 def _draw(ids: DataFrame, size: int, positive: bool) -> DataFrame:
@@ -124,7 +127,7 @@ def _telling_stems(texts: DataFrame, confirmed: DataFrame, confirmed_share: floa
 
 def _sample_features(sample: DataFrame, stems: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """The sample's features and whether each row is a positive, in an order that partitioning cannot change."""
-    schema = "doc_id long, positive boolean, column array<short>, value array<float>"
+    schema = "doc_id long, positive boolean, column array<int>, value array<float>"
     table = sample.mapInArrow(partial(_featurize, stems=stems), schema).toArrow()
     table = table.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
     row = owners(offsets_of(pc.list_value_length(table["column"]).to_numpy()))
@@ -178,7 +181,7 @@ def _featurize(batches: Iterator[pa.RecordBatch], stems: np.ndarray) -> Iterator
             {
                 "doc_id": chunk["doc_id"],
                 "positive": chunk["positive"],
-                "column": pa.ListArray.from_arrays(offsets, pa.array(rows.column, pa.int16())),
+                "column": pa.ListArray.from_arrays(offsets, rows.column.astype(np.int32)),
                 "value": pa.ListArray.from_arrays(offsets, rows.value.astype(np.float32)),
             }
         )
