@@ -19,13 +19,14 @@ ALPHABET = 256
 def kneser_ney(grams: DataFrame, order: int) -> DataFrame:
     """The ``probability`` of each counted n-gram's last byte given the others, beside its model, key and uses.
 
-    N-grams with a ``count`` of 0 get theirs by backing off, in the end to all bytes being equally likely.
+    N-grams with a ``count`` of 0 get theirs by backing off, in the end to all bytes being equally likely. So do
+    those seen only once, which are pruned: a text must not seem likely just because the model was counted on it.
     """
     counts = materialize(_adjusted_counts(grams, order))
     context = "PARTITION BY model, width, key >> 8"
     weights = materialize(
         counts.join(join_side(_discounts(counts)), ["model", "width"])
-        .withColumns(cols(discount="CASE count WHEN 0 THEN 0D WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END"))
+        .withColumns(cols(discount="if(seen <= 1, count, CASE count WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END)"))
         .selectExpr(
             "model",
             "width",
@@ -52,12 +53,16 @@ def _suffix(width: int) -> str:
 
 
 def _adjusted_counts(grams: DataFrame, order: int) -> DataFrame:
-    """N-grams of every ``width``. A shorter one counts the distinct bytes seen before it, unless it starts a text."""
-    levels = [grams.selectExpr("model", f"{order} AS width", "key", "uses", "count")]
+    """N-grams of every ``width``, and how often each was ``seen``.
+
+    The ``count`` of a shorter one is the number of distinct bytes seen before it, unless it starts a text.
+    """
+    levels = [grams.selectExpr("model", f"{order} AS width", "key", "uses", "count AS seen", "count")]
     for width in range(order - 1, 0, -1):
         adjusted = f"sum(if(key >> {8 * (width - 1)} = {START}, count, least(count, 1)))"
         shortened = levels[-1].withColumns(cols(width=str(width), key=_suffix(width)))
-        levels.append(shortened.groupBy("model", "width", "key").agg(*aggs(uses="sum(uses)", count=adjusted)))
+        sums = aggs(uses="sum(uses)", seen="sum(seen)", count=adjusted)
+        levels.append(shortened.groupBy("model", "width", "key").agg(*sums))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickyield.functions.sql import aggs, cols
 from tickyield.llm.arrays import Words, binary_array, bytes_of, chunks, owners, split_words
-from tickyield.llm.corpus import document_texts
+from tickyield.llm.corpus import document_texts, join_side
 from tickyield.llm.counts import MAX_GRAM_BYTES, byte_grams, count_keys, sum_values
 from tickyield.llm.kneser_ney import kneser_ney
 from tickyield.operators.joins import salted_join
@@ -42,13 +43,15 @@ def perplexities(docs: DataFrame, order: int = 5, training: str = PROSE) -> Data
     """Per document: ``doc_id``, the ``model`` of its ``lang``, ``n_bytes`` with the end mark, and ``perplexity``.
 
     Each language has its own modified Kneser-Ney model of byte n-grams, counted over all its documents for which
-    the SQL condition ``training`` holds. Documents without a language form one of their own.
+    the SQL condition ``training`` holds. Documents without a language form one of their own. Copies of a text
+    are learnt from once, or the model would know them by heart and find them too predictable.
     """
     if not 1 <= order <= MAX_GRAM_BYTES:
         raise ValueError(f"order must be from 1 to {MAX_GRAM_BYTES}")
     texts = document_texts(docs, model="xxhash64(lang)", training=f"({training}) IS TRUE")
     find = partial(byte_grams, width=order)
-    model = kneser_ney(count_keys(texts, find), order).selectExpr("model", "key", "uses", "-ln(probability) AS loss")
+    grams = count_keys(_training_on_first_copies(texts), find)
+    model = kneser_ney(grams, order).selectExpr("model", "key", "uses", "-ln(probability) AS loss")
     return sum_values(texts, find, materialize(model), ["loss"]).selectExpr(
         "doc_id", "model", "n_keys AS n_bytes", "exp(loss / n_keys) AS perplexity"
     )
@@ -107,6 +110,12 @@ def judge_quality(
     )
 
 
+def _training_on_first_copies(texts: DataFrame) -> DataFrame:
+    firsts = texts.where("training").groupBy("model", F.xxhash64("text")).agg(*aggs(doc_id="min(doc_id)"))
+    others = texts.selectExpr("doc_id", "true AS skipped").join(firsts, "doc_id", "left_anti")
+    return texts.join(join_side(others), "doc_id", "left").withColumns(cols(training="skipped IS NULL"))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     for chunk in chunks(batches):
