@@ -156,4 +156,5 @@ def _sum_chunks(batches: Iterator[pa.RecordBatch], find: KeyFinder, arrays: Broa
         rows = np.concatenate(rare_rows)
         order = np.argsort(rows, kind="stable")
         rare = pa.ListArray.from_arrays(np.searchsorted(rows[order], range(size + 1)), np.concatenate(rare_keys)[order])
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "model": chunk["model"], "n_keys": n_keys, "rare": rare} | sums)
+        found = {"doc_id": chunk["doc_id"], "model": chunk["model"], "n_keys": n_keys, "rare": rare}
+        yield pa.record_batch(found | sums)

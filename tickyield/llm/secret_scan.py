@@ -136,7 +136,8 @@ def _matches(place: int, detector: Detector) -> Column:
         F.regexp_extract_all("text", pattern, 0),
         lambda skipped, match: F.length(skipped) + F.length(match),
     )
-    found = F.arrays_zip(advances.alias("advance"), F.regexp_extract_all("text", pattern, detector.group).alias("value"))
+    values = F.regexp_extract_all("text", pattern, detector.group)
+    found = F.arrays_zip(advances.alias("advance"), values.alias("value"))
     return F.struct(
         F.lit(place).alias("detector"),
         F.lit(detector.kind).alias("kind"),

@@ -21,9 +21,9 @@ from tickyield.llm.linear import LinearModel, SparseRows, descend, sigmoid
 GRAM_WIDTHS = (3, 4, 5)
 HASH_BITS = 18
 
-_ADDRESS = "'://([^/?#]*)([^?#]*)'"
-HOST = f"translate(regexp_extract(coalesce(url, ''), {_ADDRESS}, 1), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-PATH = f"regexp_extract(coalesce(url, ''), {_ADDRESS}, 2)"
+_ADDRESS_PART = "regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {})".format
+HOST = f"translate({_ADDRESS_PART(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+PATH = _ADDRESS_PART(2)
 
 
 class Rule(NamedTuple):
@@ -40,17 +40,19 @@ def train_url_model(labelled: DataFrame, max_examples: int = 5000, penalty: floa
     At most ``max_examples`` distinct addresses of each class are used, drawn by a hash, and both classes weigh the
     same. Rows with a null are ignored. Unless both classes occur, the model scores every address 0.
     """
-    examples = labelled.where("url IS NOT NULL").selectExpr(f"{HOST} AS host", f"{PATH} AS path", "boolean(blocked) AS y")
+    examples = labelled.where("url IS NOT NULL").selectExpr(
+        f"{HOST} AS host", f"{PATH} AS path", "boolean(blocked) AS blocked"
+    )
     blocked, allowed = (
         examples.where(side).distinct().orderBy(F.xxhash64("host", "path")).limit(max_examples).toArrow()
-        for side in ("y", "NOT y")
+        for side in ("blocked", "NOT blocked")
     )
     weights = np.zeros(1 << HASH_BITS)
     if not len(blocked) or not len(allowed):
         return LinearModel(weights, -np.inf)
     sample = pa.concat_tables([blocked, allowed])
     rows = _features(sample["host"].combine_chunks(), sample["path"].combine_chunks())
-    target = sample["y"].to_numpy()
+    target = sample["blocked"].to_numpy()
     share = np.where(target, 0.5 / len(blocked), 0.5 / len(allowed))
     used, column = np.unique(rows.column, return_inverse=True)
     start = LinearModel(weights[used], 0.0)
