@@ -1,7 +1,8 @@
 """Valuing swaps: the active range, its reserves, the fee, and the fee per dollar of those reserves."""
 
 from collections.abc import Iterable
-from itertools import product
+from itertools import batched, product
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ SWAP_POOL = "lower(coalesce(contract_address, ''))"
 # Pool addresses in any case: a list, or a table with a ``pool`` column. None stands for all pools.
 PoolList = Iterable[str] | DataFrame | None
 
-# A longer pool list would cost more to test against Parquet statistics than it could skip.
-MAX_PUSHED_ADDRESSES = 25
+# A table of pools up to this size becomes a filter; a larger one is joined.
+MAX_LISTED_POOLS = 2_000
+
+# More ranges of addresses would cost more to test against Parquet statistics than they could skip.
+MAX_PUSHED_RANGES = 25
 
 RANGE_PRICES = {
     "low_tick_price": pool_math.tick_price("low_tick"),
@@ -35,6 +39,16 @@ RANGE_PRICES = {
 }
 
 
+def short_list(addresses: PoolList) -> list[str] | DataFrame | None:
+    """The distinct lower-case addresses in order, unless they are a table of more than ``MAX_LISTED_POOLS``."""
+    if isinstance(addresses, DataFrame):
+        rows = addresses.where("pool IS NOT NULL").select("pool").take(MAX_LISTED_POOLS + 1)
+        if len(rows) > MAX_LISTED_POOLS:
+            return addresses
+        addresses = (address for (address,) in rows)
+    return None if addresses is None else sorted({address.lower() for address in addresses})
+
+
 def filter_pools(rows: DataFrame, addresses: PoolList) -> DataFrame:
     """Keep the rows of the listed pools. Repeated and unknown addresses change nothing."""
     if addresses is None:
@@ -47,13 +61,12 @@ def filter_pools(rows: DataFrame, addresses: PoolList) -> DataFrame:
 def _skip_other_pools(swaps: DataFrame, addresses: list[str]) -> DataFrame:
     """Narrow raw swaps by a test that, unlike a lower-cased match, is pushed down to Parquet.
 
-    Every spelling of an address's digits sorts between their upper and their lower case.
+    Every spelling of an address's digits sorts between their upper and their lower case. In a long list,
+    neighbouring addresses share a range.
     """
-    if len(addresses) > MAX_PUSHED_ADDRESSES:
-        return swaps
-    possible = F.lit(False)
-    for prefix, address in product(("0x", "0X"), addresses):
-        possible |= F.col("contract_address").between(prefix + address[2:].upper(), prefix + address[2:].lower())
+    possible, per_range = F.lit(False), max(1, ceil(len(addresses) / MAX_PUSHED_RANGES))
+    for prefix, digits in product(("0x", "0X"), batched((address[2:] for address in addresses), per_range)):
+        possible |= F.col("contract_address").between(prefix + min(map(str.upper, digits)), prefix + max(digits))
     return swaps.where(possible)
 
 
@@ -168,8 +181,8 @@ def value_swaps(
     A missing price is never guessed: figures that need it are null. Extra swap columns pass through. To value
     part of a large history, filter the swaps rather than the result.
     """
-    if addresses is not None and not isinstance(addresses, DataFrame):
-        addresses = list(addresses)
+    addresses = short_list(addresses)
+    if isinstance(addresses, list):
         swaps = _skip_other_pools(swaps, addresses)
     described = join_market(filter_pools(normalize_swaps(swaps), addresses), pools, tokens, prices)
     return with_values(filter_known_tokens(described), boundary)

@@ -6,7 +6,15 @@ from tickyield.functions.pool_math import Boundary, token_unit
 from tickyield.functions.sql import cols
 from tickyield.operators.buckets import DEFAULT_WIDTH_MINUTES, bucket_metrics
 from tickyield.operators.slicing import Slices, slice_history
-from tickyield.operators.valuation import SIDES, PoolList, filter_pools, normalize_pools, normalize_swaps, value_swaps
+from tickyield.operators.valuation import (
+    SIDES,
+    PoolList,
+    filter_pools,
+    normalize_pools,
+    normalize_swaps,
+    short_list,
+    value_swaps,
+)
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
@@ -19,7 +27,8 @@ def read_valued_swaps(spark: SparkSession, source: Source, addresses: PoolList =
     """Valued swaps: the source's stored ones, or else a lazy plan that computes only the columns used."""
     if stored := stored_path(source, "swap_metrics"):
         units = {f"unit{side}": token_unit(f"decimals{side}") for side in SIDES}
-        return filter_pools(swap_table(spark, stored).existing().read(), addresses).withColumns(cols(**units))
+        metrics = swap_table(spark, stored).existing().read()
+        return filter_pools(metrics, short_list(addresses)).withColumns(cols(**units))
     return value_swaps(*read_tables(spark, source, *MARKET_TABLES), addresses)
 
 

@@ -18,7 +18,7 @@ from tickyield.sources import files
 from tickyield.sources.export_lines import EXPORT_PREFIX
 from tickyield.sources.store import no_rows, replacing
 from tickyield.sources.tables import SourceError
-from tickyield.workspace import materialize_observing
+from tickyield.workspace import materialize, materialize_observing
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -48,8 +48,8 @@ def write_swap_csv(metrics: DataFrame, path: str) -> None:
     """
     name = f"concat('{EXPORT_PREFIX}_', {folder_label(pair_label(), 'pool')})"
     order = [column for column in ("evt_block_time", "evt_seq") if column in metrics.columns]
-    # The last key only lets copies of one swap be spread over parts.
-    spread = metrics.repartitionByRange("pool", *order, F.spark_partition_id())
+    # A range shuffle reads its input twice, so that is stored first. The last key lets copies of a swap spread.
+    spread = materialize(metrics).repartitionByRange("pool", *order, F.spark_partition_id())
     _write(spread.withColumns(cols(file_name=name)), path, "file_name", *order)
 
 
@@ -68,7 +68,9 @@ def write_bucket_csv(buckets: DataFrame, path: str, shard_digits: int = 1) -> No
     """
     sharded = buckets.selectExpr(*BUCKETS, f"left(md5({pair_label()}), {shard_digits}) AS {_SHARD}")
     series = ("symbol0", "symbol1", "pool")
-    _write(sharded.repartitionByRange(_SHARD, *series), path, _SHARD, *series, "evt_block_time")
+    files_per_shard = max(1, shuffle_partitions(buckets.sparkSession) // 16**shard_digits)
+    spread = sharded.repartition(_SHARD, F.expr(f"pmod(xxhash64(pool), {files_per_shard})"))
+    _write(spread, path, _SHARD, *series, "evt_block_time")
 
 
 def read_bucket_csv(spark: SparkSession, path: str, pair: str | None = None) -> DataFrame:
