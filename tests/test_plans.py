@@ -9,6 +9,9 @@ from tests.tables import DAY, rows_of
 from tickyield import JOBS, bucket_metrics, read_table
 from tickyield.operators.arrivals import within_days
 from tickyield.operators.joins import salted_join, skewed_join
+from tickyield.operators.ordering import with_neighbours
+from tickyield.operators.slicing import slice_history
+from tickyield.operators.ticks import swap_ticks
 from tickyield.plans.core import read_valued_swaps
 from tickyield.session import session_setting
 
@@ -81,8 +84,31 @@ def test_leaders_are_picked_before_the_shuffle(spark, small_market, plan_of, nam
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_market)))
 
 
+def test_neighbours_take_one_shuffle_of_the_events(spark, small_market, plan_of):
+    ticks = swap_ticks(read_table(spark, small_market, "swaps"), "sender")
+    with session_setting(spark, *NO_BROADCAST):
+        plan = plan_of(with_neighbours(ticks, slice_history(ticks), "tick"))
+    assert sum("sender" in columns for columns in re.findall(r"\) Exchange\nInput(.*)", plan)) == 1
+
+
+def test_the_watchlist_export_scans_the_swaps_once_with_a_pushed_filter(spark, small_market, plan_of, monkeypatch):
+    plans, frames = [], type(spark.range(0))
+
+    def recording(rows, write=frames.write.fget):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frames, "write", property(recording))
+    JOBS["watchlist_swap_export"](spark, small_market)
+    (reading,) = (plan for plan in plans if "swaps.parquet" in plan)
+    assert reading.count("swaps.parquet") == 1 and "LessThanOrEqual(contract_address" in reading
+    assert "rangepartitioning" not in reading
+
+
 def test_pool_pair_and_day_filters_reach_parquet(spark, small_market, plan_of):
     assert "LessThanOrEqual(contract_address,0xab)" in plan_of(read_valued_swaps(spark, small_market, ["0xAb"]))
+    many = [f"0x{number:03x}" for number in range(100)]
+    assert "LessThanOrEqual(contract_address,0x003)" in plan_of(read_valued_swaps(spark, small_market, many))
     assert "EqualTo(symbol0,KIVRO)" in plan_of(JOBS["pair_bucket_series"](spark, small_market))
     one_day = within_days(read_table(spark, small_market, "swaps"), "evt_block_time", DAY, DAY)
     assert "GreaterThanOrEqual(evt_block_time" in plan_of(one_day)

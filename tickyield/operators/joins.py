@@ -54,9 +54,9 @@ def salted_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     shards = SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = _key_counts(rows, keys)
     hot = (
-        _key_counts(rows, keys)
-        .withColumn("total", rows.selectExpr("count(*)").scalar())
+        counts.withColumn("total", counts.selectExpr("sum(count)").scalar())
         .selectExpr(*keys, f"int(ceil(count * {shards} / total)) AS _shards")
         .where("_shards > 1")
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickyield.functions.sql import EARLIER_ROWS, EVENT_ORDER, aggs, cols, latest
+from tickyield.functions.sql import EARLIER_ROWS, EVENT_ORDER, aggs, cols, earliest, latest
 from tickyield.operators.slicing import Slices
 
 IN_SLICE = f"PARTITION BY pool, slice ORDER BY {EVENT_ORDER}"
@@ -33,36 +33,40 @@ def closing_ticks(ticks: DataFrame) -> DataFrame:
 def with_neighbours(events: DataFrame, slices: Slices, *columns: str, series: str = "pool") -> DataFrame:
     """Add ``previous`` and ``next``: structs of ``columns`` from a series' adjacent events, null at its ends.
 
-    Events that lack a neighbour within their slice give up their slice number, and so meet in a second pass.
+    The events are shuffled once, into their slices. Each slice's first and last value are aggregated apart and
+    joined to the slices on either side. The columns of the ``series`` must not be null.
     """
-    value = f"struct({', '.join(columns)})"
-    window = f"OVER (PARTITION BY {series}, slice ORDER BY {EVENT_ORDER})"
-    before, after = f"lag({value}) {window}", f"lead({value}) {window}"
-    return (
-        slices.number(events)
-        .withColumns(cols(previous=before, next=after))
-        .withColumns(cols(slice="CASE WHEN previous IS NOT NULL AND next IS NOT NULL THEN slice END"))
-        .withColumns(cols(previous=f"coalesce(previous, {before})", next=f"coalesce(next, {after})"))
-        .drop("slice")
+    value, keys = f"struct({', '.join(columns)})", [*series.split(", "), "slice"]
+    along_slices = f"OVER (PARTITION BY {series} ORDER BY slice)"
+    within_slice = f"OVER (PARTITION BY {series}, slice ORDER BY {EVENT_ORDER})"
+    sliced = slices.number(events)
+    edges = sliced.groupBy(*keys).agg(
+        *aggs(previous=f"lag({latest(value)}) {along_slices}", next=f"lead({earliest(value)}) {along_slices}")
     )
+    neighbours = cols(
+        previous=f"coalesce(lag({value}) {within_slice}, previous)",
+        next=f"coalesce(lead({value}) {within_slice}, next)",
+    )
+    return sliced.join(edges, keys).withColumns(neighbours).drop("slice")
 
 
 def with_tick_as_of(probes: DataFrame, ticks: DataFrame, slices: Slices) -> DataFrame:
     """As-of join: add the ``tick`` of the pool's last row of ``ticks`` at or before ``evt_block_time``.
 
     Probes need an ``evt_seq`` that tells those of one pool and instant apart. They are merged with the ticks
-    into one timeline. The tick is carried forward within each slice, then from slice to slice along their
-    last rows, and finally handed to the probes that come before all ticks of their slice.
+    into one timeline, along which the tick is carried forward. Each slice starts from the last tick of the
+    slices before it, which is aggregated apart.
     """
-    known = closing_ticks(ticks).drop("evt_seq")
+    timeline = slices.number(probes.unionByName(closing_ticks(ticks).drop("evt_seq"), allowMissingColumns=True))
+    last_tick = "max_by(tick, evt_block_time) FILTER (WHERE tick IS NOT NULL)"
+    openings = timeline.groupBy("pool", "slice").agg(
+        *aggs(_opening=f"last({last_tick}, true) OVER (PARTITION BY pool ORDER BY slice {EARLIER_ROWS})")
+    )
     return (
-        slices.number(probes.unionByName(known, allowMissingColumns=True))
-        .withColumns(cols(tick=f"last(tick, true) OVER ({IN_SLICE})", _inside=f"lead(slice) OVER ({IN_SLICE})"))
-        .where("evt_seq IS NOT NULL OR _inside IS NULL")
-        .withColumns(cols(_carried=f"if(_inside IS NULL, last(tick, true) OVER ({_ALONG_EDGES} {EARLIER_ROWS}), NULL)"))
-        .withColumns(cols(tick="coalesce(tick, max(_carried) OVER (PARTITION BY pool, slice))"))
+        timeline.join(openings, ["pool", "slice"])
+        .withColumns(cols(tick=f"coalesce(last(tick, true) OVER ({IN_SLICE}), _opening)"))
         .where("evt_seq IS NOT NULL")
-        .drop("slice", "_inside", "_carried")
+        .drop("slice", "_opening")
     )
 
 
