@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tickyield.functions.pool_math import pair_label
 from tickyield.functions.sql import EVENT_ORDER, cols
+from tickyield.operators.buckets import bucket_metrics
 from tickyield.operators.ranking import with_running_sums
 from tickyield.operators.slicing import slice_history
-from tickyield.plans.core import read_valued_swaps, store_buckets, store_swaps
+from tickyield.operators.valuation import pools_with_tokens, value_swaps
+from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SWAP_METRICS
-from tickyield.sources.store import bucket_table, swap_table
-from tickyield.sources.tables import Source
+from tickyield.sources.store import bucket_table, no_rows, swap_table
+from tickyield.sources.tables import MARKET_TABLES, Source, read_tables, stored_path
+from tickyield.workspace import materialize
 
 DEFAULT_PAIR = "KIVRO_WVELM"
 
@@ -48,25 +51,49 @@ def latest_per_pool(*series: DataFrame, pairs: Iterable[str] | None = None) -> D
     )
 
 
-def bucket_series(buckets: DataFrame, pair: str) -> DataFrame:
-    """One pair's buckets in time order. Each pool with that label is its own series, numbered from 1."""
+def number_buckets(buckets: DataFrame) -> DataFrame:
+    """Buckets with a ``point_no`` that counts each pool's from 1, in time order."""
     point_no = "bigint(row_number() OVER (PARTITION BY pool ORDER BY evt_block_time)) AS point_no"
-    return select_pairs(buckets, [pair]).selectExpr(point_no, *BUCKETS).orderBy("evt_block_time", "pool")
+    return buckets.selectExpr(point_no, *BUCKETS)
 
 
-def swap_series(stored: DataFrame, pair: str) -> DataFrame:
-    """One pair's stored swaps in time order. Each pool with that label is its own series, numbered from 1.
+def number_swaps(stored: DataFrame) -> DataFrame:
+    """Stored swaps with a ``point_no`` that counts each pool's from 1, in chain order.
 
     Copies of a swap are ordered by their place in the Parquet files, so that even they can be spread over tasks.
     """
-    place = "xxhash64(_metadata.file_path, _metadata.row_index)"
-    chosen = select_pairs(stored, [pair]).withColumns(cols(place=place))
-    sliced = slice_history(chosen, "place").number(chosen)
-    return (
-        with_running_sums(sliced, ["pool"], f"{EVENT_ORDER}, place", points="1")
-        .selectExpr("points_before + 1 AS point_no", *SWAP_METRICS)
-        .orderBy("evt_block_time", "evt_seq", "point_no")
-    )
+    placed = stored.withColumns(cols(place="xxhash64(_metadata.file_path, _metadata.row_index)"))
+    sliced = slice_history(placed, "place").number(placed)
+    counted = with_running_sums(sliced, ["pool"], f"{EVENT_ORDER}, place", points="1")
+    published = (name for name in SWAP_METRICS if name in stored.columns)
+    return counted.selectExpr("points_before + 1 AS point_no", *published)
+
+
+def bucket_series(buckets: DataFrame, pair: str) -> DataFrame:
+    """One pair's buckets in time order. Each pool with that label is its own series."""
+    return number_buckets(select_pairs(buckets, [pair])).orderBy("evt_block_time", "pool")
+
+
+def swap_series(stored: DataFrame, pair: str) -> DataFrame:
+    """One pair's stored swaps in time order. Each pool with that label is its own series."""
+    return number_swaps(select_pairs(stored, [pair])).orderBy("evt_block_time", "evt_seq", "point_no")
+
+
+def _swaps_of_pairs(spark: SparkSession, source: Source, pairs: Iterable[str] | None) -> DataFrame:
+    """The valued swaps of some pairs. Raw swaps are narrowed to the pairs' pools before they are valued."""
+    if pairs is None:
+        return read_valued_swaps(spark, source)
+    if stored_path(source, "swap_metrics"):
+        return select_pairs(read_valued_swaps(spark, source), pairs)
+    swaps, pools, tokens, prices = read_tables(spark, source, *MARKET_TABLES)
+    return value_swaps(swaps, pools, tokens, prices, select_pairs(pools_with_tokens(pools, tokens), pairs))
+
+
+def _stored_buckets(spark: SparkSession, source: Source, stored: str | None, pairs: Iterable[str] | None) -> DataFrame:
+    """The named bucket table, else the source's, else a new one of just the pairs."""
+    if path := stored or stored_path(source, "buckets"):
+        return bucket_table(spark, path).existing().read()
+    return materialize(bucket_metrics(_swaps_of_pairs(spark, source, pairs)).selectExpr(*BUCKETS))
 
 
 @job
@@ -76,11 +103,11 @@ def latest_snapshot(
     """Where every pool stands now: its most recent complete bucket.
 
     Recent means block time, so a quiet pool's row can be old. ``stored`` names the bucket tables to read; without
-    any, one is built from the source first.
+    any, the source's ``buckets`` are read, or else built first.
     """
-    tables = [bucket_table(spark, path).existing() for path in stored]
-    tables = tables or [store_buckets(read_valued_swaps(spark, source))]
-    return latest_per_pool(*(table.read() for table in tables), pairs=pairs)
+    pairs = None if pairs is None else list(pairs)
+    tables = [_stored_buckets(spark, source, path, pairs) for path in list(stored) or [None]]
+    return latest_per_pool(*tables, pairs=pairs)
 
 
 @job
@@ -89,11 +116,10 @@ def pair_bucket_series(
 ) -> DataFrame:
     """Chart data for one pair label: its buckets, oldest first.
 
-    The label must match exactly. ``stored`` names the bucket table to read; without it, one is built from the
-    source first.
+    The label must match exactly. ``stored`` names the bucket table to read; without it, the source's
+    ``buckets`` are read, or else those of the pair are built first.
     """
-    table = bucket_table(spark, stored).existing() if stored else store_buckets(read_valued_swaps(spark, source))
-    return bucket_series(table.read(), pair)
+    return bucket_series(_stored_buckets(spark, source, stored, [pair]), pair)
 
 
 @job
@@ -103,7 +129,9 @@ def pair_swap_series(
     """Drill-down data for one pair label: its single swaps, oldest first.
 
     Swaps without a yield and redeliveries are shown too. ``stored`` names the per-swap table to read; without it,
-    one is built from the source first.
+    the source's ``swap_metrics`` are read, or else the pair's swaps are valued and stored first.
     """
-    table = swap_table(spark, stored).existing() if stored else store_swaps(read_valued_swaps(spark, source))
-    return swap_series(table.read(), pair)
+    if path := stored or stored_path(source, "swap_metrics"):
+        return swap_series(swap_table(spark, path).existing().read(), pair)
+    valued = union_series(no_rows(spark, SWAP_METRICS), _swaps_of_pairs(spark, source, [pair]))
+    return swap_series(materialize(valued.selectExpr(*SWAP_METRICS)), pair)
