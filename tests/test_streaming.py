@@ -7,16 +7,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pytest import approx
 
 from tests.odd_market import HEADER
 from tests.tables import at, frame, pool, price, revision, rows_of, swap, to_arrow, write_source
-from tickyield import read_table, read_tables
+from tickyield import SourceError, read_table, read_tables
+from tickyield.operators.buckets import TOTALS, complete_buckets
+from tickyield.plans.dashboard import latest_per_pool
 from tickyield.plans.maintenance import swap_metrics_backfill
 from tickyield.schemas import SOURCES
-from tickyield.session import session_setting
-from tickyield.streaming import alerts, export_watch, repricing, yields
-from tickyield.streaming.feeds import DISORDER_SETTING, LiveTable, read_feed
+from tickyield.streaming import alerts, export_watch, repricing, state, yields
+from tickyield.streaming.feeds import LiveTable, read_feed
+from tickyield.workspace import materialize
 
 
 class Inbox:
@@ -84,19 +87,108 @@ def test_a_running_stream_sees_prices_that_were_added_since_it_started(tmp_path,
     assert rows_of(table.read(), "fee_usd") == [approx(0.3)]
 
 
-def test_a_feed_in_no_order_loses_nothing_if_it_is_declared(spark, inbox, dimensions, output):
-    with session_setting(spark, DISORDER_SETTING, "any"):
-        table = yields.live_swaps(inbox.feed, dimensions, output)
-    for day in (9, 6, 3):
-        inbox.drop(swap(9, at(days=9)), swap(day, at(days=day)))
-        table.catch_up()
-    assert rows_of(table.read(), "evt_seq") == [3, 6, 9]
+DEDUPLICATING = {
+    "swaps": (yields.live_swaps, "count(*)"),
+    "buckets": (yields.live_buckets, "sum(swap_count)"),
+    "sliding windows": (yields.live_sliding_windows, "sum(swap_count) / 4"),
+    "sessions": (yields.live_sessions, "sum(swap_count)"),
+    "daily fees": (repricing.live_daily_fees, "sum(swap_count)"),
+}
 
 
-def test_repeating_a_replay_doubles_nothing(spark, tmp_path, output):
-    source = write_source(tmp_path / "source", swaps=[swap(1)])
-    for _ in range(2):
-        assert rows_of(yields.stream_latest_snapshot(spark, source, output), "fee_usd") == [approx(0.06)]
+def live_table(live, spark, tmp_path, inbox, dimensions, output) -> LiveTable:
+    if live is repricing.live_daily_fees:
+        return live(inbox.feed, Inbox(spark, tmp_path, "price_revisions").feed, dimensions, output)
+    return live(inbox.feed, (lambda: dimensions()[0]) if live is alerts.live_price_gaps else dimensions, output)
+
+
+@pytest.mark.parametrize("name", DEDUPLICATING)
+def test_a_delayed_file_is_not_lost_and_a_late_copy_not_counted(spark, tmp_path, inbox, dimensions, output, name):
+    live, swap_count = DEDUPLICATING[name]
+    table = live_table(live, spark, tmp_path, inbox, dimensions, output)
+    for days, catch_up in (([5], LiveTable.catch_up), ([6], LiveTable.catch_up), ([3, 5], catch_up_after_a_crash)):
+        inbox.drop(*(swap(day, at(days=day)) for day in days))
+        catch_up(table)
+    inbox.drop(swap(3, at(days=3)))
+    table.catch_up()
+    assert table.read().selectExpr(swap_count).first()[0] == 3
+    assert not (Path(output) / "progress" / "state").exists()
+
+
+@pytest.mark.parametrize(
+    "live", [yields.live_buckets, yields.live_sliding_windows, alerts.live_price_gaps, repricing.live_daily_fees]
+)
+def test_a_batch_reads_no_more_for_the_batches_before_it(spark, tmp_path, inbox, dimensions, output, monkeypatch, live):
+    table, opened, costs = live_table(live, spark, tmp_path, inbox, dimensions, output), [], []
+
+    def recording(reader, *paths, parquet=DataFrameReader.parquet, **options):
+        stored = (file for path in paths if path.startswith(output) for file in Path(path).rglob("*.parquet"))
+        opened.extend(filter(None, (pq.read_metadata(file).num_rows for file in stored)))
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    for number in range(4):
+        opened.clear()
+        inbox.drop(swap(number, at(600 + 6 * number)))
+        table.catch_up()
+        costs.append((len(opened), sum(opened)))
+    assert costs[0] < costs[1] == costs[2] == costs[3]
+
+
+def test_upserts_store_only_changes_and_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_CHANGE_SETS", 3)
+    table = state.KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, "key", "value")
+    expected, stored_rows = {}, []
+    for batch, changes in enumerate([{1: 1, 2: 2, 3: 3}, {1: 5}, {2: None}, {4: 4}, {2: 7}]):
+
+        def changed(before):
+            assert dict(rows_of(before, "key", "value")) == expected
+            return frame(spark, "key int, value int", list(changes.items()))
+
+        for _ in range(2):
+            table.upsert(changed, f"{batch:010d}")
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        stored_rows.append(spark.read.parquet(str(tmp_path / "table")).count())
+    assert dict(rows_of(table.read(), "key", "value")) == expected and stored_rows == [3, 4, 5, 3, 4]
+
+
+def test_only_pools_whose_bucket_was_undone_are_looked_up_in_history(spark, capsys):
+    def totals(*rows):
+        typed = [dict(zip(TOTALS, (time, "A", "B", name, 1, 0.0, reserves, 1, 0, 60))) for name, time, reserves in rows]
+        return materialize(spark.createDataFrame(to_arrow(typed, TOTALS)))
+
+    stored = latest_per_pool(complete_buckets(totals(("a", at(60), 1.0), ("b", at(60), 1.0), ("c", at(60), 1.0))))
+    touched = totals(("a", at(60), 0.0), ("b", at(60), 0.0), ("c", at(), 1.0))
+    changes = yields.snapshot_changes(stored, touched, lambda: totals(("a", at(), 1.0), ("c", at(60), 1.0)))
+    assert rows_of(changes, "pool", "evt_block_time") == [("a", at()), ("b", None)]
+    changes.explain("formatted")
+    assert "In(pool, [a,b])" in capsys.readouterr().out
+    assert yields.snapshot_changes(stored, totals(("c", at(), 1.0)), history=None).isEmpty()
+
+
+def test_a_repeated_replay_takes_new_rows_once_and_refuses_changed_ones(spark, tmp_path, output):
+    def replay(*swaps):
+        return yields.stream_latest_snapshot(spark, write_source(tmp_path / "source", swaps=list(swaps)), output)
+
+    assert rows_of(replay(swap(1)), "fee_usd") == [approx(0.06)]
+    assert rows_of(replay(swap(1), swap(1), swap(2, ingested_at=at(9))), "fee_usd") == [approx(0.18)]
+    assert rows_of(yields.stream_latest_snapshot(spark, str(tmp_path / "source"), output), "fee_usd") == [approx(0.18)]
+    with pytest.raises(SourceError, match="have changed"):
+        replay(swap(1), swap(1), swap(3))
+
+
+def test_a_repeated_replay_takes_new_files_and_refuses_grown_ones(spark, tmp_path, output):
+    def replay(**sizes):
+        text = [HEADER, *["2024-03-04 00:05:00,0xf1,AAA,BBB,0,60,1,1,0.5,0"] * 9]
+        lines = [(name, number + 1, text[number]) for name, size in sizes.items() for number in range(size + 1)]
+        archive = [dict(zip(SOURCES["swap_exports"], line)) for line in lines]
+        source = write_source(tmp_path / "in", swap_exports=archive)
+        return dict(rows_of(export_watch.stream_export_files(spark, source, output), "file_name", "accepted_lines"))
+
+    for sizes in ({"raw_data a:1": 1}, {"raw_data a:1": 1, "raw_data_b": 2}):
+        assert replay(**sizes) == sizes
+    with pytest.raises(SourceError, match="have changed"):
+        replay(**{**sizes, "raw_data_b": 3})
 
 
 def test_very_late_swaps_are_set_aside(spark, inbox, dimensions, output):

@@ -1,4 +1,4 @@
-"""Tables that are kept current batch by batch.
+"""Tables that are kept current by a few large batches, of which any may be replaced by a later version.
 
 Each batch adds its contribution to a log, under its own name, and the days that it touched are then
 recomputed from the log. Both steps can be repeated at will, so a batch that was cut short is simply run

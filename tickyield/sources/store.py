@@ -15,6 +15,8 @@ from tickyield.sources import files
 # Files sorted this way let Parquet statistics skip everything but the pair that a dashboard page asks for.
 SERIES_ORDER = ("symbol0", "symbol1", "pool", "evt_block_time")
 
+_READY = "_READY_"
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -53,13 +55,18 @@ def stage(spark: SparkSession, path: str, batch: str, schema: Schema, rows: Call
     If the overwrite is cut short, the same batch finds its staged rows again instead of recomputing them
     from a half-written table. The next batch reuses the folder.
     """
-    ready = f"{path}/_READY_{batch}"
-    if not files.exists(spark, ready):
+    if not is_staged(spark, path, batch):
         write_table(rows().selectExpr(*schema), path)
-        files.mark(spark, ready)
+        files.mark(spark, f"{path}/{_READY}{batch}")
     return read_stored(spark, path, schema)
 
 
+def is_staged(spark: SparkSession, path: str, batch: str | None = None) -> bool:
+    """Whether the folder holds the complete staged rows of a batch, or of any if none is named."""
+    staged = [name.removeprefix(_READY) for name in files.list_names(spark, path) if name.startswith(_READY)]
+    return batch in staged if batch else bool(staged)
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A Parquet table with one partition per day.
@@ -111,7 +118,11 @@ class DailyTable:
 
     def record_batch(self, rows: DataFrame, batch: str) -> set[date]:
         """Add rows under a batch name and return their days. Recording the batch again adds nothing."""
-        return self._replace_partitions(rows.withColumn("batch", F.lit(batch)), "batch")
+        return self.record_batches(rows.withColumn("batch", F.lit(batch)))
+
+    def record_batches(self, rows: DataFrame) -> set[date]:
+        """:meth:`record_batch` for rows that each name their own ``batch``."""
+        return self._replace_partitions(rows, "batch")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day}={day.isoformat()}"

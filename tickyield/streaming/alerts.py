@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickyield.functions.clock import ARRIVED_IN_TIME, event_day, time_bucket
 from tickyield.functions.sql import EVENT_ORDER, aggs, cols
@@ -14,11 +13,11 @@ from tickyield.operators.valuation import normalize_pools
 from tickyield.plans.positions import LIFETIME, normalize_positions
 from tickyield.registry import job
 from tickyield.schemas import Schema
-from tickyield.sources.ledgers import Ledger
-from tickyield.sources.store import read_stored, stage, write_table
+from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import Source, read_tables
 from tickyield.streaming.feeds import LiveTable
 from tickyield.streaming.replay import replay_swaps
+from tickyield.streaming.state import KeyedTable, RunningTotals, days_of
 
 # One tick moves the price by about this many millionths, the unit of fee tiers.
 MILLIONTHS_PER_TICK = 100
@@ -49,7 +48,7 @@ _CLOSES: Schema = {
 
 
 def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Each position's earliest swap outside its range, among the given swaps and its alert so far.
+    """Each position's earliest swap outside its range, unless its alert so far is at least as early.
 
     Outside a range are two boxes, one below and one above. For a position with an alert they end at that
     alert, since only a swap that arrives late and lies before it can replace it.
@@ -57,7 +56,7 @@ def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) ->
     swap = f"struct({EVENT_ORDER}, tick)"
     position = ["position_id", "provider", "pool"]
     points = swap_ticks(swaps, "unix_micros(evt_block_time) AS micros", f"{swap} AS swap")
-    known = alerts.selectExpr(*position, "exit_side", f"{swap} AS swap")
+    known = alerts.selectExpr(*position, "exit_side", f"{swap} AS swap", f"{swap} AS known")
     sides = f"stack(2, 'down', {-UNBOUNDED}, bigint(tick_lower), 'up', bigint(tick_upper), {UNBOUNDED})"
     boxes = (
         normalize_positions(positions)
@@ -72,9 +71,10 @@ def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) ->
     )
     return (
         aggregate_in_boxes(points, boxes, [*position, "exit_side"], swap="min")
-        .union(known)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy(*position)
-        .agg(*aggs(exit_side="min_by(exit_side, swap)", swap="min(swap)"))
+        .agg(*aggs(exit_side="min_by(exit_side, swap)", swap="min(swap)", known="min(known)"))
+        .where("swap IS DISTINCT FROM known")
         .selectExpr("*", "swap.*")
         .selectExpr(*ALERTS)
     )
@@ -82,16 +82,12 @@ def first_breaches(positions: DataFrame, swaps: DataFrame, alerts: DataFrame) ->
 
 def live_exit_alerts(feed: DataFrame, positions: Callable[[], DataFrame], output: str) -> LiveTable:
     """One alert per position whose range the price has left."""
-    spark = feed.sparkSession
-
-    def read() -> DataFrame:
-        return read_stored(spark, f"{output}/table", ALERTS)
+    table = KeyedTable(feed.sparkSession, output, ALERTS, key="position_id", filled="evt_seq")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        alerts = stage(spark, f"{output}/staged", batch, ALERTS, lambda: first_breaches(positions(), swaps, read()))
-        write_table(alerts, f"{output}/table")
+        table.upsert(lambda alerts: first_breaches(positions(), swaps, alerts), batch)
 
-    return LiveTable(feed.select("contract_address", "evt_block_time", "evt_seq", "tick"), output, merge, read)
+    return LiveTable(feed.select("contract_address", "evt_block_time", "evt_seq", "tick"), output, merge, table.read)
 
 
 @job
@@ -123,19 +119,23 @@ def price_gaps(closes: DataFrame, pools: DataFrame) -> DataFrame:
 
 def live_price_gaps(feed: DataFrame, pools: Callable[[], DataFrame], output: str) -> LiveTable:
     """Half-hour price gaps between the fee tiers of each market, from the swaps that arrive in time."""
-    day = cols(event_day=event_day("window_start"))
 
-    def combine(log: DataFrame) -> DataFrame:
-        closes = log.groupBy("pool", "window_start").agg(*aggs(close="max(close)"))
-        return price_gaps(closes, pools()).withColumns(day)
+    def last_closes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pool", "window_start", "event_day").agg(*aggs(close="max(close)"))
 
-    ledger = Ledger(feed.sparkSession, output, _CLOSES, PRICE_GAPS, combine)
+    closes = RunningTotals(feed.sparkSession, f"{output}/closes", _CLOSES, last_closes)
+    table = DailyTable(feed.sparkSession, f"{output}/table", PRICE_GAPS)
 
     def merge(ticks: DataFrame, batch: str) -> None:
-        half_hours = ticks.groupBy("pool", F.expr(f"{time_bucket()} AS window_start"))
-        ledger.merge(half_hours.agg(*aggs(close=f"max(struct({EVENT_ORDER}, tick))")).withColumns(day), batch)
+        days = days_of(ticks)
+        placed = cols(window_start=time_bucket(), event_day=event_day(), close=f"struct({EVENT_ORDER}, tick)")
+
+        def publish(merged: DataFrame) -> None:
+            table.replace_days(price_gaps(merged, pools()).withColumns(cols(event_day=event_day("window_start"))), days)
+
+        closes.add(ticks.withColumns(placed), days, batch, publish)
 
-    return LiveTable(swap_ticks(feed.where(ARRIVED_IN_TIME)), output, merge, ledger.read)
+    return LiveTable(swap_ticks(feed.where(ARRIVED_IN_TIME)), output, merge, lambda: table.read().drop("event_day"))
 
 
 @job

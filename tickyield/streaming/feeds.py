@@ -1,50 +1,23 @@
 """Live feeds, and the frame in which a stored table follows one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyield.schemas import SOURCES, ddl
 from tickyield.session import session_setting
 
-DISORDER_SETTING = "spark.tickyield.feedDisorder"
-DEFAULT_DISORDER = "1 day"
-
 # Gives the pools, tokens and prices. It is asked on every micro-batch, so it can return ones that have grown.
 Dimensions = Callable[[], list[DataFrame]]
 
-_STARTING = Lock()
-
 
 def read_feed(spark: SparkSession, folder: str, table: str = "swaps", **options: str) -> DataFrame:
     """Parquet files of a source table as they appear under a folder. Options such as ``maxBytesPerTrigger`` pass."""
     return spark.readStream.schema(ddl(SOURCES[table])).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def first_deliveries(swaps: DataFrame) -> DataFrame:
-    """Drop redelivered swaps from a feed that is ordered by ``ingested_at``, give or take the set disorder.
-
-    A copy keeps the ingestion time of its original. It therefore either meets the original in the state or
-    is behind the watermark, however much later it comes, and no swap is lost for having an old block time.
-    For a feed in no order at all, set the disorder to 'any': ids are then remembered for ever.
-    """
-
-    # A stream's deduplication doesn't combine before its shuffle, so a flood of copies would reach one task.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["evt_seq"].to_numpy(), return_index=True)[1])
-
-    thinned = swaps.mapInArrow(drop_nearby_copies, swaps.schema)
-    disorder = swaps.sparkSession.conf.get(DISORDER_SETTING, DEFAULT_DISORDER)
-    remembered = thinned if disorder == "any" else thinned.withWatermark("ingested_at", disorder)
-    return remembered.dropDuplicates(["evt_seq", "ingested_at"])
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A table under ``output`` that follows a feed.
@@ -61,18 +34,14 @@ class LiveTable:
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume following the feed, with any trigger of ``DataStreamWriter.trigger``."""
         writer = self.feed.writeStream.foreachBatch(self._take).option("checkpointLocation", f"{self.output}/progress")
-        # Nothing is emitted when only the watermark moves, so a batch without rows would be wasted.
-        idle_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
-        with _STARTING, session_setting(self.feed.sparkSession, idle_batches, "false"):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off. Its stateful part is planned by now, and the batch
-        # work that follows needs adaptive execution to split hot keys and to size files.
+        # A stream may turn adaptive execution off, which merging needs to split hot keys and to size files.
         with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
             rows.persist()
             try:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickyield.functions.sql import cols
 from tickyield.operators.arrivals import with_delivery
+from tickyield.operators.joins import skewed_join
 from tickyield.session import shuffle_partitions
 from tickyield.sources import files
+from tickyield.sources.store import replacing
+from tickyield.sources.tables import SourceError, input_version
 from tickyield.streaming.feeds import LiveTable, read_feed
 from tickyield.workspace import new_folder
 
@@ -22,7 +25,8 @@ Standing = TypeVar("Standing")
 class Replay:
     """Unchanged rows, cut into deliveries that wait in ``folder`` until they are moved into its inbox.
 
-    A folder is filled only once. Using it again continues the same replay and repeats no delivery.
+    Using a folder again repeats no delivery. If the source has grown since, its new rows are delivered; if it
+    has lost or changed a delivered row, which no feed can take back, the replay is refused.
     """
 
     spark: SparkSession
@@ -31,21 +35,41 @@ class Replay:
     @classmethod
     def of_table(cls, rows: DataFrame, folder: str, arrival: str = "ingested_at") -> "Replay":
         """Parquet deliveries that cover equal spans of the ``arrival`` column, oldest first."""
-        writer = with_delivery(rows, arrival, DELIVERIES).write.format("parquet").partitionBy("delivery")
-        return cls(rows.sparkSession, folder)._filled(writer)
+        replay = cls(rows.sparkSession, folder)
+
+        def deliveries() -> DataFrameWriter:
+            due = rows
+            if replay._delivered():
+                delivered = replay.spark.read.schema(rows.schema).parquet(replay.inbox, recursiveFileLookup=True)
+                replay._refuse_any(delivered.exceptAll(rows))
+                due = rows.exceptAll(delivered)
+            return replay._writer(with_delivery(due, arrival, DELIVERIES)).format("parquet")
+
+        return replay._filled(input_version(rows), deliveries)
 
     @classmethod
     def of_files(cls, lines: DataFrame, folder: str) -> "Replay":
-        """Deliveries of the whole text files that a table of lines stands for."""
-        writer = (
-            lines.withColumns(cols(delivery=f"pmod(xxhash64(file_name), {DELIVERIES})"))
-            .repartitionByRange(shuffle_partitions(lines.sparkSession), "file_name", "line_no")
-            .sortWithinPartitions("delivery", "file_name", "line_no")
-            .select("delivery", "file_name", "line_text")
-            .write.format("text")
-            .partitionBy("delivery", "file_name")
-        )
-        return cls(lines.sparkSession, folder)._filled(writer)
+        """Deliveries of the whole text files that a table of lines stands for. A delivered file must not grow."""
+        replay = cls(lines.sparkSession, folder)
+
+        def deliveries() -> DataFrameWriter:
+            due = lines
+            if replay._delivered():
+                stored = replay.spark.read.schema("value string, file_name string").text(replay.inbox)
+                delivered = stored.selectExpr("coalesce(file_name, '') AS file_name", "value AS line_text")
+                names = delivered.select("file_name").distinct()
+                known = skewed_join(lines, names, ["file_name"], "left_semi").select(*delivered.columns)
+                replay._refuse_any(delivered.exceptAll(known).union(known.exceptAll(delivered)))
+                due = skewed_join(lines, names, ["file_name"], "left_anti")
+            ordered = (
+                due.withColumns(cols(delivery=f"pmod(xxhash64(file_name), {DELIVERIES})"))
+                .repartitionByRange(shuffle_partitions(replay.spark), "file_name", "line_no")
+                .sortWithinPartitions("delivery", "file_name", "line_no")
+                .select("delivery", "file_name", "line_text")
+            )
+            return replay._writer(ordered).format("text").partitionBy("delivery", "file_name")
+
+        return replay._filled(input_version(lines), deliveries)
 
     @property
     def inbox(self) -> str:
@@ -57,15 +81,27 @@ class Replay:
         return read_feed(self.spark, self.inbox, table)
 
     def deliver(self, number: int) -> None:
-        """Make one delivery appear, if it has any rows."""
+        """Make one of the waiting deliveries appear, if it has any rows."""
         waiting = f"{self.folder}/waiting/delivery={number}"
         if files.exists(self.spark, waiting):
-            files.move(self.spark, waiting, f"{self.inbox}/{number}")
+            files.move(self.spark, waiting, f"{self.inbox}/delivery={self._delivered()}")
+
+    def _delivered(self) -> int:
+        return len(files.list_names(self.spark, self.inbox))
+
+    def _refuse_any(self, differences: DataFrame) -> None:
+        if not differences.isEmpty():
+            raise SourceError(f"rows that {self.folder} has delivered have changed; replay into a new folder")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return replacing(rows, f"{self.folder}/waiting", "delivery")
 
-    def _filled(self, writer: DataFrameWriter) -> "Replay":
-        if not files.exists(self.spark, self.inbox):
-            writer.save(f"{self.folder}/waiting", mode="overwrite")
+    def _filled(self, version: str, deliveries: Callable[[], DataFrameWriter]) -> "Replay":
+        ready = f"{self.folder}/waiting/_READY_{version}"
+        if not files.exists(self.spark, ready):
             files.make_folder(self.spark, self.inbox)
+            deliveries().save()
+            files.mark(self.spark, ready)
         return self
 
 

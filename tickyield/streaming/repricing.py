@@ -1,6 +1,6 @@
 """Daily dollar fees that stay right while swaps and price corrections both keep arriving.
 
-Fees are logged in tokens, which no correction changes, and turned into dollars only when a day is published.
+Fees are totalled in tokens, which no correction changes, and turned into dollars only when a day is published.
 A correction therefore reprices a few totals per pool instead of the day's swaps.
 """
 
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tickyield.functions.pool_math import token_fee
 from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.joins import skewed_join
-from tickyield.operators.prices import revise_prices
+from tickyield.operators.prices import revise_prices, winning_revisions
 from tickyield.operators.valuation import SIDES, normalize_swaps, pools_with_tokens, price_lookup
 from tickyield.registry import job
 from tickyield.schemas import SOURCES, Schema
 from tickyield.session import run_together
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.streaming.feeds import Dimensions, LiveTable, first_deliveries
+from tickyield.streaming.deliveries import first_deliveries
+from tickyield.streaming.feeds import Dimensions, LiveTable
 from tickyield.streaming.replay import Replay, play
+from tickyield.streaming.state import RunningTotals, days_of
 from tickyield.workspace import new_folder
 
 DAILY_FEES: Schema = {
@@ -53,6 +55,12 @@ def token_fees(swaps: DataFrame, pools: DataFrame, tokens: DataFrame) -> DataFra
     )
 
 
+def merge_token_fees(fees: DataFrame) -> DataFrame:
+    """Add up rows of :func:`token_fees`."""
+    sums = {name: f"sum({name})" for name in ("fee0", "fee1", "swap_count")}
+    return fees.groupBy(*(name for name in fees.columns if name not in sums)).agg(*aggs(**sums))
+
+
 def price_token_fees(fees: DataFrame, prices: DataFrame) -> DataFrame:
     """Dollar fees per pool and day, with the number of swaps that lack a price or a fee tier."""
     for side in SIDES:
@@ -70,24 +78,25 @@ def live_daily_fees(swaps: DataFrame, revisions: DataFrame, dimensions: Dimensio
     Both feeds run in one query, so the table has a single writer however they interleave.
     """
     spark = swaps.sparkSession
-    fee_log = DailyTable(spark, f"{output}/fees", _TOKEN_FEES)
-    revision_log = DailyTable(spark, f"{output}/revisions", SOURCES["price_revisions"], day="price_day")
+    fees = RunningTotals(spark, f"{output}/fees", _TOKEN_FEES, merge_token_fees)
+    winners = RunningTotals(spark, f"{output}/revisions", SOURCES["price_revisions"], winning_revisions, "price_day")
     table = DailyTable(spark, f"{output}/table", DAILY_FEES)
 
     def merge(rows: DataFrame, batch: str) -> None:
         pools, tokens, prices = dimensions()
-        new_fees = token_fees(rows.where("evt_seq IS NOT NULL"), pools, tokens)
-        new_revisions = rows.where("revision_id IS NOT NULL").selectExpr(*revision_log.schema)
-        traded, revised = run_together(
+        new_swaps = first_deliveries(rows.where("evt_seq IS NOT NULL"), f"{output}/delivered", batch)
+        new_revisions = rows.where("revision_id IS NOT NULL")
+        traded, revised = days_of(new_swaps), days_of(new_revisions, "price_day")
+        run_together(
             spark,
-            lambda: fee_log.record_batch(new_fees, batch),
-            lambda: revision_log.record_batch(new_revisions, batch),
+            lambda: fees.add(token_fees(new_swaps, pools, tokens), traded, batch),
+            lambda: winners.add(new_revisions, revised, batch),
         )
-        if days := traded | revised:
-            current = revise_prices(prices.where(F.col("price_day").isin(*days)), revision_log.read(days))
-            table.replace_days(price_token_fees(fee_log.read(days), current), days)
+        if days := {*traded, *revised}:
+            current = revise_prices(prices.where(F.col("price_day").isin(*days)), winners.table.read(days))
+            table.replace_days(price_token_fees(fees.table.read(days), current), days)
 
-    both = first_deliveries(swaps.drop("sender")).unionByName(revisions, allowMissingColumns=True)
+    both = swaps.drop("sender").unionByName(revisions, allowMissingColumns=True)
     return LiveTable(both, output, merge, lambda: table.read().selectExpr(*DAILY_FEES))
 
 

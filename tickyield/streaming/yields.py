@@ -3,31 +3,31 @@
 Each ``live_*`` function takes any streaming DataFrame of swaps and a way to get pools, tokens and prices.
 Each ``stream_*`` job plays a source's stored swaps through it.
 
-Spark's state store only removes redeliveries. Totals are kept in storage rather than in windowed state, so that
-unfinished windows and sessions can be read and a busy pool's session is never one task's work.
+Totals are kept in storage rather than in windowed stream state, so that unfinished windows and sessions can be
+read, no swap is lost to a watermark, and a busy pool's session is never one task's work.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickyield.functions.clock import ARRIVED_IN_TIME, HALF_HOUR, MICROS, event_day, micros_between
+from tickyield.functions.clock import ARRIVED_IN_TIME, HALF_HOUR, MICROS, event_day, micros_between, time_bucket
 from tickyield.functions.pool_math import swap_yield
 from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators import buckets
-from tickyield.operators.valuation import value_swaps
+from tickyield.operators.valuation import SWAP_POOL, filter_pools, short_list, value_swaps
 from tickyield.plans.core import swap_rows
-from tickyield.plans.dashboard import latest_per_pool
-from tickyield.plans.maintenance import bucket_ledger
+from tickyield.plans.dashboard import latest_per_pool, union_series
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SNAPSHOT, Schema
 from tickyield.session import run_together
-from tickyield.sources.ledgers import Ledger
-from tickyield.sources.store import DailyTable, read_stored, stage, swap_table, write_table
+from tickyield.sources.store import DailyTable, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
-from tickyield.streaming.feeds import Dimensions, LiveTable, first_deliveries
+from tickyield.streaming.deliveries import first_deliveries
+from tickyield.streaming.feeds import Dimensions, LiveTable
 from tickyield.streaming.replay import replay_swaps
+from tickyield.streaming.state import KeyedTable, RunningTotals, days_of
 
 SLIDING_HALF_HOURS = 4
 
@@ -59,9 +59,21 @@ def _replay(live: Callable[..., LiveTable], spark: SparkSession, source: Source,
     return replay_swaps(live, swaps, dimensions, output)
 
 
-def _timely_events(feed: DataFrame) -> DataFrame:
-    """Each swap that arrives in time, once. Spark cannot see what a merge leaves unused, so the sender goes here."""
-    return first_deliveries(feed.where(ARRIVED_IN_TIME).drop("sender"))
+def _timely(feed: DataFrame) -> DataFrame:
+    """The swaps that arrive in time. Spark cannot see what a merge leaves unused, so the sender goes here."""
+    return feed.where(ARRIVED_IN_TIME).drop("sender")
+
+
+def _each_event_once(merge: Callable[[DataFrame, str], None], output: str) -> Callable[[DataFrame, str], None]:
+    return lambda swaps, batch: merge(first_deliveries(swaps, f"{output}/delivered", batch), batch)
+
+
+def _running_buckets(spark: SparkSession, output: str) -> RunningTotals:
+    return RunningTotals(spark, f"{output}/totals", buckets.TOTALS, partial(buckets.merge_totals, keep=["event_day"]))
+
+
+def _daily_totals(swaps: DataFrame, dimensions: Dimensions) -> DataFrame:
+    return buckets.bucket_totals(value_swaps(swaps, *dimensions()), keep=["event_day"])
 
 
 def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -71,7 +83,7 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     def merge(swaps: DataFrame, batch: str) -> None:
         table.record_batch(swap_rows(value_swaps(swaps, *dimensions())), batch)
 
-    return LiveTable(first_deliveries(feed), output, merge, table.read)
+    return LiveTable(feed, output, _each_event_once(merge, output), table.read)
 
 
 @job
@@ -89,18 +101,27 @@ def stream_swap_metrics(spark: SparkSession, source: Source, output: str | None
 
 def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
     """Half-hour buckets of the swaps that arrive in time. The others go to ``<output>/late``."""
-    ledger = bucket_ledger(feed.sparkSession, output)
+    spark = feed.sparkSession
+    totals = _running_buckets(spark, output)
+    table = DailyTable(spark, f"{output}/table", {**BUCKETS, "swap_count": "bigint"})
+
+    def add(timely: DataFrame, batch: str) -> None:
+        days = days_of(timely)
+
+        def publish(merged: DataFrame) -> None:
+            table.replace_days(buckets.complete_buckets(merged), days)
+
+        totals.add(_daily_totals(timely, dimensions), days, batch, publish)
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        totals = buckets.bucket_totals(value_swaps(swaps.where(ARRIVED_IN_TIME), *dimensions()))
         late = swaps.where(f"NOT {ARRIVED_IN_TIME}").hint("rebalance")
         run_together(
-            swaps.sparkSession,
-            lambda: ledger.merge(totals, batch),
+            spark,
+            lambda: add(swaps.where(ARRIVED_IN_TIME), batch),
             lambda: write_table(late, f"{output}/late/batch={batch}"),
         )
 
-    return LiveTable(first_deliveries(feed), output, merge, lambda: ledger.read().selectExpr(*BUCKETS, "swap_count"))
+    return LiveTable(feed, output, _each_event_once(merge, output), lambda: table.read().selectExpr(*table.schema))
 
 
 @job
@@ -118,23 +139,25 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
 
     Swaps are totalled once per half hour; only those totals are repeated in each window that holds them.
     """
-    starts = f"""transform(sequence(0, {SLIDING_HALF_HOURS - 1}),
-                           back -> timestamp_seconds(unix_seconds(evt_block_time) - back * {HALF_HOUR}))"""
+    starts = f"""explode(transform(sequence(0, {SLIDING_HALF_HOURS - 1}),
+                                   back -> timestamp_seconds(unix_seconds(evt_block_time) - back * {HALF_HOUR})))"""
     end = f"timestamp_seconds(unix_seconds(evt_block_time) + {SLIDING_HALF_HOURS * HALF_HOUR})"
+    totals = _running_buckets(feed.sparkSession, output)
+    table = DailyTable(feed.sparkSession, f"{output}/table", SLIDING_WINDOWS)
 
-    def combine(log: DataFrame) -> DataFrame:
-        shifted = log.withColumns(cols(evt_block_time=f"explode({starts})")).where(f"{event_day()} = event_day")
-        windows = buckets.complete_buckets(buckets.merge_totals(shifted, keep=["event_day"]))
-        named = windows.withColumns(cols(window_start="evt_block_time", window_end=end))
-        return named.selectExpr(*SLIDING_WINDOWS, "event_day")
-
-    ledger = Ledger(feed.sparkSession, output, buckets.TOTALS, SLIDING_WINDOWS, combine)
+    def in_each_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(cols(evt_block_time=starts)).withColumns(cols(event_day=event_day()))
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        days = f"explode(array_distinct(transform({starts}, start -> {event_day('start')})))"
-        ledger.merge(buckets.bucket_totals(value_swaps(swaps, *dimensions())).withColumns(cols(event_day=days)), batch)
+        days = days_of(in_each_window(swaps))
+
+        def publish(merged: DataFrame) -> None:
+            windows = buckets.complete_buckets(merged).withColumns(cols(window_start="evt_block_time", window_end=end))
+            table.replace_days(windows.selectExpr(*SLIDING_WINDOWS, "event_day"), days)
+
+        totals.add(in_each_window(_daily_totals(swaps, dimensions)), days, batch, publish)
 
-    return LiveTable(_timely_events(feed), output, merge, ledger.read)
+    return LiveTable(_timely(feed), output, _each_event_once(merge, output), lambda: table.read().drop("event_day"))
 
 
 @job
@@ -173,6 +196,8 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
     def merge(swaps: DataFrame, batch: str) -> None:
         within_reach = f"timestamp_micros(unix_micros(min(evt_block_time)) - {SESSION_PAUSE_MICROS})"
         first_day = swaps.selectExpr(event_day(within_reach)).first()[0]
+        if first_day is None:
+            return
         days = [day for day in table.days() if day >= first_day]
 
         def rejoined() -> DataFrame:
@@ -183,7 +208,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
         table.replace_days(stage(spark, f"{output}/staged", batch, stored, rejoined), days)
 
-    return LiveTable(_timely_events(feed), output, merge, lambda: table.read().selectExpr(*SESSIONS))
+    return LiveTable(_timely(feed), output, _each_event_once(merge, output), lambda: table.read().selectExpr(*SESSIONS))
 
 
 @job
@@ -196,34 +221,44 @@ def stream_trading_sessions(spark: SparkSession, source: Source, output: str | N
     return _replay(live_sessions, spark, source, output)
 
 
-def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
-    """Each pool's newest complete bucket, counting every delivered row as the batch snapshot does.
+def snapshot_changes(stored: DataFrame, touched: DataFrame, history: Callable[[], DataFrame]) -> DataFrame:
+    """The snapshot rows that change when some buckets get the totals in ``touched``.
 
-    The stored rows compete with the buckets of the days that a batch touched. Older days are read only if a
-    late swap has made a stored bucket incomplete again, by cancelling its reserves.
+    A late swap can make a stored bucket incomplete again by cancelling its reserves. Only for such pools is the
+    ``history`` of all totals searched; one that has no complete bucket left gets a row of nulls.
     """
-    spark = feed.sparkSession
-    log = DailyTable(spark, f"{output}/log", buckets.TOTALS)
+    touched = buckets.with_yield(touched)
+    incomplete = touched.where(f"NOT ({buckets.IS_COMPLETE})")
+    undone = stored.join(incomplete, ["pool", "evt_block_time"], "left_semi").select("pool")
+    not_older = touched.join(stored.selectExpr("pool", "evt_block_time AS shown"), "pool", "left").where(
+        f"{buckets.IS_COMPLETE} AND (shown IS NULL OR shown <= evt_block_time)"
+    )
+    undone_pools = short_list(undone)
+    if isinstance(undone_pools, list) and not undone_pools:
+        return latest_per_pool(not_older)
+    older = buckets.complete_buckets(filter_pools(history(), undone_pools))
+    return latest_per_pool(union_series(not_older, older, undone))
+
 
-    def read() -> DataFrame:
-        return read_stored(spark, f"{output}/table", SNAPSHOT)
+def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
+    """Each pool's newest complete bucket, counting every delivered row as the batch snapshot does."""
+    totals = _running_buckets(feed.sparkSession, output)
+    table = KeyedTable(feed.sparkSession, output, SNAPSHOT, key="pool", filled="evt_block_time")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        days = log.record_batch(buckets.bucket_totals(value_swaps(swaps, *dimensions())), batch)
+        traded = swaps.selectExpr(f"{SWAP_POOL} AS pool", f"{time_bucket()} AS evt_block_time").distinct()
+
+        def publish(merged: DataFrame) -> None:
+            touched = merged.join(traded, ["pool", "evt_block_time"], "left_semi")
+            table.upsert(lambda stored: snapshot_changes(stored, touched, lambda: history(merged)), batch)
 
-        def newest() -> DataFrame:
-            stored = read()
-            touched = buckets.with_yield(buckets.merge_totals(log.read(days)))
-            undone = stored.join(touched.where(f"NOT ({buckets.IS_COMPLETE})"), ["pool", "evt_block_time"], "left_semi")
-            if not undone.isEmpty():
-                return latest_per_pool(buckets.complete_buckets(buckets.merge_totals(log.read())))
-            untouched = stored.where(~F.expr(event_day()).isin(*days))
-            return latest_per_pool(untouched, touched.where(buckets.IS_COMPLETE))
+        def history(merged: DataFrame) -> DataFrame:
+            return union_series(merged, totals.table.read(set(totals.table.days()) - set(days)))
 
-        if days:
-            write_table(stage(spark, f"{output}/staged", batch, SNAPSHOT, newest), f"{output}/table")
+        days = days_of(swaps)
+        totals.add(_daily_totals(swaps, dimensions), days, batch, publish)
 
-    return LiveTable(feed.drop("sender"), output, merge, read)
+    return LiveTable(feed.drop("sender"), output, merge, table.read)
 
 
 @job
