@@ -116,6 +116,36 @@ def test_an_old_revision_never_revives_a_withdrawn_price(spark, tmp_path):
     assert rows_of(ledger.read(), "price_day", "price") == [(at(days=1).date(), None)]
 
 
+def test_a_withdrawal_survives_an_older_revision_in_a_later_run(spark, tmp_path):
+    deliveries = {"first": revision(1, "0xA", None, at(9)), "second": revision(2, "0xa", 5.0, at(8))}
+    prices, logged = [price("0xa", 2.0), price("0xb", 3.0)], []
+    for name in ("first", "second", "first", "second"):
+        source = write_source(tmp_path / name, prices=prices, price_revisions=[deliveries[name]])
+        assert rows_of(maintenance.price_revision_merge(spark, source, str(tmp_path / "out")), "price") == [3.0]
+        logged.append(set(tmp_path.glob("out/log/*/batch=revisions-*/*.parquet")))
+    assert logged[0] < logged[1] == logged[3]
+
+
+def test_restatements_build_on_each_other_even_after_a_stop(spark, tmp_path):
+    stored, output, next_day = str(tmp_path / "buckets"), str(tmp_path / "out"), at(days=1).date()
+    revisions = [revision(1, "0xa", 4.0, at(1)), revision(2, "0xa", 6.0, at(2), next_day)]
+    revisions += [revision(3, "0xb", None, at(3), next_day), revision(4, "0xa", 2.0, at(4))]
+
+    def source(count: int) -> str:
+        return write_source(tmp_path / "in", swaps=[swap(1), swap(2, at(days=1))], price_revisions=revisions[:count])
+
+    def restate(count: int) -> tuple[list, list]:
+        changes = maintenance.bucket_restatement(spark, source(count), output, stored)
+        return rows_of(changes, "old_fee_usd", "new_fee_usd"), rows_of(bucket_table(spark, stored).read(), "fee_usd")
+
+    bucket_yield(spark, source(0), stored)
+    assert restate(1) == ([approx((0.06, 0.12))], approx([0.06, 0.12]))
+    assert restate(2) == ([approx((0.06, 0.18))], approx([0.12, 0.18]))
+    with stopped_while_replacing(), pytest.raises(OSError):
+        restate(3)
+    assert restate(4) == ([approx((0.12, 0.06))], approx([0.06]))
+
+
 def test_a_resumed_restatement_leaves_the_table_that_a_rebuild_would(spark, odd_market, tmp_path):
     stored, output = str(tmp_path / "buckets"), str(tmp_path / "restatement")
     bucket_yield(spark, odd_market, stored)

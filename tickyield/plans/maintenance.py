@@ -12,15 +12,17 @@ from tickyield.functions.sql import aggs, cols, total
 from tickyield.operators.arrivals import with_delivery, within_days
 from tickyield.operators.buckets import TOTALS, bucket_metrics, bucket_totals, complete_buckets, merge_totals
 from tickyield.operators.joins import salted_join, skewed_join
-from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices
+from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices, winning_revisions
 from tickyield.operators.valuation import SWAP_POOL, value_swaps
 from tickyield.plans.core import store_buckets, store_swaps, swap_rows
+from tickyield.plans.dashboard import union_series
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SOURCES, Schema
 from tickyield.session import run_together
+from tickyield.sources import files
 from tickyield.sources.ledgers import Ledger
-from tickyield.sources.store import DailyTable, bucket_table, no_rows, read_stored, stage, swap_table, write_table
-from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, read_tables
+from tickyield.sources.store import DailyTable, bucket_table, is_staged, read_stored, stage, swap_table, write_table
+from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, input_version, read_tables
 from tickyield.workspace import materialize, materialize_observing, new_folder
 
 DEFAULT_BACKFILL_DAYS = (date(2024, 2, 26), date(2024, 3, 10))
@@ -171,50 +173,67 @@ def price_revision_merge(spark: SparkSession, source: Source, output: str | None
     """Maintain a corrected copy of the daily prices from batches of revisions.
 
     For each token and day the last issued revision holds, and one without a price removes the day. Neither the
-    order nor the number of batches changes the outcome.
+    order nor the number of batches changes the outcome. Later runs into the same ``output`` add to the revisions
+    of earlier ones: a batch is named after its content, so it never replaces another and is applied only once.
     """
     prices, revisions = read_tables(spark, source, "prices", "price_revisions")
     ledger = price_ledger(spark, output or new_folder(spark, "prices"))
     ledger.merge(as_revisions(prices), "original")
     issued = with_delivery(revisions, "revised_at", batches)
-    for batch in range(batches):
-        ledger.merge(issued.where(f"delivery = {batch}").selectExpr(*ledger.log.schema), f"revisions-{batch}")
+    content = f"md5(string(sum(CAST(xxhash64({', '.join(ledger.log.schema)}) AS decimal(38)))))"
+    for delivery, name in sorted(issued.groupBy("delivery").agg(*aggs(name=content)).collect()):
+        if not ledger.has_applied(f"revisions-{name}"):
+            ledger.merge(issued.where(f"delivery = {delivery}").selectExpr(*ledger.log.schema), f"revisions-{name}")
     return ledger.read()
 
 
-def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataFrame, output: str) -> DataFrame:
-    """Apply price revisions to a bucket table and write the list of changes to ``<output>/changes``.
+def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataFrame) -> DataFrame:
+    """Apply price revisions to a bucket table and return the list of changes.
 
-    ``market`` holds the swaps, pools, tokens and prices from which the table was built. Only the pools and
-    days that a changed price touches are valued again. One output folder stands for one restatement: using
-    it again resumes that restatement.
+    ``market`` holds the swaps, pools, tokens and prices from which the table was built. The table remembers, in
+    its folder ``_restated``, the revisions that it has taken in, so each run values again only the pools and days
+    whose price it changes. A run that was cut short is finished first, whatever the next one is given, and
+    repeating a run returns its changes again.
     """
-    spark = table.spark
+    spark, folder = table.spark, f"{table.path}/_restated"
     swaps, pools, tokens, prices = market
     check_unique_keys(pools, tokens, prices)
-    pool_day = ["pool", "event_day"]
-    holders = pools.selectExpr("lower(pool) AS pool", "explode(array(lower(token0), lower(token1))) AS token")
-    touched, seen = materialize_observing(
-        skewed_join(holders, changed_prices(prices, revisions), ["token"]).select(*pool_day).distinct(),
-        days="collect_set(event_day)",
-    )
+    pool_day, revision_schema = ["pool", "event_day"], SOURCES["price_revisions"]
+    staged_schema = {**BUCKETS, "event_day": "date"}
 
     def restated_days() -> DataFrame:
-        recent = within_days(swaps, "evt_block_time", min(seen["days"]), max(seen["days"]))
+        """The new content of the days touched. Each day also has a row of nulls, in case it loses all buckets."""
+        applied = read_stored(spark, f"{folder}/applied", revision_schema)
+        winners = winning_revisions(applied.union(revisions.selectExpr(*revision_schema)))
+        winners = write_table(winners, f"{folder}/pending")
+        changed = changed_prices(revise_prices(prices, applied), winners)
+        holders = pools.selectExpr("lower(pool) AS pool", "explode(array(lower(token0), lower(token1))) AS token")
+        touched, seen = materialize_observing(
+            skewed_join(holders, changed, ["token"]).select(*pool_day).distinct(), days="collect_set(event_day)"
+        )
+        days = seen["days"]
+        recent = within_days(swaps, "evt_block_time", min(days), max(days)) if days else swaps.limit(0)
         keyed = recent.withColumns(cols(pool=SWAP_POOL, event_day=event_day()))
         revalued = value_swaps(
-            skewed_join(keyed, touched, pool_day, "left_semi"), pools, tokens, revise_prices(prices, revisions)
+            skewed_join(keyed, touched, pool_day, "left_semi"), pools, tokens, revise_prices(prices, winners)
         )
-        new = materialize(bucket_metrics(revalued).selectExpr(*BUCKETS))
-        published = table.read(seen["days"])
-        write_table(compare_buckets(published.join(touched, pool_day, "left_semi"), new), f"{output}/changes")
-        return published.join(touched, pool_day, "left_anti").selectExpr(*BUCKETS).union(new)
+        new = materialize(bucket_metrics(revalued, keep=["event_day"]))
+        published = table.read(days)
+        write_table(compare_buckets(published.join(touched, pool_day, "left_semi"), new), f"{folder}/changes")
+        return union_series(published.join(touched, pool_day, "left_anti"), new, touched.select("event_day").distinct())
+
+    def publish_staged() -> None:
+        if is_staged(spark, f"{folder}/staged") and not files.exists(spark, f"{folder}/staged/_PUBLISHED"):
+            staged = read_stored(spark, f"{folder}/staged", staged_schema)
+            days = [day for (day,) in staged.where("pool IS NULL").select("event_day").collect()]
+            table.replace_days(staged.where("pool IS NOT NULL"), days)
+            write_table(read_stored(spark, f"{folder}/pending", revision_schema), f"{folder}/applied")
+            files.mark(spark, f"{folder}/staged/_PUBLISHED")
 
-    if seen["days"]:
-        table.replace_days(stage(spark, f"{output}/staged", "restatement", BUCKETS, restated_days), seen["days"])
-    else:
-        write_table(no_rows(spark, BUCKET_CHANGES), f"{output}/changes")
-    return read_stored(spark, f"{output}/changes", BUCKET_CHANGES)
+    publish_staged()
+    stage(spark, f"{folder}/staged", input_version(revisions, *market), staged_schema, restated_days)
+    publish_staged()
+    return read_stored(spark, f"{folder}/changes", BUCKET_CHANGES)
 
 
 def compare_buckets(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -236,8 +255,10 @@ def bucket_restatement(
     """Carry price corrections through to the stored buckets, and list what changed.
 
     A row is one bucket that was added, updated or removed, with its figures before and after. ``stored`` names
-    the bucket table; without it, one is first built with the uncorrected prices.
+    the bucket table; without it, one is first built with the uncorrected prices. Later runs on a stored table
+    list only what their further revisions change. The list is written to ``<output>/changes``.
     """
     revisions, *market = read_tables(spark, source, "price_revisions", *MARKET_TABLES)
     table = bucket_table(spark, stored).existing() if stored else store_buckets(value_swaps(*market))
-    return restate_buckets(table, market, revisions, output or new_folder(spark, "restatement"))
+    changes = restate_buckets(table, market, revisions)
+    return write_table(changes, f"{output or new_folder(spark, 'restatement')}/changes")
