@@ -162,11 +162,13 @@ def sandwich_fees(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_round_trips(metrics: DataFrame, imbalance: float = ROUND_TRIP_IMBALANCE) -> DataFrame:
-    """Per pool and day with any, the traders who sold about as much token0 as they bought, and their fees."""
-    traded = metrics.where("sender IS NOT NULL AND amount0 <> 0")
-    per_trader = aggs(
-        swap_count="count(*)", paid=total("fee_usd"), returned=f"abs(sum(amount0)) <= {imbalance}D * sum(abs(amount0))"
-    )
+    """Per pool and day with any, the traders who sold about as much token0 as they bought, and their fees.
+
+    Swaps without a sender or an amount of token0 are part of no round trip, but count towards the day's fees.
+    """
+    traded = metrics.withColumns(cols(sender="if(amount0 <> 0, sender, NULL)"))
+    balanced = f"sender IS NOT NULL AND abs(sum(amount0)) <= {imbalance}D * sum(abs(amount0))"
+    per_trader = aggs(swap_count="count(*)", paid=total("fee_usd"), returned=balanced)
     per_day = aggs(
         round_trip_senders="count_if(returned)",
         round_trip_swaps="sum(swap_count) FILTER (WHERE returned)",

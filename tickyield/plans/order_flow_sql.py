@@ -46,7 +46,7 @@ WASH_TRADING_FEES_SQL = f"""
 SELECT pool, event_day, count(DISTINCT sender) FILTER (returned) AS round_trip_senders,
     count(*) FILTER (returned) AS round_trip_swaps, coalesce(sum(fee_usd) FILTER (returned), 0) AS round_trip_fee_usd,
     round_trip_fee_usd / nullif(sum(fee_usd), 0) AS fee_share
-FROM (SELECT *, {day()} AS event_day, abs(sum(amount0) OVER w) <= 0.05 * sum(abs(amount0)) OVER w AS returned
-      FROM ({DISTINCT_SWAP_METRICS_SQL}) WHERE sender IS NOT NULL AND amount0 <> 0
-      WINDOW w AS (PARTITION BY pool, sender, {day()}))
+FROM (SELECT *, {day()} AS event_day, sender IS NOT NULL AND amount0 <> 0
+          AND abs(sum(amount0) OVER w) <= 0.05 * sum(abs(amount0)) OVER w AS returned
+      FROM ({DISTINCT_SWAP_METRICS_SQL}) WINDOW w AS (PARTITION BY pool, sender, {day()}))
 GROUP BY 1, 2 HAVING bool_or(returned)"""
