@@ -3,7 +3,7 @@
 import pytest
 from pytest import approx
 
-from tests.tables import at, position, price, rows_of, swap, write_source
+from tests.tables import at, pool, position, price, rows_of, swap, write_source
 from tickyield import JOBS
 
 # The dollar reserves of a plain swap.
@@ -57,9 +57,18 @@ def test_a_position_that_sold_on_the_way_up_lags_holding(report):
 
 
 def test_a_band_around_a_still_price_earns_fees_and_loses_nothing(report):
-    # Five ranges hold 15 tokens per 10^21 of liquidity, and each swap pays them 0.03.
-    found = report("band_recenter_returns", "band_count net_yield divergence_loss", swaps=[swap(1), swap(2)])
-    assert found == [(1, approx(2 * 0.03 / 15, rel=0.01), 0)]
+    # Five ranges hold 15 tokens per 10^21 of liquidity, and each swap after the one that opens them pays them 0.03.
+    swaps = [swap(1), swap(2), swap(3), swap(4, pool="0xf2")]
+    tables = {"swaps": swaps, "pools": [pool("0xF1"), pool("0xF2")]}
+    found = report("band_recenter_returns", "pool band_count net_yield divergence_loss", **tables)
+    assert found == [("0xf1", 1, approx(2 * 0.03 / 15, rel=0.01), 0), ("0xf2", 1, 0, 0)]
+
+
+def test_a_jump_pays_the_old_band_for_its_part_and_the_new_band_nothing(report):
+    # The band from -120 to 180 holds 80 of the 800 ticks by which the price jumps.
+    swaps = [swap(1), swap(2, tick=100, amount0="0"), swap(3, tick=900, amount0="-1", amount1=str(10**19))]
+    found = report("band_recenter_returns", "band_count fee_yield", swaps=swaps)
+    assert found == [(2, approx(0.1 * 0.03 / 15, rel=0.01))]
 
 
 def test_a_swap_is_marked_at_the_price_exactly_five_minutes_later(report):

@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def with_band_centres(events: DataFrame, slices: Slices, reach: int, sums: Sequence[str]) -> DataFrame:
     """The band's ``centre`` along each pool's events, for a band that reaches ``reach`` ranges to each side.
 
-    Events that cannot open a band are folded into the event before them, adding up the non-null ``sums``.
+    Events that cannot open a band are folded into the event before them. That one gets the ``last_tick`` of
+    them all, and for each of the non-null ``sums`` the total of the folded events as ``later_<name>``.
     """
     one_slice = ["pool", "slice"]
     steps = (
@@ -44,7 +45,9 @@ def with_band_centres(events: DataFrame, slices: Slices, reach: int, sums: Seque
         )
         .sortWithinPartitions(*one_slice, "evt_block_time", "evt_seq")
     )
-    lanes_schema = ddl({**dict(steps.dtypes), "lanes": "array<bigint>"})
+    types = dict(steps.dtypes)
+    folded = {**{f"later_{name}": types[name] for name in sums}, "last_tick": types["tick"]}
+    lanes_schema = ddl({**types, **folded, "lanes": "array<bigint>"})
     followed = materialize(steps.mapInArrow(partial(_follow_lanes, reach=reach, sums=sums), lanes_schema))
     chosen = (
         followed.groupBy(*one_slice)
@@ -53,7 +56,7 @@ def with_band_centres(events: DataFrame, slices: Slices, reach: int, sums: Seque
         .sortWithinPartitions(*one_slice)
         .mapInArrow(partial(_choose_lanes, reach=reach), "pool string, slice int, lane int")
     )
-    return followed.join(chosen, one_slice).selectExpr(*events.columns, "lanes[lane] AS centre")
+    return followed.join(chosen, one_slice).selectExpr(*events.columns, *folded, "lanes[lane] AS centre")
 
 
 def _steps(batch: pa.RecordBatch) -> Iterator[tuple[bool, int, int]]:
@@ -77,8 +80,10 @@ def _follow_lanes(batches: Iterator[pa.RecordBatch], reach: int, sums: Sequence[
             centres.append(lanes)
         rows = batch.take(kept)
         for name in sums:
-            folded = np.add.reduceat(batch[name].to_numpy(), kept)
-            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(folded, batch[name].type))
+            values = batch[name].to_numpy().copy()
+            values[kept] = 0
+            rows = rows.append_column(f"later_{name}", pa.array(np.add.reduceat(values, kept), batch[name].type))
+        rows = rows.append_column("last_tick", batch["tick"].take([end - 1 for end in (*kept[1:], len(batch))]))
         yield rows.append_column("lanes", pa.array(centres, pa.list_(pa.int64())))
 
 

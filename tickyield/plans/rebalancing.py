@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickyield.functions.numbers import parse_integer
 from tickyield.functions.pool_math import fee_fraction, holdings, tick_price
-from tickyield.functions.sql import aggs, cols, latest
+from tickyield.functions.sql import aggs, clamp, cols, latest
 from tickyield.operators.joins import skewed_join
-from tickyield.operators.ordering import distinct_events, find_runs
+from tickyield.operators.ordering import distinct_events, find_runs, with_neighbours
 from tickyield.operators.recentering import with_band_centres
 from tickyield.operators.slicing import Slices, slice_history
 from tickyield.operators.ticks import swap_ticks, with_ranges
@@ -17,21 +17,28 @@ from tickyield.sources.tables import Source, read_tables
 BAND_REACH = 2
 
 
-def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH, **sums: str) -> DataFrame:
+def follow_band(ranged: DataFrame, slices: Slices, reach: int = BAND_REACH) -> DataFrame:
     """The successive bands of a provider who recentres on the price whenever it leaves the band.
 
-    Each is a run of swaps, with its bounds, its ``swap_count`` and any other non-null ``sums`` over them.
+    Each is a run of swaps, with its bounds and its ``swap_count``.
     """
+    centres = _band_centres(ranged.withColumns(cols(swap_count="1L")), slices, reach, "swap_count")
+    runs = find_runs(centres, slices, "centre", ["tick_spacing"], swap_count="swap_count + later_swap_count")
+    return runs.withColumns(cols(**_bounds("centre", reach)))
+
+
+def _band_centres(ranged: DataFrame, slices: Slices, reach: int, summed: str) -> DataFrame:
     if reach < 1:
         raise ValueError(f"a band must reach at least one range to each side, not {reach}")
-    sums = {"swap_count": "1L", **sums}
-    events = distinct_events(ranged.withColumns(cols(**sums)), "tick_spacing", "tick", "low_tick", *sums)
-    centres = with_band_centres(events, slices, reach, list(sums))
-    bounds = cols(
-        band_low=f"int((centre - {reach}) * tick_spacing)", band_top=f"int((centre + {reach + 1}) * tick_spacing)"
-    )
-    runs = find_runs(centres, slices, "centre", keep=["tick", "tick_spacing"], **{name: name for name in sums})
-    return runs.withColumns(bounds)
+    events = distinct_events(ranged, "tick_spacing", "tick", "low_tick", summed)
+    return with_band_centres(events, slices, reach, [summed])
+
+
+def _bounds(centre: str, reach: int) -> dict[str, str]:
+    return {
+        "band_low": f"int(({centre} - {reach}) * tick_spacing)",
+        "band_top": f"int(({centre} + {reach + 1}) * tick_spacing)",
+    }
 
 
 @job
@@ -60,14 +67,23 @@ def recentering_returns(swaps: DataFrame, pools: DataFrame, reach: int = BAND_RE
 
     A band earns its share of the fees of its swaps, loses against holding its opening tokens as the price
     moves, and pays the pool's fee on half its value when it is moved. All is valued in token1 at the pool's
-    own price, so no dollar prices are needed. A swap's whole fee goes to the band in which it ends, even one
-    that it opens, which flatters pools whose price moves in jumps.
+    own price, so no dollar prices are needed. A band earns nothing from the swap that opens it. From the swap
+    that ends it, it earns the share of the move, in ticks, that lay inside it.
     """
     amount0, amount1, liquidity = map(parse_integer, ("amount0", "amount1", "liquidity"))
     inflow = f"greatest({amount0}, 0) * {tick_price('tick')} + greatest({amount1}, 0)"
     turnover = f"coalesce(try_divide({inflow}, greatest({liquidity}, 0)), 0D) AS turnover"
     ticks = swap_ticks(swaps, turnover)
-    bands = follow_band(with_ranges(ticks, pools), slice_history(ticks), reach, turnover="turnover")
+    slices = slice_history(ticks)
+    centres = _band_centres(with_ranges(ticks, pools), slices, reach, "turnover")
+    edge = clamp("tick", *_bounds("previous.centre", reach).values())
+    steps = with_neighbours(centres, slices, "centre", "last_tick").withColumns(
+        cols(leaving=f"turnover * try_divide({edge} - previous.last_tick, tick - previous.last_tick)")
+    )
+    inside = "later_turnover + if(centre = previous.centre, turnover, 0D)"
+    bands = find_runs(steps, slices, "centre", ["tick", "tick_spacing", "leaving"], inside=inside).withColumns(
+        cols(turnover="inside + coalesce(next.leaving, 0D)", **_bounds("centre", reach))
+    )
 
     tiers = pools.where("fee IS NOT NULL").selectExpr("lower(pool) AS pool", "fee")
     endings = ticks.groupBy("pool").agg(*aggs(last_tick=latest("tick"))).join(tiers, "pool")

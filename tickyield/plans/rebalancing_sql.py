@@ -32,16 +32,20 @@ placed AS (
             / nullif({integer("liquidity", "[0-9]+")}, 0) AS turnover
     FROM events e LEFT JOIN ({BAND_RECENTER_SIGNALS_SQL}) ON opening_seq = evt_seq),
 bands AS (
-    SELECT pool, max(band_low) AS band_low, max(band_top) AS band_top, coalesce(sum(turnover), 0) AS turnover,
+    SELECT pool, max(band_low) AS band_low, max(band_top) AS band_top,
+        coalesce(sum(turnover) FILTER (placed.band_low IS NULL), 0) AS inside,
+        lead(first(turnover ORDER BY evt_block_time, evt_seq)) OVER (PARTITION BY pool ORDER BY band) AS leaving,
+        last(tick ORDER BY evt_block_time, evt_seq) AS last_tick,
         first(tick ORDER BY evt_block_time, evt_seq) AS open_tick,
         lead(open_tick) OVER (PARTITION BY pool ORDER BY band) AS exit_tick,
-        coalesce(exit_tick, last(tick ORDER BY evt_block_time, evt_seq)) AS end_tick
+        coalesce(exit_tick, last_tick) AS end_tick
     FROM placed GROUP BY pool, band)
-SELECT pool, count(*) AS band_count, sum(fee / 1e6 * turnover / stake) AS fee_yield,
+SELECT pool, count(*) AS band_count, sum(fee / 1e6 * (inside + coalesce(leaving * part, 0)) / stake) AS fee_yield,
     sum((held - worth) / stake) AS divergence_loss,
     coalesce(sum(fee / 2e6 * worth / stake) FILTER (exit_tick IS NOT NULL), 0) AS move_cost,
     fee_yield - divergence_loss - move_cost AS net_yield
 FROM (SELECT *, {_value("open_tick", "open_tick")} AS stake, {_value("open_tick", "end_tick")} AS held,
-          {_value("end_tick", "end_tick")} AS worth
+          {_value("end_tick", "end_tick")} AS worth,
+          (least(greatest(exit_tick, band_low), band_top) - last_tick) / (exit_tick - last_tick) AS part
       FROM bands)
 JOIN (SELECT lower(pool) AS pool, fee FROM pools WHERE fee IS NOT NULL) USING (pool) GROUP BY pool"""
