@@ -30,14 +30,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def shared_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_market() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_market() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shared_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_market() -> str:
+    return shared_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.tables import at, frame, rows_of
 from tickyield import JOBS, read_tables
 from tickyield.models import hidden_markov
-from tickyield.models.band_policy import band_width_recommender, recommend_bands
+from tickyield.models.band_policy import band_width_recommender, describe_situations, recommend_bands, score_candidates
 from tickyield.models.clusters import TRAITS, cluster_pools
 from tickyield.models.forecast import forecast_yields
 from tickyield.models.linear import DEFAULT_CUTOFF
@@ -46,7 +46,7 @@ def half_hour(name: str, step: int, value: float, tick: float) -> tuple:
         ("range_exit_classifier", "exit_probability"),
         ("pool_clusters", "z_yield"),
         ("yield_regimes", "regime_probability"),
-        ("band_width_recommender", "band_low"),
+        ("band_width_recommender", "expected_net_yield"),
     ],
 )
 def test_odd_rows_give_finite_results(spark, odd_market, name, column):
@@ -159,21 +159,78 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean([row[2] == phase for row, phase in zip(found, truth, strict=True)]) > 0.85
 
 
-def test_planted_markets_get_fitting_bands(spark):
+def test_a_phase_is_not_forgotten_on_monday(spark):
+    def labels(first_step: int) -> list[tuple]:
+        ticks = [Random(step).gauss(0, 40 if step < 40 else 2) + 30 * max(step - 80, 0) for step in range(120)]
+        rows = [half_hour("a", first_step + step, 1e-4, tick) for step, tick in enumerate(ticks)]
+        found = label_regimes(frame(spark, SERIES_COLUMNS, rows))
+        return [row[1:] for row in rows_of(found, "evt_block_time", "regime", "regime_probability")]
+
+    across_midnight = labels(first_step=-60)
+    assert {regime for regime, _ in across_midnight[55:65]} == {"calm"}
+    assert across_midnight == [(regime, pytest.approx(odds, rel=1e-9)) for regime, odds in labels(first_step=10)]
+
+
+def test_models_say_when_they_have_not_converged(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "MAX_PASSES", 1)
+    monkeypatch.setattr("tickyield.models.clusters.MAX_PASSES", 1)
+    with pytest.warns(RuntimeWarning, match="regime model did not converge"):
+        label_regimes(frame(spark, SERIES_COLUMNS, [half_hour("a", step, 1e-4, step) for step in range(9)]))
+    rows = [(str(number), Random(number).random(), 1.0 + number, 1 + number % 7) for number in range(60)]
+    with pytest.warns(RuntimeWarning, match="clusters did not converge"):
+        cluster_pools(frame(spark, "pool string, day_yield double, reserves_usd double, bucket_count bigint", rows))
+
+
+@pytest.mark.parametrize("examples", [1, 5])
+def test_the_forecast_learns_from_however_few_examples(spark, examples):
+    rising = frame(spark, SERIES_COLUMNS, [half_hour("a", step, 2.0**step / 1e6, 5) for step in range(examples + 2)])
+    series = rising.selectExpr("*", "10D AS reserves_usd", "1L AS swap_count")
+    (predicted,) = rows_of(forecast_yields(series, at(30 * (examples + 1))), "predicted_log_yield")
+    assert predicted > np.log(2.0 ** (examples / 2) / 1e6) + 0.6
+
+
+def test_the_exit_classifier_learns_from_fewer_examples_than_features(spark):
+    pools = frame(spark, "pool string, tick_spacing int", [("still", 10), ("wild", 10)])
+    paths = {"still": 0, "wild": 500}
+    rows = [(name, at(30 * step), step, step * pace) for name, pace in paths.items() for step in range(12)]
+    swaps = frame(spark, "contract_address string, evt_block_time timestamp, evt_seq bigint, tick int", rows)
+    scored = predict_exits(half_hour_ranges(swaps, pools), horizon(swaps), cutoff=at(180))
+    assert [(name, odds > 0.5) for name, odds in rows_of(scored, "pool", "exit_probability")] == [
+        ("still", False),
+        ("wild", True),
+    ]
+
+
+def test_a_band_pays_for_its_first_exit_even_if_the_price_comes_back(spark):
+    rows = [half_hour("a", step, 1e-3, tick) for step, tick in enumerate([5, 5, 15, 5])]
+    scored = score_candidates(describe_situations(frame(spark, SERIES_COLUMNS, rows)))
+    stay_out, five_ranges, one_range = scored.orderBy("second").first()["choices"][:3]
+    assert stay_out.net_yield == 0 and five_ranges.net_yield == pytest.approx(3e-3 / 5)
+    # One half hour's fees, less five ticks sold on average 7.5 too low, less half the pool's fee.
+    assert (one_range.held, one_range.net_yield) == (3600, pytest.approx(1e-3 - 3.75e-4 - 2.5e-4, rel=1e-3))
+
+
+@pytest.mark.parametrize("holdout_days", [4, 20])
+def test_planted_markets_get_fitting_advice_whatever_is_held_out(spark, holdout_days):
     random = Random(3)
     rows, wandering = [], 0.0
     for step in range(48 * 14):
         wandering += random.gauss(0, 40)
         rows += [half_hour("still", step, 1e-3, 5), half_hour("wild", step, 1e-6, wandering)]
         rows.append(half_hour("rising", step, 1e-1, 5 + 10 * step))
-    bands = table(recommend_bands(frame(spark, SERIES_COLUMNS, rows), holdout_days=4)).set_index("pool")
-    assert bands.band_width["still"] == 1 and bands.band_width["wild"] == 61
+    bands = table(recommend_bands(frame(spark, SERIES_COLUMNS, rows), holdout_days)).set_index("pool")
+    assert bands.band_width["still"] == 1 and bands.advice["wild"] == "stay_out"
     assert bands.band_top["rising"] - bands.tick["rising"] > 2 * (bands.tick["rising"] - bands.band_low["rising"])
-    assert (bands.tested_net_yield > bands.five_range_net_yield).all()
-
-
-def test_recommended_bands_beat_a_fixed_one_on_held_out_days(spark, medium_market):
-    bands = table(band_width_recommender(spark, medium_market))
-    assert ((bands.band_low <= bands.tick) & (bands.tick < bands.band_top) & (bands.review_at > bands.quoted_at)).all()
-    gain = bands.tested_net_yield - bands.five_range_net_yield
-    assert (gain > 0).sum() > 2 * (gain < 0).sum()
+    if holdout_days < 14:
+        assert bands.tested_net_yield.sum() > bands.constant_net_yield.sum()
+    else:
+        assert not bands.tested_net_yield.any()
+
+
+def test_the_advice_beats_the_best_constant_choice_on_held_out_days(spark, large_market):
+    # Few situations pay at all, so it takes the large market to tell their gains from chance.
+    bands = table(band_width_recommender(spark, large_market))
+    quoted = bands[bands.advice == "quote"]
+    assert ((quoted.band_low <= quoted.tick) & (quoted.tick < quoted.band_top)).all()
+    assert (bands.review_at > bands.quoted_at).all() and (bands.expected_net_yield >= 0).all()
+    assert ((bands.tested_result - bands.constant_result) * bands.tested_quotes).sum() > 0

@@ -1,9 +1,9 @@
 """Learning which band of ticks to quote, and for how long.
 
-At the end of every traded half hour, each candidate band is scored by what a dollar in it went on to earn:
-fees, less the loss against holding the tokens, less the cost of moving if the price left. Half hours are
-grouped into situations by their recent yield and price trends, and each situation gets the band that did best
-in it across all pools.
+At the end of every traded half hour, each candidate band is scored by what a dollar in it went on to earn until the
+price first left it: fees, less the loss against holding the tokens, less the cost of moving. Staying out earns
+nothing. Half hours are grouped into situations by their recent yield and price trends, and each situation gets
+the choice that did best in it across all pools.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,19 @@ from tickyield.models.regimes import CLOSE_TICK
 from tickyield.operators.buckets import bucket_metrics, finite_only
 from tickyield.plans.core import read_valued_swaps
 from tickyield.registry import job
+from tickyield.session import run_together
 from tickyield.sources.tables import Source
-from tickyield.workspace import materialize_observing
+from tickyield.workspace import materialize, materialize_observing
 
 HOLD_SECONDS = 6 * HOUR
 HISTORY_SECONDS = 2 * DAY
 HOLDOUT_DAYS = 7
-MIN_EXAMPLES = 30
 
-# Candidates as (ranges to each side of the centre, ranges by which the centre leans the way the price has
-# drifted). The first, five ranges around the price, is the yardstick and the choice in unfamiliar situations.
+# A choice's result over all situations counts as this many examples in each, which steadies the rare ones.
+PRIOR_EXAMPLES = 20
+
+# Bands as (ranges to each side of the centre, ranges by which the centre leans the way the price has drifted).
+# Choice 0 is to stay out, and these follow from 1.
 CANDIDATES = ((2, 0), (0, 0), (1, 0), (2, 1), (5, 0), (5, 4), (12, 0), (12, 9), (30, 0))
 
 SITUATION = ["edge", "pace", "price_trending", "yield_rising"]
@@ -68,97 +71,117 @@ def describe_situations(series: DataFrame) -> DataFrame:
 
 
 def score_candidates(situations: DataFrame) -> DataFrame:
-    """Add ``bands``: each candidate's bounds, its ``net_yield`` over the holding period and its ``held`` seconds.
+    """Add ``choices``: each one's ticks, its ``net_yield`` over the holding period and its ``held`` seconds.
 
-    A band earns a bucket's yield in proportion to its overlap with the bucket's ticks, diluted by its width.
+    A band earns a bucket's yield in proportion to its overlap with the bucket's ticks, diluted by its width. It
+    is closed at the end of the first bucket that reaches outside it, even if the price has come back by then.
     """
     centre = f"({low_tick('close_tick', boundary='floor')} + int(signum(drift)) * shape.lean * tick_spacing)"
     shapes = ", ".join(f"struct({reach} AS reach, {lean} AS lean)" for reach, lean in CANDIDATES)
     bounds = f"""transform(array({shapes}), shape -> struct(
         {centre} - shape.reach * tick_spacing AS low, {centre} + (shape.reach + 1) * tick_spacing AS top))"""
     overlap = "greatest(least(band.top, later.top_tick) - greatest(band.low, later.low_tick), 0)"
-    fees = f"""aggregate(future, 0D, (earned, later) ->
-        earned + later.yield_per_dollar * {overlap} / (later.top_tick - later.low_tick)) * tick_spacing"""
-    converted = f"({clamp('end_tick', 'band.low', 'band.top')} - close_tick)"
-    loss = log_return(f"({converted} * (end_tick - close_tick - {converted} / 2))")
-    moving = f"if(end_tick >= band.low AND end_tick < band.top, 0D, coalesce({fee_fraction()}, 0D) / 2)"
-    held = f"""aggregate(future, {HOLD_SECONDS}L, (held, later) ->
-        if(later.close_tick >= band.low AND later.close_tick < band.top, held, least(held, later.second - second)))"""
-    net_yield = f"{fees} / (band.top - band.low) - least({loss} / (band.top - band.low), 1D) - {moving}"
+    opened = "struct(0D AS fees, close_tick AS end_tick, bigint(NULL) AS left_after)"
+    followed = f"""if(run.left_after IS NOT NULL, run, struct(
+        run.fees + later.yield_per_dollar * {overlap} / (later.top_tick - later.low_tick) AS fees,
+        later.close_tick AS end_tick,
+        if(later.low_tick < band.low OR later.top_tick > band.top, later.second - second, NULL) AS left_after))"""
+    width, converted = "(band.top - band.low)", f"({clamp('run.end_tick', 'band.low', 'band.top')} - close_tick)"
+    loss = log_return(f"({converted} * (run.end_tick - close_tick - {converted} / 2))")
+    moving = f"if(run.left_after IS NULL, 0D, coalesce({fee_fraction()}, 0D) / 2)"
+    outcome = f"""struct(band.low AS low, band.top AS top,
+        run.fees * tick_spacing / {width} - least({loss} / {width}, 1D) - {moving} AS net_yield,
+        coalesce(run.left_after, {HOLD_SECONDS}L) AS held)"""
+    stay_out = f"struct(int(NULL) AS low, int(NULL) AS top, 0D AS net_yield, {HOLD_SECONDS}L AS held)"
+    bands = f"transform({bounds}, band -> aggregate(future, {opened}, (run, later) -> {followed}, run -> {outcome}))"
     later = "struct(second, low_tick, top_tick, close_tick, yield_per_dollar)"
     ahead = _over("1 FOLLOWING", f"{HOLD_SECONDS} FOLLOWING")
     return (
-        situations.withColumns(cols(future=f"collect_list({later}) {ahead}"))
-        .withColumns(cols(end_tick="coalesce(array_max(future).close_tick, close_tick)"))
-        .withColumns(
-            cols(bands=f"transform({bounds}, band -> struct(band AS ticks, {net_yield} AS net_yield, {held} AS held))")
-        )
-        .selectExpr("pool", "second", "tick_spacing", "close_tick", "stake", *SITUATION, "bands")
+        situations.withColumns(cols(future=f"sort_array(collect_list({later}) {ahead})"))
+        .withColumns(cols(choices=f"concat(array({stay_out}), {bands})"))
+        .selectExpr("pool", "second", "tick_spacing", "close_tick", "stake", *SITUATION, "choices")
     )
 
 
-def learn_policy(examples: DataFrame) -> DataFrame:
-    """For each situation seen often enough, the ``candidate`` with the best mean result and how long it held.
+def _result(choice: str) -> str:
+    """A net yield in stakes, capped so that neither a rich pool nor a freak swap decides alone."""
+    return clamp(f"{choice}.net_yield / stake", "-5D", "5D")
 
-    Results are measured in stakes and capped, so that neither a rich pool nor a freak swap decides alone.
-    """
-    result = clamp("band.net_yield / stake", "-5D", "5D")
-    return (
-        examples.selectExpr(*SITUATION, "stake", "posexplode(bands) AS (candidate, band)")
-        .groupBy(*SITUATION, "candidate")
-        .agg(*aggs(examples="count(*)", result=f"round(avg({result}), 9)", held="avg(band.held)"))
-        .where(f"examples >= {MIN_EXAMPLES}")
-        .groupBy(*SITUATION)
-        .agg(*aggs(best="max(struct(result, -candidate AS rank, held))"))
-        .selectExpr(*SITUATION, "-best.rank AS candidate", "best.result", "best.held")
+
+def learn_policy(examples: DataFrame) -> tuple[DataFrame, int]:
+    """Each situation's best ``choice``, with its mean ``result`` and how long it held; and the best one overall."""
+    sums = materialize(
+        examples.selectExpr(*SITUATION, "stake", "posexplode(choices) AS (choice, outcome)")
+        .groupBy(*SITUATION, "choice")
+        .agg(*aggs(examples="count(*)", total=f"sum({_result('outcome')})", held="avg(outcome.held)"))
+        .withColumns(cols(overall="sum(total) OVER (PARTITION BY choice) / sum(examples) OVER (PARTITION BY choice)"))
+    )
+    result = f"round((total + {PRIOR_EXAMPLES} * overall) / (examples + {PRIOR_EXAMPLES}), 9) AS result"
+    best = sums.groupBy(*SITUATION).agg(*aggs(best=f"max(struct({result}, -choice AS rank, held))"))
+    constant = sums.selectExpr("max_by(choice, struct(round(overall, 9), -choice))").first()[0]
+    return best.selectExpr(*SITUATION, "-best.rank AS choice", "best.result", "best.held"), constant or 0
+
+
+def _with_advice(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add what the policy learnt from the examples has ``advised``, and the best ``constant`` choice."""
+    policy, constant = learn_policy(examples)
+    # The policy has at most one row for each of the 216 situations.
+    return rows.join(F.broadcast(policy), SITUATION, "left").withColumns(
+        cols(advised=f"choices[coalesce(choice, {constant})]", constant=f"choices[{constant}]")
     )
 
 
 def recommend_bands(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Per pool, the band to quote after its last bucket, and how the policy did on days it didn't learn from.
+    """Per pool, whether and where to quote after its last bucket, learnt from every example that is settled.
 
-    The band should be moved when the price leaves it, and looked at again at ``review_at`` if it doesn't.
+    A band should be moved when the price leaves it, and the advice looked at again at ``review_at`` otherwise.
+    The ``tested`` figures are those of a second policy on the last days, which that one did not learn from.
+    Beside them are those of the ``constant`` choice that had done best before these days.
     """
     scored = score_candidates(describe_situations(series))
+    scored = scored.withColumns(cols(newest="lead(second) OVER (PARTITION BY pool ORDER BY second) IS NULL"))
     examples, seen = materialize_observing(scored, end="coalesce(max(second), 0)")
     cutoff = seen["end"] - holdout_days * DAY
-    policy = learn_policy(examples.where(f"second + {HOLD_SECONDS} <= {cutoff}"))
-    tested = f"FILTER (WHERE second > {cutoff} AND second + {HOLD_SECONDS} <= {seen['end']})"
-    # The policy has at most one row for each of the 216 situations.
-    return (
-        examples.join(F.broadcast(policy), SITUATION, "left")
-        .withColumns(cols(band="bands[coalesce(candidate, 0)]", held=f"coalesce(held, {HOLD_SECONDS})"))
-        .groupBy("pool", "tick_spacing")
-        .agg(
-            *aggs(
-                now="max(struct(second, close_tick, band.ticks.low, band.ticks.top, result * stake AS expected, held))",
-                tested_quotes=f"count(*) {tested}",
-                tested_net_yield=f"avg(band.net_yield) {tested}",
-                five_range_net_yield=f"avg(bands[0].net_yield) {tested}",
-            )
-        )
-        .selectExpr(
-            "pool",
-            f"timestamp_seconds(now.second + {HALF_HOUR}) AS quoted_at",
-            "now.close_tick AS tick",
-            "now.low AS band_low",
-            "now.top AS band_top",
-            "int((now.top - now.low) div tick_spacing) AS band_width",
-            "now.expected AS expected_net_yield",
-            f"timestamp_seconds(now.second + {HALF_HOUR} + floor(now.held / {MINUTE}) * {MINUTE}) AS review_at",
-            "tested_quotes",
-            "tested_net_yield",
-            "five_range_net_yield",
+    settled = examples.where(f"second + {HOLD_SECONDS} <= {seen['end']}")
+    advice, trial = run_together(
+        series.sparkSession,
+        lambda: _with_advice(examples.where("newest"), settled),
+        lambda: _with_advice(settled.where(f"second > {cutoff}"), settled.where(f"second <= {cutoff - HOLD_SECONDS}")),
+    )
+    tested = trial.groupBy("pool").agg(
+        *aggs(
+            tested_quotes="count(*)",
+            tested_net_yield="avg(advised.net_yield)",
+            constant_net_yield="avg(constant.net_yield)",
+            tested_result=f"avg({_result('advised')})",
+            constant_result=f"avg({_result('constant')})",
         )
     )
+    held = f"floor(coalesce(held, {HOLD_SECONDS}) / {MINUTE}) * {MINUTE}"
+    quotes = advice.selectExpr(
+        "pool",
+        f"timestamp_seconds(second + {HALF_HOUR}) AS quoted_at",
+        "close_tick AS tick",
+        "if(advised.low IS NULL, 'stay_out', 'quote') AS advice",
+        "advised.low AS band_low",
+        "advised.top AS band_top",
+        "int(coalesce(advised.top - advised.low, 0) div tick_spacing) AS band_width",
+        "coalesce(result, 0D) * stake AS expected_net_yield",
+        f"timestamp_seconds(second + {HALF_HOUR} + {held}) AS review_at",
+    )
+    return quotes.join(tested, "pool", "left").fillna({"tested_quotes": 0})
 
 
 @job
 def band_width_recommender(spark: SparkSession, source: Source, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Advise the next band for each pool, and when to look at it again.
+    """Advise for each pool the next band, or to stay out, and when to look again.
 
-    A row is one pool. The advice is learned without the last days, and the row shows how it did on them beside a
-    fixed five-range band.
+    A row is one pool. It also shows how advice learnt without the last days did on them, beside the best choice
+    that is the same for all pools and times.
     """
-    series = bucket_metrics(read_valued_swaps(spark, source), keep=["fee", "tick_spacing"], close_tick=CLOSE_TICK)
+    lowest, highest = (f"{extreme}({low_tick(boundary='floor')})" for extreme in ("min", "max"))
+    series = bucket_metrics(
+        read_valued_swaps(spark, source), keep=["fee", "tick_spacing"], close_tick=CLOSE_TICK, low=lowest, high=highest
+    )
+    series = series.withColumns(cols(low_tick="low", top_tick="high + tick_spacing")).drop("low", "high")
     return recommend_bands(finite_only(series), holdout_days)

@@ -1,5 +1,6 @@
 """Sorting pools into kinds by yield, depth and activity."""
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,7 @@ from tickyield.workspace import materialize_observing
 
 CLUSTER_COUNT = 5
 RESTARTS = 4
+MAX_PASSES = 200
 POOLS_PER_TASK = 250_000
 
 TRAITS = {"z_yield": "avg(day_yield)", "z_reserves": "avg(reserves_usd)", "z_activity": "sum(bucket_count)"}
@@ -41,7 +43,7 @@ def cluster_pools(daily: DataFrame, clusters: int = CLUSTER_COUNT) -> DataFrame:
 
 
 def _best_centres(scores: DataFrame, clusters: int, pool_count: int) -> list[list[float]]:
-    """The centres of the tightest of several runs.
+    """The centres of the tightest of several runs. Warns if that run had not settled.
 
     MLlib draws its starting points by position, so the pools are first put into an order that depends on
     nothing but their addresses. The same data then gives the same clusters.
@@ -50,10 +52,13 @@ def _best_centres(scores: DataFrame, clusters: int, pool_count: int) -> list[lis
     ordered = scores.repartition(2 + pool_count // POOLS_PER_TASK, "pool").sortWithinPartitions("pool")
     points = ordered.select(array_to_vector(point).alias("features")).persist()
     try:
-        runs = (partial(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005).fit, points) for seed in range(RESTARTS))
+        starts = (KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=0.005) for seed in range(RESTARTS))
+        runs = (partial(start.fit, points) for start in starts)
         best = min(run_together(scores.sparkSession, *runs), key=lambda model: round(model.summary.trainingCost, 6))
     finally:
         points.unpersist()
+    if best.summary.numIter >= MAX_PASSES:
+        warnings.warn(f"the clusters did not converge in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return sorted(centre.round(6).tolist() for centre in best.clusterCenters())
 
 

@@ -66,7 +66,7 @@ def forecast_yields(series: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
         training="count_if(training)",
     )
     correction = "0"
-    if seen["training"] > len(FEATURES):
+    if seen["training"]:
         correction = fit_linear(examples.where("training"), list(FEATURES), "level - usual_level")
     prediction = f"usual_level + {correction} AS predicted_log_yield"
     later = examples.where("NOT training")

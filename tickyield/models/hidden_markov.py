@@ -1,10 +1,11 @@
-"""A Gaussian hidden Markov model, shared by very many short sequences and trained by Baum-Welch on Spark.
+"""A Gaussian hidden Markov model, shared by very many sequences and trained by Baum-Welch on Spark.
 
 A sequence is one row whose ``steps`` column is an array of feature arrays. Tasks work out expected counts for
 their sequences, Spark adds them up, and only those few dozen sums are collected in each pass.
 """
 
 import sys
+import warnings
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +26,7 @@ PRIOR_WEIGHT = 5.0
 # No variance falls below this share of its starting value, or a state could shrink onto one common value.
 MIN_VARIANCE_SHARE = 0.1
 
-MAX_PASSES = 15
+MAX_PASSES = 100
 MIN_GAIN_PER_STEP = 2e-3
 
 
@@ -39,14 +40,14 @@ class HiddenMarkovModel(NamedTuple):
 
 
 def train(sequences: DataFrame, prior: HiddenMarkovModel) -> HiddenMarkovModel:
-    """Improve a starting model until the log-likelihood per step hardly rises."""
+    """Improve a starting model until the log-likelihood per step hardly rises. Warns if it still does at the end."""
     states, features = prior.means.shape
     model, reached = prior, -np.inf
     for _ in range(MAX_PASSES):
         counts = sequences.select("steps").mapInArrow(partial(_expected_counts, model=model), "slot int, amount double")
         sums = np.array([amount for _, amount in sorted(counts.groupBy("slot").sum("amount").collect())])
         if not sums.size:
-            break
+            return model
         sizes = [1, states, states * states, states, states * features]
         likelihood, starts, moves, visits, firsts, seconds = np.split(sums, np.cumsum(sizes))
         weights = visits[:, None] + PRIOR_WEIGHT
@@ -58,7 +59,8 @@ def train(sequences: DataFrame, prior: HiddenMarkovModel) -> HiddenMarkovModel:
         model = HiddenMarkovModel(starts / starts.sum(), moves / moves.sum(1, keepdims=True), means, variances)
         previous, reached = reached, likelihood[0] / visits.sum()
         if reached - previous < MIN_GAIN_PER_STEP:
-            break
+            return model
+    warnings.warn(f"the regime model did not converge in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return model
 
 

@@ -72,7 +72,7 @@ def label_half_hours(half_hours: DataFrame) -> DataFrame:
 def predict_exits(half_hours: DataFrame, until: Column, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Fit a logistic model to outcomes settled by the cutoff, and score later half hours settled by ``until``.
 
-    If there are too few examples, or all had one outcome, every half hour gets their smoothed exit rate.
+    If there are no examples, or all had one outcome, every half hour gets their smoothed exit rate.
     """
     settled_at = F.expr(f"timestamp_seconds((step + {LOOKAHEAD_HALF_HOURS + 1}) * {HALF_HOUR})")
     examples, seen = materialize_observing(
@@ -83,7 +83,7 @@ def predict_exits(half_hours: DataFrame, until: Column, cutoff: datetime = DEFAU
         exits="count_if(training AND exited)",
     )
     probability = f"{seen['exits'] + 1} / {seen['training'] + 2}"
-    if 0 < seen["exits"] < seen["training"] and seen["training"] > len(FEATURES):
+    if 0 < seen["exits"] < seen["training"]:
         probability = f"1 / (1 + exp(-{fit_linear(examples.where('training'), list(FEATURES), 'exited', 'binomial')}))"
     scored = examples.where((F.col("window_start") >= cutoff) & (F.col("settled_at") <= until))
     return scored.selectExpr("pool", "window_start", "exited", f"{probability} AS exit_probability")

@@ -7,9 +7,8 @@ they draw on what came after a half hour too.
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickyield.functions.clock import HALF_HOUR, event_day, monday
+from tickyield.functions.clock import HALF_HOUR
 from tickyield.functions.sql import aggs, cols, latest
 from tickyield.models import hidden_markov
 from tickyield.operators.buckets import bucket_metrics
@@ -72,12 +71,12 @@ def name_states(model: hidden_markov.HiddenMarkovModel) -> list[str]:
 def label_regimes(series: DataFrame) -> DataFrame:
     """Each bucket's most probable ``regime``, with that probability and the features behind it.
 
-    A sequence is one pool's week, at most 336 steps, however busy the pool and however long its history.
+    A sequence is one pool's whole history. The calendar bounds it at 48 steps a day, however busy the pool.
     """
     half_hour = f"struct(evt_block_time, yield_per_dollar, array({', '.join(FEATURES)}) AS step)"
     sequences = materialize(
         describe_half_hours(series)
-        .groupBy("pool", F.expr(f"{monday(event_day())} AS week"))
+        .groupBy("pool")
         .agg(*aggs(half_hours=f"sort_array(collect_list({half_hour}))"))
         .selectExpr("pool", "half_hours.evt_block_time", "half_hours.yield_per_dollar", "half_hours.step AS steps")
     )
