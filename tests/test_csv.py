@@ -114,3 +114,11 @@ def test_bucket_files_of_other_tools_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "headless.csv").write_text(",".join(cells))
     with pytest.raises(SourceError, match="headless.csv lacks"):
         read_bucket_csv(spark, str(tmp_path))
+
+
+def test_exports_in_subfolders_are_imported_under_their_path(spark, tmp_path):
+    for name in ("raw_data_a.csv", "2024/raw_data_a.csv", "2024/notes.csv", "raw_data_old/notes.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{HEADER}\n2024-03-04 00:05:00,0xf1,AAA,BBB,0,60,1,1,0.5,0\n")
+    imported = export_file_import(spark, {}, folder=str(tmp_path))
+    assert rows_of(imported, "file_name") == ["2024/raw_data_a.csv", "raw_data_a.csv"]

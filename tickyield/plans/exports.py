@@ -16,7 +16,13 @@ from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SWAP_METRICS
 from tickyield.session import run_together
 from tickyield.sources import csv_files
-from tickyield.sources.export_lines import accepted_swaps, read_export_folder, rejected_lines, screen_lines
+from tickyield.sources.export_lines import (
+    accepted_swaps,
+    export_lines,
+    read_export_folder,
+    rejected_lines,
+    screen_lines,
+)
 from tickyield.sources.store import write_table
 from tickyield.sources.tables import Source, read_table
 from tickyield.workspace import materialize, new_folder
@@ -49,7 +55,7 @@ def file_buckets(swaps: DataFrame) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
-    return read_export_folder(spark, folder) if folder else read_table(spark, source, "swap_exports")
+    return read_export_folder(spark, folder) if folder else export_lines(read_table(spark, source, "swap_exports"))
 
 
 @job
@@ -124,7 +130,7 @@ def bucket_history_union(spark: SparkSession, source: Source) -> DataFrame:
 
     ``origin`` tells them apart. Overlaps are kept, since nothing says which side is right.
     """
-    lines = read_table(spark, source, "swap_exports")
+    lines = _read_lines(spark, source, None)
     return union_series(
         file_buckets(accepted_swaps(screen_lines(lines))).selectExpr("'export' AS origin", "*"),
         read_buckets(spark, source).selectExpr("'current' AS origin", "*"),

@@ -34,10 +34,13 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Add to lines that were read from a folder, in batch or as a stream, their file and the split within it.
 
     A file's name is its path below the folder. Spark writes folders of parts rather than named files, so the
-    parts in a folder called ``file_name=<name>`` count as one file of that name.
+    parts in a folder called ``file_name=<name>`` count as one file of that name. Exports are known by how their
+    own name starts, in whichever subfolder they lie.
     """
     root = files.url_of(text.sparkSession, folder).rstrip("/")
     decode = "url_decode(replace({}, '+', '%2B'))".format
+    is_export = f"startswith(coalesce(given_name, substring_index(path, '/', -1)), '{EXPORT_PREFIX}')"
+    name_if_export = f"if({is_export}, array(coalesce(given_name, path)), NULL)"
     return (
         text.selectExpr(
             f"{decode(f'substring(_metadata.file_path, {len(root) + 2})')} AS path",
@@ -45,11 +48,15 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
             "value AS line_text",
         )
         .withColumns(cols(given_name=decode("nullif(regexp_extract(path, '(?:^|/)file_name=([^/]+)/'), '')")))
-        .selectExpr(f"{_computed_once('coalesce(given_name, path)')} AS file_name", "split", "line_text")
-        .where(F.col("file_name").startswith(EXPORT_PREFIX))
+        .selectExpr(f"explode({name_if_export}) AS file_name", "split", "line_text")
     )
 
 
+def export_lines(lines: DataFrame) -> DataFrame:
+    """Of a table of archived lines, those of export files."""
+    return lines.where(F.col("file_name").startswith(EXPORT_PREFIX))
+
+
 def with_positions(located: DataFrame) -> DataFrame:
     """Add ``position``, which rises along each split, to lines that are still in the order of reading."""
     return located.withColumns(cols(position="monotonically_increasing_id()"))
@@ -64,9 +71,8 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
 
 
-def screen_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(exports: DataFrame) -> DataFrame:
     """The lines after the header of every export file, split into cells, with the ``reason`` to reject them."""
-    exports = lines.where(F.col("file_name").startswith(EXPORT_PREFIX))
     places = ", ".join(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in _NEEDED)
     headers = (
         exports.where("line_no = 1")
