@@ -5,12 +5,15 @@ tables and call them. A ``<subject>_sql`` module states the same results in plai
 """
 
 from tickyield.plans import (
+    compaction,
     core,
     daily,
     dashboard,
     exports,
+    liquidity_map,
     maintenance,
     order_flow,
+    pages,
     positions,
     price_paths,
     quality,
@@ -24,12 +27,15 @@ from tickyield.plans import (
 )
 
 __all__ = [
+    "compaction",
     "core",
     "daily",
     "dashboard",
     "exports",
+    "liquidity_map",
     "maintenance",
     "order_flow",
+    "pages",
     "positions",
     "price_paths",
     "quality",
