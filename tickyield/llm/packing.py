@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickyield.functions.sql import aggs, cols
-from tickyield.llm.arrays import binary_array, chunks, offsets_of, owners, ranges
+from tickyield.llm.arrays import binary_array, offsets_of, owners, ranges
 from tickyield.llm.corpus import document_texts
 from tickyield.llm.tokenizer import ID_TYPE, DocumentEncoder
 
@@ -100,8 +100,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, capacity: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        ids, offsets = encoder.encode(chunk["text"])
+    for chunk, ids, offsets in encoder.encode(batches):
         doc_tokens = np.diff(offsets)
         n_pieces = -(-doc_tokens // capacity)
         row = owners(offsets_of(n_pieces))

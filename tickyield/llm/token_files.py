@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.sql import aggs, cols
-from tickyield.llm.arrays import binary_array, chunks, offsets_of
+from tickyield.llm.arrays import binary_array, offsets_of
 from tickyield.llm.corpus import document_texts
 from tickyield.llm.huffman import CanonicalCode, code_lengths
 from tickyield.llm.tokenizer import ID_TYPE, DocumentEncoder
@@ -89,8 +89,8 @@ def _id_counts(texts: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
 
 def _count_ids(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(encoder.n_ids, np.int64)
-    for chunk in chunks(batches):
-        counts += np.bincount(encoder.encode(chunk["text"])[0], minlength=len(counts))
+    for _, ids, _ in encoder.encode(batches):
+        counts += np.bincount(ids, minlength=len(counts))
     yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
@@ -98,8 +98,7 @@ def _encode_segments(
     batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, code: CanonicalCode
 ) -> Iterator[pa.RecordBatch]:
     written = 0
-    for chunk in chunks(batches):
-        ids, offsets = encoder.encode(chunk["text"])
+    for chunk, ids, offsets in encoder.encode(batches):
         payload, checkpoints = code.encode(ids)
         yield pa.record_batch(
             {

@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, with each distinct word encoded only once per worker."""
 
 import os
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -8,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickyield.llm.arrays import SPACE, binary_array, bytes_of, offsets_of, ranges
+from tickyield.llm.arrays import SPACE, binary_array, bytes_of, chunks, offsets_of, ranges
 
 # Ids are stored and handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_BYTES = 48
 
-_PROBE = "It's  12 o'clock,\n\tsee: é ü.\r\n x\n\ny  \n"
+# A worker forgets the words that it knows once they take up this many bytes.
+MAX_CACHE_BYTES = 32 << 20
+WORDS_PER_CALL = 4096
+
+_PUNCTUATION = ".,;:!?#$%&*"
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+_PROBE = "It's  12 o'clock,\n\tsee: é ü.\r\n x\n\ny  \n" + "".join(f" ab{mark}c{mark}" for mark in _PUNCTUATION)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,35 +42,48 @@ class DocumentEncoder:
         self.n_ids = max(*tokenizer.get_vocab().values(), end_id) + 1
         self._by_word = _encodes_word_by_word(tokenizer)
         # A worker keeps a broadcast value from task to task, and with it what ``encode`` adds to this one.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, and their offsets."""
-        data, offsets = bytes_of(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // ID_TYPE.itemsize
-        numbers = words.indices.to_numpy()
-        lengths = np.diff(bounds)[numbers]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds[numbers], lengths)]
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        self._state = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """The batches in chunks, each with the ids of its column ``text`` and their offsets."""
         state = self._state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _load(state["definition"])
-        known = state["words"]
-        if len(known) > MAX_CACHED_WORDS:
-            known.clear()
-        encoded = list(map(known.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(new, _encode_each(state["tokenizer"], [words[index] for index in new])):
-            encoded[index] = ids
-            if len(words[index]) <= MAX_CACHED_BYTES:
-                known[words[index]] = ids
-        return encoded
+        if "cache" not in state:
+            state["cache"] = _WordCache(_load(state["definition"]))
+        cache = state["cache"]
+        for batch in batches:
+            parts = [(chunk, *_cut(chunk["text"], self._by_word)) for chunk in chunks([batch])]
+            for (chunk, _, first_words), numbers in zip(parts, cache.number([words for _, words, _ in parts])):
+                starts = cache.bounds[numbers]
+                lengths = cache.bounds[numbers + 1] - starts
+                offsets = offsets_of(lengths)[first_words]
+                ids = np.insert(cache.ids[ranges(starts, lengths)], offsets[1:], self.end_id)
+                yield chunk, ids, offsets + np.arange(len(offsets))
+
+
+class _WordCache:
+    """The distinct ``words`` met so far, all their ``ids``, and each word's ``bounds`` in those."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def number(self, parts: list[pa.Array]) -> list[np.ndarray]:
+        """The numbers of the given words, of which the new ones are encoded. They hold until the next call."""
+        if self.words.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        found = pa.chunked_array([self.words, *parts]).dictionary_encode().combine_chunks()
+        new = found.dictionary[len(self.words) :]
+        portions = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        calls = [_encode_each(self.tokenizer, words) for words in portions]
+        counts = np.concatenate([np.diff(self.bounds), *(counts for _, counts in calls)])
+        numbers = np.split(found.indices.to_numpy(), offsets_of([len(self.words), *map(len, parts)])[1:-1])
+        self.words, self.ids = found.dictionary, np.concatenate([self.ids, *(ids for ids, _ in calls)])
+        self.bounds = offsets_of(counts)
+        pa.default_memory_pool().release_unused()
+        return numbers[1:]
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), offsets_of([])
 
 
 def _load(definition: str) -> Tokenizer:
@@ -75,29 +93,44 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each word on its own, from a single call."""
-    if not words:
-        return []
-    texts = [word.decode(errors="replace") for word in words]
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words, each encoded on its own, and how many each has."""
+    texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
     encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, ID_TYPE).tobytes()
-    bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-    return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut between texts, and wherever a space or line break follows a character that is no space."""
+def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into words that add up to them, and give the offsets of each text's words.
+
+    A word ends where a space or line break follows something that is no space, or punctuation follows a letter.
+    """
+    data, offsets = bytes_of(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ((data[1:] == SPACE) | (data[1:] == ord("\n"))) & (data[:-1] > SPACE)
-    # Unicode's other spaces have two bytes that start with C2, or three that start with E1 to E3.
-    cut[2:] &= data[:-1] != 0xC2
-    cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    if by_word:
+        before, after = data[:-1], data[1:]
+        cut[1:-1] = ((after == SPACE) | (after == ord("\n"))) & (before > SPACE)
+        # Unicode's other spaces have two bytes that start with C2, or three that start with E1 to E3.
+        cut[2:] &= before != 0xC2
+        cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+        cut[1:-1] |= is_letter & np.frombuffer(after.tobytes().translate(_IS_PUNCTUATION), bool)
     cut[offsets] = True
-    return np.flatnonzero(cut)
+    cuts = np.flatnonzero(cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    data, offsets = bytes_of(pa.array([_PROBE]))
-    words = binary_array(data, _word_cuts(data, offsets)).to_pylist()
-    return [b"".join(_encode_each(tokenizer, words))] == _encode_each(tokenizer, [_PROBE.encode()])
+    """Whether the tokenizer, tried on a text with its added tokens, cuts wherever :func:`_cut` does anyway."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), "end"])
+    words, whole = (_cut(pa.array([probe]), by_word)[0] for by_word in (True, False))
+    return (
+        tokenizer.pre_tokenizer is not None
+        and [piece for word in words.to_pylist() for piece in pieces(word.decode())] == pieces(probe)
+        and np.array_equal(_encode_each(tokenizer, words)[0], _encode_each(tokenizer, whole)[0])
+    )
