@@ -46,8 +46,13 @@ DETECTORS = BASE_DETECTORS + BROAD_DETECTORS
 
 # Words by which authors mark a value as not real.
 PLACEHOLDERS = "(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx|123456"
+
+# A generated value has at least this entropy per character, over the printable ASCII characters.
 MIN_ENTROPY_BITS = 2.8
 
+# How far the document's earlier secrets reach.
+_COVERED = f"max(end) OVER (PARTITION BY doc_id ORDER BY start, end DESC, detector {EARLIER_ROWS})"
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -124,10 +129,6 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
     return docs.join(changing, docs["doc_id"] == changing["doc_id"], "left_anti").union(changed)
 
 
-# How far the document's earlier secrets reach.
-_COVERED = f"max(end) OVER (PARTITION BY doc_id ORDER BY start, end DESC, detector {EARLIER_ROWS})"
-
-
 def _matches(place: int, detector: Detector) -> Column:
     """A text's matches in order: each one's ``value``, and how far it ends after the one before (``advance``)."""
     pattern = F.lit(detector.pattern)
@@ -149,8 +150,8 @@ def _matches(place: int, detector: Detector) -> Column:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Every detector's matches, with their positions, a hash of the value and whether it looks ``generated``."""
     holder = ("doc_id", "owner_hash", "repository_hash")
-    share = "(1 - length(replace(value, letter, '')) / length(value))"
-    entropy = f"aggregate(array_distinct(split(value, '')), 0D, (bits, letter) -> bits - {share} * log2({share}))"
+    shares = "transform(sequence(33, 126), code -> 1 - octet_length(replace(value, chr(code))) / octet_length(value))"
+    entropy = f"aggregate({shares}, 0D, (bits, share) -> bits - coalesce(share * log2(share), 0D))"
     mixed = f"value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]' AND NOT value RLIKE '{PLACEHOLDERS}'"
     return (
         texts.select(*holder, F.inline(F.array(*(_matches(*entry) for entry in enumerate(DETECTORS)))))
