@@ -9,7 +9,7 @@ from tickyield.functions.clock import event_day, monday
 from tickyield.functions.pool_math import log_return, pair_label
 from tickyield.functions.sql import aggs, cols, correlation, total
 from tickyield.operators.buckets import finite_only
-from tickyield.operators.joins import skewed_join
+from tickyield.operators.joins import salted_join, skewed_join
 from tickyield.operators.ranking import exact_median, with_mean_rank
 from tickyield.operators.ticks import half_hour_ticks
 from tickyield.operators.valuation import SIDES, filter_pools
@@ -204,9 +204,9 @@ def correlate_with_watchlist(daily: DataFrame, watchlist: DataFrame) -> DataFram
     The work is the daily table times the length of the watchlist; unwatched pools never meet each other.
     """
     daily = materialize(daily.select("pool", "event_day", "day_yield"))
-    watched = filter_pools(daily, watchlist).toDF("watched_pool", "event_day", "watched_yield")
+    watched = materialize(filter_pools(daily, watchlist).toDF("watched_pool", "event_day", "watched_yield"))
     return (
-        skewed_join(daily.withColumnRenamed("pool", "other_pool"), watched, ["event_day"])
+        salted_join(daily.withColumnRenamed("pool", "other_pool"), watched, ["event_day"], salt=["other_pool"])
         .where("watched_pool <> other_pool")
         .groupBy("watched_pool", "other_pool")
         .agg(*aggs(day_count="count(*)", correlation=correlation("watched_yield", "day_yield")))
