@@ -49,7 +49,8 @@ def test_slopes_follow_the_risk_until_its_clean_part_turns_negative(margins):
 
 
 def test_without_confirmed_documents_nothing_is_toxic(spark):
-    docs = documents(spark, [insulting(1, 50), None])
+    # The first text ends in bytes that are made up not to be UTF-8.
+    docs = documents(spark, [insulting(1, 50), None]).selectExpr("doc_id", "concat(text, string(X'FFC3')) AS text")
     model = train_toxicity(docs, frame(spark, LABELS, [(0, 0), (77, 1)]))
     assert column(score_toxicity(docs, model), "score") == [0, 0]
 

@@ -67,7 +67,7 @@ def train_toxicity(
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    texts = document_texts(docs)
+    texts = _valid_texts(docs)
     ids = texts.select("doc_id")
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*aggs(toxic="bool_or(int(toxic) = 1)"))
     verdicts, size = materialize_observing(ids.join(verdicts, "doc_id"), toxic="count_if(toxic)", labelled="count(*)")
@@ -85,7 +85,7 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 that rests on the text alone. An empty text has the lowest there is."""
-    return document_texts(docs).mapInArrow(partial(_score, model=model), "doc_id long, score double")
+    return _valid_texts(docs).mapInArrow(partial(_score, model=model), "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -106,6 +106,11 @@ def non_negative_risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: f
     return share * score * (1 - score)
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    """Texts without broken byte sequences, which could not be lower-cased."""
+    return document_texts(docs).withColumns(cols(text="make_valid_utf8(text)"))
+
+
 def _draw(ids: DataFrame, size: int, positive: bool) -> DataFrame:
     drawn = ids.orderBy(F.expr(f"xxhash64(doc_id, {positive})"), "doc_id").limit(size)
     return drawn.withColumns(cols(positive=str(positive)))
