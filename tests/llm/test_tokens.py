@@ -142,7 +142,7 @@ def test_token_files_give_back_every_document_in_id_order(spark, tmp_path):
     rows, expected = records(read_token_files(spark, str(tmp_path))), plain_ids(BYTE_BPE, texts, 2)
     assert [unpack(row["ids"]) for row in rows] == expected
     assert [row["start"] + row["n_tokens"] for row in rows] == list(accumulate(map(len, expected)))
-    files = list((tmp_path / "segments").glob("*.parquet"))
+    files = list((tmp_path / "segments").glob("shard=*/*.parquet"))
     assert len(files) == 3 and sum(file.stat().st_size for file in files) < sum(map(len, expected))
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, ["other"]), str(tmp_path), tokenizer_file(BYTE_BPE), 2)

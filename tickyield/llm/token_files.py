@@ -2,8 +2,8 @@
 
 The files are Parquet, used as a container, so that Spark commits them safely on any file system:
 
-- ``segments``: runs of whole documents. A row has its ``shard`` (one per file), the ids before it in the shard
-  (``shard_offset``), its ``doc_ids`` and their ``doc_tokens``, the coded ``payload`` and its ``checkpoints``.
+- ``segments/shard=<n>``: runs of whole documents. A row has the ids before it in its shard (``shard_offset``),
+  its ``doc_ids`` and their ``doc_tokens``, the coded ``payload`` and its ``checkpoints``.
 - ``shards``: the ids of all earlier shards (``shard_start``).
 - ``code``: the code length in ``bits`` of every ``id``. It is written last, so it marks a finished folder.
 """
@@ -21,13 +21,13 @@ from tickyield.llm.arrays import binary_array, offsets_of
 from tickyield.llm.corpus import document_texts
 from tickyield.llm.huffman import CanonicalCode, code_lengths
 from tickyield.llm.tokenizer import ID_TYPE, DocumentEncoder
+from tickyield.workspace import new_folder
 
-_SEGMENTS = (
-    "shard long, shard_offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
-    " checkpoints array<long>, payload binary"
-)
+_PLACE = "shard long, shard_offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>"
+_RAW_SEGMENTS = f"{_PLACE}, ids binary, id array<long>, count array<long>"
+_SEGMENTS = f"{_PLACE}, checkpoints array<long>, payload binary"
 
-# Rows are large and already compressed. Small row groups keep the memory of writers and readers low.
+# Rows are large. Small row groups keep the memory of writers and readers low.
 _SEGMENT_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
@@ -38,21 +38,30 @@ _SEGMENT_OPTIONS = {
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, max_bits: int = 20) -> None:
     """Tokenize documents, append ``end_id`` to each, and write them under a ``path`` that holds no such files yet.
 
-    One pass counts the ids of the whole corpus and a second codes them; tokenizing twice costs less than
-    storing raw ids in between. An empty text is just its end id, and an empty table gives files without rows.
+    The corpus is tokenized once, into scratch space, since the code needs the counts of all of it before any id
+    can be written. An empty text is just its end id, and an empty table gives files without rows.
     """
-    spark, texts = docs.sparkSession, document_texts(docs)
+    spark, scratch = docs.sparkSession, new_folder(docs.sparkSession, "raw-ids")
     encoder = DocumentEncoder(spark, tokenizer_path, end_id)
-    lengths = code_lengths(_id_counts(texts, encoder), max_bits)
     (
-        texts.repartitionByRange("doc_id")
+        document_texts(docs)
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .withColumns(cols(shard="spark_partition_id()"))
-        .mapInArrow(partial(_encode_segments, encoder=encoder, code=CanonicalCode(lengths)), _SEGMENTS)
+        .mapInArrow(partial(_tokenize_segments, encoder=encoder), _RAW_SEGMENTS)
+        .write.options(compression="zstd", **_SEGMENT_OPTIONS)
+        .parquet(scratch)
+    )
+    raw = spark.read.schema(_RAW_SEGMENTS).parquet(scratch)
+    lengths = code_lengths(_id_counts(raw, encoder.n_ids), max_bits)
+    (
+        raw.drop("id", "count")
+        .mapInArrow(partial(_encode_segments, code=CanonicalCode(lengths)), _SEGMENTS)
+        .sortWithinPartitions("shard", "shard_offset")
         .write.options(**_SEGMENT_OPTIONS)
-        .parquet(f"{path}/segments")
+        .parquet(f"{path}/segments", partitionBy="shard")
     )
-    sizes = _read_segments(spark, path).groupBy("shard").agg(*aggs(size="sum(n_tokens)")).toArrow().sort_by("shard")
+    sizes = raw.groupBy("shard").agg(*aggs(size="sum(n_tokens)")).toArrow().sort_by("shard")
     shards = pa.table({"shard": sizes["shard"], "shard_start": offsets_of(sizes["size"].to_numpy())[:-1]})
     spark.createDataFrame(shards).coalesce(1).write.parquet(f"{path}/shards")
     code = pa.table({"id": np.arange(len(lengths)), "bits": lengths})
@@ -68,38 +77,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per written file, however large the corpus.
     shards = F.broadcast(spark.read.parquet(f"{path}/shards"))
     return (
-        _read_segments(spark, path)
+        spark.read.schema(_SEGMENTS)
+        .parquet(f"{path}/segments")
         .join(shards, "shard")
         .selectExpr("shard_start + shard_offset AS start", "doc_ids", "doc_tokens", "checkpoints", "payload")
         .mapInArrow(partial(_decode_segments, code=code), "doc_id long, start long, n_tokens long, ids binary")
     )
 
 
-def _read_segments(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
-
-
-def _id_counts(texts: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
-    counted = texts.select("text").mapInArrow(partial(_count_ids, encoder=encoder), "id long, count long")
-    totals = counted.groupBy("id").agg(*aggs(count="sum(count)")).toArrow()
-    counts = np.zeros(encoder.n_ids, np.int64)
+def _id_counts(raw: DataFrame, n_ids: int) -> np.ndarray:
+    totals = raw.selectExpr("inline(arrays_zip(id, count))").groupBy("id").agg(*aggs(count="sum(count)")).toArrow()
+    counts = np.zeros(n_ids, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
     return counts
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(encoder.n_ids, np.int64)
-    for _, ids, _ in encoder.encode(batches):
-        counts += np.bincount(ids, minlength=len(counts))
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-
-def _encode_segments(
-    batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, code: CanonicalCode
-) -> Iterator[pa.RecordBatch]:
+def _tokenize_segments(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder) -> Iterator[pa.RecordBatch]:
     written = 0
     for chunk, ids, offsets in encoder.encode(batches):
-        payload, checkpoints = code.encode(ids)
+        counts = np.bincount(ids)
         yield pa.record_batch(
             {
                 "shard": [chunk["shard"][0].as_py()],
@@ -107,13 +103,21 @@ def _encode_segments(
                 "n_tokens": [len(ids)],
                 "doc_ids": [chunk["doc_id"].to_numpy()],
                 "doc_tokens": [np.diff(offsets)],
-                "checkpoints": [checkpoints],
-                "payload": [payload],
+                "ids": [ids.tobytes()],
+                "id": [np.flatnonzero(counts)],
+                "count": [counts[counts > 0]],
             }
         )
         written += len(ids)
 
 
+def _encode_segments(batches: Iterator[pa.RecordBatch], code: CanonicalCode) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        payloads, checkpoints = zip(*(code.encode(np.frombuffer(ids.as_buffer(), ID_TYPE)) for ids in batch["ids"]))
+        placed = batch.drop_columns("ids").append_column("checkpoints", pa.array(checkpoints))
+        yield placed.append_column("payload", pa.array(payloads))
+
+
 def _decode_segments(batches: Iterator[pa.RecordBatch], code: CanonicalCode) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, doc_tokens, checkpoints, payload in zip(*batch.columns):
