@@ -27,10 +27,10 @@ from tickyield.workspace import materialize_observing
 
 MIN_STEM_BYTES, MAX_STEM_BYTES = 4, 12
 
-# A stem becomes a feature if it is this many times as common in confirmed documents as in all, and if that is
-# no accident by a likelihood-ratio test.
+# A stem can become a feature if it is this many times as common in confirmed documents as in all, and occurs in
+# this many documents. Such stems are ranked by a likelihood ratio.
 MIN_LIFT = 3.0
-MIN_LOG_LIKELIHOOD = 4.0
+MIN_DOCUMENTS = 4
 
 # Rates of stems are taken as if every text had this many more words, so that one word in a short text is no flood.
 EXTRA_WORDS = 20
@@ -121,9 +121,8 @@ def _telling_stems(texts: DataFrame, confirmed: DataFrame, confirmed_share: floa
     counts = count_keys(marked.withColumns(cols(model="0L", training="training IS TRUE")), _stems_present)
     others = f"coalesce((uses - count) * ln((uses - count) / (uses * {1 - confirmed_share}D)), 0D)"
     telling = (
-        counts.where(f"count >= 2 AND count >= {MIN_LIFT * confirmed_share}D * uses")
+        counts.where(f"uses >= {MIN_DOCUMENTS} AND count >= 2 AND count >= {MIN_LIFT * confirmed_share}D * uses")
         .withColumns(cols(evidence=f"count * ln(count / (uses * {confirmed_share}D)) + {others}"))
-        .where(f"evidence >= {MIN_LOG_LIKELIHOOD}")
         .orderBy(F.desc("evidence"), "key")
         .limit(max_stems)
     )
