@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,8 +17,9 @@ from tickyield.llm.arrays import SPACE, binary_array, bytes_of, chunks, offsets_
 ID_TYPE = np.dtype("<u4")
 
 # A worker forgets the words that it knows once they take up this many bytes.
-MAX_CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 4096
+MAX_CACHE_BYTES = 24 << 20
+CHUNKS_PER_LOOKUP = 8
+WORDS_PER_CALL = 1024
 
 _PUNCTUATION = ".,;:!?#$%&*"
 _IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
@@ -50,8 +53,8 @@ class DocumentEncoder:
         if "cache" not in state:
             state["cache"] = _WordCache(_load(state["definition"]))
         cache = state["cache"]
-        for batch in batches:
-            parts = [(chunk, *_cut(chunk["text"], self._by_word)) for chunk in chunks([batch])]
+        for group in batched(chunks(batches), CHUNKS_PER_LOOKUP):
+            parts = [(chunk, *_cut(chunk["text"], self._by_word)) for chunk in group]
             for (chunk, _, first_words), numbers in zip(parts, cache.number([words for _, words, _ in parts])):
                 starts = cache.bounds[numbers]
                 lengths = cache.bounds[numbers + 1] - starts
@@ -71,16 +74,23 @@ class _WordCache:
         """The numbers of the given words, of which the new ones are encoded. They hold until the next call."""
         if self.words.nbytes > MAX_CACHE_BYTES:
             self._forget()
-        found = pa.chunked_array([self.words, *parts]).dictionary_encode().combine_chunks()
-        new = found.dictionary[len(self.words) :]
-        portions = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
-        calls = [_encode_each(self.tokenizer, words) for words in portions]
-        counts = np.concatenate([np.diff(self.bounds), *(counts for _, counts in calls)])
-        numbers = np.split(found.indices.to_numpy(), offsets_of([len(self.words), *map(len, parts)])[1:-1])
-        self.words, self.ids = found.dictionary, np.concatenate([self.ids, *(ids for ids, _ in calls)])
-        self.bounds = offsets_of(counts)
+        encoded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        # The known words are looked up among the given ones, so that the hash table doesn't grow with the cache.
+        places = pc.index_in(self.words, encoded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(encoded.dictionary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.words) + np.arange(len(new))
+        self._add(encoded.dictionary.take(new))
         pa.default_memory_pool().release_unused()
-        return numbers[1:]
+        return np.split(numbers[encoded.indices.to_numpy()], offsets_of([*map(len, parts)])[1:-1])
+
+    def _add(self, words: pa.Array) -> None:
+        portions = (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
+        if calls := [_encode_each(self.tokenizer, portion) for portion in portions]:
+            ids, counts = map(np.concatenate, zip(*calls))
+            bounds = np.append(self.bounds, len(self.ids) + np.cumsum(counts))
+            self.words, self.ids, self.bounds = pa.concat_arrays([self.words, words]), np.append(self.ids, ids), bounds
 
     def _forget(self) -> None:
         self.words, self.ids, self.bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), offsets_of([])
