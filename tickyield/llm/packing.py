@@ -17,6 +17,7 @@ from tickyield.functions.sql import aggs, cols
 from tickyield.llm.arrays import binary_array, offsets_of, owners, ranges
 from tickyield.llm.corpus import document_texts
 from tickyield.llm.tokenizer import ID_TYPE, DocumentEncoder
+from tickyield.session import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -71,8 +72,8 @@ def pack_documents(
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
     return (
         texts.mapInArrow(partial(_cut_pieces, encoder=encoder, capacity=capacity), _PIECES)
-        .withColumns(cols(lane=f"pmod(xxhash64(doc_id), {lanes})"))
-        .repartition("lane")
+        .withColumns(cols(lane=f"int(pmod(xxhash64(doc_id), {lanes}))"))
+        .repartitionById(min(lanes, shuffle_partitions(docs.sparkSession)), "lane")
         .sortWithinPartitions("lane", "doc_id", "start")
         .mapInArrow(partial(_place_pieces, lanes=lanes, capacity=capacity), f"{_PIECES}, sequence_id long, offset long")
     )
