@@ -1,5 +1,7 @@
 """Live tables under redeliveries, late swaps, restarts and failures, with a restart before every delivery."""
 
+import os
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -30,10 +32,11 @@ class Inbox:
         self.folder.mkdir()
         self.feed = read_feed(spark, str(self.folder), table)
 
-    def drop(self, *rows: dict) -> None:
+    def drop(self, *rows: dict, days_old: int = 0) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
         hidden = self.folder / f"_{name}"
         pq.write_table(to_arrow(list(rows), SOURCES[self.table]), hidden)
+        os.utime(hidden, (time.time(), time.time() - 86_400 * days_old))
         hidden.rename(self.folder / name)
 
 
@@ -70,7 +73,7 @@ def test_each_swap_is_stored_once_however_late_it_or_its_copy_comes(inbox, dimen
     table.catch_up()
     inbox.drop(swap(2, at(days=9)), swap(3, ingested_at=at(days=10)))
     catch_up_after_a_crash(table)
-    inbox.drop(swap(1), swap(4, at(days=11)))
+    inbox.drop(swap(1), swap(4, at(days=11)), days_old=30)
     table.catch_up()
     assert rows_of(table.read(), "evt_seq") == [1, 2, 3, 4]
 
@@ -154,7 +157,7 @@ def test_upserts_store_only_changes_and_are_merged_now_and_then(spark, tmp_path,
 
 def test_only_pools_whose_bucket_was_undone_are_looked_up_in_history(spark, capsys):
     def totals(*rows):
-        typed = [dict(zip(TOTALS, (time, "A", "B", name, 1, 0.0, reserves, 1, 0, 60))) for name, time, reserves in rows]
+        typed = [dict(zip(TOTALS, (start, "A", "B", name, 1, 0.0, usd, 1, 0, 60))) for name, start, usd in rows]
         return materialize(spark.createDataFrame(to_arrow(typed, TOTALS)))
 
     stored = latest_per_pool(complete_buckets(totals(("a", at(60), 1.0), ("b", at(60), 1.0), ("c", at(60), 1.0))))

@@ -10,7 +10,7 @@ from tickyield.schemas import Schema
 from tickyield.sources.export_lines import locate_lines, number_lines, with_positions
 from tickyield.sources.store import read_stored, write_table
 from tickyield.sources.tables import Source, read_table
-from tickyield.streaming.feeds import LiveTable
+from tickyield.streaming.feeds import FOLDER_OPTIONS, LiveTable
 from tickyield.streaming.replay import Replay, play
 from tickyield.workspace import new_folder
 
@@ -55,7 +55,7 @@ def live_export_roll_up(spark: SparkSession, folder: str, output: str, **options
     def read() -> DataFrame:
         return read_stored(spark, f"{output}/ledger", FILE_RECEIPTS).selectExpr(*FILE_RECEIPTS)
 
-    text = spark.readStream.options(recursiveFileLookup=True, **options).text(folder)
+    text = spark.readStream.options(**FOLDER_OPTIONS | options).text(folder)
     return LiveTable(locate_lines(text, folder), output, merge, read)
 
 

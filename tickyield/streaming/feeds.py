@@ -12,10 +12,13 @@ from tickyield.session import session_setting
 # Gives the pools, tokens and prices. It is asked on every micro-batch, so it can return ones that have grown.
 Dimensions = Callable[[], list[DataFrame]]
 
+# By default Spark ignores, without a word, a file that was last changed a week before the newest it has seen.
+FOLDER_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "10000d"}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str = "swaps", **options: str) -> DataFrame:
     """Parquet files of a source table as they appear under a folder. Options such as ``maxBytesPerTrigger`` pass."""
-    return spark.readStream.schema(ddl(SOURCES[table])).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(ddl(SOURCES[table])).options(**FOLDER_OPTIONS | options).parquet(folder)
 
 
 @dataclass(frozen=True)
