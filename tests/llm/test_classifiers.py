@@ -9,8 +9,9 @@ from pytest import approx
 from tests.llm.corpora import ODD_TEXTS, column, documents, prose, records
 from tests.tables import frame, rows_of
 from tickyield.llm import queries
+from tickyield.llm.copies import one_of_each
 from tickyield.llm.linear import sigmoid
-from tickyield.llm.toxicity import non_negative_risk_slopes, score_toxicity, train_toxicity
+from tickyield.llm.toxicity import drop_toxic, non_negative_risk_slopes, score_toxicity, train_toxicity
 from tickyield.llm.url_filter import Rule, judge_urls, train_url_model
 
 LABELS = "doc_id bigint, toxic int"
@@ -35,6 +36,25 @@ def test_a_few_confirmed_documents_and_a_prior_find_the_unlabelled_ones(spark):
     assert again.classifier.weights.tolist() == model.classifier.weights.tolist()
 
 
+def test_one_document_stands_for_its_copies_and_a_ranked_one_is_preferred(spark):
+    text = prose(1, 400)
+    texts = [text, f"{text} More.", text.replace(" ", "\n"), prose(2, 400), prose(2, 400), "", " \n", "one", "one two"]
+    ranks = frame(spark, "doc_id bigint, rank int", [(1, 5), (2, 3), (99, 9)])
+    expected = [(1, 5), (3, None), (5, None), (7, None), (8, None)]
+    for partitions in (1, 4):
+        assert rows_of(one_of_each(documents(spark, texts, partitions), ranks), "doc_id", "rank") == expected
+
+
+def test_a_flood_of_copies_of_one_insult_neither_hides_others_nor_taints_its_other_words(spark):
+    topic = "orchard harvest lantern meadow"
+    texts = [insulting(seed, 80) if seed % 8 == 0 else prose(seed, 80) for seed in range(400)]
+    flood = [f"{insulting(999, 300)} {topic} {topic} copy{number}" for number in range(200)]
+    labels = [*((doc_id, int(doc_id % 8 == 0)) for doc_id in range(240)), *((doc_id, 1) for doc_id in range(400, 600))]
+    model = train_toxicity(documents(spark, texts + flood), frame(spark, LABELS, labels))
+    unseen = documents(spark, [*texts[240:], flood[0], f"{prose(1000, 20)} {topic}"])
+    assert column(drop_toxic(unseen, model), "doc_id") == [at for at in range(162) if at % 8]
+
+
 @pytest.mark.parametrize("margins", [[0.3, -0.2, 0.1, 0.4, -1.0], [5.0, 4.0, -6.0, -5.0, -7.0]])
 def test_slopes_follow_the_risk_until_its_clean_part_turns_negative(margins):
     def clean_risk(values):

@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyield.functions.sql import aggs, cols
 from tickyield.llm.arrays import SPACE, bytes_of, chunks, offsets_of, owners, ranges, scramble, slots_in, split_words
-from tickyield.llm.corpus import document_texts, join_side, without
+from tickyield.llm.copies import one_of_each
+from tickyield.llm.corpus import document_texts, join_side, one_per_id
 from tickyield.llm.counts import Occurrences, count_keys
 from tickyield.llm.linear import LinearModel, SparseRows, descend, sigmoid
 from tickyield.workspace import materialize_observing
@@ -32,6 +33,10 @@ MIN_STEM_BYTES, MAX_STEM_BYTES = 4, 12
 MIN_LIFT = 3.0
 MIN_DOCUMENTS = 4
 
+# Among millions of stems, some reach this log likelihood ratio by chance. Those below it are scaled down, or the
+# classifier would know its examples by their rare words. In a small corpus the bar is a share of the best ratio.
+CHANCE_EVIDENCE, SHARE_OF_BEST = 15.0, 1 / 3
+
 # Rates of stems are taken as if every text had this many more words, so that one word in a short text is no flood.
 EXTRA_WORDS = 20
 
@@ -46,6 +51,9 @@ class ToxicityModel(NamedTuple):
     classifier: LinearModel
 
 
+_NOTHING_IS_TOXIC = ToxicityModel(np.empty(0, np.int64), LinearModel(np.empty(0), -math.inf))
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -61,36 +69,43 @@ def train_toxicity(
     all that labels of 0 are used for; labels that list only toxic documents need it given. Null labels and those
     of unknown documents are ignored, and any 1 among a document's labels confirms it.
 
-    Stems are counted over all documents, and the ``max_stems`` most telling are kept. The classifier is fitted
+    Stems are counted over all documents, and the ``max_stems`` most telling are kept. Copies and near copies
+    count as one document, so that the other words of a much-copied insult don't seem toxic. The classifier is fitted
     on at most ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents, drawn by a hash of the id.
     Without a confirmed document, or a stem that sets them apart, the model scores every text 0.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     texts = _valid_texts(docs)
-    ids = texts.select("doc_id")
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*aggs(toxic="bool_or(int(toxic) = 1)"))
-    verdicts, size = materialize_observing(ids.join(verdicts, "doc_id"), toxic="count_if(toxic)", labelled="count(*)")
-    confirmed = verdicts.where("toxic").select("doc_id")
-    prior = prior or (size["toxic"] + 0.5) / (size["labelled"] + 1)
-    stems = _telling_stems(texts, confirmed, size["toxic"] / (ids.count() + 1), max_stems) if size["toxic"] else []
+    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*aggs(rank="bool_or(int(toxic) = 1)"))
+    originals, size = materialize_observing(
+        one_of_each(texts, verdicts).withColumnRenamed("rank", "toxic"),
+        confirmed="count_if(toxic)",
+        labelled="count(toxic)",
+        documents="count(*)",
+    )
+    if not size["confirmed"]:
+        return _NOTHING_IS_TOXIC
+    stems, trust = _telling_stems(_marked(texts, originals), size["confirmed"] / (size["documents"] + 1), max_stems)
     if not len(stems):
-        return ToxicityModel(np.empty(0, np.int64), LinearModel(np.empty(0), -math.inf))
-    sample = _draw(confirmed, max_positives, positive=True).union(_draw(ids, max_unlabelled, positive=False))
+        return _NOTHING_IS_TOXIC
+    sample = _draw(originals.where("toxic"), max_positives, True).union(_draw(originals, max_unlabelled, False))
     rows, positive = _sample_features(texts.join(F.broadcast(sample), "doc_id"), stems)
+    prior = prior or (size["confirmed"] + 0.5) / (size["labelled"] + 1)
     start = LinearModel(np.zeros(len(stems)), math.log(prior / (1 - prior)))
     slopes = partial(non_negative_risk_slopes, positive=positive, prior=prior)
-    return ToxicityModel(stems, descend(rows, start, slopes, penalty, min_weight=0))
+    fitted = descend(rows._replace(value=rows.value * trust[rows.column]), start, slopes, penalty, min_weight=0)
+    return ToxicityModel(stems, LinearModel(fitted.weights * trust, fitted.bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 that rests on the text alone. An empty text has the lowest there is."""
-    return _valid_texts(docs).mapInArrow(partial(_score, model=model), "doc_id long, score double")
+    return document_texts(docs).select("doc_id", _score_of_text(model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep the documents that score below the threshold."""
-    return without(docs, score_toxicity(docs, model).where(f"score >= {threshold}D"))
+    """Keep the documents that score below the threshold. Each is judged where it is read, so no text is shuffled."""
+    return one_per_id(docs).where(_score_of_text(model) < threshold)
 
 
 def non_negative_risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
@@ -112,13 +127,21 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def _draw(ids: DataFrame, size: int, positive: bool) -> DataFrame:
-    drawn = ids.orderBy(F.expr(f"xxhash64(doc_id, {positive})"), "doc_id").limit(size)
+    drawn = ids.select("doc_id").orderBy(F.expr(f"xxhash64(doc_id, {positive})"), "doc_id").limit(size)
     return drawn.withColumns(cols(positive=str(positive)))
 
 
-def _telling_stems(texts: DataFrame, confirmed: DataFrame, confirmed_share: float, max_stems: int) -> np.ndarray:
-    marked = texts.join(join_side(confirmed.selectExpr("doc_id", "true AS training")), "doc_id", "left")
-    counts = count_keys(marked.withColumns(cols(model="0L", training="training IS TRUE")), _stems_present)
+def _marked(texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The texts of the originals, with the confirmed ones marked as ``training``. Only the exceptions are joined."""
+    copies = texts.selectExpr("doc_id", "false AS training").join(originals, "doc_id", "left_anti")
+    exceptions = join_side(copies.union(originals.where("toxic").select("doc_id", "toxic")))
+    marked = texts.join(exceptions, "doc_id", "left").where("training IS NOT FALSE")
+    return marked.withColumns(cols(model="0L", training="training IS TRUE"))
+
+
+def _telling_stems(marked: DataFrame, confirmed_share: float, max_stems: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the most telling stems, and how far each can be trusted, from 0 to 1."""
+    counts = count_keys(marked, _stems_present)
     others = f"coalesce((uses - count) * ln((uses - count) / (uses * {1 - confirmed_share}D)), 0D)"
     telling = (
         counts.where(f"uses >= {MIN_DOCUMENTS} AND count >= 2 AND count >= {MIN_LIFT * confirmed_share}D * uses")
@@ -126,7 +149,9 @@ def _telling_stems(texts: DataFrame, confirmed: DataFrame, confirmed_share: floa
         .orderBy(F.desc("evidence"), "key")
         .limit(max_stems)
     )
-    return np.sort(telling.select("key").toArrow()["key"].to_numpy())
+    stems, evidence = (column.to_numpy() for column in telling.select("key", "evidence").toArrow().sort_by("key"))
+    bar = min(CHANCE_EVIDENCE, SHARE_OF_BEST * evidence.max(initial=1))
+    return stems, np.minimum(evidence / bar, 1) ** 2
 
 
 def _sample_features(sample: DataFrame, stems: np.ndarray) -> tuple[SparseRows, np.ndarray]:
@@ -191,7 +216,10 @@ def _featurize(batches: Iterator[pa.RecordBatch], stems: np.ndarray) -> Iterator
         )
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        score = sigmoid(model.classifier.margins(_features(chunk["text"], model.stems)))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})
+def _score_of_text(model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        features = (_features(chunk["text"], model.stems) for chunk in chunks([pa.record_batch({"text": texts})]))
+        return pa.array(sigmoid(np.concatenate([np.empty(0), *map(model.classifier.margins, features)])))
+
+    return score(F.expr("make_valid_utf8(coalesce(text, ''))"))
