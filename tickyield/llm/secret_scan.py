@@ -50,6 +50,9 @@ PLACEHOLDERS = "(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|
 # A generated value has at least this entropy per character, over the printable ASCII characters.
 MIN_ENTROPY_BITS = 2.8
 
+# Finding a code point takes a scan from the start, so a text is cut into blocks of this many before it is masked.
+BLOCK_CHARS = 1024
+
 # How far the document's earlier secrets reach.
 _COVERED = f"max(end) OVER (PARTITION BY doc_id ORDER BY start, end DESC, detector {EARLIER_ROWS})"
 
@@ -115,12 +118,15 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
         )
     )
     docs, changing = one_per_id(docs), join_side(gaps.select("doc_id"))
-    between = F.expr("transform(gaps, gap -> substring(doc.text, int(gap.since) + 1, int(gap.until - gap.since)))")
-    text = F.array_join(F.array_append(between, F.expr("substring(doc.text, int(rest) + 1)")), mask)
+    last_gap = f"struct(rest AS since, bigint(size(blocks)) * {BLOCK_CHARS} AS until)"
+    around = f"transform(sequence(gap.since div {BLOCK_CHARS}, gap.until div {BLOCK_CHARS}), i -> get(blocks, int(i)))"
+    kept = f"substring(array_join({around}, ''), int(gap.since % {BLOCK_CHARS}) + 1, int(gap.until - gap.since))"
+    text = F.array_join(F.expr(f"transform(concat(gaps, array({last_gap})), gap -> {kept})"), mask)
     changed = (
         docs.selectExpr("doc_id", "struct(*) AS doc")
         .join(changing, "doc_id", "left_semi")
         .join(gaps, "doc_id")
+        .withColumns(cols(blocks=f"regexp_extract_all(doc.text, '(?s).{{1,{BLOCK_CHARS}}}', 0)"))
         .select(F.col("doc").withField("text", text).alias("doc"))
         .select("doc.*")
     )
