@@ -33,9 +33,9 @@ MIN_STEM_BYTES, MAX_STEM_BYTES = 4, 12
 MIN_LIFT = 3.0
 MIN_DOCUMENTS = 4
 
-# Among millions of stems, some reach this log likelihood ratio by chance. Those below it are scaled down, or the
-# classifier would know its examples by their rare words. In a small corpus the bar is a share of the best ratio.
-CHANCE_EVIDENCE, SHARE_OF_BEST = 15.0, 1 / 3
+# Among millions of stems, some reach this log likelihood ratio by chance. A stem that has just so much is trusted by
+# half. Weight on a less trusted stem costs more, or the classifier would know its examples by their rare words.
+CHANCE_EVIDENCE = 10.0
 
 # Rates of stems are taken as if every text had this many more words, so that one word in a short text is no flood.
 EXTRA_WORDS = 20
@@ -61,7 +61,7 @@ def train_toxicity(
     max_positives: int = 10_000,
     max_unlabelled: int = 40_000,
     max_stems: int = 8192,
-    penalty: float = 1e-4,
+    penalty: float = 1e-5,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1, against all documents.
 
@@ -94,7 +94,8 @@ def train_toxicity(
     prior = prior or (size["confirmed"] + 0.5) / (size["labelled"] + 1)
     start = LinearModel(np.zeros(len(stems)), math.log(prior / (1 - prior)))
     slopes = partial(non_negative_risk_slopes, positive=positive, prior=prior)
-    fitted = descend(rows._replace(value=rows.value * trust[rows.column]), start, slopes, penalty, min_weight=0)
+    trusted = rows._replace(value=rows.value * trust[rows.column])
+    fitted = descend(trusted, start, slopes, penalty, min_weight=0)
     return ToxicityModel(stems, LinearModel(fitted.weights * trust, fitted.bias))
 
 
@@ -150,8 +151,7 @@ def _telling_stems(marked: DataFrame, confirmed_share: float, max_stems: int) ->
         .limit(max_stems)
     )
     stems, evidence = (column.to_numpy() for column in telling.select("key", "evidence").toArrow().sort_by("key"))
-    bar = min(CHANCE_EVIDENCE, SHARE_OF_BEST * evidence.max(initial=1))
-    return stems, np.minimum(evidence / bar, 1) ** 2
+    return stems, evidence / (evidence + CHANCE_EVIDENCE)
 
 
 def _sample_features(sample: DataFrame, stems: np.ndarray) -> tuple[SparseRows, np.ndarray]:
