@@ -4,16 +4,21 @@ Each stage is a function of a session, the documents that the stage before it ke
 but the last return the documents' own columns. Odd rows are treated as :mod:`tickyield.llm` describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.llm.corpus import held_out, read_corpus
+from tickyield.llm.corpus import held_out, read_corpus, store_once
 from tickyield.llm.decontamination import drop_contaminated
 from tickyield.llm.packing import pack_documents
 from tickyield.llm.secret_scan import redact_secrets
 from tickyield.llm.simhash import drop_near_duplicates
 from tickyield.llm.tokenizer import tokenizer_file
 from tickyield.llm.toxicity import drop_toxic, train_toxicity
-from tickyield.workspace import materialize
+from tickyield.sources.tables import input_version
+from tickyield.workspace import new_folder
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back.
+
+    Results go to the shared scratch folder, or to ``<output>/input_<version>/<stage>``. Given the same ``output``
+    again, a run goes on after the last finished stage. Changed input files make a new version beside the old one.
+    """
+    folder = new_folder(spark, "pipeline")
+    if output:
+        folder = f"{output}/input_{input_version(*(read_corpus(spark, sf_dir, name) for name in INPUT_TABLES))}"
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -114,3 +114,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert column(pieces, "doc_id") == [*range(200), 232]
     masked = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).encode(f"{prose(301, 9)} token=[REDACTED]")
     assert unpack(column(pieces, "ids")[-1]) == [*masked.ids, 1]
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, tidy, monkeypatch):
+    folder, started = write_folder(tidy, tmp_path / "tables", {}), []
+
+    def run(second: str) -> list[int]:
+        def keeping(name, condition):
+            return name, lambda spark, docs, folder: started.append(name) or docs.where(condition)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping("first", "doc_id > 0"), keeping("second", second)])
+        return column(corpus_pipeline.run(spark, folder, str(tmp_path / "output")), "doc_id")
+
+    with pytest.raises(Exception, match="stopped"):
+        run("if(doc_id = 3, raise_error('stopped'), true)")
+    assert run("doc_id <> 2") == run("doc_id <> 2") == [1, 3, 4, 5] and started == ["first", "second", "second"]
+    documents(spark, ["new"], doc_id=[9]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run("doc_id <> 2") == [1, 3, 4, 5, 9]

@@ -1,8 +1,12 @@
 """Reading a table of documents, and applying decisions about them."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyield.sources import files
 from tickyield.workspace import materialize_observing
 
 # Tables of a few numbers per row are broadcast up to this many rows, and shuffled beyond it.
@@ -14,6 +18,20 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def store_once(spark: SparkSession, folder: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table in a folder, which is first computed and written if there is none.
+
+    Every attempt writes to a subfolder of its own, so one that was cut short is neither read nor in the way.
+    """
+    attempts = (f"{folder}/{name}" for name in files.list_names(spark, folder))
+    path = next((attempt for attempt in attempts if files.exists(spark, f"{attempt}/_FINISHED")), None)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows().write.parquet(path)
+        files.mark(spark, f"{path}/_FINISHED")
+    return spark.read.parquet(path)
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a ``key``, and of those that share one, the one with the greatest ``content``.
 
