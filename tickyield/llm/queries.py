@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.functions.sql import aggs
+from tickyield.functions.sql import aggs, cols
 from tickyield.llm.corpus import document_texts, held_out, read_corpus
 from tickyield.llm.decontamination import find_benchmark_items
 from tickyield.llm.likelihood import context_tree_scores, unigram_scores
@@ -61,16 +61,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its secrets by kind and by status, their spans, and a digest of the base detectors' spans."""
-    docs = read_corpus(spark, folder)
+    """Per document, its secrets by kind and by status, their spans, and a digest of the base detectors' spans.
+
+    A base detector's span is its whole match, so that of an assignment starts at the name.
+    """
+    docs, is_base = read_corpus(spark, folder), f"detector < {len(BASE_DETECTORS)}"
     kinds = {f"n_{detector.kind}": f"count_if(kind = '{detector.kind}')" for detector in BASE_DETECTORS}
     statuses = {f"n_{status}": f"count_if(status = '{status}')" for status in ("live", "weak", "example")}
     listed = "collect_list(struct(start, detector, concat_ws(':', kind, start, end) AS span))"
     spans = {
         "spans": f"array_join(array_sort({listed}).span, ',')",
-        "base": f"array_join(array_sort({listed} FILTER (WHERE detector < {len(BASE_DETECTORS)})).span, ',')",
+        "base": f"array_join(array_sort({listed} FILTER (WHERE {is_base})).span, ',')",
     }
-    found = find_secrets(docs).groupBy("doc_id").agg(*aggs(**kinds, **statuses, **spans))
+    secrets = find_secrets(docs).withColumns(cols(start=f"if({is_base}, match_start, start)"))
+    found = secrets.groupBy("doc_id").agg(*aggs(**kinds, **statuses, **spans))
     every = document_texts(docs).select("doc_id").join(found, "doc_id", "left").fillna(0).fillna("")
     return every.selectExpr("doc_id", *kinds, "sha2(base, 256) AS base_sha256", "spans", *statuses)
 

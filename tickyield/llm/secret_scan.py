@@ -77,7 +77,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     Matches of one kind are leftmost and don't overlap; base kinds may overlap each other. A broad find that lies
     within another reported one is left out. ``value_hash`` identifies the value, and ``n_repositories`` and
     ``n_owners`` count who has it in the whole corpus. ``status`` is ``example`` if it is widely held, else ``live``
-    if it looks generated, else ``weak``. ``detector`` is the kind's place in ``DETECTORS``.
+    if it looks generated, else ``weak``. ``detector`` is the kind's place in ``DETECTORS``. ``match_start`` is where
+    the whole match begins, such as the name to which the value is assigned.
     """
     texts = document_texts(
         docs, owner_hash=f"xxhash64({ownership.owner})", repository_hash=f"xxhash64({ownership.repository})"
@@ -87,14 +88,14 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
         *aggs(n_repositories="count(DISTINCT repository_hash)", n_owners="count(DISTINCT owner_hash)")
     )
     copied = f"n_owners >= {ownership.example_owners} AND n_repositories >= {ownership.example_repositories}"
-    is_base = f"detector < {len(BASE_DETECTORS)}"
+    is_base, place = f"detector < {len(BASE_DETECTORS)}", ("start", "end", "match_start")
     return (
         salted_join(candidates, materialize(holders), ["value_hash"], ["doc_id", "start"])
         .withColumns(cols(status=f"CASE WHEN {copied} THEN 'example' WHEN generated THEN 'live' ELSE 'weak' END"))
         .where(f"{is_base} OR status = 'live'")
         .withColumns(cols(covered=_COVERED))
         .where(f"{is_base} OR end > coalesce(covered, 0)")
-        .select("doc_id", "kind", "detector", "start", "end", "status", "value_hash", "n_repositories", "n_owners")
+        .select("doc_id", "kind", "detector", *place, "status", "value_hash", "n_repositories", "n_owners")
     )
 
 
@@ -136,15 +137,15 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
 
 
 def _matches(place: int, detector: Detector) -> Column:
-    """A text's matches in order: each one's ``value``, and how far it ends after the one before (``advance``)."""
+    """A text's matches in order: each one's ``value``, and the ``lengths`` of it and of the gap before it."""
     pattern = F.lit(detector.pattern)
-    advances = F.zip_with(
+    lengths = F.zip_with(
         F.split("text", pattern),
         F.regexp_extract_all("text", pattern, 0),
-        lambda skipped, match: F.length(skipped) + F.length(match),
+        lambda skipped, match: F.struct(F.length(skipped).alias("skipped"), F.length(match).alias("matched")),
     )
     values = F.regexp_extract_all("text", pattern, detector.group)
-    found = F.arrays_zip(advances.alias("advance"), values.alias("value"))
+    found = F.arrays_zip(lengths.alias("lengths"), values.alias("value"))
     return F.struct(
         F.lit(place).alias("detector"),
         F.lit(detector.kind).alias("kind"),
@@ -169,12 +170,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
             "kind",
             "min_length",
             "number",
-            "advance",
+            "lengths.*",
             "length(value) AS length",
             "sha2(value, 256) AS value_hash",
             f"{mixed} AND {entropy} >= {MIN_ENTROPY_BITS} AS generated",
         )
-        .withColumns(cols(end="sum(advance) OVER (PARTITION BY doc_id, detector ORDER BY number)"))
+        .withColumns(cols(end="sum(skipped + matched) OVER (PARTITION BY doc_id, detector ORDER BY number)"))
         .where("length >= min_length")
-        .selectExpr(*holder, "detector", "kind", "end - length AS start", "end", "value_hash", "generated")
+        .withColumns(cols(start="end - length", match_start="end - matched"))
+        .select(*holder, "detector", "kind", "start", "end", "match_start", "value_hash", "generated")
     )
