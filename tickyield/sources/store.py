@@ -1,7 +1,7 @@
 """Stored results: plain Parquet folders, partitioned by UTC day so that a correction rewrites only its days."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -80,6 +80,11 @@ class DailyTable:
     schema: Schema
     day: str = "event_day"
     order: tuple[str, ...] = ()
+    gather: bool = True
+
+    def as_laid_out(self) -> "DailyTable":
+        """The same table, for writing without a shuffle rows whose days already lie together."""
+        return replace(self, gather=False)
 
     def existing(self) -> "DailyTable":
         """The table itself, after making sure that it has been written; a wrong path would read as empty."""
@@ -130,7 +135,7 @@ class DailyTable:
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Bring each day's rows together, letting Spark split large days and combine small ones."""
         dated = rows if self.day in rows.columns else rows.withColumn(self.day, F.expr(event_day()))
-        return dated.hint("rebalance", self.day)
+        return dated.hint("rebalance", self.day) if self.gather else dated
 
     def _sorted(self, rows: DataFrame, *within_day: str) -> DataFrame:
         return rows.sortWithinPartitions(self.day, *within_day, *self.order)

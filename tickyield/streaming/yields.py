@@ -8,20 +8,24 @@ read, no swap is lost to a watermark, and a busy pool's session is never one tas
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickyield.functions.clock import ARRIVED_IN_TIME, HALF_HOUR, MICROS, event_day, micros_between, time_bucket
 from tickyield.functions.pool_math import swap_yield
 from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators import buckets
+from tickyield.operators.layout import layout_by_day
 from tickyield.operators.valuation import SWAP_POOL, filter_pools, short_list, value_swaps
 from tickyield.plans.core import swap_rows
 from tickyield.plans.dashboard import latest_per_pool, union_series
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SNAPSHOT, Schema
 from tickyield.session import run_together
+from tickyield.sources import files
 from tickyield.sources.store import DailyTable, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
 from tickyield.streaming.deliveries import first_deliveries
@@ -31,6 +35,10 @@ from tickyield.streaming.state import KeyedTable, RunningTotals, days_of
 
 SLIDING_HALF_HOURS = 4
 
+# The one or two days on which the windows around an instant start.
+_REACH_BACK = f"timestamp_seconds(unix_seconds(evt_block_time) - {(SLIDING_HALF_HOURS - 1) * HALF_HOUR})"
+_WINDOW_DAYS = f"explode(array_distinct(array({event_day(_REACH_BACK)}, {event_day()})))"
+
 # Half an hour is both the longest pause within a session and the width of a bucket, so a bucket's swaps
 # always belong to one session and sessions can be built from bucket totals.
 SESSION_PAUSE_MICROS = HALF_HOUR * MICROS
@@ -134,28 +142,40 @@ def stream_bucket_yield(spark: SparkSession, source: Source, output: str | None
     return _replay(live_buckets, spark, source, output)
 
 
-def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
-    """Two-hour windows that start every half hour, filed under the day on which they start.
+def sliding_windows(totals: DataFrame, days: list[date]) -> DataFrame:
+    """The complete windows that start on ``days``, laid out by day, from the totals of their half hours.
 
-    Swaps are totalled once per half hour; only those totals are repeated in each window that holds them.
+    A half hour is repeated for each of its windows only after the shuffle.
     """
     starts = f"""explode(transform(sequence(0, {SLIDING_HALF_HOURS - 1}),
                                    back -> timestamp_seconds(unix_seconds(evt_block_time) - back * {HALF_HOUR})))"""
     end = f"timestamp_seconds(unix_seconds(evt_block_time) + {SLIDING_HALF_HOURS * HALF_HOUR})"
-    totals = _running_buckets(feed.sparkSession, output)
-    table = DailyTable(feed.sparkSession, f"{output}/table", SLIDING_WINDOWS)
+    filed = totals.withColumns(cols(event_day=_WINDOW_DAYS)).where(F.col("event_day").isin(days))
+    repeated = layout_by_day(filed, SLIDING_HALF_HOURS).deal(filed, "pool").withColumns(cols(evt_block_time=starts))
+    merged = buckets.merge_totals(repeated.where(f"event_day = {event_day()}"), keep=["event_day", "_task"])
+    windows = buckets.complete_buckets(merged).withColumns(cols(window_start="evt_block_time", window_end=end))
+    return windows.selectExpr(*SLIDING_WINDOWS, "event_day")
 
-    def in_each_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(cols(evt_block_time=starts)).withColumns(cols(event_day=event_day()))
+
+def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
+    """Two-hour windows that start every half hour, filed under the day on which they start.
+
+    Only half-hour totals are kept between batches; the windows of the days that a batch touches are built from them.
+    """
+    spark = feed.sparkSession
+    if files.exists(spark, f"{output}/totals"):
+        raise ValueError(f"{output} keeps totals that cannot be continued by half hour; replay into a new folder")
+    totals = _running_buckets(spark, f"{output}/half_hours")
+    table = DailyTable(spark, f"{output}/table", SLIDING_WINDOWS)
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        days = days_of(in_each_window(swaps))
+        days = days_of(swaps, _WINDOW_DAYS)
+        following = totals.table.read({day + timedelta(days=1) for day in days} - set(days))
 
         def publish(merged: DataFrame) -> None:
-            windows = buckets.complete_buckets(merged).withColumns(cols(window_start="evt_block_time", window_end=end))
-            table.replace_days(windows.selectExpr(*SLIDING_WINDOWS, "event_day"), days)
+            table.as_laid_out().replace_days(sliding_windows(union_series(merged, following), days), days)
 
-        totals.add(in_each_window(_daily_totals(swaps, dimensions)), days, batch, publish)
+        totals.add(_daily_totals(swaps, dimensions), days, batch, publish)
 
     return LiveTable(_timely(feed), output, _each_event_once(merge, output), lambda: table.read().drop("event_day"))
 
