@@ -5,11 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.tables import at, rows_of, swap, write_source
 from tests.test_streaming import Inbox
-from tickyield import JOBS, read_tables
+from tickyield import JOBS, read_tables, value_swaps
+from tickyield.operators import layout
+from tickyield.session import session_setting
+from tickyield.sources.tables import MARKET_TABLES
 from tickyield.streaming import yields
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture
 def written(spark, monkeypatch) -> list[str]:
@@ -24,6 +30,12 @@ def written(spark, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["small dimensions", "large dimensions"])
+def either_join(spark, request):
+    with session_setting(spark, BROADCAST_LIMIT, request.param):
+        yield
+
+
 def shuffles_of(column: str, *plans: str) -> int:
     return sum(column in columns for plan in plans for columns in re.findall(r"\) Exchange\nInput(.*)", plan))
 
@@ -45,3 +57,27 @@ def test_totals_per_window_are_not_mistaken_for_half_hours(spark, tmp_path):
     Path(tmp_path, "out", "totals").mkdir(parents=True)
     with pytest.raises(ValueError, match="replay into a new folder"):
         JOBS["stream_sliding_yield"](spark, write_source(tmp_path, swaps=[swap(1)]), str(tmp_path / "out"))
+
+
+def assert_swaps_move_once_before_they_are_valued(plans: list[str]) -> None:
+    valuing = [plan for plan in plans if "AS token0_reserve#" in plan]
+    assert {(shuffles_of("liquidity", plan), shuffles_of("fee_usd", plan)) for plan in valuing} == {(1, 0)}
+
+
+def test_live_swaps_are_valued_after_their_only_shuffle(spark, tmp_path, written, either_join):
+    table = JOBS["stream_swap_metrics"](spark, write_source(tmp_path, swaps=[swap(1), swap(1), swap(2, at(9), "0xff")]))
+    assert rows_of(table, "evt_seq", "fee_usd") == [(1, pytest.approx(0.06))]
+    assert_swaps_move_once_before_they_are_valued(written)
+
+
+def test_a_busy_pools_day_is_spread_over_tasks_that_hold_no_other_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 250)
+    swaps = [swap(number, at(number, days=number // 1_000)) for number in range(1_010)]
+    market = read_tables(spark, write_source(tmp_path, swaps=swaps), *MARKET_TABLES)
+    with session_setting(spark, BROADCAST_LIMIT, "-1"):
+        valued = value_swaps(*market, by_day=True)
+        assert_same_rows(valued, value_swaps(*market).select(*valued.columns))
+        assert value_swaps(market[0].limit(0), *market[1:], by_day=True).isEmpty()
+        placed = valued.selectExpr("spark_partition_id() AS task", "event_day").groupBy("task", "event_day").count()
+        tasks, sizes = zip(*rows_of(placed, "task", "count"))
+    assert tasks == tuple(range(5)) and max(sizes) < 500

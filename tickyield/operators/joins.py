@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyield.functions.sql import cols
+from tickyield.operators.layout import layout_by_day
 from tickyield.session import shuffle_partitions
 
 # Hot keys are cut into shards of which about this many fill a task.
@@ -53,7 +54,15 @@ def salted_join(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    shards = SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    spread, repeated = _sharded(rows, table, keys, salt)
+    return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
+
+
+def _sharded(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], tasks: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a :func:`salted_join` that runs in at least so many ``tasks``, with their ``_shard``."""
+    shards = SHARDS_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
     counts = _key_counts(rows, keys)
     hot = (
         counts.withColumn("total", counts.selectExpr("sum(count)").scalar())
@@ -66,23 +75,33 @@ def salted_join(
 
     spread = in_shards(rows, f"int(pmod(xxhash64(spark_partition_id(), {', '.join(salt)}), coalesce(_shards, 1)))")
     repeated = in_shards(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
-    return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
+    return spread, repeated
 
 
-def enrich(rows: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], salt: Sequence[str]) -> DataFrame:
+def enrich(
+    rows: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], salt: Sequence[str], by_day: bool = False
+) -> DataFrame:
     """Left-join a chain of lookups that depend only on the non-null ``keys`` and on each other.
 
     If all are small they are broadcast and the rows don't move. Otherwise the chain runs over the distinct
     keys, and the rows take part in one :func:`salted_join` instead of one join per lookup.
+
+    ``by_day`` also brings the rows of each ``event_day``, which must be a key, together for writing. Either way
+    they are then shuffled once, before anything has been added to them.
     """
     if all(fits_broadcast(lookup.table) for lookup in lookups):
+        rows = rows.hint("rebalance", "event_day") if by_day else rows
         for lookup in lookups:
             rows = rows.join(F.broadcast(lookup.table), lookup.keys, "left")
         return rows
     described = _key_counts(rows, keys).drop("count")
     for lookup in lookups:
         described = skewed_join(described, lookup.table, lookup.keys, "left")
-    return salted_join(rows, described, keys, salt)
+    if not by_day:
+        return salted_join(rows, described, keys, salt)
+    layout, shard = layout_by_day(rows), [*keys, "_shard"]
+    spread, repeated = (layout.deal(side, *shard) for side in _sharded(rows, described, keys, salt, layout.tasks))
+    return spread.join(repeated, [*shard, "_task"]).drop("_shard", "_task")
 
 
 def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -89,7 +89,7 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     table = swap_table(feed.sparkSession, f"{output}/table")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        table.record_batch(swap_rows(value_swaps(swaps, *dimensions())), batch)
+        table.as_laid_out().record_batch(swap_rows(value_swaps(swaps, *dimensions(), by_day=True)), batch)
 
     return LiveTable(feed, output, _each_event_once(merge, output), table.read)
 
