@@ -9,10 +9,11 @@ from tests.comparison import assert_same_rows
 from tests.tables import at, rows_of, swap, write_source
 from tests.test_streaming import Inbox
 from tickyield import JOBS, read_tables, value_swaps
-from tickyield.operators import layout
+from tickyield.operators import layout, repeats
 from tickyield.session import session_setting
 from tickyield.sources.tables import MARKET_TABLES
 from tickyield.streaming import yields
+from tickyield.streaming.deliveries import first_deliveries
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -81,3 +82,15 @@ def test_a_busy_pools_day_is_spread_over_tasks_that_hold_no_other_day(spark, tmp
         placed = valued.selectExpr("spark_partition_id() AS task", "event_day").groupBy("task", "event_day").count()
         tasks, sizes = zip(*rows_of(placed, "task", "count"))
     assert tasks == tuple(range(5)) and max(sizes) < 500
+
+
+@pytest.mark.parametrize(("most_ids", "compared"), [(2, [None, 3]), (1, [None, 3, 4])])
+def test_only_swaps_whose_id_repeats_are_compared_unless_those_are_many(
+    spark, tmp_path, monkeypatch, written, most_ids, compared
+):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_IDS", most_ids)
+    for batch, ids, new in (("0", [1, 2], [1, 2]), ("1", [2, 3, 3, 4, None], [None, 3, 4])):
+        (swaps,) = read_tables(spark, write_source(tmp_path / batch, swaps=list(map(swap, ids))), "swaps")
+        assert rows_of(first_deliveries(swaps, str(tmp_path / "out"), batch), "evt_seq") == new
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "newest")), "evt_seq") == compared
+    assert not any("BroadcastHashJoin LeftAnti" in plan for plan in written)

@@ -49,6 +49,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_observing(rows: DataFrame, path: str, **measures: str) -> tuple[DataFrame, dict]:
+    """:func:`write_table`, and the named aggregates of the rows, taken in the same pass."""
+    observation = Observation()
+    stored = write_table(rows.observe(observation, *aggs(**measures)), path)
+    return stored, observation.get
+
+
 def stage(spark: SparkSession, path: str, batch: str, schema: Schema, rows: Callable[[], DataFrame]) -> DataFrame:
     """Hold the next content of a table aside before the table, from which it is computed, is overwritten.
 

@@ -8,9 +8,10 @@ ingestion time its swaps lie, and a later batch reads the ids of only those batc
 from pyspark.sql import DataFrame
 
 from tickyield.functions.clock import DAY, MINUTE, period_number
+from tickyield.operators.repeats import split_repeats
 from tickyield.session import run_together
 from tickyield.sources import files
-from tickyield.sources.store import write_table
+from tickyield.sources.store import no_rows, write_table
 
 PERIOD_SECONDS = 5 * MINUTE
 
@@ -18,17 +19,20 @@ PERIOD_SECONDS = 5 * MINUTE
 def first_deliveries(swaps: DataFrame, folder: str, batch: str) -> DataFrame:
     """Each swap of a batch once, unless an earlier batch had it. Batch names must sort in their order.
 
-    Repeating the newest batch gives the same rows again. They stay readable until the next batch.
+    Repeating the newest batch gives the same rows again. Swaps without a copy are neither shuffled nor stored, but
+    read from ``swaps`` at every use, so the batch should be cached.
     """
     spark, earlier = swaps.sparkSession, set()
     for day, periods in _periods_by_day(swaps).items():
         notes = (name.split("_") for name in files.list_names(spark, f"{folder}/periods/{day}"))
         earlier |= {other for other, theirs in notes if other < batch and int(theirs, 16) & periods}
-    new = swaps.distinct()
+    known = no_rows(spark, {"evt_seq": "bigint"})
     if earlier:
         known = spark.read.schema("evt_seq bigint").parquet(*(f"{folder}/ids/{other}" for other in sorted(earlier)))
-        new = new.join(known, "evt_seq", "left_anti")
-    new = write_table(new, f"{folder}/newest")
+    single, repeated = split_repeats(swaps, f"{folder}/repeated", known)
+    # Ids in order compress so well that Spark would take millions of them for small enough to broadcast.
+    firsts = repeated.distinct().join(known.hint("merge"), "evt_seq", "left_anti")
+    new = single.unionByName(write_table(firsts, f"{folder}/newest"))
     _, taken = run_together(
         spark, lambda: write_table(new.select("evt_seq"), f"{folder}/ids/{batch}"), lambda: _periods_by_day(new)
     )
