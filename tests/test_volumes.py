@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -10,7 +11,9 @@ from tests.tables import at, rows_of, swap, write_source
 from tests.test_streaming import Inbox
 from tickyield import JOBS, read_tables, value_swaps
 from tickyield.operators import layout, repeats
+from tickyield.plans.compaction import compact_days
 from tickyield.session import session_setting
+from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import MARKET_TABLES
 from tickyield.streaming import yields
 from tickyield.streaming.deliveries import first_deliveries
@@ -94,3 +97,14 @@ def test_only_swaps_whose_id_repeats_are_compared_unless_those_are_many(
         assert rows_of(first_deliveries(swaps, str(tmp_path / "out"), batch), "evt_seq") == new
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "newest")), "evt_seq") == compared
     assert not any("BroadcastHashJoin LeftAnti" in plan for plan in written)
+
+
+def test_compaction_gathers_small_files_and_copies_large_ones_without_a_shuffle(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), {"value": "bigint"})
+    for name, size in {"large": 30_000, "late": 2, "later": 3}.items():
+        rows = spark.range(size).selectExpr("xxhash64(id) AS value", "date'2024-03-04' AS event_day")
+        table.record_batch(rows, name)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        assert compact_days(table) == ["2024-03-04"]
+    (piece,) = tmp_path.glob("event_day=*/batch=*")
+    assert sorted(pq.read_metadata(file).num_rows for file in piece.glob("*.parquet")) == [5, 30_000]

@@ -18,6 +18,9 @@ from tickyield.sources.store import DailyTable, swap_table
 from tickyield.sources.tables import Source
 from tickyield.workspace import new_folder
 
+# A file is small if more than this many like it would fit into the bytes that one task reads.
+FILES_PER_TASK = 8
+
 
 def compact_days(table: DailyTable) -> list[str]:
     """Merge every day that lies in several pieces, after finishing any run that was cut short; return those days.
@@ -34,9 +37,10 @@ def compact_days(table: DailyTable) -> list[str]:
         return []
     run, pieces = uuid.uuid4().hex, [f"{day}/{piece}" for day in split for piece in split[day]]
     reader = spark.read.options(basePath=table.path, mergeSchema=True)
-    old = reader.parquet(*(f"{table.path}/{piece}" for piece in pieces)).drop("batch")
+    stored = reader.parquet(*(f"{table.path}/{piece}" for piece in pieces))
+    old = stored.drop("batch")
     merged = DailyTable(spark, f"{runs}/{run}/merged", dict(old.dtypes), table.day, table.order)
-    merged.overwrite(old)
+    merged.as_laid_out().overwrite(_small_files_gathered(stored, table.day))
     if _contents(merged.read(), table.day) != _contents(old, table.day):
         raise OSError(f"{merged.path} differs from the pieces that it was made from, which stay as they are")
     for piece in pieces:
@@ -46,6 +50,14 @@ def compact_days(table: DailyTable) -> list[str]:
     return [day.partition("=")[2] for day in split]
 
 
+def _small_files_gathered(stored: DataFrame, day: str) -> DataFrame:
+    """All rows of the pieces. Those of small files are brought together by day; large files gain nothing by that."""
+    task_bytes = stored.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = f"_metadata.file_size < {task_bytes // FILES_PER_TASK}"
+    small, large = (stored.where(test).drop("batch") for test in (is_small, f"NOT {is_small}"))
+    return large.union(small.hint("rebalance", day))
+
+
 def _folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in files.list_names(spark, path) if "=" in name and not name.startswith(".")]
 
@@ -79,7 +91,8 @@ def swap_table_compaction(spark: SparkSession, source: Source, stored: str | Non
     table = swap_table(spark, stored).existing() if stored else swap_table(spark, new_folder(spark, "daily-loads"))
     if not stored:
         loads = cols(batch=f"concat('load-', string({event_day('ingested_at')}))")
-        table.record_batches(swap_rows(value_checked_swaps(spark, source)).withColumns(loads))
+        metrics = value_checked_swaps(spark, source, by_day=True)
+        table.as_laid_out().record_batches(swap_rows(metrics).withColumns(loads))
     compact_days(table)
     figures = aggs(
         swap_count="count(*)",

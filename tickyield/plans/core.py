@@ -56,12 +56,14 @@ def read_buckets(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
 
 
 def value_checked_swaps(
-    spark: SparkSession, source: Source, addresses: PoolList = None, boundary: Boundary = "below"
+    spark: SparkSession, source: Source, addresses: PoolList = None, boundary: Boundary = "below", by_day: bool = False
 ) -> DataFrame:
     """The valued swaps, after making sure that no key of the pools, tokens or prices repeats."""
     swaps, *dimensions = read_tables(spark, source, *MARKET_TABLES)
     metrics, _ = run_together(
-        spark, lambda: value_swaps(swaps, *dimensions, addresses, boundary), lambda: check_unique_keys(*dimensions)
+        spark,
+        lambda: value_swaps(swaps, *dimensions, addresses, boundary, by_day),
+        lambda: check_unique_keys(*dimensions),
     )
     return metrics
 
