@@ -108,3 +108,11 @@ def test_compaction_gathers_small_files_and_copies_large_ones_without_a_shuffle(
         assert compact_days(table) == ["2024-03-04"]
     (piece,) = tmp_path.glob("event_day=*/batch=*")
     assert sorted(pq.read_metadata(file).num_rows for file in piece.glob("*.parquet")) == [5, 30_000]
+
+
+def test_a_backfill_values_swaps_after_their_only_shuffle(spark, tmp_path, written, either_join):
+    source = write_source(tmp_path, swaps=[swap(1), swap(2, ingested_at=at(days=1))])
+    assert rows_of(JOBS["swap_metrics_backfill"](spark, source), "swap_count", "added_swaps") == [(2, 1)]
+    assert_swaps_move_once_before_they_are_valued(written)
+    idle = at(days=5).date()
+    assert rows_of(JOBS["swap_metrics_backfill"](spark, source, idle, idle), "swap_count", "added_swaps") == [(1, 0)]

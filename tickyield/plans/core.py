@@ -74,10 +74,13 @@ def swap_rows(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr(*published, f"* EXCEPT ({', '.join(published)}, unit0, unit1)")
 
 
-def store_swaps(metrics: DataFrame, output: str | None = None) -> DailyTable:
-    """Replace the per-swap table at ``output``, by default a new scratch folder."""
+def store_swaps(metrics: DataFrame, output: str | None = None, by_day: bool = False) -> DailyTable:
+    """Replace the per-swap table at ``output``, by default a new scratch folder.
+
+    ``by_day`` says that the swaps were valued with that option, so that they need no further shuffle.
+    """
     table = swap_table(metrics.sparkSession, output or new_folder(metrics.sparkSession, "swaps"))
-    table.overwrite(swap_rows(metrics))
+    (table.as_laid_out() if by_day else table).overwrite(swap_rows(metrics))
     return table
 
 

@@ -127,9 +127,9 @@ def backfill_swaps(table: DailyTable, market: list[DataFrame], first_day: date,
         raise ValueError(f"{table.path} is fed by a stream, which takes in late swaps by itself")
     swaps, *dimensions = market
     check_unique_keys(*dimensions)
-    metrics = value_swaps(within_days(swaps, "evt_block_time", first_day, last_day), *dimensions)
+    metrics = value_swaps(within_days(swaps, "evt_block_time", first_day, last_day), *dimensions, by_day=True)
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    table.replace_days(swap_rows(metrics), days)
+    table.as_laid_out().replace_days(swap_rows(metrics), days)
 
 
 @job
@@ -146,7 +146,11 @@ def swap_metrics_backfill(
     it, one is first built from the swaps that arrived within two hours.
     """
     market = read_tables(spark, source, *MARKET_TABLES)
-    table = swap_table(spark, stored).existing() if stored else store_swaps(value_swaps(*market).where(ARRIVED_IN_TIME))
+    if stored:
+        table = swap_table(spark, stored).existing()
+    else:
+        swaps, *dimensions = market
+        table = store_swaps(value_swaps(swaps.where(ARRIVED_IN_TIME), *dimensions, by_day=True), by_day=True)
     before = materialize(table.read().groupBy("pool", "event_day").agg(*aggs(earlier_count="count(*)")))
     backfill_swaps(table, market, first_day, last_day)
     return (
