@@ -116,3 +116,12 @@ def test_a_backfill_values_swaps_after_their_only_shuffle(spark, tmp_path, writt
     assert_swaps_move_once_before_they_are_valued(written)
     idle = at(days=5).date()
     assert rows_of(JOBS["swap_metrics_backfill"](spark, source, idle, idle), "swap_count", "added_swaps") == [(1, 0)]
+
+
+def test_a_batch_sends_its_swaps_pool_by_pool_and_only_the_prices_of_its_days(spark, tmp_path, written):
+    with session_setting(spark, BROADCAST_LIMIT, "-1"):
+        sessions = JOBS["stream_trading_sessions"](spark, write_source(tmp_path, swaps=[swap(1), swap(2)]))
+    assert rows_of(sessions, "swap_count", "fee_usd") == [(2, pytest.approx(0.12))]
+    (valuing,) = (plan for plan in written if "prices.parquet" in plan)
+    assert re.search(r"\) Sort\nInput.*liquidity.*\nArguments: \[xxhash64\(pool", valuing)
+    assert "EqualTo(price_day,2024-03-04)" in valuing

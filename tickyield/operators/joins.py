@@ -40,7 +40,7 @@ def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner", pack: bool = False
 ) -> DataFrame:
     """Inner or left join for the largest inputs, whose keys are cheap to read a second time.
 
@@ -51,15 +51,17 @@ def salted_join(
 
     The hash takes in the input partition too, so that even identical rows are spread. Spark pushes no filter
     past that, so selective filters belong before the join.
+
+    ``pack`` has each task send a key's rows one after the other. Narrow rows with long keys then compress far better.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    spread, repeated = _sharded(rows, table, keys, salt)
+    spread, repeated = _sharded(rows, table, keys, salt, pack)
     return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
 
 
 def _sharded(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], tasks: int = 1
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], pack: bool, tasks: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a :func:`salted_join` that runs in at least so many ``tasks``, with their ``_shard``."""
     shards = SHARDS_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
@@ -69,13 +71,13 @@ def _sharded(
         .selectExpr(*keys, f"int(ceil(count * {shards} / total)) AS _shards")
         .where("_shards > 1")
     )
-
-    def in_shards(side: DataFrame, shard: str) -> DataFrame:
-        return side.join(F.broadcast(hot), list(keys), "left").withColumns(cols(_shard=shard)).drop("_shards")
-
-    spread = in_shards(rows, f"int(pmod(xxhash64(spark_partition_id(), {', '.join(salt)}), coalesce(_shards, 1)))")
-    repeated = in_shards(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
-    return spread, repeated
+    rows, table = (side.join(F.broadcast(hot), list(keys), "left") for side in (rows, table))
+    if pack:
+        # Spark drops a sort below a join, unless a step that depends on the partition lies between them.
+        rows = rows.sortWithinPartitions(F.xxhash64(*keys))
+    one = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(salt)}), coalesce(_shards, 1)))"
+    each = "explode(sequence(0, coalesce(_shards, 1) - 1))"
+    return rows.withColumns(cols(_shard=one)).drop("_shards"), table.withColumns(cols(_shard=each)).drop("_shards")
 
 
 def enrich(
@@ -98,9 +100,10 @@ def enrich(
     for lookup in lookups:
         described = skewed_join(described, lookup.table, lookup.keys, "left")
     if not by_day:
-        return salted_join(rows, described, keys, salt)
+        return salted_join(rows, described, keys, salt, pack=True)
     layout, shard = layout_by_day(rows), [*keys, "_shard"]
-    spread, repeated = (layout.deal(side, *shard) for side in _sharded(rows, described, keys, salt, layout.tasks))
+    sides = _sharded(rows, described, keys, salt, pack=True, tasks=layout.tasks)
+    spread, repeated = (layout.deal(side, *shard) for side in sides)
     return spread.join(repeated, [*shard, "_task"]).drop("_shard", "_task")
 
 

@@ -80,8 +80,14 @@ def _running_buckets(spark: SparkSession, output: str) -> RunningTotals:
     return RunningTotals(spark, f"{output}/totals", buckets.TOTALS, partial(buckets.merge_totals, keep=["event_day"]))
 
 
-def _daily_totals(swaps: DataFrame, dimensions: Dimensions) -> DataFrame:
-    return buckets.bucket_totals(value_swaps(swaps, *dimensions()), keep=["event_day"])
+def _market_on(days: list[date], dimensions: Dimensions) -> list[DataFrame]:
+    """Pools, tokens and the prices of some days, so that a batch never shuffles the whole history of prices."""
+    pools, tokens, prices = dimensions()
+    return [pools, tokens, prices.where(F.col("price_day").isin(days))]
+
+
+def _daily_totals(swaps: DataFrame, days: list[date], dimensions: Dimensions) -> DataFrame:
+    return buckets.bucket_totals(value_swaps(swaps, *_market_on(days, dimensions)), keep=["event_day"])
 
 
 def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -89,7 +95,8 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     table = swap_table(feed.sparkSession, f"{output}/table")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        table.as_laid_out().record_batch(swap_rows(value_swaps(swaps, *dimensions(), by_day=True)), batch)
+        metrics = value_swaps(swaps, *_market_on(days_of(swaps), dimensions), by_day=True)
+        table.as_laid_out().record_batch(swap_rows(metrics), batch)
 
     return LiveTable(feed, output, _each_event_once(merge, output), table.read)
 
@@ -119,7 +126,7 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
         def publish(merged: DataFrame) -> None:
             table.replace_days(buckets.complete_buckets(merged), days)
 
-        totals.add(_daily_totals(timely, dimensions), days, batch, publish)
+        totals.add(_daily_totals(timely, days, dimensions), days, batch, publish)
 
     def merge(swaps: DataFrame, batch: str) -> None:
         late = swaps.where(f"NOT {ARRIVED_IN_TIME}").hint("rebalance")
@@ -175,7 +182,7 @@ def live_sliding_windows(feed: DataFrame, dimensions: Dimensions, output: str) -
         def publish(merged: DataFrame) -> None:
             table.as_laid_out().replace_days(sliding_windows(union_series(merged, following), days), days)
 
-        totals.add(_daily_totals(swaps, dimensions), days, batch, publish)
+        totals.add(_daily_totals(swaps, days, dimensions), days, batch, publish)
 
     return LiveTable(_timely(feed), output, _each_event_once(merge, output), lambda: table.read().drop("event_day"))
 
@@ -222,7 +229,7 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
 
         def rejoined() -> DataFrame:
             ends = {"started_at": "min(evt_block_time)", "ended_at": "max(evt_block_time)"}
-            stretches = buckets.bucket_totals(value_swaps(swaps, *dimensions()), **ends)
+            stretches = buckets.bucket_totals(value_swaps(swaps, *_market_on(days_of(swaps), dimensions)), **ends)
             sessions = join_sessions(stretches.unionByName(table.read(days), allowMissingColumns=True))
             return sessions.withColumns(cols(end_day=event_day("ended_at")))
 
@@ -276,7 +283,7 @@ def live_snapshot(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
             return union_series(merged, totals.table.read(set(totals.table.days()) - set(days)))
 
         days = days_of(swaps)
-        totals.add(_daily_totals(swaps, dimensions), days, batch, publish)
+        totals.add(_daily_totals(swaps, days, dimensions), days, batch, publish)
 
     return LiveTable(feed.drop("sender"), output, merge, table.read)
 
