@@ -1,6 +1,7 @@
 """Jobs shuffle, store and list no more than they need to, and give the same rows whichever way they take."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from tickyield.plans.compaction import compact_days
 from tickyield.session import session_setting
 from tickyield.sources.store import DailyTable
 from tickyield.sources.tables import MARKET_TABLES
-from tickyield.streaming import yields
+from tickyield.streaming import export_watch, yields
 from tickyield.streaming.deliveries import first_deliveries
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -125,3 +126,18 @@ def test_a_batch_sends_its_swaps_pool_by_pool_and_only_the_prices_of_its_days(sp
     (valuing,) = (plan for plan in written if "prices.parquet" in plan)
     assert re.search(r"\) Sort\nInput.*liquidity.*\nArguments: \[xxhash64\(pool", valuing)
     assert "EqualTo(price_day,2024-03-04)" in valuing
+
+
+def test_a_watched_folder_is_not_listed_by_a_task_per_file(spark, tmp_path):
+    context, groups, folder = spark.sparkContext, [], tmp_path / "in"
+    folder.mkdir()
+    for number in range(120):
+        (folder / f"raw_data_{number}.csv").write_text("pool")
+    table = export_watch.live_export_roll_up(spark, str(folder), str(tmp_path / "out"))
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with session_setting(spark, setting, "1"):
+        spark.conf.unset(setting)
+        replace(table, merge=lambda *_: groups.append(context.getLocalProperty("spark.jobGroup.id"))).catch_up()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(*groups) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 120

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyield.schemas import SOURCES, ddl
-from tickyield.session import session_setting
+from tickyield.session import DEFAULT_SETTINGS, LISTING_TASKS, session_setting
 
 # Gives the pools, tokens and prices. It is asked on every micro-batch, so it can return ones that have grown.
 Dimensions = Callable[[], list[DataFrame]]
@@ -40,8 +40,13 @@ class LiveTable:
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
-        """Take in everything that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        """Take in everything that has arrived since the last run, then stop.
+
+        Files are listed by a few tasks rather than by one each, unless the session says how many to use.
+        """
+        spark = self.feed.sparkSession
+        with session_setting(spark, LISTING_TASKS, spark.conf.get(LISTING_TASKS, DEFAULT_SETTINGS[LISTING_TASKS])):
+            self.start(availableNow=True).awaitTermination()
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
         # A stream may turn adaptive execution off, which merging needs to split hot keys and to size files.
