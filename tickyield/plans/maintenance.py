@@ -217,10 +217,7 @@ def restate_buckets(table: DailyTable, market: list[DataFrame], revisions: DataF
         )
         days = seen["days"]
         recent = within_days(swaps, "evt_block_time", min(days), max(days)) if days else swaps.limit(0)
-        keyed = recent.withColumns(cols(pool=SWAP_POOL, event_day=event_day()))
-        revalued = value_swaps(
-            skewed_join(keyed, touched, pool_day, "left_semi"), pools, tokens, revise_prices(prices, winners)
-        )
+        revalued = value_swaps(recent, pools, tokens, revise_prices(prices, winners), pool_days=touched)
         new = materialize(bucket_metrics(revalued, keep=["event_day"]))
         published = table.read(days)
         write_table(compare_buckets(published.join(touched, pool_day, "left_semi"), new), f"{folder}/changes")
