@@ -150,3 +150,9 @@ def test_a_restatement_picks_and_values_swaps_in_one_shuffle(spark, tmp_path, wr
         changes = JOBS["bucket_restatement"](spark, source)
     assert rows_of(changes, "pool", "new_fee_usd") == [("0xf1", pytest.approx(0.12))]
     assert max(shuffles_of("liquidity", plan) for plan in written) == 1
+
+
+def test_deliveries_and_live_tables_are_stored_with_zstd(spark, tmp_path):
+    JOBS["stream_repriced_daily_fees"](spark, write_source(tmp_path / "in", swaps=[swap(1)]), str(tmp_path / "out"))
+    stored = map(pq.read_metadata, (tmp_path / "out").rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}

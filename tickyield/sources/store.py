@@ -15,6 +15,9 @@ from tickyield.sources import files
 # Files sorted this way let Parquet statistics skip everything but the pair that a dashboard page asks for.
 SERIES_ORDER = ("symbol0", "symbol1", "pool", "evt_block_time")
 
+# Addresses and wide integers are text, which Snappy hardly shrinks. Writers of other formats ignore this option.
+_CODEC = {"parquet.compression": "zstd"}
+
 _READY = "_READY_"
 
 
@@ -39,7 +42,7 @@ def replacing(rows: DataFrame, path: str, partition: str | None = None) -> DataF
     own = (f"{partition}=" if partition else "part-", "_", ".")
     if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(own)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier result")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", path=path, **_CODEC)
     return writer.partitionBy(partition) if partition else writer
 
 
@@ -120,7 +123,8 @@ class DailyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
-        self._sorted(self._by_day(rows)).write.parquet(self.path, mode="append", partitionBy=self.day)
+        writer = self._sorted(self._by_day(rows)).write.options(**_CODEC)
+        writer.parquet(self.path, mode="append", partitionBy=self.day)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying those that they lack and touching no others."""
@@ -151,7 +155,7 @@ class DailyTable:
         """Overwrite just the partitions that the rows fall into, and return their days."""
         seen = Observation()
         observed = self._by_day(rows).observe(seen, *aggs(days=f"collect_set({self.day})"))
-        writer = self._sorted(observed, *within_day).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._sorted(observed, *within_day).write.options(partitionOverwriteMode="dynamic", **_CODEC)
         writer.parquet(self.path, mode="overwrite", partitionBy=[self.day, *within_day])
         return set(seen.get["days"])
 
