@@ -156,3 +156,13 @@ def test_deliveries_and_live_tables_are_stored_with_zstd(spark, tmp_path):
     JOBS["stream_repriced_daily_fees"](spark, write_source(tmp_path / "in", swaps=[swap(1)]), str(tmp_path / "out"))
     stored = map(pq.read_metadata, (tmp_path / "out").rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+
+
+def test_screening_shuffles_only_repeated_swaps_even_if_the_pools_are_many(spark, tmp_path, written):
+    swaps, pools = [swap(1), swap(2), swap(2), swap(3, pool="0xfff")], [pool(hex(number)) for number in range(4_000)]
+    with session_setting(spark, BROADCAST_LIMIT, "4k"):
+        verdicts = JOBS["swap_ingest_validation"](spark, write_source(tmp_path, swaps=swaps, pools=pools))
+    expected = [(1, 1, "accepted"), (2, 2, "accepted"), (3, 1, "unknown_pool")]
+    assert rows_of(verdicts, "evt_seq", "copies", "verdict") == expected
+    (screening,) = (plan for plan in written if "bad_number" in plan)
+    assert shuffles_of("liquidity", screening) == 1 and "isnotnull(_repeated" in screening

@@ -13,6 +13,7 @@ from tickyield.operators.arrivals import with_delivery, within_days
 from tickyield.operators.buckets import TOTALS, bucket_metrics, bucket_totals, complete_buckets, merge_totals
 from tickyield.operators.joins import salted_join, skewed_join
 from tickyield.operators.prices import as_revisions, changed_prices, revise_prices, standing_prices, winning_revisions
+from tickyield.operators.repeats import split_repeats
 from tickyield.operators.valuation import SWAP_POOL, value_swaps
 from tickyield.plans.core import store_buckets, store_swaps, swap_rows
 from tickyield.plans.dashboard import union_series
@@ -21,7 +22,16 @@ from tickyield.schemas import BUCKETS, SOURCES, Schema
 from tickyield.session import run_together
 from tickyield.sources import files
 from tickyield.sources.ledgers import Ledger
-from tickyield.sources.store import DailyTable, bucket_table, is_staged, read_stored, stage, swap_table, write_table
+from tickyield.sources.store import (
+    DailyTable,
+    bucket_table,
+    is_staged,
+    read_stored,
+    stage,
+    swap_table,
+    write_observing,
+    write_table,
+)
 from tickyield.sources.tables import MARKET_TABLES, Source, check_unique_keys, input_version, read_tables
 from tickyield.workspace import materialize, materialize_observing, new_folder
 
@@ -36,18 +46,28 @@ BUCKET_CHANGES: Schema = {
 
 
 def screen_deliveries(swaps: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each event once and unchanged, with its ``pool``, its number of ``copies`` and a ``verdict``."""
+    """Each event once and unchanged, with its ``pool``, its number of ``copies`` and a ``verdict``.
+
+    Repeated ids and unknown pools are found first, from those columns alone. While they are few, no other swap moves.
+    """
     well_formed = f"{is_integer('amount0')} AND {is_integer('amount1')} AND {is_integer('liquidity', signed=False)}"
     verdict = f"""CASE
         WHEN ({well_formed}) IS NOT TRUE THEN 'bad_number'
         WHEN (tick BETWEEN {-MAX_TICK} AND {MAX_TICK}) IS NOT TRUE THEN 'bad_tick'
         WHEN signum(double(amount0)) * signum(double(amount1)) > 0 THEN 'same_sign'
-        WHEN listed IS NULL THEN 'unknown_pool'
+        WHEN unlisted THEN 'unknown_pool'
         ELSE 'accepted' END"""
-    listed = pools.selectExpr("lower(pool) AS pool", "true AS listed")
-    located = salted_join(swaps.withColumns(cols(pool=SWAP_POOL)), listed, ["pool"], salt=["evt_seq"], how="left")
-    events = located.groupBy(*located.columns).agg(*aggs(copies="count(*)"))
-    return events.withColumns(cols(verdict=verdict)).drop("listed")
+    spark, swaps = swaps.sparkSession, swaps.withColumns(cols(pool=SWAP_POOL))
+    unknown = swaps.select("pool").distinct().join(pools.selectExpr("lower(pool) AS pool"), "pool", "left_anti")
+    (single, repeated), unlisted = run_together(
+        spark,
+        lambda: split_repeats(swaps, new_folder(spark, "repeated")),
+        lambda: materialize(unknown.selectExpr("pool", "true AS unlisted")),
+    )
+    counted = repeated.groupBy(*swaps.columns).agg(*aggs(copies="count(*)"))
+    events = single.selectExpr("*", "1L AS copies").union(counted)
+    located = salted_join(events, unlisted, ["pool"], salt=["evt_seq"], how="left")
+    return located.withColumns(cols(verdict=verdict)).drop("unlisted")
 
 
 def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
@@ -57,7 +77,9 @@ def ingest_swaps(swaps: DataFrame, pools: DataFrame, output: str) -> DataFrame:
     whose pool has become known since it was quarantined is accepted when it is loaded again.
     """
     spark = swaps.sparkSession
-    screened, seen = materialize_observing(screen_deliveries(swaps, pools), days=f"collect_set({event_day()})")
+    screened, seen = write_observing(
+        screen_deliveries(swaps, pools), new_folder(spark, "screened"), days=f"collect_set({event_day()})"
+    )
 
     def add_new(events: DataFrame, name: str) -> None:
         table = DailyTable(spark, f"{output}/{name}", {"evt_seq": "bigint"})
