@@ -166,3 +166,11 @@ def test_screening_shuffles_only_repeated_swaps_even_if_the_pools_are_many(spark
     assert rows_of(verdicts, "evt_seq", "copies", "verdict") == expected
     (screening,) = (plan for plan in written if "bad_number" in plan)
     assert shuffles_of("liquidity", screening) == 1 and "isnotnull(_repeated" in screening
+
+
+def test_a_larger_export_has_more_parts_not_larger_ones(spark, tmp_path):
+    source = write_source(tmp_path, swaps=[swap(number, at(number / 100)) for number in range(45_000)])
+    exported = JOBS["watchlist_swap_export"](spark, source, str(tmp_path / "out"), ["0xf1"])
+    parts = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("out/*/*.csv"))]
+    assert max(map(len, parts)) < 25_000 and exported.count() == 45_000
+    assert [int(line.partition(",")[0]) for part in parts for line in part] == list(range(45_000))

@@ -4,6 +4,7 @@ Writing and reading back changes no value. Columns are always found by each file
 """
 
 import hashlib
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickyield.sources import files
 from tickyield.sources.export_lines import EXPORT_PREFIX
 from tickyield.sources.store import no_rows, replacing
 from tickyield.sources.tables import SourceError
-from tickyield.workspace import materialize, materialize_observing
+from tickyield.workspace import materialize_observing
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -34,6 +35,9 @@ _WRITE_OPTIONS = {
 # marker is something else, so the marker is a Unicode noncharacter.
 _READ_OPTIONS = {"escape": '"', "multiLine": True, "nullValue": chr(0xFFFF), "recursiveFileLookup": True}
 
+# Cells may hold line breaks, so a file can only be read whole, by one task. This many swaps make about 14 MB.
+SWAPS_PER_PART = 20_000
+
 _SHARD = "pair_shard"
 
 
@@ -44,12 +48,15 @@ def _write(rows: DataFrame, path: str, folder: str, *order: str) -> None:
 def write_swap_csv(metrics: DataFrame, path: str) -> None:
     """Replace ``path`` with each pool's swaps, in time order, in a folder ``file_name=raw_data_<pair>_<id>``.
 
-    A busy pool's folder has several parts, each with the header. The importer reads them as one file.
+    A busy pool's folder has several parts of about ``SWAPS_PER_PART`` rows, each with the header. The importer reads
+    them as one file.
     """
     name = f"concat('{EXPORT_PREFIX}_', {folder_label(pair_label(), 'pool')})"
     order = [column for column in ("evt_block_time", "evt_seq") if column in metrics.columns]
     # A range shuffle reads its input twice, so that is stored first. The last key lets copies of a swap spread.
-    spread = materialize(metrics).repartitionByRange("pool", *order, F.spark_partition_id())
+    stored, found = materialize_observing(metrics, swaps="count(*)")
+    parts = max(1, ceil(found["swaps"] / SWAPS_PER_PART))
+    spread = stored.repartitionByRange(parts, "pool", *order, F.spark_partition_id())
     _write(spread.withColumns(cols(file_name=name)), path, "file_name", *order)
 
 
