@@ -174,3 +174,11 @@ def test_a_larger_export_has_more_parts_not_larger_ones(spark, tmp_path):
     parts = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("out/*/*.csv"))]
     assert max(map(len, parts)) < 25_000 and exported.count() == 45_000
     assert [int(line.partition(",")[0]) for part in parts for line in part] == list(range(45_000))
+
+
+@pytest.mark.parametrize(("name", "table"), [("swap_metrics", "out"), ("yield_refresh_run", "out/swaps")])
+def test_the_swap_table_takes_one_shuffle_and_a_file_per_small_day(spark, tmp_path, written, either_join, name, table):
+    source = write_source(tmp_path, swaps=[swap(number, at(number, days=number % 2)) for number in range(40)])
+    JOBS[name](spark, source, str(tmp_path / "out"))
+    assert [pq.read_metadata(file).num_rows for file in (tmp_path / table).rglob("*.parquet")] == [20, 20]
+    assert_swaps_move_once_before_they_are_valued(written)

@@ -106,8 +106,8 @@ def swap_metrics(
     A row is one delivered swap of a pool whose tokens have decimals, with its range, reserves, fees and yield.
     Malformed amounts and missing prices give nulls, not lost rows. Extra swap columns are stored too.
     """
-    metrics = value_checked_swaps(spark, source, addresses, boundary)
-    return store_swaps(metrics, output).read().drop("event_day")
+    metrics = value_checked_swaps(spark, source, addresses, boundary, by_day=True)
+    return store_swaps(metrics, output, by_day=True).read().drop("event_day")
 
 
 @job

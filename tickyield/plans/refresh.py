@@ -39,7 +39,7 @@ def refresh_tables(
 
     def build_swaps() -> None:
         check_unique_keys(*market[1:])
-        store_swaps(value_swaps(*market, addresses), swaps_path)
+        store_swaps(value_swaps(*market, addresses, by_day=True), swaps_path, by_day=True)
 
     def build_buckets() -> None:
         store_buckets(swap_table(spark, swaps_path).read(), buckets_path, width_minutes)
