@@ -2,13 +2,16 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the documents' own columns. Odd rows are treated as :mod:`tickyield.llm` describes.
+
+A stage sets the session to move texts in small batches, which bounds the executors' memory. That outlasts the call,
+because the stage's result is computed only when it is written. :func:`run` leaves the settings as it found them.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyield.llm.corpus import held_out, read_corpus, store_once
+from tickyield.llm.corpus import held_out, read_corpus, store_once, text_batches, use_text_batches
 from tickyield.llm.decontamination import drop_contaminated
 from tickyield.llm.packing import pack_documents
 from tickyield.llm.secret_scan import redact_secrets
@@ -23,27 +26,32 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learnt from ``labels`` finds toxic. Without confirmed examples, all documents stay."""
+    use_text_batches(spark)
     labels = read_corpus(spark, sf_dir, "labels").where(f"NOT {held_out(5)}")
     return drop_toxic(docs, train_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates. Texts without words form one group."""
+    use_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``. Texts of under five words always stay."""
+    use_text_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, except widely copied examples. All documents stay, and null texts stay null."""
+    use_text_batches(spark)
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids in sequences of 2,048, one row per piece. An empty text is a piece of its end id."""
+    use_text_batches(spark)
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
@@ -69,6 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     if output:
         folder = f"{output}/input_{input_version(*(read_corpus(spark, sf_dir, name) for name in INPUT_TABLES))}"
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    with text_batches(spark):
+        for name, stage in STAGES:
+            docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tickyield.functions.sql import aggs, cols
 from tickyield.llm.arrays import LOWER_CASE, chunks, offsets_of, owners, ranges, split_words
-from tickyield.llm.corpus import document_texts, without
+from tickyield.llm.corpus import document_texts, text_batches, without
 from tickyield.operators.components import connected_components
 from tickyield.operators.joins import salted_join
 from tickyield.workspace import materialize, materialize_observing
@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be from 0 to 63")
-    prints = materialize(fingerprints(docs, shingle_words))
+    with text_batches(docs.sparkSession):
+        prints = materialize(fingerprints(docs, shingle_words))
     distinct, size = materialize_observing(prints.groupBy("fingerprint").agg(*aggs(node="min(doc_id)")), n="count(*)")
     pairs = _tile_pairs(distinct, max(1, ceil(size["n"] / LANE_FINGERPRINTS)), radius)
     links = pairs.mapInArrow(partial(_link_tiles, radius=radius), "node long, root long").distinct()
