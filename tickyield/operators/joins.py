Count a live batch's swaps per pool and day once

Symptom: stream_trading_sessions went over every micro-batch seven times to value it, when pools, tokens or prices are too large to broadcast.
Evidence: Spark reuses no shuffle of a cached batch, so the same count per pool and day ran four times, and two more passes found the days. On 2.0 million swaps: 149 stages, 25.7 million rows scanned from cache, 10,332,095 rows read, 302 MB shuffled, 699 CPU seconds a GB.
Fix: Count once, keep the counts until the batch ends, and take the days, join keys and hot keys from them. value_swaps accepts such counts; live buckets pass them too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1345 s, shuffle 3.05 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 22.64 -> 13.59 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4305 -> 4359 s, shuffle 19.86 -> 17.31 GB, spill 0.87 -> 0.00 GB, read 135.96 -> 81.63 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1496 -> 1286 s, shuffle 2.92 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 22.42 -> 13.42 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -40,7 +40,13 @@ def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner", pack: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[str],
+    how: str = "inner",
+    pack: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join for the largest inputs, whose keys are cheap to read a second time.
 
@@ -53,19 +59,26 @@ def salted_join(
     past that, so selective filters belong before the join.
 
     ``pack`` has each task send a key's rows one after the other. Narrow rows with long keys then compress far better.
+    ``counts``, a table of every key of the rows with its ``count``, spares counting them here.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    spread, repeated = _sharded(rows, table, keys, salt, pack)
+    spread, repeated = _sharded(rows, table, keys, salt, pack, counts=counts)
     return skewed_join(spread, repeated, [*keys, "_shard"], how).drop("_shard")
 
 
 def _sharded(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], pack: bool, tasks: int = 1
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[str],
+    pack: bool,
+    tasks: int = 1,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a :func:`salted_join` that runs in at least so many ``tasks``, with their ``_shard``."""
     shards = SHARDS_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
-    counts = _key_counts(rows, keys)
+    counts = _key_counts(rows, keys, counts)
     hot = (
         counts.withColumn("total", counts.selectExpr("sum(count)").scalar())
         .selectExpr(*keys, f"int(ceil(count * {shards} / total)) AS _shards")
@@ -81,12 +94,17 @@ def _sharded(
 
 
 def enrich(
-    rows: DataFrame, keys: Sequence[str], lookups: Sequence[Lookup], salt: Sequence[str], by_day: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    lookups: Sequence[Lookup],
+    salt: Sequence[str],
+    by_day: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a chain of lookups that depend only on the non-null ``keys`` and on each other.
 
     If all are small they are broadcast and the rows don't move. Otherwise the chain runs over the distinct
-    keys, and the rows take part in one :func:`salted_join` instead of one join per lookup.
+    keys, and the rows take part in one :func:`salted_join`, with any given ``counts``, instead of one join per lookup.
 
     ``by_day`` also brings the rows of each ``event_day``, which must be a key, together for writing. Either way
     they are then shuffled once, before anything has been added to them.
@@ -96,17 +114,20 @@ def enrich(
         for lookup in lookups:
             rows = rows.join(F.broadcast(lookup.table), lookup.keys, "left")
         return rows
-    described = _key_counts(rows, keys).drop("count")
+    described = _key_counts(rows, keys, counts).drop("count")
     for lookup in lookups:
         described = skewed_join(described, lookup.table, lookup.keys, "left")
     if not by_day:
-        return salted_join(rows, described, keys, salt, pack=True)
+        return salted_join(rows, described, keys, salt, pack=True, counts=counts)
     layout, shard = layout_by_day(rows), [*keys, "_shard"]
-    sides = _sharded(rows, described, keys, salt, pack=True, tasks=layout.tasks)
+    sides = _sharded(rows, described, keys, salt, pack=True, tasks=layout.tasks, counts=counts)
     spread, repeated = (layout.deal(side, *shard) for side in sides)
     return spread.join(repeated, [*shard, "_task"]).drop("_shard", "_task")
 
 
-def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_counts(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Rows per non-null key. The filters keep the plan the same for every use, so that Spark runs it once."""
-    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count().where("count > 0")
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    if counts is not None:
+        return counts.where(filled).select(*keys, "count")
+    return rows.where(filled).groupBy(*keys).count().where("count > 0")

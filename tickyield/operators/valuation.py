@@ -11,7 +11,7 @@ from tickyield.functions import pool_math
 from tickyield.functions.clock import DAY, event_day, time_bucket
 from tickyield.functions.numbers import finite, parse_integer
 from tickyield.functions.pool_math import Boundary
-from tickyield.functions.sql import cols
+from tickyield.functions.sql import aggs, cols
 from tickyield.operators.joins import Lookup, enrich, fits_broadcast, skewed_join
 
 SIDES = (0, 1)
@@ -105,8 +105,19 @@ def price_lookup(prices: DataFrame, side: int, name: str = "price") -> Lookup:
     return Lookup(table, [f"token{side}", "event_day"])
 
 
+def pool_day_counts(swaps: DataFrame, **extra: str) -> DataFrame:
+    """The ``count`` of raw swaps per ``pool`` and ``event_day``, and any ``extra`` aggregates."""
+    return normalize_swaps(swaps).groupBy("pool", "event_day").agg(*aggs(count="count(*)", **extra))
+
+
 def join_market(
-    rows: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame, *more: Lookup, by_day: bool = False
+    rows: DataFrame,
+    pools: DataFrame,
+    tokens: DataFrame,
+    prices: DataFrame,
+    *more: Lookup,
+    by_day: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add pool terms, tokens and the day's prices to rows with ``pool`` and ``event_day``.
 
@@ -118,7 +129,7 @@ def join_market(
     if clashing := added.intersection(rows.columns):
         rows = rows.drop(*clashing)
     identity = [name for name in ("evt_block_time", "evt_seq", "position_id") if name in rows.columns]
-    return enrich(rows, ["pool", "event_day"], lookups, salt=["event_day", *identity], by_day=by_day)
+    return enrich(rows, ["pool", "event_day"], lookups, salt=["event_day", *identity], by_day=by_day, counts=counts)
 
 
 def filter_known_tokens(rows: DataFrame) -> DataFrame:
@@ -179,6 +190,7 @@ def value_swaps(
     boundary: Boundary = "below",
     by_day: bool = False,
     pool_days: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per delivered swap of a pool with known tokens, with its range, reserves, fees and yield.
 
@@ -186,6 +198,9 @@ def value_swaps(
     part of a large history, filter the swaps rather than the result. With ``by_day`` the result is laid out for a
     daily table, which spares shuffling its figures. ``pool_days``, a table of distinct ``pool`` and ``event_day``,
     keeps only their swaps; however large it is, it adds no shuffle of the swaps.
+
+    Cached swaps should come with their cached :func:`pool_day_counts` as ``counts``. Spark reuses no shuffle of a
+    cached table, so the join with large dimensions would otherwise count them four times.
     """
     addresses = short_list(addresses)
     if isinstance(addresses, list):
@@ -195,7 +210,7 @@ def value_swaps(
         rows = rows.join(F.broadcast(pool_days), ["pool", "event_day"], "left_semi")
     elif pool_days is not None:
         chosen = [Lookup(pool_days.selectExpr("pool", "event_day", "true AS _chosen"), ["pool", "event_day"])]
-    described = join_market(rows, pools, tokens, prices, *chosen, by_day=by_day)
+    described = join_market(rows, pools, tokens, prices, *chosen, by_day=by_day, counts=counts)
     if chosen:
         described = described.where("_chosen").drop("_chosen")
     return with_values(filter_known_tokens(described), boundary)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -51,6 +51,17 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block, in partitions that adaptive execution fits to their size."""
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, within the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(steps)) as threads:

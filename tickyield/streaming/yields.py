@@ -11,7 +11,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickyield.functions.clock import ARRIVED_IN_TIME, HALF_HOUR, MICROS, event_day, micros_between, time_bucket
@@ -19,12 +19,12 @@ from tickyield.functions.pool_math import swap_yield
 from tickyield.functions.sql import EARLIER_ROWS, aggs, cols
 from tickyield.operators import buckets
 from tickyield.operators.layout import layout_by_day
-from tickyield.operators.valuation import SWAP_POOL, filter_pools, short_list, value_swaps
+from tickyield.operators.valuation import SWAP_POOL, filter_pools, pool_day_counts, short_list, value_swaps
 from tickyield.plans.core import swap_rows
 from tickyield.plans.dashboard import latest_per_pool, union_series
 from tickyield.registry import job
 from tickyield.schemas import BUCKETS, SNAPSHOT, Schema
-from tickyield.session import run_together
+from tickyield.session import cached, run_together
 from tickyield.sources import files
 from tickyield.sources.store import DailyTable, stage, swap_table, write_table
 from tickyield.sources.tables import MARKET_TABLES, Source, read_tables
@@ -86,8 +86,10 @@ def _market_on(days: list[date], dimensions: Dimensions) -> list[DataFrame]:
     return [pools, tokens, prices.where(F.col("price_day").isin(days))]
 
 
-def _daily_totals(swaps: DataFrame, days: list[date], dimensions: Dimensions) -> DataFrame:
-    return buckets.bucket_totals(value_swaps(swaps, *_market_on(days, dimensions)), keep=["event_day"])
+def _daily_totals(
+    swaps: DataFrame, days: list[date], dimensions: Dimensions, counts: DataFrame | None = None
+) -> DataFrame:
+    return buckets.bucket_totals(value_swaps(swaps, *_market_on(days, dimensions), counts=counts), keep=["event_day"])
 
 
 def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTable:
@@ -121,12 +123,12 @@ def live_buckets(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTa
     table = DailyTable(spark, f"{output}/table", {**BUCKETS, "swap_count": "bigint"})
 
     def add(timely: DataFrame, batch: str) -> None:
-        days = days_of(timely)
-
         def publish(merged: DataFrame) -> None:
             table.replace_days(buckets.complete_buckets(merged), days)
 
-        totals.add(_daily_totals(timely, days, dimensions), days, batch, publish)
+        with cached(pool_day_counts(timely)) as counts:
+            days = days_of(counts, "event_day")
+            totals.add(_daily_totals(timely, days, dimensions, counts), days, batch, publish)
 
     def merge(swaps: DataFrame, batch: str) -> None:
         late = swaps.where(f"NOT {ARRIVED_IN_TIME}").hint("rebalance")
@@ -220,21 +222,28 @@ def live_sessions(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveT
     stored = {**SESSIONS, "reserves_sum": "double", "reserves_count": "bigint", "end_day": "date"}
     table = DailyTable(spark, f"{output}/table", stored, day="end_day")
 
-    def merge(swaps: DataFrame, batch: str) -> None:
-        within_reach = f"timestamp_micros(unix_micros(min(evt_block_time)) - {SESSION_PAUSE_MICROS})"
-        first_day = swaps.selectExpr(event_day(within_reach)).first()[0]
-        if first_day is None:
+    def add(swaps: DataFrame, counts: DataFrame, batch: str) -> None:
+        within_reach = f"timestamp_micros(unix_micros(min(first_swap)) - {SESSION_PAUSE_MICROS})"
+        reach = Observation()
+        traded = days_of(counts.observe(reach, *aggs(first_day=event_day(within_reach))), "event_day")
+        if not traded:
             return
+        first_day = reach.get["first_day"]
         days = [day for day in table.days() if day >= first_day]
 
         def rejoined() -> DataFrame:
             ends = {"started_at": "min(evt_block_time)", "ended_at": "max(evt_block_time)"}
-            stretches = buckets.bucket_totals(value_swaps(swaps, *_market_on(days_of(swaps), dimensions)), **ends)
+            metrics = value_swaps(swaps, *_market_on(traded, dimensions), counts=counts)
+            stretches = buckets.bucket_totals(metrics, **ends)
             sessions = join_sessions(stretches.unionByName(table.read(days), allowMissingColumns=True))
             return sessions.withColumns(cols(end_day=event_day("ended_at")))
 
         table.replace_days(stage(spark, f"{output}/staged", batch, stored, rejoined), days)
 
+    def merge(swaps: DataFrame, batch: str) -> None:
+        with cached(pool_day_counts(swaps, first_swap="min(evt_block_time)")) as counts:
+            add(swaps, counts, batch)
+
     return LiveTable(_timely(feed), output, _each_event_once(merge, output), lambda: table.read().selectExpr(*SESSIONS))
 
 
