@@ -1,15 +1,17 @@
 """A live table goes over each micro-batch no more often than it needs to, whatever odd rows the batch holds."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.tables import at, rows_of, swap, write_source
 from tests.test_streaming import Inbox, catch_up_after_a_crash
 from tickyield import read_tables
+from tickyield.operators import repeats
 from tickyield.session import session_setting
 from tickyield.streaming import yields
+from tickyield.streaming.deliveries import first_deliveries
 
 
 class Meter:
@@ -75,3 +77,37 @@ def test_nothing_of_a_batch_stays_cached(spark, inbox, follow):
     inbox.drop(swap(1))
     catch_up_after_a_crash(table)
     assert rows_of(table.read(), "swap_count") == [1] and set(held()) <= before
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def first(batch: str, *swaps: dict) -> list[int | None]:
+        (rows,) = read_tables(spark, write_source(tmp_path / batch, swaps=list(swaps)), "swaps")
+        return rows_of(first_deliveries(rows, str(tmp_path / "out"), batch), "evt_seq")
+
+    return first
+
+
+def test_earlier_ids_are_read_once_and_only_within_the_range_of_the_batch(spark, monkeypatch, deliver):
+    meter = Meter(spark)
+
+    def watching(reader, *paths, parquet=DataFrameReader.parquet):
+        stored = parquet(reader, *paths)
+        return meter.watch(stored) if "/ids/" in paths[0] else stored
+
+    deliver("0", *map(swap, range(20)))
+    monkeypatch.setattr(DataFrameReader, "parquet", watching)
+    assert deliver("1", swap(17), swap(19), swap(20), swap(20)) == [20]
+    assert meter.rows.value == len([17, 18, 19])
+
+
+@pytest.mark.parametrize("most_ids", [0, 100])
+def test_copies_are_told_by_their_id_whatever_else_is_missing_or_differs(monkeypatch, deliver, most_ids):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_IDS", most_ids)
+    # Made-up faults: missing ids and arrival times, and different swaps with one id.
+    undated = swap(3, ingested_at=None)
+    assert deliver("0", swap(1), swap(1, tick=31), swap(None), swap(None), undated) == [None, 1, 1, 3]
+    assert deliver("1") == []
+    assert deliver("2", swap(None)) == [None]
+    assert deliver("3", undated, undated) == []
+    assert deliver("4", swap(1, ingested_at=at(60)), swap(2), swap(2), swap(None)) == [None, 2]

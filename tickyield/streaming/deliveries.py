@@ -2,19 +2,25 @@
 
 The ids that each micro-batch took in are stored, not held in stream state, so nothing expires and nothing is lost
 to a watermark. A copy has the ingestion time of its original. Each batch notes in which five-minute periods of
-ingestion time its swaps lie, and a later batch reads the ids of only those batches with which it shares one.
+ingestion time its swaps lie, and a later batch reads the ids of only those batches with which it shares one,
+and of those only the ids between its own lowest and highest.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tickyield.functions.clock import DAY, MINUTE, period_number
+from tickyield.functions.sql import aggs
 from tickyield.operators.repeats import split_repeats
-from tickyield.session import run_together
 from tickyield.sources import files
 from tickyield.sources.store import no_rows, write_table
 
 PERIOD_SECONDS = 5 * MINUTE
 
+_PERIOD = f"coalesce({period_number('ingested_at', PERIOD_SECONDS)}, 0)"
+
 
 def first_deliveries(swaps: DataFrame, folder: str, batch: str) -> DataFrame:
     """Each swap of a batch once, unless an earlier batch had it. Batch names must sort in their order.
@@ -23,28 +29,28 @@ def first_deliveries(swaps: DataFrame, folder: str, batch: str) -> DataFrame:
     read from ``swaps`` at every use, so the batch should be cached.
     """
     spark, earlier = swaps.sparkSession, set()
-    for day, periods in _periods_by_day(swaps).items():
+    spans = swaps.groupBy(F.expr(_PERIOD)).agg(F.min("evt_seq"), F.max("evt_seq")).collect()
+    bounds = [bound for _, *span in spans for bound in span if bound is not None]
+    for day, periods in _periods_by_day(period for period, *_ in spans).items():
         notes = (name.split("_") for name in files.list_names(spark, f"{folder}/periods/{day}"))
         earlier |= {other for other, theirs in notes if other < batch and int(theirs, 16) & periods}
     known = no_rows(spark, {"evt_seq": "bigint"})
-    if earlier:
+    if earlier and bounds:
         known = spark.read.schema("evt_seq bigint").parquet(*(f"{folder}/ids/{other}" for other in sorted(earlier)))
+        known = known.where(F.col("evt_seq").between(min(bounds), max(bounds)))
     single, repeated = split_repeats(swaps, f"{folder}/repeated", known)
-    # Ids in order compress so well that Spark would take millions of them for small enough to broadcast.
-    firsts = repeated.distinct().join(known.hint("merge"), "evt_seq", "left_anti")
-    new = single.unionByName(write_table(firsts, f"{folder}/newest"))
-    _, taken = run_together(
-        spark, lambda: write_table(new.select("evt_seq"), f"{folder}/ids/{batch}"), lambda: _periods_by_day(new)
-    )
-    for day, periods in taken.items():
+    new = single.unionByName(write_table(repeated.distinct(), f"{folder}/newest"))
+    taken = Observation()
+    write_table(new.observe(taken, *aggs(periods=f"collect_set({_PERIOD})")).select("evt_seq"), f"{folder}/ids/{batch}")
+    for day, periods in _periods_by_day(taken.get["periods"]).items():
         files.mark(spark, f"{folder}/periods/{day}/{batch}_{periods:x}")
     return new
 
 
-def _periods_by_day(swaps: DataFrame) -> dict[int, int]:
-    """For each day since the epoch on which some of the swaps were ingested, a bit for each period that had any."""
+def _periods_by_day(periods: Iterable[int]) -> dict[int, int]:
+    """For each day since the epoch in which some of the numbered periods lie, a bit for each of them."""
     found: dict[int, int] = {}
-    for (period,) in swaps.selectExpr(period_number("ingested_at", PERIOD_SECONDS)).distinct().collect():
-        day, within_day = divmod(period or 0, DAY // PERIOD_SECONDS)
+    for period in periods:
+        day, within_day = divmod(period, DAY // PERIOD_SECONDS)
         found[day] = found.get(day, 0) | 1 << within_day
     return found
