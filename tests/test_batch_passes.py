@@ -1,5 +1,6 @@
 """A live table goes over each micro-batch no more often than it needs to, whatever odd rows the batch holds."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pytest import approx
 from tests.tables import at, rows_of, swap, write_source
 from tests.test_streaming import Inbox, catch_up_after_a_crash
 from tickyield import read_tables
-from tickyield.operators import repeats
+from tickyield.operators import layout, repeats
 from tickyield.session import session_setting
 from tickyield.streaming import yields
 from tickyield.streaming.deliveries import first_deliveries
@@ -47,7 +48,7 @@ def follow(spark, tmp_path, inbox):
     return lambda live: live(inbox.feed, lambda: market, str(tmp_path / "out"))
 
 
-@pytest.mark.parametrize("live", [yields.live_sessions, yields.live_buckets])
+@pytest.mark.parametrize("live", [yields.live_sessions, yields.live_buckets, yields.live_swaps])
 def test_new_swaps_are_read_once_to_count_and_once_to_value_them(spark, monkeypatch, inbox, follow, live):
     meter, table = Meter(spark), follow(live)
     monkeypatch.setattr(yields, "first_deliveries", lambda swaps, *_: meter.watch(swaps))
@@ -59,7 +60,11 @@ def test_new_swaps_are_read_once_to_count_and_once_to_value_them(spark, monkeypa
 
 @pytest.mark.parametrize(
     ("live", "swap_count", "kept"),
-    [(yields.live_sessions, "sum(swap_count)", 5), (yields.live_buckets, "sum(swap_count)", 5)],
+    [
+        (yields.live_sessions, "sum(swap_count)", 5),
+        (yields.live_buckets, "sum(swap_count)", 5),
+        (yields.live_swaps, "count(*)", 7),
+    ],
 )
 def test_odd_swaps_and_batches_with_nothing_new_leave_the_right_totals(inbox, follow, live, swap_count, kept):
     table = follow(live)
@@ -71,6 +76,14 @@ def test_odd_swaps_and_batches_with_nothing_new_leave_the_right_totals(inbox, fo
     assert tuple(table.read().selectExpr(swap_count, "sum(fee_usd)").first()) == (kept, approx((kept - 1) * 0.06))
 
 
+def test_a_busy_pools_live_day_is_still_written_by_as_many_tasks_as_it_fills(tmp_path, monkeypatch, inbox, follow):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 250)
+    inbox.drop(*(swap(number, at(number, days=number // 1_000)) for number in range(1_010)))
+    follow(yields.live_swaps).catch_up()
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "out" / "table").rglob("*.parquet")]
+    assert len(sizes) == 5 and sum(sizes) == 1_010 and max(sizes) < 500
+
+
 def test_nothing_of_a_batch_stays_cached(spark, inbox, follow):
     table, held = follow(yields.live_sessions), spark.sparkContext._jsc.getPersistentRDDs
     before = set(held())

Lay out and value live swaps from one count of the batch

Symptom: stream_swap_metrics went over every micro-batch seven times to value and file it, when pools, tokens or prices are too large to broadcast.
Evidence: One pass found the days, one sized them, and the count per pool and day ran four times. On 2.0 million swaps: 127 stages, 24.0 million rows scanned from cache, 9,232,797 rows read, 316 MB shuffled, 110 CPU seconds.
Fix: Count the batch once per pool and day, and take the days, their share of tasks, the join keys and the hot keys from those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1474 -> 1356 s, shuffle 3.23 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 31.90 -> 19.04 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5894 -> 7219 s, shuffle 20.68 -> 18.39 GB, spill 3.92 -> 3.65 GB, read 191.23 -> 114.08 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 683 -> 649 MB; with hot keys, at 1 GB of input CPU 1777 -> 1655 s, shuffle 3.08 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 30.52 -> 18.25 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -119,7 +119,8 @@ def enrich(
         described = skewed_join(described, lookup.table, lookup.keys, "left")
     if not by_day:
         return salted_join(rows, described, keys, salt, pack=True, counts=counts)
-    layout, shard = layout_by_day(rows), [*keys, "_shard"]
+    layout = layout_by_day(rows) if counts is None else layout_by_day(counts, count="sum(count)")
+    shard = [*keys, "_shard"]
     sides = _sharded(rows, described, keys, salt, pack=True, tasks=layout.tasks, counts=counts)
     spread, repeated = (layout.deal(side, *shard) for side in sides)
     return spread.join(repeated, [*shard, "_task"]).drop("_shard", "_task")

@@ -28,9 +28,12 @@ class DayLayout(NamedTuple):
         return numbered.drop("_first_task", "_tasks").repartitionById(self.tasks, "_task")
 
 
-def layout_by_day(rows: DataFrame, weight: int = 1) -> DayLayout:
-    """Give each non-null ``event_day`` as many tasks as its rows fill, if each counts as ``weight`` rows."""
-    sizes = rows.where("event_day IS NOT NULL").groupBy(F.unix_date("event_day")).count().collect()
+def layout_by_day(rows: DataFrame, weight: int = 1, count: str = "count(*)") -> DayLayout:
+    """Give each non-null ``event_day`` as many tasks as its rows fill, if each counts as ``weight`` rows.
+
+    ``count`` is the aggregate that gives a day's number of rows, so that a table of counts can stand in for them.
+    """
+    sizes = rows.where("event_day IS NOT NULL").groupBy(F.unix_date("event_day")).agg(F.expr(count)).collect()
     shares, tasks = [], 0
     for day, size in sorted(sizes) or [(0, 1)]:
         needed = ceil(size * weight / ROWS_PER_TASK)

@@ -97,8 +97,10 @@ def live_swaps(feed: DataFrame, dimensions: Dimensions, output: str) -> LiveTabl
     table = swap_table(feed.sparkSession, f"{output}/table")
 
     def merge(swaps: DataFrame, batch: str) -> None:
-        metrics = value_swaps(swaps, *_market_on(days_of(swaps), dimensions), by_day=True)
-        table.as_laid_out().record_batch(swap_rows(metrics), batch)
+        with cached(pool_day_counts(swaps)) as counts:
+            market = _market_on(days_of(counts, "event_day"), dimensions)
+            metrics = value_swaps(swaps, *market, by_day=True, counts=counts)
+            table.as_laid_out().record_batch(swap_rows(metrics), batch)
 
     return LiveTable(feed, output, _each_event_once(merge, output), table.read)
 
